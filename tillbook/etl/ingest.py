@@ -21,8 +21,9 @@ from tillbook.etl.retry import Outcome, RetryPolicy, write_parts
 from tillbook.operators import conformance, extraction
 from tillbook.operators.conformance import CONFORMS, REJECTED
 from tillbook.operators.discovery import SLOT, data_files, mark_first
-from tillbook.runtime import cached, concurrently, stage
+from tillbook.runtime import concurrently, stage
 from tillbook.schema import Dataset, Schema
+from tillbook.storage.scratch import Scratch
 from tillbook.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -70,10 +71,11 @@ class Ingest:
 
     def run(self, files: DataFrame) -> None:
         """Ingest those of `files` (``file_path``, ``modified_at``, ``content``) that need it."""
-        with cached(self._assign(files)) as assigned:
+        with Scratch(self.warehouse.spark, "ingest") as scratch:
+            assigned = scratch.keep(self._assign(files))
             due, duplicates = assigned.selectExpr("count_if(due)", "count_if(duplicate)").first()
             log.info("[discover] [OK] - %d files to ingest, %d duplicates", due, duplicates)
-            actions = [partial(self._process, files, assigned.where("due"))] if due else []
+            actions = [partial(self._process, files, assigned.where("due"), scratch)] if due else []
             if duplicates:
                 actions.append(partial(self._store_duplicates, assigned.where("duplicate")))
             concurrently(self.warehouse.spark, actions)
@@ -111,24 +113,24 @@ class Ingest:
             .select("file_path", *SLOT, *DROP, "extension", "duplicate", "due")
         )
 
-    def _process(self, files: DataFrame, due: DataFrame) -> None:
+    def _process(self, files: DataFrame, due: DataFrame, scratch: Scratch) -> None:
         contents = files.select("file_path", "content").join(due, "file_path")
         parsed = extraction.parse(contents.repartition("file_path"))
-        with (
-            cached(conformance.check_layout(parsed, self.schema)) as checked,
-            cached(conformance.findings(checked, self.schema)) as findings,
-        ):
-            sound = findings.where(F.col("status") == CONFORMS)
-            with stage("validate", findings):
-                # At most one name per dataset and hour of deliveries, however many files there are.
-                targets = sound.groupBy("dataset").agg(F.collect_set(_partition())).collect()
-            writes = [
-                partial(self._store_sound, self.schema[name], sorted(partitions), checked, sound)
-                for name, partitions in targets
-            ]
-            rejections = partial(self._store_rejections, findings)
-            _, *results = concurrently(self.warehouse.spark, [rejections, *writes])
-            self._record(findings, {key: value for each in results for key, value in each.items()})
+        with stage("extract", parsed):
+            checked = scratch.keep(conformance.check_layout(parsed, self.schema), "dataset")
+        with stage("validate", checked):
+            findings = scratch.keep(conformance.findings(checked, self.schema))
+
+        sound = findings.where(F.col("status") == CONFORMS)
+        # At most one name per dataset and hour of deliveries, however many files there are.
+        targets = sound.groupBy("dataset").agg(F.collect_set(_partition())).collect()
+        writes = [
+            partial(self._store_sound, self.schema[name], sorted(partitions), checked, sound)
+            for name, partitions in targets
+        ]
+        rejections = partial(self._store_rejections, findings)
+        _, *results = concurrently(self.warehouse.spark, [rejections, *writes])
+        self._record(findings, {key: value for each in results for key, value in each.items()})
 
     def _store_sound(
         self, dataset: Dataset, partitions: Sequence[str], checked: DataFrame, sound: DataFrame

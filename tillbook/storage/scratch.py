@@ -27,16 +27,18 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return paths.join(shared_root(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Write `rows` to shared storage and read them back.
 
     This cuts the lineage in a way that survives the loss of executors. Unlike ``checkpoint()``
     it also tells Spark the true size of the rows, by which it decides whether to broadcast them.
     """
-    spark = rows.sparkSession
-    path = path or new_folder(spark, "table")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, new_folder(rows.sparkSession, "table"))
+
+
+def _write_and_read(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    rows.write.partitionBy(*partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 class Scratch:
@@ -45,9 +47,9 @@ class Scratch:
     def __init__(self, spark: SparkSession, purpose: str):
         self._folder = paths.OwnFolder(spark, new_folder(spark, purpose))
 
-    def keep(self, rows: DataFrame) -> DataFrame:
+    def keep(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """`materialize` for rows that are needed only inside the block."""
-        return materialize(rows, paths.join(self._folder.path, uuid.uuid4().hex))
+        return _write_and_read(rows, paths.join(self._folder.path, uuid.uuid4().hex), *partition_by)
 
     def __enter__(self) -> Scratch:
         return self
