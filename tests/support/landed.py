@@ -21,6 +21,7 @@ _PATTERNS = {
     "bill_id": "BILL[0-9]{7}",
     **dict.fromkeys(("customer_id", "sender", "receiver"), "CUST[0-9]{6}"),
 }
+_PATH = re.compile(r"((?:.*/)?(\d{4}-\d\d-\d\d)/(\d\d))/(\w+)(?:\.(\w+))?")
 _RANGES = {"age": range(18, 81), "severity": range(11)}
 
 
@@ -78,7 +79,7 @@ def data_files(data_dir):
     found, taken = [], set()
     rows = rows_of(data_dir, "incoming_files")
     for row in sorted(rows, key=lambda row: (row["modified_at"], row["file_path"])):
-        path = re.fullmatch(r"((?:.*/)?(\d{4}-\d\d-\d\d)/(\d\d))/(\w+)(?:\.(\w+))?", row["file_path"])
+        path = _PATH.fullmatch(row["file_path"])
         if not path or not day(path[2]) or int(path[3]) > 23 or path[4].lower() not in VALID:
             continue
         slot = (path[1], path[4].lower())
@@ -108,7 +109,7 @@ def whole(text):
 def split_lines(text, delimiter):
     """The values of each non-empty line; raises ValueError for an unclosed quote."""
     lines, values, value, state = [], [], "", "start"
-    for token in re.findall(r"\r\n|.", text + "\n", re.DOTALL):
+    for token in [*re.findall(r"\r\n|.", text, re.DOTALL), "\n"]:
         if state == "quoted":
             value, state = (value, "closed") if token == '"' else (value + token, state)
         elif token == '"' and state != "plain":

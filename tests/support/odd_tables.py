@@ -18,6 +18,7 @@ _DAYS = [
     *("2025-1-5", "2024-2-29", "2024-03-31", "2024-01-01", "2023-12-31", "2023-10-02"),
     *("2023-10-01", "2024-06-29", "2024-06-30", "2019-06-30", "1900-01-01", "0001-01-01"),
 ]
+_CITIES = [None, "", "Ayr", "ayr", "Ayr ", "Sète", "Se\u0300te", "Unknown", "\uff21", "🙂", *"XYZ"]
 _REASONS = [
     *(None, "", " ", "a", "I need the loan", "the  roof, the ROOF and\tthe van\nwe need"),
     *("Hello, World 9", 'say "buy|pay" \\', "café naïve قرض 🙂", "jolly cheer", "don't - 2025"),
@@ -32,7 +33,7 @@ _GOOD = {
     "name": [None, "", ' Doe, "J" ', "Zoë"],
     "gender": ["Male", "Female"],
     "age": [18, 29, 30, 39, 40, 49, 50, 59, 60, 80],
-    "city": [None, "", "Ayr", "ayr", "Ayr ", "Sète", "Sète", "Unknown", "Ａ", "🙂", *"XYZ"],
+    "city": _CITIES,
     "product_type": PRODUCT_TYPES,
     "customer_tier": CUSTOMER_TIERS,
     "ticket_id": ["TICKET000001", "TICKET000002"],
@@ -90,7 +91,7 @@ def build():
 def shift(text, key):
     """The letter-shift cipher, in plain Python."""
     key %= 26
-    shifted = "".join(letters[key:] + letters[:key] for letters in (ascii_lowercase, ascii_uppercase))
+    shifted = "".join(abc[key:] + abc[:key] for abc in (ascii_lowercase, ascii_uppercase))
     return text and text.translate(str.maketrans(ascii_lowercase + ascii_uppercase, shifted))
 
 
@@ -146,7 +147,7 @@ def _variants(dataset):
     header, line, _ = good.splitlines()
     texts = [
         good,
-        "﻿\n\r\n" + delimited([record], "\t", "\r\n\r\n"),
+        "\ufeff\n\r\n" + delimited([record], "\t", "\r\n\r\n"),
         delimited([dict(reversed(record.items()))], ";").rstrip(),
         delimited([{f'"{name}"': f'"{value}"' for name, value in record.items()}], "|"),
         delimited([record, {**record, last: '"a,b\r\n\n""c"" \\"'}, {**record, last: 'x"y\rz'}]),
@@ -156,7 +157,7 @@ def _variants(dataset):
         delimited([{**record, "Note": "", " z": "x"}]),
         delimited([{name: record[name] for name in record if name != first}]),
         *(good + tail for tail in (line + ",\n", 'x,"cut off', line.rpartition(",")[0], " \n")),
-        *(header, f"{header},{first}\n", "a;b|c\n1\n", "single\n1\n", "", " \r\n\t", "﻿"),
+        *(header, f"{header},{first}\n", "a;b|c\n1\n", "single\n1\n", "", " \r\n\t", "\ufeff"),
     ]
     documents = [
         json.dumps([record, record], indent=4),

@@ -84,7 +84,8 @@ def test_top_cities_from_files(spark, data_dir):
     for drop_date, records in days.items():
         if "transactions.json" not in records:
             continue
-        sent = [(t.get("sender"), day(t.get("transaction_date"))) for t in records["transactions.json"]]
+        transfers = records["transactions.json"]
+        sent = [(t.get("sender"), day(t.get("transaction_date"))) for t in transfers]
         active = {who for who, when in sent if who and when and (drop_date - when).days <= 60}
         profiles = [p for p in records.get("customer_profiles.csv", []) if p.get("city")]
         total = Counter(p["city"] for p in profiles)

@@ -42,7 +42,8 @@ def _partition() -> Column:
 class Ingest:
     """The ingest into one warehouse. The backlog run and every batch of the stream go through it.
 
-    With a `cipher_key`, sensitive fields are enciphered before they are stored.
+    With a `cipher_key`, sensitive fields are enciphered before they are stored. For
+    `strict_types`, see `conformance.check_layout`.
     """
 
     def __init__(
@@ -51,6 +52,7 @@ class Ingest:
         schema: Schema = BANK,
         cipher_key: int | None = None,
         retry: RetryPolicy = RetryPolicy(),
+        strict_types: bool = True,
     ):
         if cipher_key is not None and not any(f.sensitive for ds in schema for f in ds.fields):
             raise ValueError("a cipher key was given, but the schema has no sensitive field")
@@ -58,6 +60,7 @@ class Ingest:
         self.schema = schema
         self.cipher_key = cipher_key
         self.retry = retry
+        self.strict_types = strict_types
         self.status = tables.folder_status(warehouse)
 
     def adopt_flags(self, flags: DataFrame) -> None:
@@ -116,10 +119,12 @@ class Ingest:
     def _process(self, files: DataFrame, due: DataFrame, scratch: Scratch) -> None:
         contents = files.select("file_path", "content").join(due, "file_path")
         parsed = extraction.parse(contents.repartition("file_path"))
-        with stage("extract", parsed):
-            checked = scratch.keep(conformance.check_layout(parsed, self.schema), "dataset")
-        with stage("validate", checked):
-            findings = scratch.keep(conformance.findings(checked, self.schema))
+        checked = conformance.check_layout(parsed, self.schema, self.strict_types)
+        with stage("extract", checked):
+            checked = scratch.keep(checked, "dataset")
+        findings = conformance.findings(checked, self.schema)
+        with stage("validate", findings):
+            findings = scratch.keep(findings)
 
         sound = findings.where(F.col("status") == CONFORMS)
         # At most one name per dataset and hour of deliveries, however many files there are.

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from tillbook.datasets import DROP
 from tillbook.etl import tables
 from tillbook.operators.frames import union_all
-from tillbook.operators.validation import file_verdicts, row_errors
-from tillbook.runtime import cached, concurrently, stage
+from tillbook.operators.validation import row_errors
+from tillbook.runtime import concurrently, stage
 from tillbook.schema import Dataset
-from tillbook.storage.scratch import materialize
+from tillbook.storage.scratch import Scratch, materialize
 from tillbook.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -38,9 +38,13 @@ def load(
         dataset: rows.join(_files_of(finished, dataset), "file_id", "left_anti")
         for dataset, rows in deliveries.items()
     }
-    with cached(union_all(file_verdicts(rows, ds) for ds, rows in new.items())) as verdicts:
-        with stage("validate", verdicts):
-            files, accepted = verdicts.selectExpr("count(*)", "count_if(accepted)").first()
+    errors = union_all(row_errors(rows, dataset) for dataset, rows in new.items())
+    with Scratch(warehouse.spark, "load") as scratch:
+        # The rules run once. Verdicts and rejection records both follow from the stored errors.
+        with stage("validate", errors):
+            errors = scratch.keep(errors)
+            verdicts = scratch.keep(_verdicts(new, errors))
+        files, accepted = verdicts.selectExpr("count(*)", "count_if(valid)").first()
         log.info("[load] [OK] - %d new files, %d accepted", files, accepted)
         if not files:
             return
@@ -48,8 +52,9 @@ def load(
             partial(_store_accepted, rows, dataset, verdicts, warehouse, cipher_key)
             for dataset, rows in new.items()
         ]
-        concurrently(warehouse.spark, [*writes, partial(_store_errors, new, verdicts, warehouse)])
-        status.upsert(verdicts.selectExpr("*", "accepted AS valid", "accepted AS saved"))
+        writes.append(partial(_store_errors, errors, verdicts, warehouse))
+        concurrently(warehouse.spark, writes)
+        status.upsert(verdicts.withColumn("saved", F.col("valid")))
 
 
 def clear_rejections(warehouse: Warehouse, which: Column) -> None:
@@ -75,6 +80,20 @@ def replace_drops(rows: DataFrame, dataset: Dataset, warehouse: Warehouse) -> No
         tables.dataset_table(warehouse, dataset).replace_partitions(accepted)
 
 
+def _verdicts(deliveries: Mapping[Dataset, DataFrame], errors: DataFrame) -> DataFrame:
+    sizes = union_all(
+        rows.selectExpr(f"'{dataset.name}' AS dataset", "file_id", *DROP, "false AS is_error")
+        for dataset, rows in deliveries.items()
+    )
+    invalid = errors.select("dataset", "file_id", *DROP, "row_no").distinct().drop("row_no")
+    return (
+        sizes.unionByName(invalid.withColumn("is_error", F.lit(True)))
+        .groupBy("dataset", "file_id", *DROP)
+        .agg(F.expr("count_if(NOT is_error) row_count"), F.expr("count_if(is_error) invalid_rows"))
+        .withColumn("valid", F.col("invalid_rows") == 0)
+    )
+
+
 def _files_of(files: DataFrame, dataset: Dataset) -> DataFrame:
     return files.where(F.col("dataset") == dataset.name).select("file_id", *DROP)
 
@@ -86,23 +105,14 @@ def _store_accepted(
     warehouse: Warehouse,
     cipher_key: int | None,
 ) -> None:
-    rejected = _files_of(verdicts.where("NOT accepted"), dataset)
+    rejected = _files_of(verdicts.where("NOT valid"), dataset)
     accepted = tables.for_storage(rows.join(rejected, "file_id", "left_anti"), dataset, cipher_key)
     with stage(f"store {dataset.name}", accepted):
-        files = _files_of(verdicts.where("accepted"), dataset)
+        files = _files_of(verdicts.where("valid"), dataset)
         tables.dataset_table(warehouse, dataset).append_once(accepted, files, ["row_no"])
 
 
-def _store_errors(
-    deliveries: Mapping[Dataset, DataFrame], verdicts: DataFrame, warehouse: Warehouse
-) -> None:
-    errors = union_all(row_errors(rows, dataset) for dataset, rows in deliveries.items())
-    store_errors(errors, verdicts.where("NOT accepted"), warehouse)
-
-
-def store_errors(errors: DataFrame, files: DataFrame, warehouse: Warehouse) -> None:
-    """Add the `errors` of the given `files` to the rejection table, each error once."""
+def _store_errors(errors: DataFrame, verdicts: DataFrame, warehouse: Warehouse) -> None:
+    files = verdicts.where("NOT valid").select("dataset", "file_id", "drop_date")
     with stage("store errors", errors):
-        tables.rejected_values(warehouse).append_once(
-            errors, files.select("dataset", "file_id", "drop_date"), ["row_no", "field", "value"]
-        )
+        tables.rejected_values(warehouse).append_once(errors, files, ["row_no", "field", "value"])

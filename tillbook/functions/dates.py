@@ -14,9 +14,10 @@ SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
 
 # Spark's cast checks the calendar but tolerates padding and trailing text; these pin the shape.
+# The digits are spelt out because Java matches counted repeats markedly slower.
 _SHAPES = {
-    DAY_FORMAT: r"\A(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z",
-    MONTH_FORMAT: r"\A(?!0000)[0-9]{4}-[0-9]{1,2}\z",
+    DAY_FORMAT: r"\A(?!0000)\d\d\d\d-\d\d?+-\d\d?+\z",
+    MONTH_FORMAT: r"\A(?!0000)\d\d\d\d-\d\d?+\z",
 }
 
 

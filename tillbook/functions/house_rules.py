@@ -37,3 +37,9 @@ def not_after_drop(value: Column, options: Options) -> Requirement:
 def not_reserved(value: Column, options: Options) -> Requirement:
     """Not one of the ids that the bank keeps for itself."""
     return Requirement(value.isNull() | ~value.endswith(RESERVED_SUFFIX), "is reserved")
+
+
+@rule("is_listed")
+def is_listed(value: Column, options: Options) -> Requirement:
+    """One of the usual values under ``list``, which without this rule are only a hint."""
+    return Requirement(value.isin(*options["list"]), "is not a listed value")

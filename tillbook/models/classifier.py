@@ -80,22 +80,24 @@ class Classifier:
         return self.model.transform(rows).select(*rows.columns, probability.alias(output))
 
 
-def quality(scored: DataFrame, label: str, probability: str) -> DataFrame:
-    """One row that tells how well `probability` ranks and matches the 0-or-1 `label`.
+def quality(scored: DataFrame, label: str, probability: str, *per: str) -> DataFrame:
+    """How well `probability` ranks and matches the 0-or-1 `label`, overall or `per` group.
 
     The area under the ROC curve comes from a histogram of fixed size, not from sorting all rows.
     """
     outcome, predicted = F.col(label), F.col(probability)
-    histogram = scored.groupBy(F.floor(predicted / SCORE_RESOLUTION).alias("bin")).agg(
+    histogram = scored.groupBy(*per, F.floor(predicted / SCORE_RESOLUTION).alias("bin")).agg(
         F.sum(outcome).alias("positives"),
         F.sum(1 - outcome).alias("negatives"),
         F.sum(predicted).alias("expected"),
         F.sum((predicted - outcome) ** 2).alias("squared_error"),
     )
-    outranked = F.sum("negatives").over(Window.orderBy("bin")) - F.col("negatives") / 2
+    lower_bins = Window.partitionBy(*per).orderBy("bin")
+    outranked = F.sum("negatives").over(lower_bins) - F.col("negatives") / 2
+    histogram = histogram.withColumn("ordered_pairs", F.col("positives") * outranked)
     positives, negatives = F.sum("positives"), F.sum("negatives")
     examples = positives + negatives
-    return histogram.withColumn("ordered_pairs", F.col("positives") * outranked).agg(
+    return histogram.groupBy(*per).agg(
         F.coalesce(examples, F.lit(0)).alias("examples"),
         ratio(positives, examples).alias("observed_rate"),
         ratio(F.sum("expected"), examples).alias("mean_probability"),

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.datasets import BILLS, PROFILES, TICKETS, TRANSACTIONS
@@ -43,8 +43,9 @@ def assign(counts: DataFrame, kinds: int) -> DataFrame:
 
     A coordinate is ln(1 + count), standardised, so that no count and no giant account dominates.
     """
-    points = _standardised(counts)
-    if points.isEmpty():
+    varying = _varying_coordinates(counts)
+    points = counts.withColumns({axis: varying.get(axis, F.lit(0.0)) for axis in AXES.values()})
+    if not varying:
         return points.withColumn("cluster", F.lit(0))
     vectors = VectorAssembler(inputCols=list(AXES.values()), outputCol="features").transform(points)
     with cached(vectors.select("features")) as training:
@@ -63,14 +64,13 @@ def centres(assigned: DataFrame) -> DataFrame:
     return assigned.groupBy("cluster").agg(F.count("*").alias("customers"), *means)
 
 
-def _standardised(counts: DataFrame) -> DataFrame:
+def _varying_coordinates(counts: DataFrame) -> dict[str, Column]:
     spread = "if(min({0}) < max({0}), stddev_pop(log1p({0})), NULL)"
     moments = counts.selectExpr(
         *(f"struct(avg(log1p({count})), {spread.format(count)})" for count in AXES)
     ).first()
-    return counts.withColumns(
-        {
-            axis: (F.log1p(count) - mean) / deviation if deviation else F.lit(0.0)
-            for (count, axis), (mean, deviation) in zip(AXES.items(), moments)
-        }
-    )
+    return {
+        axis: (F.log1p(count) - mean) / deviation
+        for (count, axis), (mean, deviation) in zip(AXES.items(), moments)
+        if deviation
+    }

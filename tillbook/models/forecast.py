@@ -15,6 +15,9 @@ from tillbook.datasets import CUSTOMER_TIERS, PROFILES, TRANSACTIONS
 from tillbook.operators.frames import ratio
 from tillbook.operators.validation import valid_rows
 
+# The trend is fitted to the last 52 weeks: long enough to steady it, and out of reach of
+# misdated rows and of how the bank did years ago.
+FITTED_DAYS = 364
 # With less history than this, a slope is mostly noise and the forecast keeps a flat level.
 MIN_DAYS_FOR_TREND = 56
 
@@ -24,14 +27,14 @@ def daily_counts(
 ) -> DataFrame:
     """Transfers per tier and ``day``, counted from `first_day`, with 0 for days without any.
 
-    Each tier's days run from its first transfer to the end of the forecast period.
+    Each tier's days run from its first transfer in the fitted weeks to the end of the forecast.
     """
     day = F.datediff("transaction_date", F.lit(first_day))
     counted = (
         valid_rows(transactions, TRANSACTIONS, "transaction_date")
         .groupBy(F.col("sender").alias("customer_id"), day.alias("day"))
         .count()
-        .where(F.col("day") < days)
+        .where(F.col("day").between(-FITTED_DAYS, days - 1))
         .join(valid_rows(customers, PROFILES, "customer_tier"), "customer_id")
         .select("customer_tier", "day", "count")
     )

@@ -45,6 +45,11 @@ class ChurnRule:
         """The same rule on the eve of this one's window."""
         return ChurnRule(self.window_start - timedelta(1), self.threshold_days)
 
+    @property
+    def following(self) -> ChurnRule:
+        """The same rule on the day whose window begins right after this one's as-of day."""
+        return ChurnRule(self.as_of + timedelta(self.threshold_days + 1), self.threshold_days)
+
     def days_since(self, day: Column | str) -> Column:
         """The days from `day` to the as-of day; negative for a later one."""
         return F.datediff(F.lit(self.as_of), day)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ CONFORMS = "conforms"
 REJECTED = (UNREADABLE, BAD_HEADER, BAD_ROWS)
 
 
+@cache
 def _declared_types(schema: Schema) -> Column:
     """A map from each field of the file's dataset to int, float or text."""
     layouts = [
@@ -98,9 +101,16 @@ def column_types(parsed: DataFrame, schema: Schema = BANK) -> DataFrame:
     )
 
 
-def check_layout(parsed: DataFrame, schema: Schema = BANK) -> DataFrame:
-    """Add ``layout_faults``: a line for each missing, extra or mistyped field, or empty text."""
-    mistyped = F.filter("types", lambda t: t.declared_type != t.inferred_type)
+def check_layout(parsed: DataFrame, schema: Schema = BANK, strict_types: bool = True) -> DataFrame:
+    """Add ``layout_faults``: a line for each missing, extra or mistyped field, or empty text.
+
+    Without `strict_types`, a column only has to fit its declared type: amounts may all be whole,
+    and a text field may hold nothing but numbers or nulls.
+    """
+    wrong = "t.declared_type != t.inferred_type"
+    if not strict_types:
+        wrong += " AND t.declared_type != 'text' AND t.inferred_type != 'int'"
+    mistyped = F.expr(f"filter(types, t -> {wrong})")
     lines = F.concat(
         F.transform("missing", lambda name: F.format_string('Field "%s" is missing.', name)),
         F.transform("extra", lambda name: F.format_string('Field "%s" is not expected.', name)),

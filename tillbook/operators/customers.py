@@ -18,7 +18,10 @@ def last_arrived(*fields: str) -> Column:
 
 def current_customers(profiles: DataFrame, *fields: str) -> DataFrame:
     """One row per valid customer id, with `fields` as its last delivered profile has them."""
-    known = valid_rows(profiles, PROFILES, "customer_id")
+    # As a plain filter, the id rule would be copied to every table that is joined to this one,
+    # and run there on each of far more rows.
+    ids = profiles.withColumn("customer_id", PROFILES["customer_id"].valid_value)
+    known = ids.dropna(subset="customer_id")
     if not fields:
         return known.select("customer_id").distinct()
     latest = known.groupBy("customer_id").agg(last_arrived(*fields).alias("profile"))

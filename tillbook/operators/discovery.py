@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.datasets import BANK, DROP
@@ -12,45 +14,41 @@ from tillbook.schema import Schema
 # A slot is one dataset in one landing folder. It is filled by one file and has one status.
 SLOT = ["folder", "dataset"]
 
-_DROP_FOLDER_AND_NAME = r"(\A|/)[0-9]{4}-[0-9]{2}-[0-9]{2}/([01][0-9]|2[0-3])/[^/]+\z"
-_EXTENSION = r"\.([^./]+)\z"
+
+def _segment(place: int) -> Column:
+    return F.expr(f"split_part(file_path, '/', {place})")
 
 
-def describe_paths(files: DataFrame, schema: Schema = BANK) -> DataFrame:
-    """Add ``is_data`` and, for data files, their folder, dataset, drop and extension.
+def is_data_file(schema: Schema = BANK) -> Column:
+    """Whether ``file_path`` ends in ``YYYY-MM-DD/HH/NAME`` with a real day and hour.
 
-    A data file's path ends in ``YYYY-MM-DD/HH/NAME``, where NAME, less its last extension and
-    in lower case, is the name of a dataset.
+    NAME, less its last extension and in any case, must be the name of a dataset.
     """
-    path = F.col("file_path")
-    day, hour, name = (F.split_part(path, F.lit("/"), F.lit(place)) for place in (-3, -2, -1))
-    described = {
-        "folder": F.left(path, F.length(path) - F.length(name) - 1),
-        "dataset": F.lower(F.regexp_replace(name, _EXTENSION, "")),
-        "drop_date": parse_date(day),
-        "drop_hour": hour,
-        "extension": F.lower(F.regexp_extract(name, _EXTENSION, 1)),
-    }
-    is_data = (
-        path.rlike(_DROP_FOLDER_AND_NAME)
-        & described["drop_date"].isNotNull()
-        & described["dataset"].isin(*schema.names)
-    )
-    return files.withColumn("is_data", is_data).withColumns(
-        {column: F.when(F.col("is_data"), value) for column, value in described.items()}
-    )
+    names = "|".join(map(re.escape, schema.names))
+    shape = rf"(\A|/)\d{{4}}-\d\d-\d\d/([01]\d|2[0-3])/(?i:{names})(\.[^./]+)?\z"
+    return F.col("file_path").rlike(shape) & parse_date(_segment(-3)).isNotNull()
 
 
 def data_files(files: DataFrame, schema: Schema = BANK) -> DataFrame:
-    """The data files among `files`, described."""
-    return describe_paths(files, schema).where("is_data").drop("is_data")
+    """The data files among `files`, with the folder, dataset, drop and extension of their path."""
+    name = "lower(substring_index(file_path, '/', -1))"
+    return files.where(is_data_file(schema)).withColumns(
+        {
+            "folder": F.regexp_replace("file_path", r"/[^/]*\z", ""),
+            "dataset": F.expr(f"split_part({name}, '.', 1)"),
+            "drop_date": _segment(-3).try_cast("date"),
+            "drop_hour": _segment(-2),
+            "extension": F.expr(f"split_part({name}, '.', 2)"),
+        }
+    )
 
 
 def first_files(described: DataFrame) -> DataFrame:
     """Per slot, the path and landing time of its earliest file, and how many files it has."""
+    earliest = F.min(F.struct("modified_at", "file_path"))
     return (
         described.groupBy(*SLOT, *DROP)
-        .agg(F.min(F.struct("modified_at", "file_path")).alias("first"), F.count("*").alias("files"))
+        .agg(earliest.alias("first"), F.count("*").alias("files"))
         .select(*SLOT, *DROP, "first.*", "files")
     )
 
@@ -68,11 +66,11 @@ def mark_first(described: DataFrame) -> DataFrame:
 def inventory(files: DataFrame, schema: Schema = BANK) -> DataFrame:
     """Every landed file, stray or not, with its size and what its path says."""
     sized = files.select("file_path", "modified_at", F.length("content").alias("size_bytes"))
-    described = describe_paths(sized, schema)
-    data, strays = described.where("is_data"), described.where("NOT is_data")
+    strays = sized.where(~is_data_file(schema))
     return (
-        mark_first(data)
+        mark_first(data_files(sized, schema))
         .unionByName(strays, allowMissingColumns=True)
+        .withColumn("is_data", F.col("dataset").isNotNull())
         .select("file_path", "is_data", *SLOT, *DROP, "is_first", F.col("size_bytes").cast("long"))
     )
 
@@ -94,6 +92,7 @@ def completeness(files: DataFrame, schema: Schema = BANK) -> DataFrame:
     """
     hours_to_end = F.col("drop_hour").cast("int") + 1
     deadline = utc_midnight_seconds("drop_date") + hours_to_end * SECONDS_PER_HOUR
+    is_late = F.unix_seconds("modified_at") >= deadline
     missing = [F.when(~F.bool_or(F.col("dataset") == name), name) for name in sorted(schema.names)]
     return (
         first_files(data_files(files, schema))
@@ -101,7 +100,7 @@ def completeness(files: DataFrame, schema: Schema = BANK) -> DataFrame:
         .agg(
             F.count("*").cast("int").alias("datasets_present"),
             F.concat_ws(",", *missing).alias("missing_datasets"),
-            F.count_if(F.unix_seconds("modified_at") >= deadline).cast("int").alias("late_datasets"),
+            F.count_if(is_late).cast("int").alias("late_datasets"),
             F.sum(F.col("files") - 1).alias("extra_files"),
         )
     )

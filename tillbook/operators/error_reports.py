@@ -6,6 +6,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,6 +50,7 @@ def joined_in_order(position: str) -> Column:
     return F.array_join(parts["report"], "\n").alias("report")
 
 
+@cache
 def _line(field: Field) -> Column:
     shown = value_text(field)
     if field.type == "float":

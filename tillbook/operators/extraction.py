@@ -5,12 +5,14 @@ Each file is one row throughout, so none of this shuffles, and no file can fail
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.datasets import DROP
 from tillbook.functions.numbers import decimal_number, whole_number
-from tillbook.schema import Dataset, Field
+from tillbook.schema import Dataset
 from tillbook.sources.records import split_records
 
 DELIMITED_EXTENSIONS = ("csv", "txt")
@@ -61,7 +63,7 @@ def likeliest_delimiter(text: Column) -> Column:
 
 
 def delimiters(files: DataFrame) -> DataFrame:
-    """The delimiter of each csv or txt data file that holds text, and how often its header has it."""
+    """The delimiter of each csv or txt file that holds text, and how often its header has it."""
     return (
         decode(files.where(F.col("extension").isin(*DELIMITED_EXTENSIONS)))
         .where("failure IS NULL")
@@ -94,18 +96,17 @@ def records(parsed: DataFrame, dataset: Dataset, keep_empty: bool = False) -> Da
     Fields are found by name. An absent one is null, and so is a number that isn't written as one.
     With `keep_empty`, a readable file without records gives one row of null fields.
     """
-    values = [
-        F.coalesce(F.col("columns")[name], F.array()).alias(name) for name in dataset.field_names
-    ]
-    numbers = F.expr("sequence(1, greatest(records, 1))").alias("row_no")
+    values = ", ".join(f"coalesce(columns['{name}'], array())" for name in dataset.field_names)
+    zipped = f"inline(arrays_zip(sequence(1, greatest(records, 1)), {values}))"
     return (
-        parsed.where(F.col("dataset") == dataset.name)
-        .where("records >= 0" if keep_empty else "records > 0")
-        .select("file_path", *DROP, F.inline(F.arrays_zip(numbers, *values)))
-        .select("file_path", "row_no", *DROP, *map(_typed, dataset.fields))
+        parsed.where(f"dataset = '{dataset.name}' AND records >= {0 if keep_empty else 1}")
+        .selectExpr("file_path", *DROP, zipped)
+        .toDF("file_path", *DROP, "row_no", *dataset.field_names)
+        .withColumns(_numbers(dataset))
     )
 
 
-def _typed(field: Field) -> Column:
-    convert = {"int": whole_number, "float": decimal_number}.get(field.type)
-    return convert(F.col(field.name)).alias(field.name) if convert else F.col(field.name)
+@cache
+def _numbers(dataset: Dataset) -> dict[str, Column]:
+    parsers = {"int": whole_number, "float": decimal_number}
+    return {f.name: parsers[f.type](F.col(f.name)) for f in dataset.fields if f.type in parsers}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillbook.datasets import BILLS, LOANS, PROFILES, TICKETS, TRANSACTIONS
 from tillbook.functions import tariffs
-from tillbook.functions.dates import month_from_number, month_number, month_number_of
+from tillbook.functions.dates import month_from_number, month_number, month_number_of, month_start
 from tillbook.operators.billing import valid_bills
 from tillbook.operators.churn import ChurnRule
 from tillbook.operators.customers import current_customers, with_figures
@@ -75,9 +75,9 @@ def monthly_snapshots(
         sent.unionByName(complained, allowMissingColumns=True)
         .groupBy(
             "customer_id",
-            month_number(F.date_sub("day", window_days)).alias("first_ahead"),
-            month_number("day").alias("own_month"),
-            (month_number(F.date_add("day", window_days + 1)) - 1).alias("last_behind"),
+            month_start(F.date_sub("day", window_days)).alias("enters_label"),
+            month_start("day").alias("enters_window"),
+            month_start(F.date_add("day", window_days + 1)).alias("leaves_window"),
         )
         .agg(
             F.count_if(is_transfer).alias("transfers"),
@@ -87,20 +87,21 @@ def monthly_snapshots(
         )
     )
 
-    month, month_end = F.col("month"), F.col("month_end")
-    is_past = F.col("own_month") <= month
+    first = F.greatest(month_number("enters_label"), F.lit(month_number_of(first_month)))
+    last = F.least(month_number("leaves_window") - 1, F.lit(month_number_of(last_month)))
+    is_past = F.col("own_month") <= F.col("month")
 
     def past(column: str) -> Column:
         return F.when(is_past, F.col(column))
 
     sends_again = F.bool_or(~is_past & (F.col("transfers") > 0))
+    month_end = F.last_day(month_from_number(F.col("month")))
     return (
-        sums.withColumn("month", F.explode(F.sequence("first_ahead", "last_behind")))
-        .where("first_ahead <= last_behind")
-        .where(month.between(month_number_of(first_month), month_number_of(last_month)))
-        .withColumn("month_end", F.last_day(month_from_number(month)))
-        .groupBy("customer_id", "month_end")
+        sums.withColumn("own_month", month_number("enters_window"))
+        .withColumn("month", F.explode(F.when(first <= last, F.sequence(first, last))))
+        .groupBy("customer_id", "month")
         .agg(
+            month_end.alias("month_end"),
             F.sum(past("transfers")).alias("transaction_count"),
             F.sum(past("amount")).alias("amount"),
             F.datediff(month_end, F.max(past("last_sent"))).alias("days_inactive"),
@@ -108,4 +109,5 @@ def monthly_snapshots(
             (~sends_again).cast("int").alias("churned_next"),
         )
         .where("transaction_count > 0")
+        .drop("month")
     )

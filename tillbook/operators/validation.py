@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from tillbook.schema import Dataset, Field, all_hold
 
 WITHHELD = "(withheld)"
 
+_FINDING = "struct<field: string, value: string, failure: struct<rule: string, message: string>>"
+
 
 def valid_rows(rows: DataFrame, dataset: Dataset, *names: str) -> DataFrame:
     """The rows that are valid in the named fields, by default in all, with those dates typed."""
@@ -22,6 +25,7 @@ def valid_rows(rows: DataFrame, dataset: Dataset, *names: str) -> DataFrame:
     return rows.where(all_hold(field.is_valid for field in fields)).withColumns(dates)
 
 
+@cache
 def last_failure(field: Field) -> Column:
     """A struct of ``rule`` and ``message`` for the last rule that the value fails, else null."""
     failures = [
@@ -33,6 +37,7 @@ def last_failure(field: Field) -> Column:
     return F.coalesce(*failures)
 
 
+@cache
 def value_text(field: Field) -> Column:
     """The value as an error shows it."""
     value = F.col(field.name)
@@ -54,7 +59,7 @@ def row_errors(rows: DataFrame, dataset: Dataset) -> DataFrame:
     place = ["file_id", "row_no", *DROP]
     return (
         rows.where(dataset.is_invalid)
-        .select(*place, F.inline(F.array(*findings)))
+        .select(*place, F.inline(F.array(*findings).cast(f"array<{_FINDING}>")))
         .where("failure IS NOT NULL")
         .select(F.lit(dataset.name).alias("dataset"), *place, "field", "value", "failure.*")
     )

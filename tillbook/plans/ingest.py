@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillbook.datasets import BANK, DROP
 from tillbook.etl import tables
 from tillbook.etl.ingest import Ingest
+from tillbook.etl.notifications import outbox
 from tillbook.operators.discovery import SLOT
 from tillbook.operators.frames import union_all
 from tillbook.schema import Schema
@@ -61,15 +62,30 @@ def ingest_folder(
     return ingest.outcomes().select(*_OUTCOME)
 
 
+def ingest_notifications(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_root: str | None = None,
+    cipher_key: int | None = None,
+) -> DataFrame:
+    """Bring the ingest up to date, and list the rejections, failures and summaries to send out."""
+    ingest = Ingest(Warehouse.at(spark, warehouse_root), cipher_key=cipher_key)
+    ingest.run(read(spark, data_dir, INCOMING_FILES))
+    return outbox(ingest)
+
+
 def ingest_resume_from_status(
-    spark: SparkSession, data_dir: str, warehouse_root: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_root: str | None = None,
+    cipher_key: int | None = None,
 ) -> DataFrame:
     """Finish an interrupted ingest from the flags it left, reading only the unfinished files.
 
     Tells per folder and dataset whether it was skipped, had no file or was processed, its flags
     afterwards, and the rows that this run wrote.
     """
-    ingest = Ingest(Warehouse.at(spark, warehouse_root))
+    ingest = Ingest(Warehouse.at(spark, warehouse_root), cipher_key=cipher_key)
     ingest.adopt_flags(read(spark, data_dir, FOLDER_STATUS))
     before = ingest.status.read().selectExpr(*SLOT, "saved OR NOT valid AS was_finished")
     ingest.run(read(spark, data_dir, INCOMING_FILES))

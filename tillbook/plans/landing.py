@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.datasets import LOANS, PROFILES, TRANSACTIONS
+from tillbook.datasets import DROP, LOANS, PROFILES, TRANSACTIONS
 from tillbook.operators import conformance, discovery, extraction
 from tillbook.schema import Dataset
 from tillbook.sources.tables import FOLDER_STATUS, INCOMING_FILES, read, read_each
@@ -72,4 +72,5 @@ def _data_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _extract(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
     files = _data_files(spark, data_dir).where(F.col("dataset") == dataset.name)
-    return extraction.records(extraction.parse(files), dataset)
+    records = extraction.records(extraction.parse(files), dataset)
+    return records.select("file_path", "row_no", *DROP, *dataset.field_names)

@@ -17,7 +17,7 @@ from tillbook.models.classifier import Classifier
 from tillbook.operators.churn import THRESHOLD_DAYS, ChurnRule
 from tillbook.sources.tables import read, read_stream
 from tillbook.storage.warehouse import Warehouse
-from tillbook.streaming import activity, tickets, totals
+from tillbook.streaming import activity, disputes, tickets, totals
 
 
 def stream_churn_flags(
@@ -109,5 +109,5 @@ def stream_disputed_transfers(
     """Pair each complaint of an unauthorized transaction with the customer's recent transfers."""
     warehouse = Warehouse.at(spark, warehouse_root)
     arriving = [read_stream(spark, data_dir, dataset) for dataset in (TICKETS, TRANSACTIONS)]
-    tickets.start_disputes(*arriving, warehouse, window_days, every).awaitTermination()
-    return tickets.disputed_transfers(warehouse).read().drop("batch_id")
+    disputes.start_disputes(*arriving, warehouse, window_days, every).awaitTermination()
+    return disputes.disputed_transfers(warehouse).read().drop("batch_id")

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.datasets import BILLS, PROFILES, REPORTING_DAY, TICKETS, TRANSACTIONS
-from tillbook.models import churn, clusters, forecast, late_payment
+from tillbook.models import backtest, churn, clusters, forecast, late_payment
 from tillbook.models.classifier import quality
 from tillbook.operators import features
 from tillbook.operators.churn import THRESHOLD_DAYS, ChurnRule
@@ -18,6 +18,10 @@ from tillbook.sources.tables import read_datasets, read_each
 from tillbook.storage.scratch import materialize
 from tillbook.storage.warehouse import Warehouse
 
+# The months that have a full quarter of history behind them and a known quarter ahead.
+FIRST_SNAPSHOT_MONTH = date(2024, 3, 1)
+LAST_SNAPSHOT_MONTH = date(2025, 3, 1)
+
 
 def customer_feature_table(
     spark: SparkSession,
@@ -36,8 +40,8 @@ def customer_feature_table(
 def customer_monthly_snapshots(
     spark: SparkSession,
     data_dir: str,
-    first_month: date = date(2024, 3, 1),
-    last_month: date = date(2025, 3, 1),
+    first_month: date = FIRST_SNAPSHOT_MONTH,
+    last_month: date = LAST_SNAPSHOT_MONTH,
     window_days: int = THRESHOLD_DAYS,
 ) -> DataFrame:
     """Describe each active sender as of past month ends, with whether they churned afterwards.
@@ -88,6 +92,35 @@ def churn_drivers(
     return churn.explain(churn.train(customers), customers)
 
 
+def churn_risk_outlook(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = REPORTING_DAY,
+    threshold_days: int = THRESHOLD_DAYS,
+) -> DataFrame:
+    """Give each customer who is active today their probability of churning in the coming quarter.
+
+    The churn model is trained on the quarter just past and applied to the figures as they stand.
+    """
+    tables, rule = read_datasets(spark, data_dir), ChurnRule(as_of, threshold_days)
+    model = churn.train(materialize(churn.examples(tables, rule)))
+    scored = model.score(churn.examples(tables, rule.following), "churn_probability")
+    return scored.selectExpr("customer_id", "int(silent_days) days_inactive", "churn_probability")
+
+
+def churn_model_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    first_month: date = FIRST_SNAPSHOT_MONTH,
+    trained_on: date = date(2024, 9, 30),
+    last_month: date = LAST_SNAPSHOT_MONTH,
+    window_days: int = THRESHOLD_DAYS,
+) -> DataFrame:
+    """Show month by month how well a churn model would have aged, to tell how often to retrain."""
+    snapshots = customer_monthly_snapshots(spark, data_dir, first_month, last_month, window_days)
+    return backtest.quality_by_month(materialize(snapshots), trained_on, window_days)
+
+
 def late_payment_model(
     spark: SparkSession,
     data_dir: str,

@@ -158,7 +158,7 @@ checked_values AS (
             WHEN c[4] = 'date' THEN 'is an invalid date'
             ELSE 'has an invalid format (' || c[4] || ')'
         END AS message
-    FROM (SELECT *, unnest(checks) AS c, generate_subscripts(checks, 1) AS place FROM delivered_rows)
+    FROM (SELECT *, unnest(checks) AS c, generate_subscripts(checks, 1) place FROM delivered_rows)
 ),
 -- Each valid customer's last profile, with their activity as of 2025-06-30.
 customers AS (

@@ -4,7 +4,8 @@ WITH month_ends AS (
     FROM range(18) months(n)
 ), silences AS (
     SELECT month_end, month_end - max(v_transaction_date) AS now,
-        previous_end - max(v_transaction_date) FILTER (v_transaction_date <= previous_end) AS earlier
+        previous_end - max(v_transaction_date) FILTER (v_transaction_date <= previous_end)
+            AS earlier
     FROM month_ends LEFT JOIN transfers ON v_sender IS NOT NULL AND v_transaction_date <= month_end
     GROUP BY month_end, previous_end, sender
 )

@@ -1,8 +1,8 @@
 SELECT folder, drop_date, drop_hour, len(present)::INT AS datasets_present,
     coalesce(array_to_string([
-        name FOR name IN
-            ['credit_cards_billing', 'customer_profiles', 'loans', 'support_tickets', 'transactions']
-        IF NOT list_contains(present, name)
+        name FOR name IN [
+            'credit_cards_billing', 'customer_profiles', 'loans', 'support_tickets', 'transactions'
+        ] IF NOT list_contains(present, name)
     ], ','), '') AS missing_datasets,
     late_datasets, extra_files
 FROM (

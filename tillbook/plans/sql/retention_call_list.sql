@@ -1,5 +1,6 @@
 SELECT city,
-    (row_number() OVER (PARTITION BY city ORDER BY amount_sent DESC, customer_id))::INT AS call_rank,
+    (row_number() OVER (PARTITION BY city ORDER BY amount_sent DESC, customer_id))::INT
+        AS call_rank,
     customer_id, name, days_inactive, amount_sent
 FROM (
     SELECT *, coalesce((

@@ -12,12 +12,17 @@ import csv
 import io
 import json
 import re
+import sys
 from itertools import zip_longest
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The functions below travel inside the tasks, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 Contents = dict[str, object]
 
 _SPARK_TYPE = "struct<records: bigint, columns: map<string, array<string>>>"

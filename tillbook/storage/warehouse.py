@@ -47,12 +47,15 @@ class Warehouse:
         """The table called `name`, which is kept by upserts."""
         return KeyedTable(self.spark, self.path(name), columns, key)
 
-    def publish(self, name: str, rows: DataFrame, **partition: object) -> DataFrame:
+    def publish(
+        self, name: str, rows: DataFrame, split_by: Sequence[str] = (), **partition: object
+    ) -> DataFrame:
         """Store a result that each run computes in full, and read it back.
 
-        It takes the place of the previous result, or only of the given partition of it.
+        It takes the place of the previous result, or only of the given `partition` of it.
+        The columns `split_by` partition it further.
         """
         folder = self.path(name, *(f"{column}={value}" for column, value in partition.items()))
         with stage(f"publish {name}", rows):
-            rows.write.mode("overwrite").parquet(folder)
+            rows.write.mode("overwrite").partitionBy(*split_by).parquet(folder)
         return self.spark.read.schema(rows.schema).parquet(folder)

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillbook.storage.keyed import KeyedTable
 from tillbook.storage.warehouse import Warehouse
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def start(
     writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str | None
@@ -25,3 +31,19 @@ def start(
 def upserting(results: DataFrame, table: KeyedTable) -> DataStreamWriter:
     """A writer that upserts the changed rows of an aggregation. Replaying a batch is harmless."""
     return results.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.upsert(rows))
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started in this block keep their state in RocksDB, so it may outgrow the heap.
+
+    A state store that the session has chosen itself is respected.
+    """
+    if spark.conf.get(_STATE_STORE, None):
+        yield
+        return
+    spark.conf.set(_STATE_STORE, _ROCKS_DB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_STORE)

@@ -1,4 +1,4 @@
-"""Support tickets as they arrive: passed on once, and matched with disputed transfers."""
+"""Passes each support ticket on once, however often it is sent."""
 
 from __future__ import annotations
 
@@ -6,22 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.datasets import TICKETS, TRANSACTIONS
+from tillbook.datasets import TICKETS
 from tillbook.operators.tickets import TICKET_KEY
 from tillbook.operators.validation import valid_rows
 from tillbook.storage.partitioned import PartitionedTable
 from tillbook.storage.warehouse import Warehouse
-from tillbook.streaming.queries import start
+from tillbook.streaming.queries import start, state_on_disk
 
-DISPUTE_CATEGORY = "Unauthorized Transaction"
-_SALTS = 4
+_NAME = "unique_tickets"
 
 
 def unique_tickets(warehouse: Warehouse) -> PartitionedTable:
     """The table that `start_unique_tickets` appends to, one partition per batch."""
     place = {"file_id": "bigint", "row_no": "bigint", "batch_id": "bigint"}
     columns = {**TICKETS.columns, "complaint_date": "date", **place}
-    return warehouse.partitioned("unique_tickets", columns, ["batch_id"])
+    return warehouse.partitioned(_NAME, columns, ["batch_id"])
 
 
 def start_unique_tickets(
@@ -43,43 +42,10 @@ def start_unique_tickets(
         .where("is_new")
         .select(*TICKET_KEY, "copy.*")
     )
-    table = unique_tickets(warehouse)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        table.replace_partitions(batch.withColumn("batch_id", F.lit(batch_id)))
+        warehouse.publish(_NAME, batch, batch_id=batch_id)
 
     writer = new_tickets.writeStream.outputMode("update").foreachBatch(append)
-    return start(writer, warehouse, "unique_tickets", every)
-
-
-def disputed_transfers(warehouse: Warehouse) -> PartitionedTable:
-    columns = {
-        "ticket_file_id": "bigint",
-        "ticket_row_no": "bigint",
-        "transaction_file_id": "bigint",
-        "transaction_row_no": "bigint",
-        "customer_id": "string",
-        "transaction_amount": "bigint",
-        "days_before": "int",
-    }
-    return warehouse.partitioned("disputed_transfers", columns, [])
-
-
-def start_disputes(
-    tickets: DataFrame,
-    transactions: DataFrame,
-    warehouse: Warehouse,
-    window_days: int,
-    every: str | None = None,
-) -> StreamingQuery:
-    disputes = (
-        valid_rows(tickets, TICKETS)
-        .where(F.col("complaint_category") == DISPUTE_CATEGORY)
-        .withColumn("days_before", F.explode(F.sequence(F.lit(0), F.lit(window_days))))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-        .selectExpr("file_id ticket_file_id", "row_no ticket_row_no", "customer_id", "days_before", "salt", "date_sub(complaint_date, days_before) day")
-    )
-    transfers = valid_rows(transactions, TRANSACTIONS).selectExpr("file_id transaction_file_id", "row_no transaction_row_no", "sender customer_id", "transaction_amount", "transaction_date day", f"pmod(hash(file_id,row_no),{_SALTS}) salt")
-    table = disputed_transfers(warehouse)
-    pairs = disputes.join(transfers, ["customer_id", "day", "salt"]).select(*table.columns)
-    return start(pairs.writeStream.format("parquet").option("path", table.path), warehouse, "disputed_transfers", every)
+    with state_on_disk(warehouse.spark):
+        return start(writer, warehouse, _NAME, every)
