@@ -21,8 +21,8 @@ from tillbook.etl.retry import Outcome, RetryPolicy, write_parts
 from tillbook.plans import ingest as jobs
 from tillbook.schema import Schema
 from tillbook.sources.landing import read_landing
-from tillbook.storage.keyed import KeyedTable
 from tillbook.storage.partitioned import PartitionedTable
+from tillbook.storage.status_log import StatusLog
 
 OUTCOME = ("file_path", "dataset", "drop_date", "drop_hour", "status", "rows_saved")
 REJECTED = ("unreadable", "bad_header", "bad_rows")
@@ -125,7 +125,7 @@ def test_watching_survives_a_stop_between_write_and_flags(spark, landing, wareho
     land(landing, "b/2025-06-24/05/loans.txt", BAD_LOANS)
     land(landing, "c/2025-06-24/05/loans.json", "[]")
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-        patch.setattr(KeyedTable, "upsert", stop)
+        patch.setattr(StatusLog, "record", stop)
         watch()
     assert tables.dataset_table(warehouse, LOANS).read().count() == 2
     assert tables.folder_status(warehouse).read().isEmpty()

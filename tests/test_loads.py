@@ -14,7 +14,7 @@ from tillbook.etl.load import clear_rejections, load, replace_drops
 from tillbook.plans import churn, loads, quality
 from tillbook.plans.sql import statements
 from tillbook.sources.tables import read
-from tillbook.storage.keyed import KeyedTable
+from tillbook.storage.status_log import StatusLog
 
 
 def stop(*_):
@@ -30,7 +30,7 @@ def test_a_load_stopped_before_its_flags_is_finished_by_the_next(spark, warehous
     twice_wrong = {"file_id": 2, "severity": 11, "ticket_id": None}
     tickets = {TICKETS: frame(spark, TICKETS, {}, {}, {"file_id": 2}, twice_wrong)}
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
-        patch.setattr(KeyedTable, "upsert", stop)
+        patch.setattr(StatusLog, "record", stop)
         load(tickets, warehouse)
     assert flags(warehouse) == []
 

@@ -33,9 +33,7 @@ def run_in_pieces(spark, odd_dir, warehouse, tmp_path, monkeypatch):
 
     def then_fail(write):
         def write_then_fail(*arguments, **options):
-            result = write(*arguments, **options)
-            if "split_by" in options:
-                return result
+            write(*arguments, **options)
             raise RuntimeError("stopped after the write")
 
         return write_then_fail

@@ -20,7 +20,7 @@ from tillbook.etl import tables
 from tillbook.etl.retry import Outcome, RetryPolicy, write_parts
 from tillbook.operators import conformance, extraction
 from tillbook.operators.conformance import CONFORMS, REJECTED
-from tillbook.operators.discovery import SLOT, data_files, mark_first
+from tillbook.operators.discovery import SLOT, data_files, folder_date, mark_first
 from tillbook.runtime import concurrently, stage
 from tillbook.schema import Dataset, Schema
 from tillbook.storage.scratch import Scratch
@@ -65,12 +65,13 @@ class Ingest:
 
     def adopt_flags(self, flags: DataFrame) -> None:
         """Take over the flags of an earlier system, except where this warehouse has its own."""
-        self.status.upsert(flags.join(self.status.read(), SLOT, "left_anti"))
+        unknown = flags.join(self.status.read(), SLOT, "left_anti")
+        self.status.record(unknown.withColumn("drop_date", folder_date()))
 
     def clear_rejections(self, which: Column) -> None:
         """Reopen the unsaved slots that `which` selects, so that the next run checks them anew."""
         reopened = self.status.read().where("NOT saved").where(which)
-        self.status.upsert(reopened.select(*SLOT, *DROP, "saved"))
+        self.status.record(reopened.select(*SLOT, *DROP, "saved"))
 
     def run(self, files: DataFrame) -> None:
         """Ingest those of `files` (``file_path``, ``modified_at``, ``content``) that need it."""
@@ -107,9 +108,13 @@ class Ingest:
 
     def _assign(self, files: DataFrame) -> DataFrame:
         """Decide from paths and flags alone which files are ``due`` and which a ``duplicate``."""
-        flags = self.status.read().selectExpr(*SLOT, "valid", "saved", "file_path AS taken_path")
+        found, flags = data_files(files.drop("content"), self.schema), self.status.read()
+        if self.status.entries.exists():
+            (days,) = found.selectExpr("collect_set(drop_date)").first()
+            flags = flags.where(F.col("drop_date").isin(days))
+        flags = flags.selectExpr(*SLOT, "valid", "saved", "file_path AS taken_path")
         return (
-            mark_first(data_files(files.drop("content"), self.schema))
+            mark_first(found)
             .join(flags, SLOT, "left")
             .withColumn("duplicate", F.expr("NOT coalesce(file_path = taken_path, is_first)"))
             .withColumn("due", F.expr("NOT duplicate AND valid IS NOT FALSE AND saved IS NOT TRUE"))
@@ -170,7 +175,7 @@ class Ingest:
             log.error("[ingest] [FAILED] - some files could not be written, see %s", alerts.path)
         final = F.when(failed, WRITE_FAILED).when(status == CONFORMS, SAVED).otherwise(status)
         flags = {"status": final, "valid": ~status.isin(*REJECTED), "saved": final == SAVED}
-        self.status.upsert(results.withColumns(flags))
+        self.status.record(results.withColumns(flags))
 
     def _with_write_outcomes(self, findings: DataFrame, writes: dict[str, Outcome]) -> DataFrame:
         was_written = F.col("status") == CONFORMS

@@ -33,11 +33,10 @@ def load(
     With a `cipher_key`, sensitive fields are enciphered before anything is stored.
     """
     status = tables.file_status(warehouse)
-    finished = status.read().where("saved OR NOT valid")
-    new = {
-        dataset: rows.join(_files_of(finished, dataset), "file_id", "left_anti")
-        for dataset, rows in deliveries.items()
-    }
+    new = deliveries
+    if status.entries.exists():
+        finished = materialize(status.read().where("saved OR NOT valid"))
+        new = {ds: _without(rows, _files_of(finished, ds)) for ds, rows in deliveries.items()}
     errors = union_all(row_errors(rows, dataset) for dataset, rows in new.items())
     with Scratch(warehouse.spark, "load") as scratch:
         # The rules run once. Verdicts and rejection records both follow from the stored errors.
@@ -54,13 +53,13 @@ def load(
         ]
         writes.append(partial(_store_errors, errors, verdicts, warehouse))
         concurrently(warehouse.spark, writes)
-        status.upsert(verdicts.withColumn("saved", F.col("valid")))
+        status.record(verdicts.withColumn("saved", F.col("valid")))
 
 
 def clear_rejections(warehouse: Warehouse, which: Column) -> None:
     """Lift the rejections that `which` selects from the file status; the next load checks anew."""
     status = tables.file_status(warehouse)
-    status.upsert(status.read().where("NOT valid").where(which).withColumn("valid", F.lit(None)))
+    status.record(status.read().where("NOT valid").where(which).withColumn("valid", F.lit(None)))
 
 
 def accepted_rows(rows: DataFrame, dataset: Dataset) -> DataFrame:
@@ -80,6 +79,13 @@ def replace_drops(rows: DataFrame, dataset: Dataset, warehouse: Warehouse) -> No
         tables.dataset_table(warehouse, dataset).replace_partitions(accepted)
 
 
+def _without(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """`rows` less those of `files`, with a bound by which later scans skip the finished days."""
+    remaining = rows.join(files, "file_id", "left_anti")
+    (first_day,) = remaining.selectExpr("min(drop_date)").first()
+    return remaining.where(F.col("drop_date") >= F.lit(first_day))
+
+
 def _verdicts(deliveries: Mapping[Dataset, DataFrame], errors: DataFrame) -> DataFrame:
     sizes = union_all(
         rows.selectExpr(f"'{dataset.name}' AS dataset", "file_id", *DROP, "false AS is_error")

@@ -13,8 +13,8 @@ from tillbook.operators.discovery import SLOT
 from tillbook.operators.enrichment import enrich, enriched_columns, mask_sensitive
 from tillbook.operators.frames import union_all
 from tillbook.schema import Dataset
-from tillbook.storage.keyed import KeyedTable
 from tillbook.storage.partitioned import PartitionedTable
+from tillbook.storage.status_log import StatusLog
 from tillbook.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -49,11 +49,11 @@ def for_storage(rows: DataFrame, dataset: Dataset, cipher_key: int | None = None
     return enrich(rows, dataset)
 
 
-def file_status(warehouse: Warehouse) -> KeyedTable:
+def file_status(warehouse: Warehouse) -> StatusLog:
     """The verdict and flags of each file from the core system."""
     counts = {"row_count": "bigint", "invalid_rows": "bigint"}
     columns = {"dataset": "string", "file_id": "bigint", **_DROP, **counts, **_FLAGS}
-    return warehouse.keyed("file_status", columns, ["dataset", "file_id"])
+    return warehouse.status_log("file_status", columns, ["dataset", "file_id"])
 
 
 def rejected_values(warehouse: Warehouse) -> PartitionedTable:
@@ -63,10 +63,11 @@ def rejected_values(warehouse: Warehouse) -> PartitionedTable:
     return warehouse.partitioned("rejected_values", columns, ["drop_date"])
 
 
-def folder_status(warehouse: Warehouse) -> KeyedTable:
+def folder_status(warehouse: Warehouse) -> StatusLog:
     """Per landing folder and dataset: the file that was taken, what became of it, and its flags."""
     outcome = {"status": "string", "records": "bigint", "write_attempts": "int"}
-    return warehouse.keyed("folder_status", {**_LANDED_FILE, **outcome, **_FLAGS}, SLOT)
+    columns = {**_LANDED_FILE, **outcome, **_FLAGS}
+    return warehouse.status_log("folder_status", columns, SLOT, ["drop_date"])
 
 
 def rejected_files(warehouse: Warehouse) -> PartitionedTable:

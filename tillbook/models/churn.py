@@ -14,7 +14,7 @@ from tillbook.models.classifier import Classifier
 from tillbook.operators.billing import dated_bills
 from tillbook.operators.churn import ChurnRule
 from tillbook.operators.customers import current_customers, with_figures
-from tillbook.operators.validation import valid_rows
+from tillbook.operators.validation import dated_between, valid_rows
 from tillbook.schema import Dataset
 
 MODEL_NAME = "churn"
@@ -167,8 +167,7 @@ def _payments(bills: DataFrame, cutoff: date) -> DataFrame:
 
 def _complaints(tickets: DataFrame, cutoff: ChurnRule) -> DataFrame:
     return (
-        valid_rows(tickets, TICKETS, "complaint_date")
-        .where(F.col("complaint_date").between(cutoff.window_start, cutoff.as_of))
+        dated_between(tickets, TICKETS["complaint_date"], cutoff.window_start, cutoff.as_of)
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("recent_tickets"),

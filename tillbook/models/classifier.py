@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -22,6 +23,7 @@ REGULARIZATION = 0.003
 SCORE_RESOLUTION = 1e-5
 
 _PRIOR_WEIGHT = 0.01
+_COMPLETE = "_complete"
 
 
 @dataclass(frozen=True)
@@ -61,12 +63,13 @@ class Classifier:
 
     @staticmethod
     def is_saved(warehouse: Warehouse, name: str) -> bool:
-        """Whether a model was saved as `name`."""
-        return paths.exists(warehouse.spark, _folder(warehouse, name))
+        """Whether a model was saved as `name`, to the end."""
+        return paths.exists(warehouse.spark, paths.join(_folder(warehouse, name), _COMPLETE))
 
     def save(self, warehouse: Warehouse, name: str) -> None:
         """Store the model in MLlib's format, in place of any earlier one called `name`."""
         self.model.write().overwrite().save(_folder(warehouse, name))
+        paths.make_folder(warehouse.spark, paths.join(_folder(warehouse, name), _COMPLETE))
 
     @property
     def coefficients(self) -> dict[str, float]:
@@ -74,6 +77,11 @@ class Classifier:
         assembler, regression = self.model.stages
         return dict(zip(assembler.getInputCols(), regression.coefficients.toArray().tolist()))
 
+    @property
+    def baseline(self) -> float:
+        """The probability when every feature is 0."""
+        return 1 / (1 + math.exp(-self.model.stages[-1].intercept))
+
     def score(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the probability of the outcome to a table or stream, as the column `output`."""
         probability = vector_to_array(F.col("probability"))[1]

@@ -6,14 +6,14 @@ table with one row per tier and day.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.datasets import CUSTOMER_TIERS, PROFILES, TRANSACTIONS
 from tillbook.operators.frames import ratio
-from tillbook.operators.validation import valid_rows
+from tillbook.operators.validation import dated_between, valid_rows
 
 # The trend is fitted to the last 52 weeks: long enough to steady it, and out of reach of
 # misdated rows and of how the bank did years ago.
@@ -30,11 +30,11 @@ def daily_counts(
     Each tier's days run from its first transfer in the fitted weeks to the end of the forecast.
     """
     day = F.datediff("transaction_date", F.lit(first_day))
+    period = (first_day - timedelta(FITTED_DAYS), first_day + timedelta(days - 1))
     counted = (
-        valid_rows(transactions, TRANSACTIONS, "transaction_date")
+        dated_between(transactions, TRANSACTIONS["transaction_date"], *period)
         .groupBy(F.col("sender").alias("customer_id"), day.alias("day"))
         .count()
-        .where(F.col("day").between(-FITTED_DAYS, days - 1))
         .join(valid_rows(customers, PROFILES, "customer_tier"), "customer_id")
         .select("customer_tier", "day", "count")
     )

@@ -63,19 +63,21 @@ def train(months: DataFrame, customers: DataFrame) -> Classifier:
     return Classifier.train(examples, list(_FEATURES), "paid_late", weight="share")
 
 
-def payment_records(months: DataFrame, customers: DataFrame) -> DataFrame:
-    """One row per customer with a record or a profile: all that the model knows about them."""
+def score_customers(model: Classifier, months: DataFrame, customers: DataFrame) -> DataFrame:
+    """The probability that the next bill is paid late, for everyone with a record or a profile."""
     records = months.groupBy("customer_id").agg(*(F.sum(name).alias(name) for name in _RECORD))
-    return records.join(customers, "customer_id", "full")
+    known = _with_features(records.join(customers, "customer_id", "full"))
+    return model.score(known, "late_probability").select("customer_id", "late_probability")
 
 
-def score(model: Classifier, bills: DataFrame, records: DataFrame, cutoff: date) -> DataFrame:
+def score_bills(bills: DataFrame, scores: DataFrame, default: float, cutoff: date) -> DataFrame:
     """The valid bills due on `cutoff` or later, with the outcome and its predicted probability."""
-    upcoming = valid_bills(bills).where(F.col("due_date") >= cutoff)
-    upcoming = upcoming.selectExpr(
-        "file_id", "row_no", "customer_id", "int(late_days > 0) AS paid_late"
+    upcoming = (
+        valid_bills(bills)
+        .where(F.col("due_date") >= cutoff)
+        .selectExpr("file_id", "row_no", "customer_id", "int(late_days > 0) AS paid_late")
     )
-    scored = model.score(_with_features(with_figures(upcoming, records)), "late_probability")
+    scored = with_figures(upcoming, scores).fillna({"late_probability": default})
     return scored.select(*upcoming.columns, "late_probability")
 
 

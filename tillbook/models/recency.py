@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from tillbook.datasets import TRANSACTIONS
 from tillbook.models.classifier import Classifier
 from tillbook.operators.churn import ChurnRule
-from tillbook.operators.lifecycle import dated_transfers
+from tillbook.operators.validation import dated_between, valid_rows
 
 MODEL_NAME = "churn_recency"
 
 _FEATURES = {"frequency": "ln(recent_transactions)", "silence": "days_inactive"}
 
 
+def _by_sender(transactions: DataFrame, first: date, last: date) -> GroupedData:
+    dated = dated_between(transactions, TRANSACTIONS["transaction_date"], first, last)
+    return valid_rows(dated, TRANSACTIONS, "sender").groupBy("sender")
+
+
 def _figures(rule: ChurnRule) -> list[Column]:
     day = F.col("transaction_date")
     recent_day = F.when(day.between(rule.window_start, rule.as_of), day)
@@ -29,17 +37,14 @@ def _with_features(rows: DataFrame) -> DataFrame:
 
 def figures(transactions: DataFrame, rule: ChurnRule) -> DataFrame:
     """The two figures of each sender who is active on the rule's day, from a table or a stream."""
-    is_recent = F.col("transaction_date").between(rule.window_start, rule.as_of)
-    return dated_transfers(transactions).where(is_recent).groupBy("sender").agg(*_figures(rule))
+    return _by_sender(transactions, rule.window_start, rule.as_of).agg(*_figures(rule))
 
 
 def train(transactions: DataFrame, rule: ChurnRule) -> Classifier:
     """Learn, from the figures on the eve of the rule's window, who then sent nothing in it."""
     before = rule.previous
     examples = (
-        dated_transfers(transactions)
-        .where(F.col("transaction_date").between(before.window_start, rule.as_of))
-        .groupBy("sender")
+        _by_sender(transactions, before.window_start, rule.as_of)
         .agg(*_figures(before), rule.churned(F.max("transaction_date")).alias("churned"))
         .where("recent_transactions > 0")
     )

@@ -19,7 +19,7 @@ from tillbook.functions.numbers import percent
 from tillbook.operators.billing import late_payments
 from tillbook.operators.customers import with_figures
 from tillbook.operators.frames import ratio, top_per_group
-from tillbook.operators.validation import valid_rows
+from tillbook.operators.validation import dated_between, valid_rows
 
 THRESHOLD_DAYS = 90
 
@@ -70,7 +70,7 @@ def last_activity(transactions: DataFrame, *per: str) -> DataFrame:
     )
 
 
-def flag_churn(customers: DataFrame, transactions: DataFrame, rule: ChurnRule) -> DataFrame:
+def with_inactivity(customers: DataFrame, transactions: DataFrame, rule: ChurnRule) -> DataFrame:
     """Add ``last_transaction_date``, ``days_inactive`` and ``churned`` to each customer."""
     last = "last_transaction_date"
     return with_figures(customers, last_activity(transactions)).withColumns(
@@ -78,6 +78,13 @@ def flag_churn(customers: DataFrame, transactions: DataFrame, rule: ChurnRule) -
     )
 
 
+def flag_churn(customers: DataFrame, transactions: DataFrame, rule: ChurnRule) -> DataFrame:
+    """Add just ``churned``, for which the transactions before the rule's window aren't needed."""
+    recent = dated_between(transactions, TRANSACTIONS["transaction_date"], rule.window_start)
+    active = recent.selectExpr("sender AS customer_id").distinct().withColumn("churned", F.lit(0))
+    return with_figures(customers, active).fillna({"churned": 1})
+
+
 def churn_figures() -> list[Column]:
     """Aggregates over flagged customers: their number, the churned among them, and the rate."""
     return [
@@ -176,8 +183,8 @@ def cube(flagged: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     )
 
 
-def threshold_sweep(flagged: DataFrame, thresholds: Sequence[int]) -> DataFrame:
-    """The churn that each of `thresholds` would give, from one pass over the customers."""
+def threshold_sweep(customers: DataFrame, thresholds: Sequence[int]) -> DataFrame:
+    """The churn that each of `thresholds` would give among customers `with_inactivity`."""
     inactive = F.col("days_inactive")
     outcomes = [
         F.struct(
@@ -189,7 +196,7 @@ def threshold_sweep(flagged: DataFrame, thresholds: Sequence[int]) -> DataFrame:
         for days in thresholds
     ]
     return (
-        flagged.agg(F.array(*outcomes).alias("outcomes"))
+        customers.agg(F.array(*outcomes).alias("outcomes"))
         .select(F.inline("outcomes"))
         .withColumn("churn_rate", ratio("churned_customers", "customers"))
     )

@@ -87,9 +87,11 @@ def header_differences(parsed: DataFrame, schema: Schema = BANK) -> DataFrame:
 
 def column_types(parsed: DataFrame, schema: Schema = BANK) -> DataFrame:
     """Per file with records and declared field in it: the declared and the inferred type."""
+    # For a plain inline, Spark adds a test for an empty array that infers all types twice more.
     return (
         compare_layout(parsed.where("records > 0"), schema)
-        .select("file_path", "records", "columns", F.inline("types"))
+        .select("file_path", "records", "columns", F.inline_outer("types"))
+        .where("field IS NOT NULL")
         .selectExpr(
             "file_path",
             "field",
@@ -134,8 +136,9 @@ def findings(checked: DataFrame, schema: Schema = BANK) -> DataFrame:
     `checked` is read once per dataset, so it should be cached. A report is gathered per file,
     which is safe here because each file already fits into one row.
     """
+    well_laid_out = checked.where("layout_faults = ''")
     row_reports = (
-        union_all(row_paragraphs(records(checked, ds), ds, "file_path") for ds in schema)
+        union_all(row_paragraphs(records(well_laid_out, ds), ds, "file_path") for ds in schema)
         .groupBy("file_path")
         .agg(joined_in_order("row_no"))
     )

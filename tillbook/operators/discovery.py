@@ -43,6 +43,11 @@ def data_files(files: DataFrame, schema: Schema = BANK) -> DataFrame:
     )
 
 
+def folder_date() -> Column:
+    """The drop date that ``folder`` names; null if it isn't a landing folder."""
+    return parse_date(F.expr("split_part(folder, '/', -2)"))
+
+
 def first_files(described: DataFrame) -> DataFrame:
     """Per slot, the path and landing time of its earliest file, and how many files it has."""
     earliest = F.min(F.struct("modified_at", "file_path"))

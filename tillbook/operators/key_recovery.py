@@ -34,8 +34,8 @@ def word_table(words: DataFrame, texts: DataFrame, column: str, min_texts: int)
     tokens = (
         texts.select(_tokens(F.lower(column)).alias("tokens"))
         .withColumn("once", F.array_distinct("tokens"))
-        .select(F.size("once").alias("distinct_tokens"), F.concat("once", "tokens").alias("tokens"))
-        .select("distinct_tokens", F.posexplode("tokens").alias("position", "word"))
+        .withColumn("distinct_tokens", F.size("once"))
+        .selectExpr("distinct_tokens", "posexplode(concat(once, tokens)) AS (position, word)")
         .selectExpr("word", "position < distinct_tokens AS once", "false AS listed")
     )
     listed = usable_words(words).selectExpr("word", "NULL AS once", "true AS listed")

@@ -25,8 +25,14 @@ def priced_transfers(transactions: DataFrame, *also_valid: str) -> DataFrame:
 
 def monthly(transactions: DataFrame, bills: DataFrame) -> DataFrame:
     """Fees by the month of the transfer and fines by the month billed."""
-    fees = priced_transfers(transactions, "transaction_date").select(
-        month_start("transaction_date").alias("month_start"), "cost", F.lit(0.0).alias("fine")
+    # Fees are summed by the date as written, so each spelling is checked and parsed only once.
+    day = TRANSACTIONS["transaction_date"]
+    fees = (
+        priced_transfers(transactions)
+        .groupBy("transaction_date")
+        .agg(F.when(day.is_valid, F.sum("cost")).alias("cost"))
+        .where("cost IS NOT NULL")
+        .select(month_start(day.typed).alias("month_start"), "cost", F.lit(0.0).alias("fine"))
     )
     fines = dated_bills(bills).selectExpr("due_date AS month_start", "0D AS cost", "fine")
     return (

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import date
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +26,14 @@ def valid_rows(rows: DataFrame, dataset: Dataset, *names: str) -> DataFrame:
     return rows.where(all_hold(field.is_valid for field in fields)).withColumns(dates)
 
 
+def dated_between(rows: DataFrame, field: Field, first: date, last: date = date.max) -> DataFrame:
+    """The rows in which `field` is a valid date from `first` to `last`, with that date typed."""
+    # A valid date begins with its year, so Parquet can drop earlier years before any is parsed.
+    candidates = rows.where(F.col(field.name) >= f"{first.year:04d}")
+    in_period = candidates.where(field.typed.between(first, last) & field.is_valid)
+    return in_period.withColumn(field.name, field.typed)
+
+
 @cache
 def last_failure(field: Field) -> Column:
     """A struct of ``rule`` and ``message`` for the last rule that the value fails, else null."""

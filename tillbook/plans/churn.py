@@ -32,7 +32,9 @@ def churn_flags(
     threshold_days: int = THRESHOLD_DAYS,
 ) -> DataFrame:
     """Give every customer their last activity, days of inactivity and churn flag."""
-    return _flagged(spark, data_dir, as_of, threshold_days, "city")
+    profiles, transactions = read_each(spark, data_dir, PROFILES, TRANSACTIONS)
+    customers = current_customers(profiles, "city")
+    return churn.with_inactivity(customers, transactions, ChurnRule(as_of, threshold_days))
 
 
 def churn_top_cities(
@@ -144,7 +146,9 @@ def churn_threshold_sweep(
     thresholds: Sequence[int] = (30, 60, 90, 120, 180, 365),
 ) -> DataFrame:
     """Show how the churn rate depends on the threshold, to help choose one."""
-    return churn.threshold_sweep(_flagged(spark, data_dir, as_of, THRESHOLD_DAYS), thresholds)
+    profiles, transactions = read_each(spark, data_dir, PROFILES, TRANSACTIONS)
+    customers = churn.with_inactivity(current_customers(profiles), transactions, ChurnRule(as_of))
+    return churn.threshold_sweep(customers, thresholds)
 
 
 def churn_by_complaint(

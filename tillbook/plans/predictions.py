@@ -137,8 +137,10 @@ def late_payment_model(
     customers, months = concurrently(spark, [partial(materialize, t) for t in (customers, months)])
 
     model = late_payment.train(months, customers)
-    model.save(Warehouse.at(spark, warehouse_root), late_payment.MODEL_NAME)
-    return late_payment.score(model, bills, late_payment.payment_records(months, customers), cutoff)
+    store_model = partial(model.save, Warehouse.at(spark, warehouse_root), late_payment.MODEL_NAME)
+    store_scores = partial(materialize, late_payment.score_customers(model, months, customers))
+    _, scores = concurrently(spark, [store_model, store_scores])
+    return late_payment.score_bills(bills, scores, model.baseline, cutoff)
 
 
 def customer_clusters(

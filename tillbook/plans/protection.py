@@ -9,9 +9,12 @@ from tillbook.datasets import LOANS
 from tillbook.etl.vault import LoanVault
 from tillbook.functions.cipher import decipher
 from tillbook.operators import key_recovery
+from tillbook.operators.frames import spread
 from tillbook.sources.tables import ARCHIVED_LOANS, ENGLISH_WORDS, read, read_each
 from tillbook.storage.warehouse import Warehouse
 
+_ROW = ("file_id", "row_no")
+
 
 def encrypt_with_random_keys(
     spark: SparkSession, data_dir: str, warehouse_root: str | None = None
@@ -21,7 +24,7 @@ def encrypt_with_random_keys(
     Returns each reason as stored and as restored from the two stored tables.
     """
     vault = LoanVault(Warehouse.at(spark, warehouse_root))
-    vault.store(read(spark, data_dir, LOANS))
+    vault.store(spread(read(spark, data_dir, LOANS), *_ROW))
     return vault.restore().selectExpr(
         "file_id", "row_no", "cipher_key", "loan_reason AS encrypted_reason", "restored_reason"
     )
@@ -36,10 +39,8 @@ def decrypt_loan_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recover_loan_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decipher each archived reason whose key is lost, by the key that reveals the most words."""
-    archive, words = read_each(spark, data_dir, ARCHIVED_LOANS, ENGLISH_WORDS)
-    recovered = key_recovery.recover_texts(
-        archive.where("cipher_key IS NULL"), "loan_reason", words, "file_id", "row_no"
-    )
+    words = read(spark, data_dir, ENGLISH_WORDS)
+    recovered = key_recovery.recover_texts(_keyless(spark, data_dir), "loan_reason", words, *_ROW)
     return recovered.selectExpr(
         "file_id", "row_no", "recovered_key", "score", "plain_text AS plain_reason"
     )
@@ -47,10 +48,8 @@ def recover_loan_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recover_file_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each archived file's lost key from all its reasons, which settles the short ones too."""
-    archive, words = read_each(spark, data_dir, ARCHIVED_LOANS, ENGLISH_WORDS)
-    keys = key_recovery.recover_shared_keys(
-        archive.where("cipher_key IS NULL"), "loan_reason", words, "file_id"
-    )
+    archive, words = _keyless(spark, data_dir), read(spark, data_dir, ENGLISH_WORDS)
+    keys = key_recovery.recover_shared_keys(archive, "loan_reason", words, "file_id")
     return keys.withColumnRenamed("texts", "reasons")
 
 
@@ -59,5 +58,9 @@ def build_word_list(
 ) -> DataFrame:
     """Write a word table for key recovery: the given list, and words common in plain reasons."""
     words, loans = read_each(spark, data_dir, ENGLISH_WORDS, LOANS)
-    table = key_recovery.word_table(words, loans, "loan_reason", min_reasons)
+    table = key_recovery.word_table(words, spread(loans, *_ROW), "loan_reason", min_reasons)
     return Warehouse.at(spark, warehouse_root).publish("word_list", table)
+
+
+def _keyless(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read(spark, data_dir, ARCHIVED_LOANS).where("cipher_key IS NULL"), *_ROW)

@@ -14,18 +14,31 @@ from tillbook.storage.columns import Columns, conform, ddl, no_rows
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """Rows of delivered files, partitioned by when they were delivered. One writer at a time."""
+    """Rows partitioned by when they were delivered. One writer at a time.
+
+    With `rebalance`, a shuffle before each write gathers a small partition into one file and
+    splits a hot one over many tasks. It isn't needed if each task's rows share a partition.
+    """
 
     spark: SparkSession
     path: str
     columns: Columns
     partition_by: Sequence[str]
+    rebalance: bool = True
+
+    def exists(self) -> bool:
+        """Whether anything was ever written to the table."""
+        return paths.exists(self.spark, self.path)
+
+    def read(self, *partition: object) -> DataFrame:
+        """All stored rows, or those under the given values of the leading partition columns.
 
-    def read(self) -> DataFrame:
-        """All stored rows. The declared layout keeps an hour such as ``05`` text."""
-        if not paths.exists(self.spark, self.path):
+        Unlike a filter, naming the partition also lets Spark see how small it is.
+        """
+        folder = self._folder(partition)
+        if not paths.exists(self.spark, folder):
             return no_rows(self.spark, self.columns)
-        return self._scan([self.path])
+        return self._scan([folder])
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows` to the table."""
@@ -54,24 +67,26 @@ class PartitionedTable:
         writer.mode("overwrite").parquet(self.path)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing gathers a small partition into one file and splits a hot one over many tasks.
-        balanced = conform(rows, self.columns).hint("rebalance", *self.partition_by)
-        return balanced.write.partitionBy(*self.partition_by)
+        rows = conform(rows, self.columns)
+        if self.rebalance:
+            rows = rows.hint("rebalance", *self.partition_by)
+        return rows.write.partitionBy(*self.partition_by)
+
+    def _folder(self, partition: Sequence[object]) -> str:
+        levels = (f"{name}={value}" for name, value in zip(self.partition_by, partition))
+        return paths.join(self.path, *levels)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
+        # The declared layout keeps an hour such as 05 from being read as a number.
         reader = self.spark.read.schema(ddl(self.columns)).option("basePath", self.path)
         return reader.parquet(*folders).select(*self.columns)
 
     def _stored_rows_of(self, files: DataFrame) -> DataFrame | None:
-        if not paths.exists(self.spark, self.path):
+        if not self.exists():
             return None
         # At most one row per hour of deliveries, however many files there are.
         partitions = files.select(*self.partition_by).distinct().collect()
-        folders = [
-            paths.join(self.path, *(f"{name}={partition[name]}" for name in self.partition_by))
-            for partition in partitions
-        ]
-        folders = [folder for folder in folders if paths.exists(self.spark, folder)]
+        folders = [f for f in map(self._folder, partitions) if paths.exists(self.spark, f)]
         if not folders:
             return None
         stored = self._scan(folders).join(files, files.columns, "left_semi")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,7 @@ from tillbook.storage.columns import Columns
 from tillbook.storage.keyed import KeyedTable
 from tillbook.storage.partitioned import PartitionedTable
 from tillbook.storage.scratch import new_folder
+from tillbook.storage.status_log import RECORDED_AT, StatusLog
 
 log = logging.getLogger(__name__)
 
@@ -47,15 +49,20 @@ class Warehouse:
         """The table called `name`, which is kept by upserts."""
         return KeyedTable(self.spark, self.path(name), columns, key)
 
-    def publish(
-        self, name: str, rows: DataFrame, split_by: Sequence[str] = (), **partition: object
-    ) -> DataFrame:
+    def status_log(
+        self, name: str, columns: Columns, key: Sequence[str], partition_by: Sequence[str] = ()
+    ) -> StatusLog:
+        """The log of flags called `name`."""
+        entries = self.partitioned(name, {**columns, RECORDED_AT: "timestamp"}, partition_by)
+        return StatusLog(entries, key)
+
+    def publish(self, name: str, rows: DataFrame, **partition: object) -> DataFrame:
         """Store a result that each run computes in full, and read it back.
 
         It takes the place of the previous result, or only of the given `partition` of it.
-        The columns `split_by` partition it further.
         """
-        folder = self.path(name, *(f"{column}={value}" for column, value in partition.items()))
+        levels = (f"{column}={quote(str(value), safe='')}" for column, value in partition.items())
+        folder = self.path(name, *levels)
         with stage(f"publish {name}", rows):
-            rows.write.mode("overwrite").partitionBy(*split_by).parquet(folder)
+            rows.write.mode("overwrite").parquet(folder)
         return self.spark.read.schema(rows.schema).parquet(folder)

@@ -71,26 +71,32 @@ def start_disputes(
         .selectExpr("'transfer' side", *complaints.columns[1:], "transaction_amount")
     )
     arriving = complaints.unionByName(transfers, allowMissingColumns=True)
-    history = warehouse.partitioned(_SEEN, _SEEN_COLUMNS, ["batch_id", "side"])
+    seen = PartitionedTable(
+        warehouse.spark, warehouse.path(_SEEN), _SEEN_COLUMNS, ["side", "batch_id"], rebalance=False
+    )
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        new = warehouse.publish(_SEEN, batch, split_by=["side"], batch_id=batch_id)
-        first, last = new.selectExpr("coalesce(min(day), 0)", "coalesce(max(day), 0)").first()
-        in_reach = F.col("day").between(first - window_days, last + window_days)
-        old = history.read().where(in_reach & (F.col("batch_id") < batch_id)).drop("batch_id")
-        pairs = _pairs(new, old.unionByName(new), window_days).union(_pairs(old, new, window_days))
+        seen.replace_partitions(batch.withColumn("batch_id", F.lit(batch_id)))
+        new_tickets, new_transfers = seen.read("ticket", batch_id), seen.read("transfer", batch_id)
+        old_tickets = seen.read("ticket").where(F.col("batch_id") < batch_id)
+
+        # These bounds let Parquet skip the history that no new ticket reaches.
+        first, last = new_tickets.agg(F.min("day") - window_days, F.max("day")).first()
+        in_reach = seen.read("transfer").where(F.col("day").between(F.lit(first), F.lit(last)))
+        pairs = _pairs(new_tickets, in_reach, window_days)
+        if not old_tickets.isEmpty():
+            pairs = pairs.union(_pairs(old_tickets, new_transfers, window_days))
         warehouse.publish(_PAIRS, pairs, batch_id=batch_id)
 
     writer = arriving.withColumn("day", F.unix_date("day")).writeStream.foreachBatch(match)
     return start(writer, warehouse, _PAIRS, every)
 
 
-def _pairs(tickets_from: DataFrame, transfers_from: DataFrame, window_days: int) -> DataFrame:
+def _pairs(tickets: DataFrame, transfers: DataFrame, window_days: int) -> DataFrame:
     """A range join as an equi-join: a window touches two blocks of its own length at most."""
     day, block_days = F.col("day"), window_days + 1
     blocks = F.sequence(F.floor((day - window_days) / block_days), F.floor(day / block_days))
-    tickets = tickets_from.where("side = 'ticket'").withColumn("block", F.explode(blocks))
-    transfers = transfers_from.where("side = 'transfer'")
+    tickets = tickets.withColumn("block", F.explode(blocks))
     transfers = transfers.withColumn("block", F.floor(day / block_days))
     return (
         tickets.alias("ticket")
