@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.frames import ratio
-from tillbook.runtime import cached, stage
+from tillbook.runtime import stage
 from tillbook.storage import paths
+from tillbook.storage.scratch import Scratch
 from tillbook.storage.warehouse import Warehouse
 
 REGULARIZATION = 0.003
@@ -53,8 +54,8 @@ class Classifier:
             VectorAssembler(inputCols=list(features), outputCol="features"),
             LogisticRegression(weightCol="weight", regParam=REGULARIZATION, tol=1e-4),
         ]
-        with cached(observed.union(prior)) as training, stage("train", training):
-            return cls(Pipeline(stages=stages).fit(training))
+        with Scratch(examples.sparkSession, "training") as scratch, stage("train", observed):
+            return cls(Pipeline(stages=stages).fit(scratch.keep(observed.union(prior))))
 
     @classmethod
     def load(cls, warehouse: Warehouse, name: str) -> Classifier:

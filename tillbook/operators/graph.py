@@ -20,6 +20,9 @@ RANK_ITERATIONS_PER_WRITE = 5
 # The scores of this many nodes take about 100 MB as a hash table.
 MAX_BROADCAST_NODES = 2_000_000
 
+MIN_EDGES_PER_TASK = 50_000
+MAX_EDGES_PER_TASK = 5_000_000
+
 _NODE_BITS = 32
 _POOL = -1
 
@@ -119,7 +122,9 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
         even_share = 1 / max(node_count, 1)
         start = F.when(F.col("node") == _POOL, sink_count * even_share).otherwise(even_share)
         score = (1 - damping) * start + damping * F.expr("sum(score * share)")
-        with cached(_transitions(edges, nodes, even_share).repartition("node")) as transitions:
+        transitions = _transitions(edges, nodes, even_share)
+        # Partitioned by receiving node, an iteration with broadcast scores needs no shuffle.
+        with cached(transitions.repartition(_partitions_for(edges), "node")) as transitions:
             scores = scratch.keep(transitions.select("node").distinct().withColumn("score", start))
             for done in range(iterations):
                 if done and done % RANK_ITERATIONS_PER_WRITE == 0:
@@ -131,6 +136,12 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
             return materialize(scores.where(F.col("node") != _POOL))
 
 
+def _partitions_for(edges: DataFrame) -> int:
+    """One partition per core, but fewer if they would be tiny and more if they would be huge."""
+    count, cores = edges.count(), edges.sparkSession.sparkContext.defaultParallelism
+    return max(min(cores, count // MIN_EDGES_PER_TASK), count // MAX_EDGES_PER_TASK + 1)
+
+
 def _transitions(edges: DataFrame, nodes: DataFrame, even_share: float) -> DataFrame:
     """The ``share`` of its score that each ``src`` passes to each ``node``.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,21 +11,33 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tillbook.storage.keyed import KeyedTable
 from tillbook.storage.warehouse import Warehouse
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def start(
-    writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str | None
+    writer: DataStreamWriter,
+    warehouse: Warehouse,
+    name: str,
+    every: str | None,
+    growing_state: bool = False,
 ) -> StreamingQuery:
     """Start a query whose progress and state are kept under `name` in the warehouse.
 
     With an interval such as ``"1 minute"`` it runs until stopped. Without one it works off what
     has arrived and ends, which suits a scheduler; the next start takes only what is new.
+
+    Unless the session says otherwise, a `growing_state` is kept in RocksDB, where it may outgrow
+    the heap. Any other gets one partition per core, as each partition costs files in every batch.
     """
+    spark = warehouse.spark
+    cores = str(spark.sparkContext.defaultParallelism)
+    defaults = {_STATE_STORE: _ROCKS_DB} if growing_state else {_PARTITIONS: cores}
     trigger = {"processingTime": every} if every else {"availableNow": True}
     checkpoint = warehouse.path("_checkpoints", name)
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    with _where_unset(spark, defaults):
+        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 def upserting(results: DataFrame, table: KeyedTable) -> DataStreamWriter:
@@ -34,16 +46,13 @@ def upserting(results: DataFrame, table: KeyedTable) -> DataStreamWriter:
 
 
 @contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Queries started in this block keep their state in RocksDB, so it may outgrow the heap.
-
-    A state store that the session has chosen itself is respected.
-    """
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKS_DB)
+def _where_unset(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply `settings` for a block. A query copies the session's settings when it starts."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for key in unset:
+            spark.conf.unset(key)

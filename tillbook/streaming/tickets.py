@@ -11,7 +11,7 @@ from tillbook.operators.tickets import TICKET_KEY
 from tillbook.operators.validation import valid_rows
 from tillbook.storage.partitioned import PartitionedTable
 from tillbook.storage.warehouse import Warehouse
-from tillbook.streaming.queries import start, state_on_disk
+from tillbook.streaming.queries import start
 
 _NAME = "unique_tickets"
 
@@ -47,5 +47,4 @@ def start_unique_tickets(
         warehouse.publish(_NAME, batch, batch_id=batch_id)
 
     writer = new_tickets.writeStream.outputMode("update").foreachBatch(append)
-    with state_on_disk(warehouse.spark):
-        return start(writer, warehouse, _NAME, every)
+    return start(writer, warehouse, _NAME, every, growing_state=True)
