@@ -124,6 +124,7 @@ def test_watching_survives_a_stop_between_write_and_flags(spark, landing, wareho
     land(landing, "a/2025-06-24/05/loans.txt", TWO_LOANS)
     land(landing, "b/2025-06-24/05/loans.txt", BAD_LOANS)
     land(landing, "c/2025-06-24/05/loans.json", "[]")
+    land(landing, "far/d é%20/2025-06-24/05/Loans.CSV.tmp", TWO_LOANS)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
         patch.setattr(StatusLog, "record", stop)
         watch()
@@ -131,7 +132,8 @@ def test_watching_survives_a_stop_between_write_and_flags(spark, landing, wareho
     assert tables.folder_status(warehouse).read().isEmpty()
 
     land(landing, "c/2025-06-24/05/loans.txt", TWO_LOANS, minute=1)
-    land(landing, "far/d é%20/2025-06-24/05/Loans.CSV", TWO_LOANS, minute=1)
+    (unfinished,) = landing.rglob("*.tmp")
+    unfinished.rename(unfinished.with_suffix(""))
     assert by_path(watch()) == {
         "a/2025-06-24/05/loans.txt": ("saved", 2),
         "b/2025-06-24/05/loans.txt": ("bad_rows", 0),

@@ -61,15 +61,19 @@ def test_only_cleared_files_are_loaded_again(spark, warehouse):
 
 def test_a_redelivered_drop_replaces_only_itself(spark, warehouse):
     hours = [{"file_id": int(hour), "drop_hour": hour} for hour in ("01", "05", "05", "09")]
-    replace_drops(frame(spark, TICKETS, *hours), TICKETS, warehouse)
-    others = {f: t for f, t in files_under(warehouse.root).items() if "drop_hour=05" not in str(f)}
+    load({TICKETS: frame(spark, TICKETS, *hours)}, warehouse)
+    table = tables.dataset_table(warehouse, TICKETS)
+    from_branch = frame(spark, TICKETS, {"file_id": None, "severity": 1})
+    table.append(from_branch.withColumn("file_path", F.lit("2025-06-30/05/support_tickets.csv")))
+    others = {f: t for f, t in files_under(table.path).items() if "drop_hour=05" not in str(f)}
 
     again = frame(spark, TICKETS, {**hours[1], "severity": 9}, {**hours[3], "severity": 99})
     for _ in range(2):
-        replace_drops(again, TICKETS, warehouse)
-    stored = tables.dataset_table(warehouse, TICKETS).read().select("drop_hour", "severity")
-    assert sorted(stored.collect()) == [("01", 5), ("05", 9), ("09", 5)]
-    assert others.items() < files_under(warehouse.root).items()
+        replace_drops({TICKETS: again}, warehouse)
+    stored = table.read().select("drop_hour", "severity")
+    assert sorted(stored.collect()) == [("01", 5), ("05", 1), ("05", 9), ("09", 5)]
+    assert others.items() < files_under(table.path).items()
+    assert [row.value for row in tables.rejected_values(warehouse).read().collect()] == ["99"]
 
 
 def test_an_enciphered_load_logs_its_key_and_stores_no_plain_reason(spark, warehouse, caplog):

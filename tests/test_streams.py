@@ -1,6 +1,7 @@
 """Streams end with the same tables however their input is cut up, ordered or interrupted."""
 
 import random
+from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,6 +11,7 @@ from tests.support.tables import TABLES, add_rows, delivered, rows_of, run_sql,
 from tillbook.datasets import TRANSACTIONS
 from tillbook.plans import live
 from tillbook.plans.sql import statements
+from tillbook.storage import keyed
 from tillbook.storage.keyed import KeyedTable
 from tillbook.storage.warehouse import Warehouse
 from tillbook.streaming import totals
@@ -23,8 +25,10 @@ TICKET = ("ticket_id", "customer_id", "complaint_category", "complaint_date", "s
 def run_in_pieces(spark, odd_dir, warehouse, tmp_path, monkeypatch):
     """Feeds a job the odd tables in three shuffled pieces, with a start for each.
 
-    The second start fails after writing its results, before Spark commits the batch.
+    The second start fails after writing its results, before Spark commits the batch. Tables are
+    folded after every other upsert, so that this happens in the course of the stream as well.
     """
+    monkeypatch.setattr(keyed, "MAX_DELTAS", 1)
     fixed = {name: rows_of(odd_dir, name) for name in TABLES if name not in STREAMED}
     feed = write_tables(tmp_path / "feed", **fixed)
     rows = {name: rows_of(odd_dir, name) for name in STREAMED}
@@ -120,6 +124,15 @@ def test_a_late_row_joins_two_spells(spark, warehouse, tmp_path):
     assert spells_after("2025-04-01") == [("2025-01-01", 4)]
 
 
+def test_a_later_day_flags_senders_who_have_sent_nothing_since(spark, warehouse, tmp_path):
+    add_rows(tmp_path, "raw_transactions", delivered(TRANSACTIONS, {}))
+    flags = [
+        live.stream_churn_flags(spark, str(tmp_path), warehouse.root, as_of=day).first().churned
+        for day in (date(2025, 6, 30), date(2025, 12, 31))
+    ]
+    assert flags == [0, 1]
+
+
 def test_cities_too_large_to_broadcast_are_joined_with_a_salt(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(totals, "MAX_BROADCAST_BYTES", 0)
     expected = run_sql(odd_dir, statements()["stream_fines_by_city"])

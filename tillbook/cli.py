@@ -10,12 +10,14 @@ import importlib
 import inspect
 import logging
 import pkgutil
+import signal
+import threading
 import types
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import plans
 from tillbook.schema import Schema
@@ -62,13 +64,26 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="[%(asctime)s] %(message)s")
     logging.getLogger("tillbook").setLevel(logging.INFO)
 
-    result = job(build_session(), **arguments)
+    spark = build_session()
+    if arguments.get("every"):
+        _stop_streams_on_signal(spark)
+    result = job(spark, **arguments)
     if output:
         result.write.parquet(output)
     else:
         result.show(truncate=60)
 
 
+def _stop_streams_on_signal(spark: SparkSession) -> None:
+    def stop() -> None:
+        for query in spark.streams.active:
+            query.stop()
+
+    # The main thread is waiting on the JVM and can't call it again, so another thread has to.
+    for number in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(number, lambda *_: threading.Thread(target=stop).start())
+
+
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind, options = parameter.annotation, {}
     if isinstance(kind, types.UnionType):

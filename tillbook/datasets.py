@@ -5,7 +5,7 @@ from datetime import date
 from tillbook.functions.dates import DAY_FORMAT, MONTH_FORMAT
 from tillbook.schema import Schema
 
-# The day on which reports look back unless they are given another. No job reads the clock.
+# The day on which reports look back unless they are given another.
 REPORTING_DAY = date(2025, 6, 30)
 
 # A drop is one hourly delivery. Arrival order ranks all rows of a dataset, oldest first.

@@ -7,7 +7,7 @@ can therefore be killed at any point and simply be run again.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +19,8 @@ from tillbook.operators.frames import union_all
 from tillbook.operators.validation import row_errors
 from tillbook.runtime import concurrently, stage
 from tillbook.schema import Dataset
-from tillbook.storage.scratch import Scratch, materialize
+from tillbook.storage.partitioned import PartitionedTable
+from tillbook.storage.scratch import Scratch
 from tillbook.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -33,27 +34,25 @@ def load(
     With a `cipher_key`, sensitive fields are enciphered before anything is stored.
     """
     status = tables.file_status(warehouse)
-    new = deliveries
-    if status.entries.exists():
-        finished = materialize(status.read().where("saved OR NOT valid"))
-        new = {ds: _without(rows, _files_of(finished, ds)) for ds, rows in deliveries.items()}
-    errors = union_all(row_errors(rows, dataset) for dataset, rows in new.items())
     with Scratch(warehouse.spark, "load") as scratch:
-        # The rules run once. Verdicts and rejection records both follow from the stored errors.
-        with stage("validate", errors):
-            errors = scratch.keep(errors)
-            verdicts = scratch.keep(_verdicts(new, errors))
-        files, accepted = verdicts.selectExpr("count(*)", "count_if(valid)").first()
-        log.info("[load] [OK] - %d new files, %d accepted", files, accepted)
-        if not files:
-            return
-        writes = [
-            partial(_store_accepted, rows, dataset, verdicts, warehouse, cipher_key)
-            for dataset, rows in new.items()
-        ]
-        writes.append(partial(_store_errors, errors, verdicts, warehouse))
-        concurrently(warehouse.spark, writes)
-        status.record(verdicts.withColumn("saved", F.col("valid")))
+        if status.entries.exists():
+            finished = scratch.keep(status.read().where("saved OR NOT valid"))
+            deliveries = {
+                dataset: _without(rows, _files_of(finished, dataset))
+                for dataset, rows in deliveries.items()
+            }
+        _run(deliveries, warehouse, scratch, _add_files, cipher_key)
+
+
+def replace_drops(
+    deliveries: Mapping[Dataset, DataFrame], warehouse: Warehouse, cipher_key: int | None = None
+) -> None:
+    """Load drops that were delivered again, in place of their earlier rows from the core system.
+
+    A drop that has no accepted file in `deliveries` keeps what it has, like all other drops.
+    """
+    with Scratch(warehouse.spark, "load") as scratch:
+        _run(deliveries, warehouse, scratch, _replace_files, cipher_key)
 
 
 def clear_rejections(warehouse: Warehouse, which: Column) -> None:
@@ -62,21 +61,34 @@ def clear_rejections(warehouse: Warehouse, which: Column) -> None:
     status.record(status.read().where("NOT valid").where(which).withColumn("valid", F.lit(None)))
 
 
-def accepted_rows(rows: DataFrame, dataset: Dataset) -> DataFrame:
-    """The rows of those files that have no invalid row."""
-    # Storing the list first lets Spark see that it is short and leave the rows unshuffled.
-    rejected = materialize(rows.where(dataset.is_invalid).select("file_id").distinct())
-    return rows.join(rejected, "file_id", "left_anti")
-
-
-def replace_drops(rows: DataFrame, dataset: Dataset, warehouse: Warehouse) -> None:
-    """Store drops that were delivered again in place of all their earlier rows.
-
-    A drop for which `rows` hold no accepted file keeps what it has, like all other drops.
-    """
-    accepted = tables.for_storage(accepted_rows(rows, dataset), dataset)
-    with stage(f"replace drops of {dataset.name}", accepted):
-        tables.dataset_table(warehouse, dataset).replace_partitions(accepted)
+def _run(
+    deliveries: Mapping[Dataset, DataFrame],
+    warehouse: Warehouse,
+    scratch: Scratch,
+    write: Callable[[PartitionedTable, DataFrame, DataFrame], None],
+    cipher_key: int | None,
+) -> None:
+    # The rules run once. Verdicts and rejection records both follow from the stored errors.
+    errors = union_all(row_errors(rows, dataset) for dataset, rows in deliveries.items())
+    with stage("validate", errors):
+        errors = scratch.keep(errors)
+        verdicts = scratch.keep(_verdicts(deliveries, errors))
+    files, accepted = verdicts.selectExpr("count(*)", "count_if(valid)").first()
+    log.info("[load] [OK] - %d new files, %d accepted", files, accepted)
+    if not files:
+        return
+
+    def store(dataset: Dataset) -> None:
+        rejected = _files_of(verdicts.where("NOT valid"), dataset)
+        rows = deliveries[dataset].join(rejected, "file_id", "left_anti")
+        rows = tables.for_storage(rows, dataset, cipher_key)
+        with stage(f"store {dataset.name}", rows):
+            table = tables.dataset_table(warehouse, dataset)
+            write(table, rows, _files_of(verdicts.where("valid"), dataset))
+
+    writes = [partial(store, dataset) for dataset in deliveries]
+    concurrently(warehouse.spark, [*writes, partial(_store_errors, errors, verdicts, warehouse)])
+    tables.file_status(warehouse).record(verdicts.withColumn("saved", F.col("valid")))
 
 
 def _without(rows: DataFrame, files: DataFrame) -> DataFrame:
@@ -104,18 +116,15 @@ def _files_of(files: DataFrame, dataset: Dataset) -> DataFrame:
     return files.where(F.col("dataset") == dataset.name).select("file_id", *DROP)
 
 
-def _store_accepted(
-    rows: DataFrame,
-    dataset: Dataset,
-    verdicts: DataFrame,
-    warehouse: Warehouse,
-    cipher_key: int | None,
-) -> None:
-    rejected = _files_of(verdicts.where("NOT valid"), dataset)
-    accepted = tables.for_storage(rows.join(rejected, "file_id", "left_anti"), dataset, cipher_key)
-    with stage(f"store {dataset.name}", accepted):
-        files = _files_of(verdicts.where("valid"), dataset)
-        tables.dataset_table(warehouse, dataset).append_once(accepted, files, ["row_no"])
+def _add_files(table: PartitionedTable, rows: DataFrame, files: DataFrame) -> None:
+    table.append_once(rows, files, ["row_no"])
+
+
+def _replace_files(table: PartitionedTable, rows: DataFrame, files: DataFrame) -> None:
+    # Branch files share a drop's partition but are no part of its delivery, so they stay.
+    drops = files.select(*DROP).distinct()
+    from_branches = table.read().where("file_path IS NOT NULL").join(drops, list(DROP), "left_semi")
+    table.replace_partitions(rows.unionByName(from_branches, allowMissingColumns=True))
 
 
 def _store_errors(errors: DataFrame, verdicts: DataFrame, warehouse: Warehouse) -> None:

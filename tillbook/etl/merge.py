@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.datasets import ARRIVAL, BILLS, DELIVERY_COLUMNS, PROFILES
-from tillbook.etl.load import accepted_rows
 from tillbook.operators.enrichment import enrich
+from tillbook.schema import Dataset
 from tillbook.storage.keyed import KeyedTable
+from tillbook.storage.scratch import materialize
 from tillbook.storage.warehouse import Warehouse
 
 # Bill ids are drawn at random, so it takes customer and month as well to identify a bill.
@@ -49,7 +50,7 @@ def merge_profiles(profiles: DataFrame, master: KeyedTable) -> None:
     details = [name for name in PROFILES.field_names if name != "customer_id"]
     version = F.struct(*ARRIVAL, *details)
     incoming = (
-        accepted_rows(profiles, PROFILES)
+        _accepted_rows(profiles, PROFILES)
         .groupBy("customer_id")
         .agg(F.max(version).alias("incoming"), F.min("drop_date").alias("earliest"))
     )
@@ -68,7 +69,7 @@ def merge_bills(bills: DataFrame, current: KeyedTable) -> None:
     The list of merged files is committed together with the bills, so no file is counted twice.
     """
     merged_files = current.inputs({"file_id": "bigint"})
-    new_rows = accepted_rows(bills.join(merged_files, "file_id", "left_anti"), BILLS)
+    new_rows = _accepted_rows(bills.join(merged_files, "file_id", "left_anti"), BILLS)
     version = F.struct(*ARRIVAL, *_BILL_STATE)
     incoming = (
         enrich(new_rows, BILLS)
@@ -82,3 +83,10 @@ def merge_bills(bills: DataFrame, current: KeyedTable) -> None:
         .selectExpr(*BILL_KEY, "latest.*", "arrivals + coalesce(deliveries, 0) AS deliveries")
     )
     current.upsert(changes, inputs=merged_files.union(new_rows.select("file_id").distinct()))
+
+
+def _accepted_rows(rows: DataFrame, dataset: Dataset) -> DataFrame:
+    """The rows of those files that have no invalid row."""
+    # Storing the list first lets Spark see that it is short and leave the rows unshuffled.
+    rejected = materialize(rows.where(dataset.is_invalid).select("file_id").distinct())
+    return rows.join(rejected, "file_id", "left_anti")

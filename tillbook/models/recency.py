@@ -12,8 +12,6 @@ from tillbook.models.classifier import Classifier
 from tillbook.operators.churn import ChurnRule
 from tillbook.operators.validation import dated_between, valid_rows
 
-MODEL_NAME = "churn_recency"
-
 _FEATURES = {"frequency": "ln(recent_transactions)", "silence": "days_inactive"}
 
 
@@ -35,6 +33,11 @@ def _with_features(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.expr(sql) for name, sql in _FEATURES.items()})
 
 
+def model_name(rule: ChurnRule) -> str:
+    """The name under which the model for `rule` is stored."""
+    return f"churn_recency/{rule}"
+
+
 def figures(transactions: DataFrame, rule: ChurnRule) -> DataFrame:
     """The two figures of each sender who is active on the rule's day, from a table or a stream."""
     return _by_sender(transactions, rule.window_start, rule.as_of).agg(*_figures(rule))

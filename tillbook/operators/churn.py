@@ -35,6 +35,9 @@ class ChurnRule:
     as_of: date = REPORTING_DAY
     threshold_days: int = THRESHOLD_DAYS
 
+    def __str__(self) -> str:
+        return f"{self.as_of}-{self.threshold_days}d"
+
     @property
     def window_start(self) -> date:
         """The earliest day on which a transfer keeps its sender active."""
@@ -122,11 +125,11 @@ def top_cities_per_day(
             F.sum(F.col("copies") * _churned(inactive, threshold_days)).alias("churned_customers"),
             F.sum("copies").alias("total_customers"),
         )
-        .join(days.select("drop_date").distinct(), "drop_date")
         .withColumn("churn_rate", ratio("churned_customers", "total_customers"))
     )
     worst_first = [F.desc("churn_rate"), "city"]
-    return top_per_group(per_city, "drop_date", worst_first, cities, "city_rank").select(
+    worst = top_per_group(per_city, "drop_date", worst_first, cities, "city_rank")
+    return worst.join(days.select("drop_date").distinct(), "drop_date").select(
         "drop_date", "city_rank", "city", "churned_customers", "total_customers", "churn_rate"
     )
 

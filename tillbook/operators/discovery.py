@@ -70,13 +70,9 @@ def mark_first(described: DataFrame) -> DataFrame:
 
 def inventory(files: DataFrame, schema: Schema = BANK) -> DataFrame:
     """Every landed file, stray or not, with its size and what its path says."""
-    sized = files.select("file_path", "modified_at", F.length("content").alias("size_bytes"))
-    strays = sized.where(~is_data_file(schema))
-    return (
-        mark_first(data_files(sized, schema))
-        .unionByName(strays, allowMissingColumns=True)
-        .withColumn("is_data", F.col("dataset").isNotNull())
-        .select("file_path", "is_data", *SLOT, *DROP, "is_first", F.col("size_bytes").cast("long"))
+    sizes = files.selectExpr("file_path", "bigint(length(content)) AS size_bytes")
+    return sizes.join(mark_first(data_files(files, schema)), "file_path", "left").selectExpr(
+        "file_path", "dataset IS NOT NULL AS is_data", *SLOT, *DROP, "is_first", "size_bytes"
     )
 
 

@@ -26,15 +26,16 @@ def summary(tickets: DataFrame, repeat_days: int) -> DataFrame:
         .groupBy("complaint_category", "customer_id", "complaint_date", "age")
         .agg(F.count("*").alias("tickets"), F.sum("severity").alias("severity"))
     )
-    days_before = (
-        Window.partitionBy("complaint_category", "customer_id")
-        .orderBy(F.unix_date("complaint_date"))
-        .rangeBetween(-repeat_days, -1)
+    complaints = Window.partitionBy("complaint_category", "customer_id").orderBy("day")
+    flagged = counted.withColumn("day", F.unix_date("complaint_date")).withColumns(
+        {
+            "is_first": F.row_number().over(complaints) == 1,
+            "is_repeat": F.count("*").over(complaints.rangeBetween(-repeat_days, -1)) > 0,
+        }
     )
-    flagged = counted.withColumn("is_repeat", F.count("*").over(days_before) > 0)
     return flagged.groupBy("complaint_category").agg(
         F.sum("tickets").alias("tickets"),
-        F.count_distinct("customer_id").alias("customers"),
+        F.count_if("is_first").alias("customers"),
         (F.sum("severity") / F.sum("tickets")).alias("mean_severity"),
         F.percentile("age", 0.5, F.col("tickets")).alias("median_age"),
         F.sum(F.expr("if(is_repeat, tickets, 0)")).alias("repeat_tickets"),

@@ -128,7 +128,8 @@ def ingest_stream(
         )
         for name, column in CONTROL_COLUMNS.items()
     )
-    return stored.groupBy("dataset", *DROP).agg(
+    from_branches = stored.where("file_path IS NOT NULL")
+    return from_branches.groupBy("dataset", *DROP).agg(
         F.count_distinct("file_path").alias("files"),
         F.count("*").alias("row_count"),
         F.sum("control").alias("derived_total"),

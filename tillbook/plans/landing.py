@@ -8,9 +8,18 @@ from pyspark.sql import functions as F
 from tillbook.datasets import DROP, LOANS, PROFILES, TRANSACTIONS
 from tillbook.operators import conformance, discovery, extraction
 from tillbook.schema import Dataset
+from tillbook.sources.landing import read_landing
 from tillbook.sources.tables import FOLDER_STATUS, INCOMING_FILES, read, read_each
 
 
+def pack_folder(spark: SparkSession, input_root: str) -> DataFrame:
+    """Turn a tree of landed files into the table ``incoming_files`` that the other jobs read.
+
+    Many small files are far cheaper to read again from one table than one by one.
+    """
+    return read_landing(spark, input_root)
+
+
 def discover_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every landed file with the dataset and drop that its path names.
 

@@ -32,7 +32,7 @@ def stream_churn_flags(
     warehouse, rule = Warehouse.at(spark, warehouse_root), ChurnRule(as_of, threshold_days)
     transactions = read_stream(spark, data_dir, TRANSACTIONS)
     activity.start_churn_flags(transactions, warehouse, rule, every).awaitTermination()
-    return activity.sender_flags(warehouse).read()
+    return activity.sender_flags(warehouse, rule).read()
 
 
 def stream_activity_spells(
@@ -46,7 +46,7 @@ def stream_activity_spells(
     warehouse = Warehouse.at(spark, warehouse_root)
     transactions = read_stream(spark, data_dir, TRANSACTIONS)
     activity.start_spells(transactions, warehouse, threshold_days, every).awaitTermination()
-    return activity.activity_spells(warehouse).read()
+    return activity.activity_spells(warehouse, threshold_days).read()
 
 
 def stream_churn_scoring(
@@ -62,11 +62,12 @@ def stream_churn_scoring(
     The first start trains and stores the model. Later ones reuse it, so scores stay comparable.
     """
     warehouse, rule = Warehouse.at(spark, warehouse_root), ChurnRule(as_of, threshold_days)
-    if not Classifier.is_saved(warehouse, recency.MODEL_NAME):
-        recency.train(read(spark, data_dir, TRANSACTIONS), rule).save(warehouse, recency.MODEL_NAME)
+    name = recency.model_name(rule)
+    if not Classifier.is_saved(warehouse, name):
+        recency.train(read(spark, data_dir, TRANSACTIONS), rule).save(warehouse, name)
     transactions = read_stream(spark, data_dir, TRANSACTIONS)
     activity.start_scoring(transactions, warehouse, rule, every).awaitTermination()
-    return activity.churn_scores(warehouse).read()
+    return activity.churn_scores(warehouse, rule).read()
 
 
 def stream_daily_transfer_totals(

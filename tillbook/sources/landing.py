@@ -1,7 +1,8 @@
 """A tree of landed files as rows of ``file_path``, ``modified_at`` and ``content``.
 
 Writers must move a finished file into place instead of writing it there. Names that begin with
-a dot or an underscore are hidden from Spark and can serve for unfinished ones.
+a dot or an underscore are hidden from Spark and can serve for unfinished ones. Spark also skips
+files of zero bytes, so these count as not delivered.
 """
 
 from __future__ import annotations
@@ -30,8 +31,9 @@ def watch_landing(spark: SparkSession, input_root: str, max_files: int | None =
 
 def _landed_files(spark: SparkSession, reader, input_root: str) -> DataFrame:
     root = paths.qualified(spark, input_root).rstrip("/") + "/"
-    files = reader.format("binaryFile").schema(_BINARY_FILE).option("recursiveFileLookup", True)
-    return files.load(root).select(
+    # A file that is renamed away after the listing must not fail its batch on every restart.
+    reader = reader.options(recursiveFileLookup=True, ignoreMissingFiles=True)
+    return reader.load(root, "binaryFile", _BINARY_FILE).select(
         F.substr(F.col("path"), F.length(F.lit(root)) + 1).alias("file_path"),
         F.col("modificationTime").alias("modified_at"),
         "content",

@@ -2,6 +2,8 @@
 
 Rows arrive months late and must still count, so there is no watermark. The state stays small all
 the same: it has a row per sender, or per spell, and not per transaction.
+
+What is stored holds for one churn rule only, so tables and progress are kept apart per rule.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from tillbook.storage.warehouse import Warehouse
 from tillbook.streaming.queries import start, upserting
 
 
-def sender_flags(warehouse: Warehouse) -> KeyedTable:
+def sender_flags(warehouse: Warehouse, rule: ChurnRule) -> KeyedTable:
     """The table that `start_churn_flags` keeps."""
     columns = {
         "sender": "string",
@@ -28,7 +30,7 @@ def sender_flags(warehouse: Warehouse) -> KeyedTable:
         "transaction_count": "bigint",
         "churned": "int",
     }
-    return warehouse.keyed("sender_flags", columns, ["sender"])
+    return warehouse.keyed(f"sender_flags/{rule}", columns, ["sender"])
 
 
 def start_churn_flags(
@@ -44,10 +46,11 @@ def start_churn_flags(
         )
         .withColumn("churned", rule.churned("last_transaction_date"))
     )
-    return start(upserting(flags, sender_flags(warehouse)), warehouse, "sender_flags", every)
+    writer = upserting(flags, sender_flags(warehouse, rule))
+    return start(writer, warehouse, f"sender_flags/{rule}", every)
 
 
-def activity_spells(warehouse: Warehouse) -> KeyedTable:
+def activity_spells(warehouse: Warehouse, threshold_days: int) -> KeyedTable:
     """The table that `start_spells` keeps."""
     columns = {
         "sender": "string",
@@ -55,7 +58,7 @@ def activity_spells(warehouse: Warehouse) -> KeyedTable:
         "last_date": "date",
         "transaction_count": "bigint",
     }
-    return warehouse.keyed("activity_spells", columns, ["sender", "first_date"])
+    return warehouse.keyed(f"activity_spells/{threshold_days}d", columns, ["sender", "first_date"])
 
 
 def start_spells(
@@ -76,13 +79,13 @@ def start_spells(
             F.count("*").alias("transaction_count"),
         )
     )
-    table = activity_spells(warehouse)
+    table = activity_spells(warehouse, threshold_days)
     writer = spells.writeStream.outputMode("complete")
     writer = writer.foreachBatch(lambda rows, _: table.replace(rows))
-    return start(writer, warehouse, "activity_spells", every)
+    return start(writer, warehouse, f"activity_spells/{threshold_days}d", every)
 
 
-def churn_scores(warehouse: Warehouse) -> KeyedTable:
+def churn_scores(warehouse: Warehouse, rule: ChurnRule) -> KeyedTable:
     """The table that `start_scoring` keeps."""
     columns = {
         "sender": "string",
@@ -90,13 +93,14 @@ def churn_scores(warehouse: Warehouse) -> KeyedTable:
         "days_inactive": "int",
         "churn_probability": "double",
     }
-    return warehouse.keyed("churn_scores", columns, ["sender"])
+    return warehouse.keyed(f"churn_scores/{rule}", columns, ["sender"])
 
 
 def start_scoring(
     transactions: DataFrame, warehouse: Warehouse, rule: ChurnRule, every: str | None = None
 ) -> StreamingQuery:
     """Rescore senders with the warehouse's stored recency model whenever their figures change."""
-    model = Classifier.load(warehouse, recency.MODEL_NAME)
+    model = Classifier.load(warehouse, recency.model_name(rule))
     scores = recency.score(model, recency.figures(transactions, rule))
-    return start(upserting(scores, churn_scores(warehouse)), warehouse, "churn_scores", every)
+    writer = upserting(scores, churn_scores(warehouse, rule))
+    return start(writer, warehouse, f"churn_scores/{rule}", every)
