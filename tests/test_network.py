@@ -3,9 +3,11 @@
 import random
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
 from tests.support.compare import assert_same_rows
 from tests.support.tables import select
-from tillbook.operators import graph
+from tillbook.operators import forests, graph
 from tillbook.plans import behaviour, churn
 
 
@@ -74,13 +76,32 @@ def test_distance_to_churn(spark, data_dir):
     assert_same_rows(churn.churn_network_distance(spark, data_dir), expected)
 
 
-def test_long_chains_form_one_component_each(spark):
+def test_long_chains_scattered_over_tasks_form_one_component_each(spark):
     ordered, shuffled = list(range(3000)), random.Random(1).sample(range(3000, 3500), 500)
     links = [pair for chain in (ordered, shuffled) for pair in zip(chain, chain[1:])]
-    labels = graph.connected_components(spark.createDataFrame(links, "src int, dst int"))
+    edges = spark.createDataFrame(links, "src int, dst int").repartition(8, "src")
+    labels = graph.connected_components(edges)
     assert dict(labels.groupBy("label").count().collect()) == {0: 3000, 3000: 500}
 
 
+def test_a_task_carries_its_components_from_one_lot_of_edges_to_the_next(spark, monkeypatch):
+    monkeypatch.setattr(forests, "EDGES_PER_PASS", 1)
+    nodes = 35_000
+    chain = spark.range(1, nodes, numPartitions=1).sortWithinPartitions(F.hash("id"))
+    stars = forests.spanning_stars(chain.selectExpr("id AS src", "id - 1 AS dst"))
+    assert sorted(stars.collect()) == [(0, node) for node in range(1, nodes)]
+
+
+def test_components_are_found_even_if_no_task_can_thin_out_anything(spark, monkeypatch):
+    def in_order(edges):
+        return edges.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
+
+    monkeypatch.setattr(graph, "spanning_stars", in_order)
+    chain = random.Random(2).sample(range(500), 500)
+    edges = spark.createDataFrame(list(zip(chain, chain[1:])), "src int, dst int")
+    assert sorted(graph.connected_components(edges).collect()) == [(n, 0) for n in range(500)]
+
+
 def test_the_search_has_no_depth_limit_and_prefers_the_smaller_source(spark):
     links = [(a, b) for a in range(27) for b in (a - 1, a + 1) if 0 <= b < 27]
     nearest = graph.nearest_sources(

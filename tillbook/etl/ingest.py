@@ -1,7 +1,7 @@
 """Takes branch files through reading, validation and enrichment into the warehouse.
 
 Each folder and dataset is filled by its first file and carries two flags: ``valid``, null until
-the file is checked, and ``saved``. A rejected or saved file is never read again. The flags are
+the file is checked, and ``saved``. A rejected or saved file is not checked again. The flags are
 written last, and the writes before them skip what is already stored, so an ingest that is killed
 at any point can be run again without losing or doubling anything.
 """
@@ -77,9 +77,17 @@ class Ingest:
         """Ingest those of `files` (``file_path``, ``modified_at``, ``content``) that need it."""
         with Scratch(self.warehouse.spark, "ingest") as scratch:
             assigned = scratch.keep(self._assign(files))
-            due, duplicates = assigned.selectExpr("count_if(due)", "count_if(duplicate)").first()
+            due, duplicates, oldest = assigned.selectExpr(
+                "count_if(due)",
+                "count_if(duplicate)",
+                "min(unix_micros(modified_at)) FILTER (WHERE due)",
+            ).first()
             log.info("[discover] [OK] - %d files to ingest, %d duplicates", due, duplicates)
-            actions = [partial(self._process, files, assigned.where("due"), scratch)] if due else []
+            actions = []
+            if due:
+                # The source applies this bound itself, and so never opens the older files.
+                recent = files.where(f"modified_at >= timestamp_micros({oldest})")
+                actions.append(partial(self._process, recent, assigned.where("due"), scratch))
             if duplicates:
                 actions.append(partial(self._store_duplicates, assigned.where("duplicate")))
             concurrently(self.warehouse.spark, actions)
@@ -118,7 +126,7 @@ class Ingest:
             .join(flags, SLOT, "left")
             .withColumn("duplicate", F.expr("NOT coalesce(file_path = taken_path, is_first)"))
             .withColumn("due", F.expr("NOT duplicate AND valid IS NOT FALSE AND saved IS NOT TRUE"))
-            .select("file_path", *SLOT, *DROP, "extension", "duplicate", "due")
+            .select("file_path", "modified_at", *SLOT, *DROP, "extension", "duplicate", "due")
         )
 
     def _process(self, files: DataFrame, due: DataFrame, scratch: Scratch) -> None:

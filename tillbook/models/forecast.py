@@ -33,10 +33,9 @@ def daily_counts(
     period = (first_day - timedelta(FITTED_DAYS), first_day + timedelta(days - 1))
     counted = (
         dated_between(transactions, TRANSACTIONS["transaction_date"], *period)
-        .groupBy(F.col("sender").alias("customer_id"), day.alias("day"))
-        .count()
+        .withColumnRenamed("sender", "customer_id")
         .join(valid_rows(customers, PROFILES, "customer_tier"), "customer_id")
-        .select("customer_tier", "day", "count")
+        .select("customer_tier", day.alias("day"), F.lit(1).alias("count"))
     )
     period_start = customers.sparkSession.range(0, 1, numPartitions=1).select(
         F.explode(F.lit(list(CUSTOMER_TIERS))), F.lit(0), F.lit(0)

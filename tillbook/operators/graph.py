@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.forests import spanning_stars
 from tillbook.runtime import cached
 from tillbook.storage.scratch import Scratch, materialize
 
@@ -32,25 +33,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Every node hooks onto its smallest neighbour, and the resulting trees are contracted to their
     roots. That at least halves the linked nodes every second pass, so the number of passes grows
-    with the logarithm of a component's size, not with the length of its longest chain.
+    with the logarithm of a component's size, not with the length of its longest chain. Before
+    each pass, every task thins out its own share of the edges, so the full graph is never shuffled.
     """
     with Scratch(edges.sparkSession, "components") as scratch:
-        links = scratch.keep(_undirected(edges))
+        links = scratch.keep(spanning_stars(edges).distinct())
         labels = roots = _roots(scratch, links)
         while True:
             contracted = _relabel(_relabel(links, "src", roots), "dst", roots)
-            links = scratch.keep(_undirected(contracted))
+            links = scratch.keep(spanning_stars(contracted.where("src != dst")).distinct())
             if links.isEmpty():
-                return materialize(labels)
+                return materialize(labels.select("node", "label"))
             roots = _roots(scratch, links)
             labels = _relabel(labels, "label", roots)
 
 
-def _undirected(edges: DataFrame) -> DataFrame:
-    ordered = edges.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
-    return ordered.where("src < dst").distinct()
-
-
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace each node in `column` by its label, if `labels` gives it one."""
     lookup = labels.selectExpr(f"node AS {column}", "label AS new_label")

@@ -147,7 +147,7 @@ def watch_folder(
     """Load the data files below a folder as they land, the stored ones first.
 
     With `every` it keeps watching; otherwise it ends once it has caught up. Unlike
-    `ingest_folder`, a later start doesn't open the files of earlier ones again.
+    `ingest_folder`, a later start looks only at paths that it hasn't seen before.
     """
     ingest = Ingest(Warehouse(spark, warehouse_root), schema, cipher_key)
     files = watch_landing(spark, input_root, MAX_FILES_PER_BATCH)

@@ -161,6 +161,7 @@ def transaction_volume_forecast(
 ) -> DataFrame:
     """Forecast each tier's daily number of transfers, next to the actual number where known."""
     profiles, transactions = read_each(spark, data_dir, PROFILES, TRANSACTIONS)
-    customers = current_customers(profiles, "customer_tier")
+    # Once stored, the tiers have a known size, and Spark can join them without a shuffle.
+    customers = materialize(current_customers(profiles, "customer_tier"))
     counts = forecast.daily_counts(customers, transactions, first_day, days)
     return forecast.forecast(counts, first_day)

@@ -1,9 +1,9 @@
 """Splits the text of landed files into columns of values.
 
-This is the library's only Python step on the executors. Spark's own readers can't serve here:
-they apply one delimiter and one field order to a whole scan, don't number records, and repair
-faults such as an unclosed quote for which a file has to be refused. The splitting is done by the
-C readers of Python's standard library; typing and validation are left to Spark.
+Spark's own readers can't serve here: they apply one delimiter and one field order to a whole scan,
+don't number records, and repair faults such as an unclosed quote for which a file has to be
+refused. So the tasks split the text with the C readers of Python's standard library, and leave
+typing and validation to Spark.
 """
 
 from __future__ import annotations

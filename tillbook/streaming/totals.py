@@ -13,7 +13,6 @@ from tillbook.operators.billing import valid_bills
 from tillbook.operators.customers import current_customers
 from tillbook.operators.revenue import priced_transfers
 from tillbook.storage.keyed import KeyedTable
-from tillbook.storage.scratch import materialize
 from tillbook.storage.warehouse import Warehouse
 from tillbook.streaming.queries import start, upserting
 
@@ -73,8 +72,9 @@ def start_city_fines(
     bills: DataFrame, profiles: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep bills, fines and debt per month and city, by the `profiles` as they are at the start."""
+    cities = warehouse.publish("customer_cities", current_customers(profiles, "city"))
     totals = (
-        _with_city(valid_bills(bills), materialize(current_customers(profiles, "city")))
+        _with_city(valid_bills(bills), cities)
         .fillna({"city": UNKNOWN_CITY})
         .groupBy("city", "due_date")
         .agg(F.count("*").alias("bills"), F.sum("fine").alias("fines"), F.sum("debt").alias("debt"))
