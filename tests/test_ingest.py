@@ -149,6 +149,14 @@ def test_watching_survives_a_stop_between_write_and_flags(spark, landing, wareho
     assert files_under(warehouse.root) == stored
 
 
+def test_a_file_that_vanishes_after_the_listing_is_skipped(spark, landing):
+    for name in ("loans.txt", "loans.tmp"):
+        land(landing, name, TWO_LOANS)
+    listed = read_landing(spark, str(landing))
+    (landing / "loans.tmp").rename(landing / "loans.csv")
+    assert [file.file_path for file in listed.collect()] == ["loans.txt"]
+
+
 def test_a_rejection_holds_until_it_is_cleared(spark, landing, warehouse):
     path = "2025-06-24/05/loans.txt"
 

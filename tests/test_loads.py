@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, dicts
-from tests.support.tables import files_under, frame, run_sql
+from tests.support.tables import delivered, files_under, frame, run_sql, write_tables
 from tillbook.datasets import BILLS, LOANS, PROFILES, TICKETS
 from tillbook.etl import merge, tables
-from tillbook.etl.load import clear_rejections, load, replace_drops
+from tillbook.etl.load import load
 from tillbook.plans import churn, loads, quality
 from tillbook.plans.sql import statements
 from tillbook.sources.tables import read
@@ -45,13 +45,14 @@ def test_a_load_stopped_before_its_flags_is_finished_by_the_next(spark, warehous
     assert files_under(warehouse.root) == stored
 
 
-def test_only_cleared_files_are_loaded_again(spark, warehouse):
-    wrong = ({"file_id": file_id, "amount_due": -1.0} for file_id in (2, 3))
-    load({BILLS: frame(spark, BILLS, {}, *wrong)}, warehouse)
+def test_only_cleared_files_are_loaded_again(spark, warehouse, tmp_path):
+    files = [{}, {"file_id": 2}, {"file_id": 3, "drop_date": date(2025, 6, 29)}]
+    wrong = ({**file, "amount_due": -1.0} for file in files[1:])
+    load({BILLS: frame(spark, BILLS, files[0], *wrong)}, warehouse)
     first_files = files_under(warehouse.path(BILLS.name))
 
-    clear_rejections(warehouse, F.col("file_id") <= 2)
-    load({BILLS: frame(spark, BILLS, {}, {"file_id": 2}, {"file_id": 3})}, warehouse)
+    corrected = write_tables(tmp_path / "again", raw_credit_cards_billing=delivered(BILLS, *files))
+    loads.reload_rejected_files(spark, corrected, warehouse.root, BILLS.name, date(2025, 6, 30))
 
     stored = tables.dataset_table(warehouse, BILLS).read()
     assert sorted(row.file_id for row in stored.collect()) == [1, 2]
@@ -59,7 +60,7 @@ def test_only_cleared_files_are_loaded_again(spark, warehouse):
     assert first_files.items() < files_under(warehouse.path(BILLS.name)).items()
 
 
-def test_a_redelivered_drop_replaces_only_itself(spark, warehouse):
+def test_a_redelivered_drop_replaces_only_itself(spark, warehouse, tmp_path):
     hours = [{"file_id": int(hour), "drop_hour": hour} for hour in ("01", "05", "05", "09")]
     load({TICKETS: frame(spark, TICKETS, *hours)}, warehouse)
     table = tables.dataset_table(warehouse, TICKETS)
@@ -67,9 +68,10 @@ def test_a_redelivered_drop_replaces_only_itself(spark, warehouse):
     table.append(from_branch.withColumn("file_path", F.lit("2025-06-30/05/support_tickets.csv")))
     others = {f: t for f, t in files_under(table.path).items() if "drop_hour=05" not in str(f)}
 
-    again = frame(spark, TICKETS, {**hours[1], "severity": 9}, {**hours[3], "severity": 99})
+    again = delivered(TICKETS, {**hours[1], "severity": 9}, {**hours[3], "severity": 99})
+    folder = write_tables(tmp_path / "again", raw_support_tickets=again)
     for _ in range(2):
-        replace_drops({TICKETS: again}, warehouse)
+        loads.replace_redelivered_drops(spark, folder, warehouse.root, TICKETS.name)
     stored = table.read().select("drop_hour", "severity")
     assert sorted(stored.collect()) == [("01", 5), ("05", 1), ("05", 9), ("09", 5)]
     assert others.items() < files_under(table.path).items()

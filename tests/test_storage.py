@@ -4,6 +4,7 @@ import shutil
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 
@@ -88,3 +89,20 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_local_session_without_a_shared_folder_gets_its_own():
+    context = Mock(master="local[2]", **{"getCheckpointDir.side_effect": [None, "file:/own"]})
+    assert shared_root(SimpleNamespace(conf={}, sparkContext=context)) == "file:/own"
+    context.setCheckpointDir.assert_called_once()
+
+
+def test_the_latest_status_counts_and_earlier_reads_stand(spark, warehouse):
+    log = warehouse.status_log("counters", COUNTERS, ["name"])
+    log.record(counters(spark, a=5, b=5))
+    before = log.read()
+    log.record(counters(spark, a=1))
+    assert (dict(before.collect()), dict(log.read().collect())) == (
+        {"a": 5, "b": 5},
+        {"a": 1, "b": 5},
+    )

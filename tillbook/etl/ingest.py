@@ -42,7 +42,7 @@ def _partition() -> Column:
 class Ingest:
     """The ingest into one warehouse. The backlog run and every batch of the stream go through it.
 
-    With a `cipher_key`, sensitive fields are enciphered before they are stored. For
+    With a `cipher_key`, sensitive fields are enciphered before they reach the warehouse. For
     `strict_types`, see `conformance.check_layout`.
     """
 
@@ -101,11 +101,11 @@ class Ingest:
             taken.unionByName(
                 passed_over.withColumn("status", F.lit(DUPLICATE)), allowMissingColumns=True
             )
-            .join(self.stored_rows(), "file_path", "left")
+            .join(self._stored_rows(), "file_path", "left")
             .fillna({"rows_saved": 0, "write_attempts": 0})
         )
 
-    def stored_rows(self) -> DataFrame:
+    def _stored_rows(self) -> DataFrame:
         """``rows_saved`` per ``file_path``, counted in the dataset tables themselves."""
         return (
             tables.all_datasets(self.warehouse, self.schema, "file_path")

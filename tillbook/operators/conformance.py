@@ -133,7 +133,7 @@ def check_layout(parsed: DataFrame, schema: Schema = BANK, strict_types: bool =
 def findings(checked: DataFrame, schema: Schema = BANK) -> DataFrame:
     """Per file from `check_layout`: its ``status`` and, if that rejects it, a ``report``.
 
-    `checked` is read once per dataset, so it should be cached. A report is gathered per file,
+    `checked` is read once per dataset, so it should be stored. A report is gathered per file,
     which is safe here because each file already fits into one row.
     """
     well_laid_out = checked.where("layout_faults = ''")

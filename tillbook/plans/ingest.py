@@ -95,10 +95,11 @@ def ingest_resume_from_status(
         .when(F.isnull("file_path"), "no_file")
         .otherwise("processed")
     )
+    stored = ingest.outcomes().where("saved").select(*SLOT, "rows_saved")
     return (
         ingest.status.read()
         .join(before, SLOT, "left")
-        .join(ingest.stored_rows(), "file_path", "left")
+        .join(stored, SLOT, "left")
         .withColumn("action", action)
         .withColumn("rows_saved", F.expr("if(action = 'processed' AND saved, rows_saved, 0)"))
         .select(*SLOT, "action", "valid", "saved", "rows_saved")

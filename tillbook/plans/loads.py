@@ -24,8 +24,8 @@ from tillbook.datasets import (
     TRANSACTIONS,
 )
 from tillbook.etl import merge
-from tillbook.etl.load import load
-from tillbook.etl.tables import dataset_table
+from tillbook.etl.load import clear_rejections, load, replace_drops
+from tillbook.etl.tables import dataset_table, file_status
 from tillbook.operators.churn import THRESHOLD_DAYS, ChurnRule, churn_figures, flag_churn
 from tillbook.operators.customers import current_customers, profile_history
 from tillbook.operators.frames import union_all
@@ -83,6 +83,42 @@ def load_loans_encrypted(
     return _load_one(spark, data_dir, warehouse_root, LOANS, cipher_key)
 
 
+def reload_rejected_files(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_root: str,
+    dataset: str,
+    since: date,
+    cipher_key: int | None = None,
+) -> DataFrame:
+    """Clear a dataset's rejections from a drop date on, and load those files as corrected.
+
+    Saved files and earlier rejections are left alone. Returns the status of the dataset's files.
+    """
+    warehouse, of_dataset = Warehouse(spark, warehouse_root), F.col("dataset") == dataset
+    corrected = read_datasets(spark, data_dir, BANK[dataset])
+    clear_rejections(warehouse, of_dataset & (F.col("drop_date") >= since))
+    load(corrected, warehouse, cipher_key)
+    return file_status(warehouse).read().where(of_dataset)
+
+
+def replace_redelivered_drops(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_root: str,
+    dataset: str,
+    cipher_key: int | None = None,
+) -> DataFrame:
+    """Replace the drops of a dataset that were delivered again, without touching the others.
+
+    `data_dir` holds only the new delivery. Returns the number of rows that each drop then has.
+    """
+    warehouse = Warehouse(spark, warehouse_root)
+    replace_drops(read_datasets(spark, data_dir, BANK[dataset]), warehouse, cipher_key)
+    stored = dataset_table(warehouse, BANK[dataset]).read()
+    return stored.groupBy(*DROP).agg(F.count("*").alias("row_count"))
+
+
 def load_and_analyze(
     spark: SparkSession,
     data_dir: str,

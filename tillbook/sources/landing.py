@@ -31,7 +31,7 @@ def watch_landing(spark: SparkSession, input_root: str, max_files: int | None =
 
 def _landed_files(spark: SparkSession, reader, input_root: str) -> DataFrame:
     root = paths.qualified(spark, input_root).rstrip("/") + "/"
-    # A file that is renamed away after the listing must not fail its batch on every restart.
+    # A file that is renamed away between being listed and being read must not fail the others.
     reader = reader.options(recursiveFileLookup=True, ignoreMissingFiles=True)
     return reader.load(root, "binaryFile", _BINARY_FILE).select(
         F.substr(F.col("path"), F.length(F.lit(root)) + 1).alias("file_path"),

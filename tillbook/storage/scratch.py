@@ -37,7 +37,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def _write_and_read(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    rows.write.partitionBy(*partition_by).parquet(path)
+    # A row may hold a whole file, so Parquet must not buffer 100 of them before it checks the size.
+    writer = rows.write.option("parquet.page.size.row.check.min", 1)
+    writer.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
