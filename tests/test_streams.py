@@ -37,8 +37,10 @@ def run_in_pieces(spark, odd_dir, warehouse, tmp_path, monkeypatch):
 
     def then_fail(write):
         def write_then_fail(*arguments, **options):
-            write(*arguments, **options)
-            raise RuntimeError("stopped after the write")
+            result = write(*arguments, **options)
+            if spark.streams.active:
+                raise RuntimeError("stopped after the write")
+            return result
 
         return write_then_fail
 

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.models.classifier import Classifier, quality
+from tillbook.models.classifier import Classifier, quality, with_features
 
 _FEATURES = {
     "frequency": "ln(transaction_count)",
@@ -22,7 +22,7 @@ def quality_by_month(snapshots: DataFrame, trained_on: date, window_days: int) -
 
     Training uses only the monthly snapshots whose outcome was known by that day.
     """
-    examples = snapshots.withColumns({name: F.expr(sql) for name, sql in _FEATURES.items()})
+    examples = with_features(snapshots, _FEATURES)
     settled = examples.where(F.date_add("month_end", window_days) <= trained_on)
     model = Classifier.train(settled, list(_FEATURES), "churned_next")
     scored = model.score(examples.where(F.col("month_end") >= trained_on), "churn_probability")

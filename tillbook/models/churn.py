@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillbook.datasets import BILLS, LOANS, PROFILES, TICKETS, TRANSACTIONS
 from tillbook.functions import tariffs
-from tillbook.models.classifier import Classifier
+from tillbook.models.classifier import Classifier, with_features
 from tillbook.operators.billing import dated_bills
 from tillbook.operators.churn import ChurnRule
 from tillbook.operators.customers import current_customers, with_figures
@@ -75,12 +75,8 @@ def examples(tables: Mapping[Dataset, DataFrame], rule: ChurnRule) -> DataFrame:
         figures = with_figures(figures, _borrowing(tables[LOANS], cutoff.as_of))
     else:
         figures = figures.withColumn("loan_amount", F.lit(0))
-    return figures.selectExpr(
-        "customer_id",
-        f"customer_id RLIKE '[{HELD_OUT_DIGITS}]$' AS held_out",
-        "churned",
-        *(f"coalesce(double({sql}), 0) AS {name}" for name, sql in FEATURES.items()),
-    )
+    held_out = F.col("customer_id").rlike(f"[{HELD_OUT_DIGITS}]$").alias("held_out")
+    return with_features(figures, FEATURES).select("customer_id", held_out, "churned", *FEATURES)
 
 
 def train(customers: DataFrame) -> Classifier:

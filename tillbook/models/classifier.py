@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -27,6 +27,12 @@ _PRIOR_WEIGHT = 0.01
 _COMPLETE = "_complete"
 
 
+def with_features(rows: DataFrame, features: Mapping[str, str]) -> DataFrame:
+    """Add a numeric column for each named SQL expression, with 0 where its value is unknown."""
+    columns = (f"coalesce(double({sql}), 0) AS {name}" for name, sql in features.items())
+    return rows.selectExpr("*", *columns)
+
+
 @dataclass(frozen=True)
 class Classifier:
     """A trained model that gives the probability of a yes-or-no outcome."""
@@ -37,15 +43,13 @@ class Classifier:
     def train(
         cls, examples: DataFrame, features: Sequence[str], label: str, weight: str | None = None
     ) -> Classifier:
-        """Fit the 0-or-1 `label` to numeric `features`, none of which may be null.
+        """Fit the 0-or-1 `label` to the `features` that `with_features` has added.
 
         One faint example of each outcome is added, so that training also succeeds on a bank in
         which nobody, or everybody, has had the outcome yet.
         """
         observed = examples.selectExpr(
-            f"double({label}) AS label",
-            f"double({weight or 1}) AS weight",
-            *(f"double({name}) AS {name}" for name in features),
+            f"double({label}) AS label", f"double({weight or 1}) AS weight", *features
         )
         prior = examples.sparkSession.range(0, 2, numPartitions=1).selectExpr(
             "double(id)", f"{_PRIOR_WEIGHT}D", *("0D" for _ in features)

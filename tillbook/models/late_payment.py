@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.models.classifier import Classifier
+from tillbook.models.classifier import Classifier, with_features
 from tillbook.operators.billing import valid_bills
 from tillbook.operators.customers import with_figures
 
@@ -59,14 +59,14 @@ def train(months: DataFrame, customers: DataFrame) -> Classifier:
         (F.col("late_bills") / F.col("bills")).alias("late_share"),
         *(F.sum(name).over(earlier).alias(name) for name in _RECORD),
     ).selectExpr("*", "stack(2, 1, late_share, 0, 1 - late_share) AS (paid_late, share)")
-    examples = _with_features(with_figures(examples.where("share > 0"), customers))
+    examples = with_features(with_figures(examples.where("share > 0"), customers), _FEATURES)
     return Classifier.train(examples, list(_FEATURES), "paid_late", weight="share")
 
 
 def score_customers(model: Classifier, months: DataFrame, customers: DataFrame) -> DataFrame:
     """The probability that the next bill is paid late, for everyone with a record or a profile."""
     records = months.groupBy("customer_id").agg(*(F.sum(name).alias(name) for name in _RECORD))
-    known = _with_features(records.join(customers, "customer_id", "full"))
+    known = with_features(records.join(customers, "customer_id", "full"), _FEATURES)
     return model.score(known, "late_probability").select("customer_id", "late_probability")
 
 
@@ -79,8 +79,3 @@ def score_bills(bills: DataFrame, scores: DataFrame, default: float, cutoff: dat
     )
     scored = with_figures(upcoming, scores).fillna({"late_probability": default})
     return scored.select(*upcoming.columns, "late_probability")
-
-
-def _with_features(rows: DataFrame) -> DataFrame:
-    features = (f"coalesce(double({sql}), 0) AS {name}" for name, sql in _FEATURES.items())
-    return rows.selectExpr("*", *features)

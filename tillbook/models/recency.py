@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillbook.datasets import TRANSACTIONS
-from tillbook.models.classifier import Classifier
+from tillbook.models.classifier import Classifier, with_features
 from tillbook.operators.churn import ChurnRule
 from tillbook.operators.validation import dated_between, valid_rows
 
@@ -29,10 +29,6 @@ def _figures(rule: ChurnRule) -> list[Column]:
     ]
 
 
-def _with_features(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.expr(sql) for name, sql in _FEATURES.items()})
-
-
 def model_name(rule: ChurnRule) -> str:
     """The name under which the model for `rule` is stored."""
     return f"churn_recency/{rule}"
@@ -51,9 +47,9 @@ def train(transactions: DataFrame, rule: ChurnRule) -> Classifier:
         .agg(*_figures(before), rule.churned(F.max("transaction_date")).alias("churned"))
         .where("recent_transactions > 0")
     )
-    return Classifier.train(_with_features(examples), list(_FEATURES), "churned")
+    return Classifier.train(with_features(examples, _FEATURES), list(_FEATURES), "churned")
 
 
 def score(model: Classifier, senders: DataFrame) -> DataFrame:
     """Add ``churn_probability`` to the result of `figures`."""
-    return model.score(_with_features(senders), "churn_probability").drop(*_FEATURES)
+    return model.score(with_features(senders, _FEATURES), "churn_probability").drop(*_FEATURES)
