@@ -103,15 +103,39 @@ def test_components_are_found_even_if_no_task_can_thin_out_anything(spark, monke
 
 
 def test_the_search_has_no_depth_limit_and_prefers_the_smaller_source(spark):
-    links = [(a, b) for a in range(27) for b in (a - 1, a + 1) if 0 <= b < 27]
+    chain = [(node, node + 1) for node in range(2000)]
+    detours = [(100, 230), (300, 302), (1300, 1302), (1700, 1830)]
+    adjacent = neighbours(chain + detours)
+    links = [(node, other) for node in adjacent for other in adjacent[node]]
     nearest = graph.nearest_sources(
         spark.createDataFrame(links, "src int, dst int"),
-        spark.createDataFrame([(26,), (0,)], "node int"),
+        spark.createDataFrame([(2000,), (0,)], "node int"),
     )
-    expected = [(node, min(node, 26 - node), 0 if node <= 13 else 26) for node in range(27)]
+    hops = {source: distances_from(source, adjacent) for source in (0, 2000)}
+    assert hops[0][1000] == hops[2000][1000] > 800
+    expected = [(n, *min((hops[source][n], source) for source in hops)) for n in range(2001)]
     assert sorted(nearest.collect()) == expected
 
 
+def test_leaps_are_exact_on_cycles_ladders_and_tangles(spark, monkeypatch):
+    monkeypatch.setattr(graph, "DEEP_HOPS", 0)
+    dice = random.Random(4)
+    cycle = [(node, (node + 1) % 45) for node in range(45)]
+    ladder = [(n, n + 2) for n in range(100, 128)] + [(n, n + 1) for n in range(100, 130, 2)]
+    tangle = [dice.sample(range(200, 800), 2) for _ in range(450)]
+    adjacent, sources = neighbours(cycle + ladder + tangle), (7, 100, *range(200, 206))
+    links = [(node, other) for node in adjacent for other in adjacent[node]]
+    nearest = graph.nearest_sources(
+        spark.createDataFrame(links, "src int, dst int"),
+        spark.createDataFrame([(source,) for source in sources], "node int"),
+    )
+    routes = defaultdict(list)
+    for source in sources:
+        for node, hops in distances_from(source, adjacent).items():
+            routes[node].append((hops, source))
+    assert sorted(nearest.collect()) == [(node, *min(routes[node])) for node in sorted(routes)]
+
+
 def test_rank_without_broadcasting(spark, monkeypatch):
     monkeypatch.setattr(graph, "MAX_BROADCAST_NODES", 0)
     links = [(0, 1), (0, 1), (0, 2), (1, 2), (3, 0), (3, 4)]

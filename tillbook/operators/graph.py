@@ -18,6 +18,9 @@ from tillbook.storage.scratch import Scratch, materialize
 STEPS_PER_WRITE = 4
 RANK_ITERATIONS_PER_WRITE = 5
 
+# A search that goes beyond this many hops is following long chains.
+DEEP_HOPS = 32
+
 # The scores of this many nodes take about 100 MB as a hash table.
 MAX_BROADCAST_NODES = 2_000_000
 
@@ -25,6 +28,8 @@ MIN_EDGES_PER_TASK = 50_000
 MAX_EDGES_PER_TASK = 5_000_000
 
 _NODE_BITS = 32
+# Leaps around a cycle would double until their length overflowed. Shorter ones do the rest.
+_MAX_DOUBLINGS = 20
 _POOL = -1
 
 
@@ -77,8 +82,8 @@ def _roots(scratch: Scratch, links: DataFrame) -> DataFrame:
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """For each ``node`` that a path leads to from one of `sources`: its ``hops`` and ``source``.
 
-    Among equally near sources the smallest wins. The search is breadth-first and goes on until it
-    finds nothing new.
+    Every edge must be given in both directions. Among equally near sources the smallest wins.
+    The search is breadth-first and has no limit; if it turns out deep, it goes on in leaps.
     """
     # Hops and source share one number, hops in the high bits, so that a plain minimum picks both.
     one_hop = 1 << _NODE_BITS
@@ -88,23 +93,54 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
         steps = edges.selectExpr(f"stack(2, src, dst, {one_hop}L, dst, dst, 0L)")
         steps = scratch.keep(steps.toDF("node", "dst", "length").distinct())
         routes = scratch.keep(sources.selectExpr("node", "bigint(node) AS route"))
-        depth = 0
-        while not (reached := routes.where(hops == depth)).isEmpty():
-            for _ in range(STEPS_PER_WRITE):
-                reached = (
-                    steps.join(reached, "node")
-                    .groupBy(F.col("dst").alias("node"))
-                    .agg(F.expr("min(route + length) AS route"))
-                )
-            best = routes.unionByName(reached).groupBy("node").agg(F.min("route").alias("route"))
-            routes = scratch.keep(best)
-            depth += STEPS_PER_WRITE
+        for depth in range(0, DEEP_HOPS, STEPS_PER_WRITE):
+            frontier = routes.where(hops == depth)
+            if frontier.isEmpty():
+                break
+            routes = scratch.keep(_extend(routes, frontier, steps))
+        else:
+            routes = _finish_in_leaps(scratch, routes, steps)
         source = F.col("route").bitwiseAND(one_hop - 1)
         return materialize(
             routes.select("node", hops.cast("int").alias("hops"), source.alias("source"))
         )
 
 
+def _extend(routes: DataFrame, frontier: DataFrame, steps: DataFrame) -> DataFrame:
+    """`routes`, improved by whatever a few steps from `frontier` reach."""
+    for _ in range(STEPS_PER_WRITE):
+        frontier = (
+            steps.join(frontier, "node")
+            .groupBy(F.col("dst").alias("node"))
+            .agg(F.expr("min(route + length) AS route"))
+        )
+    return routes.unionByName(frontier).groupBy("node").agg(F.min("route").alias("route"))
+
+
+def _finish_in_leaps(scratch: Scratch, routes: DataFrame, steps: DataFrame) -> DataFrame:
+    """Improve `routes` until they are final, with shortcuts along chains that double each pass.
+
+    Two leaps are joined only at a node that has no third, so their number never grows. Each stands
+    for a real path and the single steps stay, so the result is still exact.
+    """
+    leaps, doublings = steps.where("length > 0"), 0
+    while True:
+        if doublings < _MAX_DOUBLINGS and not leaps.isEmpty():
+            leaps, doublings = scratch.keep(_doubled(leaps)), doublings + 1
+            steps = steps.unionByName(leaps)
+        improved = scratch.keep(_extend(routes, routes, steps))
+        if improved.join(routes, ["node", "route"], "left_anti").isEmpty():
+            return improved
+        routes = improved
+
+
+def _doubled(leaps: DataFrame) -> DataFrame:
+    in_chain = leaps.groupBy("node").count().where("count = 2")
+    onward = leaps.join(in_chain, "node", "left_semi").toDF("dst", "beyond", "further")
+    joined = leaps.join(onward, "dst").where("node != beyond")
+    return joined.selectExpr("node", "beyond AS dst", "length + further AS length")
+
+
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Each ``node`` with its PageRank ``score``. An edge weighs as much as it is repeated.
 
