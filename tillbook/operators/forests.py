@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # The functions below travel inside the tasks, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -23,11 +24,15 @@ def spanning_stars(edges: DataFrame) -> DataFrame:
     This is to connectivity what a partial aggregate is to a sum: however many edges a task reads,
     it passes on fewer than it has seen nodes. Every edge returned has ``src < dst``.
     """
-    return edges.selectExpr("int(src)", "int(dst)").mapInArrow(_thin_out, "src int, dst int")
+    return (
+        edges.selectExpr("bigint(src)", "bigint(dst)")
+        .mapInArrow(_thin_out, "src bigint, dst bigint")
+        .select(*(F.col(end).cast(edges.schema[end].dataType) for end in ("src", "dst")))
+    )
 
 
 def _thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held, fresh = [np.empty((2, 0), np.int32)], 0
+    held, fresh = [np.empty((2, 0), np.int64)], 0
     for batch in batches:
         held.append(np.stack([column.to_numpy() for column in batch.columns]))
         fresh += batch.num_rows

@@ -1,4 +1,6 @@
-"""Graph algorithms as repeated joins, on edges ``(src, dst)`` between non-negative 32-bit nodes.
+"""Graph algorithms as repeated joins, on edges ``(src, dst)`` between non-negative integer nodes.
+
+Nodes may have 64 bits for `connected_components`, and 32 otherwise.
 
 Each step's result is written to shared scratch space. That keeps plans short, lets the job survive
 lost executors, and gives Spark the true size of the node tables: it broadcasts them while they are

@@ -36,9 +36,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows, new_folder(rows.sparkSession, "table"))
 
 
-def _write_and_read(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+def _write_and_read(rows: DataFrame, path: str, *partition_by: str, **options: str) -> DataFrame:
     # A row may hold a whole file, so Parquet must not buffer 100 of them before it checks the size.
-    writer = rows.write.option("parquet.page.size.row.check.min", 1)
+    writer = rows.write.option("parquet.page.size.row.check.min", 1).options(**options)
     writer.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -49,9 +49,10 @@ class Scratch:
     def __init__(self, spark: SparkSession, purpose: str):
         self._folder = paths.OwnFolder(spark, new_folder(spark, purpose))
 
-    def keep(self, rows: DataFrame, *partition_by: str) -> DataFrame:
-        """`materialize` for rows that are needed only inside the block."""
-        return _write_and_read(rows, paths.join(self._folder.path, uuid.uuid4().hex), *partition_by)
+    def keep(self, rows: DataFrame, *partition_by: str, **options: str) -> DataFrame:
+        """`materialize`, with Parquet `options`, for rows that are needed only inside the block."""
+        path = paths.join(self._folder.path, uuid.uuid4().hex)
+        return _write_and_read(rows, path, *partition_by, **options)
 
     def __enter__(self) -> Scratch:
         return self
