@@ -1,10 +1,9 @@
-"""Files that tasks write and read themselves, on a mounted file system, HDFS or an object store."""
+"""Files that tasks write or map into memory themselves, in whatever store their path names."""
 
 from __future__ import annotations
 
 import os
 import posixpath
-import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -13,13 +12,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark import SparkFiles
 
-
-def locate(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path as Spark writes it, and the path within that."""
-    scheme = re.match(r"(\w+):/", path)
-    if not scheme or scheme[1] == "file":
-        return fs.LocalFileSystem(), re.sub("^file:/+", "/", path)
-    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", path))
+from tillbook.storage.files import locate
 
 
 @contextmanager
@@ -37,12 +30,6 @@ def create(path: str) -> Iterator[pa.NativeFile]:
     store.move(draft, target)
 
 
-def open_file(path: str) -> pa.NativeFile:
-    """A file for reading at any offset."""
-    store, target = locate(path)
-    return store.open_input_file(target)
-
-
 def map_file(path: str) -> pa.Buffer:
     """A file mapped into memory, whose pages all workers of a machine share.
 
@@ -52,9 +39,9 @@ def map_file(path: str) -> pa.Buffer:
     store, target = locate(path)
     if not isinstance(store, fs.LocalFileSystem):
         version = uuid.uuid5(uuid.NAMESPACE_URL, f"{path}@{store.get_file_info(target).mtime_ns}")
-        target = f"{SparkFiles.getRootDirectory()}/{version}"
+        source, target = target, f"{SparkFiles.getRootDirectory()}/{version}"
         if not os.path.exists(target):
-            with open_file(path) as remote, create(target) as copy:
+            with store.open_input_file(source) as remote, create(target) as copy:
                 copy.write(remote.read_buffer())
     with pa.memory_map(target) as file:
         return file.read_buffer()

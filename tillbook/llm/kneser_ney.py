@@ -25,11 +25,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import Parts, bounds_of, ranges, split_words
-from tillbook.llm.files import create, open_file
+from tillbook.llm.files import create
 from tillbook.llm.frames import text_of, text_portions
 from tillbook.llm.hash_arrays import HashTable
 from tillbook.llm.tallies import BLOCKS, Tally, for_each_shard, keys_of, to_blocks
 from tillbook.storage import paths
+from tillbook.storage.files import open_file
 
 # Unknown words have the id 0. Words count on from the id that pads the start of a text.
 START_ID = 1

@@ -130,7 +130,7 @@ SENTENCES = {
     "|this (?:work|file|text|software) is in) the public domain",
     "rights_reserved": "all rights reserved",
     **{f"under_{licence}": f"{_UNDER} (?:{name})" for licence, (_, name) in _NAMED.items()},
-    UNKNOWN_SENTENCE: f"{_UNDER}(?: \\S+){{0,8}} license|spdx license identifier"
+    UNKNOWN_SENTENCE: f"{_UNDER}(?<= the| a| an)(?: \\S+){{0,8}} license|spdx license identifier"
     "|permission is hereby granted",
 }
 

@@ -27,10 +27,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import binary_of, bounds_of, bytes_of, portions
-from tillbook.llm.files import create, open_file
+from tillbook.llm.files import create
 from tillbook.llm.huffman import WORD, WORD_BITS, HuffmanCode, code_lengths
 from tillbook.llm.tokenizing import Encoder
 from tillbook.storage import paths
+from tillbook.storage.files import open_file
 from tillbook.storage.scratch import Scratch
 
 BLOCK_IDS = 512

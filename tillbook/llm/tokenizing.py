@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from tillbook.llm.arrays import Parts, binary_of, bounds_of, bytes_of
-from tillbook.llm.files import open_file
 from tillbook.llm.frames import annotate
+from tillbook.storage.files import open_file
 
 # A task forgets its chunks when they take about this much memory.
 MEMO_BYTES = 128 * 2**20

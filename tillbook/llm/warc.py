@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillbook.llm.files import create, locate
+from tillbook.llm.files import create
 from tillbook.llm.frames import PORTION_BYTES, text_of
 from tillbook.storage import paths
+from tillbook.storage.files import locate
 from tillbook.storage.scratch import Scratch
 
 RECORD_COLUMNS = (
