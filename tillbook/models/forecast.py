@@ -1,25 +1,27 @@
 """Forecasts the daily number of transfers per tier as a linear trend times a weekday factor.
 
-The heavy step is counting the transfers. The model is then fitted by window functions over a
-table with one row per tier and day.
+The heavy step is counting the transfers. The model is then fitted to the whole history, by weighted
+least squares in window functions over a table with one row per tier and day.
 """
 
 from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillbook.datasets import CUSTOMER_TIERS, PROFILES, TRANSACTIONS
 from tillbook.operators.frames import ratio
-from tillbook.operators.validation import dated_between, valid_rows
+from tillbook.operators.validation import valid_rows
 
-# The trend is fitted to the last 52 weeks: long enough to steady it, and out of reach of
-# misdated rows and of how the bank did years ago.
-FITTED_DAYS = 364
-# With less history than this, a slope is mostly noise and the forecast keeps a flat level.
-MIN_DAYS_FOR_TREND = 56
+# A day counts half as much as one that is so many days younger.
+HALF_LIFE_DAYS = 180
+# The days of a silence of this length count half, and those of a much longer one hardly at all:
+# such a gap tells of a misdated row or a missing feed, not of how much customers transfer.
+DOUBTFUL_GAP_DAYS = 60
+# The slope is shrunk towards zero, to half its size when there are so many days of history.
+HALF_TREND_DAYS = 56
 
 
 def daily_counts(
@@ -27,15 +29,17 @@ def daily_counts(
 ) -> DataFrame:
     """Transfers per tier and ``day``, counted from `first_day`, with 0 for days without any.
 
-    Each tier's days run from its first transfer in the fitted weeks to the end of the forecast.
+    Each tier's days run from its first transfer to the end of the forecast. ``silence`` is the
+    length of the run of past days without a transfer that a day belongs to.
     """
-    day = F.datediff("transaction_date", F.lit(first_day))
-    period = (first_day - timedelta(FITTED_DAYS), first_day + timedelta(days - 1))
+    day = F.datediff("transaction_date", F.lit(first_day)).alias("day")
     counted = (
-        dated_between(transactions, TRANSACTIONS["transaction_date"], *period)
-        .withColumnRenamed("sender", "customer_id")
+        valid_rows(transactions, TRANSACTIONS, "transaction_date")
+        .where(F.col("transaction_date") < first_day + timedelta(days))
+        .groupBy(F.col("sender").alias("customer_id"), day)
+        .count()
         .join(valid_rows(customers, PROFILES, "customer_tier"), "customer_id")
-        .select("customer_tier", day.alias("day"), F.lit(1).alias("count"))
+        .select("customer_tier", "day", "count")
     )
     period_start = customers.sparkSession.range(0, 1, numPartitions=1).select(
         F.explode(F.lit(list(CUSTOMER_TIERS))), F.lit(0), F.lit(0)
@@ -45,28 +49,42 @@ def daily_counts(
         counted.union(period_start)
         .groupBy("customer_tier", "day")
         .agg(F.sum("count").alias("count"))
-        .withColumn("next_day", next_day)
-        .selectExpr("customer_tier", "count", "posexplode(sequence(day, next_day - 1)) (gap, day)")
-        .selectExpr("customer_tier", "day", "if(gap = 0, count, 0) AS actual")
+        .withColumn("gap", next_day - F.col("day") - 1)
+        .withColumn("later", F.explode(F.sequence(F.lit(0), "gap")))
+        .selectExpr(
+            "customer_tier",
+            "day + later AS day",
+            "if(later = 0, count, 0) AS actual",
+            "if(later = 0, 0, gap) AS silence",
+        )
     )
 
 
 def forecast(counts: DataFrame, first_day: date) -> DataFrame:
-    """For each day of `daily_counts` from `first_day` on, a forecast learned from those before."""
+    """For each day of `daily_counts` from `first_day` on, a forecast learned from all before."""
     tier = Window.partitionBy("customer_tier")
     weekday = Window.partitionBy("customer_tier", F.pmod("day", F.lit(7)))
-    day, level = F.col("day"), F.col("level")
-    weekday_factor = ratio(F.avg("known").over(weekday), F.avg("known").over(tier))
-    trend = F.when(
-        F.count(level).over(tier) >= MIN_DAYS_FOR_TREND,
-        F.regr_intercept(level, day).over(tier) + F.regr_slope(level, day).over(tier) * day,
-    ).otherwise(F.avg(level).over(tier))
+    day, actual, level = F.col("day"), F.col("actual"), F.col("level")
+    recency = F.pow(2.0, day / HALF_LIFE_DAYS)
+    trust = 1 / (1 + F.pow(F.col("silence") / DOUBTFUL_GAP_DAYS, 4))
+
+    def total(value: Column, window: WindowSpec = tier) -> Column:
+        return F.sum(F.col("weight") * value).over(window)
+
+    def mean(value: Column, window: WindowSpec = tier) -> Column:
+        return ratio(total(value, window), total(F.lit(1), window))
+
+    offset = F.col("offset")
+    slope = total(offset * level) / (total(offset * offset) + HALF_TREND_DAYS**3 / 12)
     return (
-        counts.withColumn("known", F.when(day < 0, F.col("actual")))
-        .withColumn("factor", F.coalesce(weekday_factor, F.lit(1.0)))
-        .withColumn("level", ratio("known", "factor"))
-        .withColumn("forecast", F.greatest(trend * F.col("factor"), F.lit(0.0)))
+        counts.withColumn("weight", F.when(day < 0, recency * trust))
+        .withColumn("factor", F.coalesce(ratio(mean(actual, weekday), mean(actual)), F.lit(1.0)))
+        .withColumn("level", ratio(actual, "factor"))
+        .withColumn("weight", F.col("weight") * F.col("factor"))
+        .withColumn("offset", day - mean(day))
+        .withColumn("forecast", (mean(level) + slope * offset) * F.col("factor"))
         .where(day >= 0)
         .withColumn("forecast_date", F.date_add(F.lit(first_day), "day"))
+        .withColumn("forecast", F.greatest("forecast", F.lit(0.0)))
         .select("customer_tier", "forecast_date", "actual", "forecast")
     )
