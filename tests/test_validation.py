@@ -97,7 +97,8 @@ def test_foreign_fields_in_a_schema_file_resolve_through_each_other(tmp_path, ex
         ({"foreign": "b.y"}, "no field b.y"),
         ({"type": "money"}, "must be one of"),
         ({"type": "str", "func": "is_shiny"}, "unknown rule"),
-        ({"type": "date", "func": "check_date", "format": "%d/%m/%Y"}, "date format"),
+        ({"type": "date", "func": "check_date", "format": "%Y week %W"}, "unknown part %W"),
+        ({"type": "date", "func": "check_date", "format": "%d/%m"}, "has no year"),
     ],
 )
 def test_a_faulty_declaration_is_refused(spark, options, complaint):

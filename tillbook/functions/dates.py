@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 
 from pyspark.sql import Column
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 DAY_FORMAT = "%Y-%m-%d"
 MONTH_FORMAT = "%Y-%m"
+STANDARD_FORMATS = (DAY_FORMAT, MONTH_FORMAT)
 
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
@@ -20,12 +22,61 @@ _SHAPES = {
     MONTH_FORMAT: r"\A(?!0000)\d\d\d\d-\d\d?+\z",
 }
 
+_MONTH_NAMES = (
+    "january february march april may june july august september october november december"
+).split()
+
+# What each directive of another format matches. Two-digit years run from 1969 to 2068.
+_DIRECTIVES = {
+    "Y": r"(?!0000)\d\d\d\d",
+    "y": r"\d\d",
+    "m": r"1[0-2]|0?[1-9]",
+    "b": f"(?i:{'|'.join(name[:3] for name in _MONTH_NAMES)})",
+    "B": f"(?i:{'|'.join(_MONTH_NAMES)})",
+    "d": r"3[01]|[12]\d|0?[1-9]",
+    "H": r"2[0-3]|[01]?\d",
+    "I": r"1[0-2]|0?[1-9]",
+    "p": r"(?i:am|pm)",
+    "M": r"[0-5]?\d",
+    "S": r"[0-5]?\d",
+    "f": r"\d{1,6}",
+}
+
 
 def parse_date(text: Column, date_format: str = DAY_FORMAT) -> Column:
-    """The date that `text` spells, else null. A month gives its first day; padding is optional."""
-    if date_format not in _SHAPES:
-        raise ValueError(f"date format must be one of {list(_SHAPES)}, not {date_format!r}")
-    return F.when(text.rlike(_SHAPES[date_format]), text.try_cast("date"))
+    """The date that `text` spells in a ``strptime`` format, else null.
+
+    Padding is optional, a month gives its first day, and a time of day is checked but dropped.
+    """
+    if date_format in STANDARD_FORMATS:
+        return F.when(text.rlike(_SHAPES[date_format]), text.try_cast("date"))
+    pattern, directives = _translate(date_format)
+
+    def part(directive: str) -> Column:
+        return F.regexp_extract(text, pattern, directives.index(directive) + 1)
+
+    def number(directive: str) -> Column:
+        return part(directive).try_cast("int") if directive in directives else F.lit(1)
+
+    year = number("Y") if "Y" in directives else (number("y") + 31) % 100 + 1969
+    month = number("m")
+    for by_name in {"b", "B"} & set(directives):
+        short_names = F.lit(",".join(name[:3] for name in _MONTH_NAMES))
+        month = F.find_in_set(F.lower(F.left(part(by_name), F.lit(3))), short_names)
+    return F.format_string("%04d-%d-%d", year, month, number("d")).try_cast("date")
+
+
+def _translate(date_format: str) -> tuple[str, list[str]]:
+    """A pattern for the whole text, and the directive that each of its groups stands for."""
+    pattern, directives = "", []
+    for directive, literal in re.findall(r"(?s)%([^%])|%?(.)", date_format):
+        if directive and directive not in _DIRECTIVES:
+            raise ValueError(f"the date format {date_format!r} has the unknown part %{directive}")
+        pattern += f"({_DIRECTIVES[directive]})" if directive else re.escape(literal)
+        directives += directive
+    if not {"Y", "y"} & set(directives):
+        raise ValueError(f"the date format {date_format!r} has no year")
+    return rf"\A{pattern}\z", directives
 
 
 def month_start(day: Column | str) -> Column:

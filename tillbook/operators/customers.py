@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.datasets import ARRIVAL, DROP, PROFILES
 from tillbook.operators.validation import valid_rows
+from tillbook.schema import Dataset
 
 TRACKED_FIELDS = ("city", "product_type", "customer_tier")
 
@@ -16,11 +17,11 @@ def last_arrived(*fields: str) -> Column:
     return F.max_by(F.struct(*fields), F.struct(*ARRIVAL))
 
 
-def current_customers(profiles: DataFrame, *fields: str) -> DataFrame:
+def current_customers(profiles: DataFrame, *fields: str, dataset: Dataset = PROFILES) -> DataFrame:
     """One row per valid customer id, with `fields` as its last delivered profile has them."""
     # As a plain filter, the id rule would be copied to every table that is joined to this one,
     # and run there on each of far more rows.
-    ids = profiles.withColumn("customer_id", PROFILES["customer_id"].valid_value)
+    ids = profiles.withColumn("customer_id", dataset["customer_id"].valid_value)
     known = ids.dropna(subset="customer_id")
     if not fields:
         return known.select("customer_id").distinct()

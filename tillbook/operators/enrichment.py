@@ -13,57 +13,55 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import tariffs
 from tillbook.functions.cipher import encipher
+from tillbook.functions.dates import month_start
 from tillbook.schema import Dataset
 from tillbook.storage.columns import Columns
 
 
-def _day(name: str) -> Column:
-    return F.col(name).try_cast("date")
-
-
-def _profile_columns() -> dict[str, Column]:
-    tenure = tariffs.tenure(_day("account_open_date"), F.col("drop_date"))
+def _profile_columns(dataset: Dataset) -> dict[str, Column]:
+    tenure = tariffs.tenure(dataset["account_open_date"].typed, F.col("drop_date"))
     return {"tenure": tenure, "customer_segment": tariffs.segment(tenure)}
 
 
-def _ticket_columns() -> dict[str, Column]:
-    return {"age": F.datediff("drop_date", _day("complaint_date"))}
+def _ticket_columns(dataset: Dataset) -> dict[str, Column]:
+    return {"age": F.datediff("drop_date", dataset["complaint_date"].typed)}
 
 
-def _bill_columns() -> dict[str, Column]:
+def _bill_columns(dataset: Dataset) -> dict[str, Column]:
     due, paid = F.col("amount_due"), F.col("amount_paid")
-    late_days = F.datediff(_day("payment_date"), _day("month"))
+    due_date, paid_on = month_start(dataset["month"].typed), dataset["payment_date"].typed
+    late_days = F.datediff(paid_on, due_date)
     fine = tariffs.fine(late_days)
     return {
-        "payment_date": _day("payment_date"),
+        "payment_date": paid_on,
         "fully_paid": paid >= due,
         "debt": tariffs.debt(due, paid),
-        "due_date": _day("month"),
+        "due_date": due_date,
         "late_days": late_days,
         "fine": fine,
         "total_amount": due + fine,
     }
 
 
-def _transaction_columns() -> dict[str, Column]:
+def _transaction_columns(dataset: Dataset) -> dict[str, Column]:
     amount = F.col("transaction_amount")
     cost = tariffs.transfer_cost(amount)
     return {"cost": cost, "total_amount": amount + cost}
 
 
-def _loan_columns() -> dict[str, Column]:
+def _loan_columns(dataset: Dataset) -> dict[str, Column]:
     return {
-        "age": F.datediff("drop_date", _day("utilization_date")),
+        "age": F.datediff("drop_date", dataset["utilization_date"].typed),
         "total_cost": tariffs.loan_cost(F.col("amount_utilized")),
     }
 
 
 class _Enrichment(NamedTuple):
-    derive: Callable[[], dict[str, Column]]
+    derive: Callable[[Dataset], dict[str, Column]]
     types: Columns
 
 
-_NO_ENRICHMENT = _Enrichment(dict, {})
+_NO_ENRICHMENT = _Enrichment(lambda dataset: {}, {})
 _ENRICHMENTS = {
     "customer_profiles": _Enrichment(
         _profile_columns, {"tenure": "int", "customer_segment": "string"}
@@ -88,7 +86,7 @@ _ENRICHMENTS = {
 
 def enrich(rows: DataFrame, dataset: Dataset) -> DataFrame:
     """Add the dataset's derived columns. They are meaningful for valid rows and never raise."""
-    return rows.withColumns(_ENRICHMENTS.get(dataset.name, _NO_ENRICHMENT).derive())
+    return rows.withColumns(_ENRICHMENTS.get(dataset.name, _NO_ENRICHMENT).derive(dataset))
 
 
 def enriched_columns(dataset: Dataset) -> Columns:
@@ -96,7 +94,14 @@ def enriched_columns(dataset: Dataset) -> Columns:
     return {**dataset.columns, **_ENRICHMENTS.get(dataset.name, _NO_ENRICHMENT).types}
 
 
-def mask_sensitive(rows: DataFrame, dataset: Dataset, key: Column | int) -> DataFrame:
-    """Encipher the fields that the dataset declares sensitive."""
-    names = [field.name for field in dataset.fields if field.sensitive]
-    return rows.withColumns({name: encipher(F.col(name), key) for name in names})
+def mask_sensitive(rows: DataFrame, dataset: Dataset, key: Column | int | None) -> DataFrame:
+    """Encipher the fields that the dataset declares sensitive, if there is a key."""
+    fields = dataset.sensitive_fields if key is not None else []
+    return rows.withColumns({field.name: encipher(F.col(field.name), key) for field in fields})
+
+
+def with_standard_dates(rows: DataFrame, dataset: Dataset) -> DataFrame:
+    """Stored rows with their dates written as the reports expect, whatever format they came in."""
+    as_text = {name for name, kind in rows.dtypes if kind == "string"}
+    unusual = [f for f in dataset.fields if f.name in as_text and f.has_own_date_format]
+    return rows.withColumns({field.name: field.typed.cast("string") for field in unusual})

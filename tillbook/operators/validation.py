@@ -28,9 +28,10 @@ def valid_rows(rows: DataFrame, dataset: Dataset, *names: str) -> DataFrame:
 
 def dated_between(rows: DataFrame, field: Field, first: date, last: date = date.max) -> DataFrame:
     """The rows in which `field` is a valid date from `first` to `last`, with that date typed."""
-    # A valid date begins with its year, so Parquet can drop earlier years before any is parsed.
-    candidates = rows.where(F.col(field.name) >= f"{first.year:04d}")
-    in_period = candidates.where(field.typed.between(first, last) & field.is_valid)
+    if not field.has_own_date_format:
+        # The date begins with its year, so Parquet can drop earlier years before any is parsed.
+        rows = rows.where(F.col(field.name) >= f"{first.year:04d}")
+    in_period = rows.where(field.typed.between(first, last) & field.is_valid)
     return in_period.withColumn(field.name, field.typed)
 
 

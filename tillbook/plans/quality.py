@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,31 +15,28 @@ from tillbook.operators import error_reports, validation
 from tillbook.operators.frames import union_all
 from tillbook.operators.load_metrics import file_metrics
 from tillbook.runtime import concurrently
+from tillbook.schema import Dataset, Schema
 from tillbook.sources.tables import read, read_datasets
 from tillbook.storage.warehouse import Warehouse
 
 
-def row_errors(spark: SparkSession, data_dir: str, warehouse_root: str | None = None) -> DataFrame:
+def row_errors(
+    spark: SparkSession, data_dir: str, warehouse_root: str | None = None, schema: Schema = BANK
+) -> DataFrame:
     """List every invalid value of the five datasets with a message, in the table ``row_errors``."""
-    errors = union_all(
-        validation.row_errors(rows, ds) for ds, rows in read_datasets(spark, data_dir).items()
-    )
+    errors = _check_all(validation.row_errors, spark, data_dir, schema)
     stored = Warehouse.at(spark, warehouse_root).publish("row_errors", errors)
     return stored.select("dataset", "file_id", "row_no", "field", "value", "message")
 
 
-def file_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def file_verdicts(spark: SparkSession, data_dir: str, schema: Schema = BANK) -> DataFrame:
     """Accept or reject each delivered file as a load would, without storing anything."""
-    return union_all(
-        validation.file_verdicts(rows, ds) for ds, rows in read_datasets(spark, data_dir).items()
-    )
+    return _check_all(validation.file_verdicts, spark, data_dir, schema)
 
 
-def rule_failure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_failure_summary(spark: SparkSession, data_dir: str, schema: Schema = BANK) -> DataFrame:
     """Count per day and field the values that fail and the files they cost, to see what to fix."""
-    return union_all(
-        validation.rule_failures(rows, ds) for ds, rows in read_datasets(spark, data_dir).items()
-    )
+    return _check_all(validation.rule_failures, spark, data_dir, schema)
 
 
 def custom_rule_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,18 +52,18 @@ def orphan_customer_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejection_reports(
-    spark: SparkSession, data_dir: str, warehouse_root: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_root: str | None = None, schema: Schema = BANK
 ) -> DataFrame:
     """Write the full error report of each rejected file to ``rejection_reports``, for alerting."""
-    reports = error_reports.whole_reports(_report_pages(spark, data_dir))
+    reports = error_reports.whole_reports(_report_pages(spark, data_dir, schema))
     return Warehouse.at(spark, warehouse_root).publish("rejection_reports", reports)
 
 
 def rejection_report_pages(
-    spark: SparkSession, data_dir: str, warehouse_root: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_root: str | None = None, schema: Schema = BANK
 ) -> DataFrame:
     """Write the error reports in pages of bounded size, for files too dirty for a single text."""
-    pages = _report_pages(spark, data_dir)
+    pages = _report_pages(spark, data_dir, schema)
     return Warehouse.at(spark, warehouse_root).publish("rejection_report_pages", pages)
 
 
@@ -86,8 +84,15 @@ def run_metrics(
     return union_all(rows.select(F.lit(name).alias("dataset"), "*") for name, rows in stored)
 
 
-def _report_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    deliveries = read_datasets(spark, data_dir)
-    return error_reports.report_pages(
-        union_all(error_reports.row_paragraphs(rows, ds) for ds, rows in deliveries.items())
-    )
+def _report_pages(spark: SparkSession, data_dir: str, schema: Schema) -> DataFrame:
+    paragraphs = _check_all(error_reports.row_paragraphs, spark, data_dir, schema)
+    return error_reports.report_pages(paragraphs)
+
+
+def _check_all(
+    check: Callable[[DataFrame, Dataset], DataFrame],
+    spark: SparkSession,
+    data_dir: str,
+    schema: Schema,
+) -> DataFrame:
+    return union_all(check(read(spark, data_dir, dataset), dataset) for dataset in schema)

@@ -9,7 +9,7 @@ A schema is declared as ``{dataset: {field: options}}``, in Python, JSON or YAML
 ``func``
     The name of a registered rule, or a list of names. They run after the three above.
 ``format``
-    The layout of a date, or the description of a pattern that error messages show.
+    The layout of a date, as for ``strptime``, or the description of a pattern that errors show.
 ``foreign``
     ``dataset.field``: inherit that field's type and rules. Its rules run first.
 ``sensitive``
@@ -23,12 +23,13 @@ import operator
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
-from pathlib import Path
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillbook.functions.dates import DAY_FORMAT, STANDARD_FORMATS, parse_date
 from tillbook.functions.rules import Options, Requirement, find_rule
+from tillbook.storage.files import open_file
 
 Declaration = Mapping[str, Mapping[str, Options]]
 
@@ -50,6 +51,12 @@ class Field:
     rules: tuple[tuple[str, Options], ...] = ()
     refers_to: str | None = None
     sensitive: bool = False
+    date_format: str = DAY_FORMAT
+
+    @property
+    def has_own_date_format(self) -> bool:
+        """Whether the field is a date that isn't written year first, with hyphens."""
+        return self.type == "date" and self.date_format not in STANDARD_FORMATS
 
     @property
     def spark_type(self) -> str:
@@ -70,6 +77,8 @@ class Field:
     @cached_property
     def typed(self) -> Column:
         """A value known to be valid, with dates as dates."""
+        if self.has_own_date_format:
+            return parse_date(F.col(self.name), self.date_format)
         return F.col(self.name).try_cast("date") if self.type == "date" else F.col(self.name)
 
     @cached_property
@@ -98,6 +107,11 @@ class Dataset:
         """The fields that have a rule."""
         return [field for field in self.fields if field.rules]
 
+    @property
+    def sensitive_fields(self) -> list[Field]:
+        """The fields that a cipher key protects."""
+        return [field for field in self.fields if field.sensitive]
+
     @property
     def columns(self) -> dict[str, str]:
         """The Spark type of each field as delivered."""
@@ -122,7 +136,8 @@ class Schema:
     @classmethod
     def from_file(cls, path: str) -> Schema:
         """Read a declaration from a JSON file or, with PyYAML installed, a YAML file."""
-        text = Path(path).read_text(encoding="utf-8")
+        with open_file(path) as file:
+            text = file.read().decode()
         if path.endswith(".json"):
             return cls(json.loads(text))
         try:
@@ -131,6 +146,10 @@ class Schema:
             raise ImportError("reading a YAML schema needs PyYAML; JSON works without") from error
         return cls(yaml.safe_load(text))
 
+    def to_json(self) -> str:
+        """The declaration in the form that `from_file` reads, to start a schema of one's own."""
+        return json.dumps(self._declaration, indent=2)
+
     def __getitem__(self, name: str) -> Dataset:
         return self._datasets[name]
 
@@ -165,6 +184,8 @@ class Schema:
         if "foreign" in options:
             target = self._resolve(options["foreign"], (*via, address))
             options, inherited = {**options, "type": target.type}, target.rules
+            if target.type == "date":
+                options["format"] = target.date_format
         if options.get("type") not in _SPARK_TYPES:
             raise ValueError(f"the type of {address} must be one of {list(_SPARK_TYPES)}")
         names = [name for name in _RULES_WITH_ARGUMENT if name in options] + _named_rules(options)
@@ -174,6 +195,7 @@ class Schema:
             rules=(*inherited, *((name, options) for name in names)),
             refers_to=options.get("foreign"),
             sensitive=options.get("sensitive", False),
+            date_format=options.get("format", DAY_FORMAT),
         )
 
 
