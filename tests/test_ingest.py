@@ -1,10 +1,12 @@
 """The ingest of branch files: outcomes, reruns, crashes and failing writes."""
 
 import os
+import time
 from collections import defaultdict
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -12,17 +14,23 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_same_rows, dicts
 from tests.support.landed import data_files, day
 from tests.support.odd_tables import delimited
-from tests.support.tables import VALID, files_under, rows_of
+from tests.support.tables import VALID, add_rows, files_under, rows_of
 from tillbook.datasets import BILLS, LOANS
 from tillbook.etl import tables
 from tillbook.etl.ingest import Ingest
+from tillbook.etl.insights import CityInsights
 from tillbook.etl.notifications import outbox
 from tillbook.etl.retry import Outcome, RetryPolicy, write_parts
 from tillbook.plans import ingest as jobs
+from tillbook.plans.landing import pack_folder
 from tillbook.schema import Schema
-from tillbook.sources.landing import read_landing
+from tillbook.sources import folders
+from tillbook.sources.landing import LandingFolder, LandingTable
 from tillbook.storage.partitioned import PartitionedTable
+from tillbook.storage.paths import OwnFolder
 from tillbook.storage.status_log import StatusLog
+from tillbook.storage.warehouse import Warehouse
+from tillbook.streaming.ingest import follow_folder
 
 OUTCOME = ("file_path", "dataset", "drop_date", "drop_hour", "status", "rows_saved")
 REJECTED = ("unreadable", "bad_header", "bad_rows")
@@ -48,6 +56,11 @@ def land(root, path, text, minute=0):
     os.utime(file, (moment, moment))
 
 
+def packed(path, text, minute=0):
+    moment = datetime(2025, 6, 24, 5, minute, tzinfo=UTC)
+    return {"file_path": path, "modified_at": moment, "content": text.encode()}
+
+
 def by_path(outcomes):
     return {row.file_path: (row.status, row.rows_saved) for row in outcomes.collect()}
 
@@ -125,11 +138,13 @@ def test_watching_survives_a_stop_between_write_and_flags(spark, landing, wareho
     land(landing, "b/2025-06-24/05/loans.txt", BAD_LOANS)
     land(landing, "c/2025-06-24/05/loans.json", "[]")
     land(landing, "far/d é%20/2025-06-24/05/Loans.CSV.tmp", TWO_LOANS)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
         patch.setattr(StatusLog, "record", stop)
         watch()
     assert tables.dataset_table(warehouse, LOANS).read().count() == 2
     assert tables.folder_status(warehouse).read().isEmpty()
+    (alert,) = outbox(Ingest(warehouse)).where("kind = 'failure'").collect()
+    assert alert.body == "RuntimeError: stopped before the flags"
 
     land(landing, "c/2025-06-24/05/loans.txt", TWO_LOANS, minute=1)
     (unfinished,) = landing.rglob("*.tmp")
@@ -149,10 +164,11 @@ def test_watching_survives_a_stop_between_write_and_flags(spark, landing, wareho
     assert files_under(warehouse.root) == stored
 
 
-def test_a_file_that_vanishes_after_the_listing_is_skipped(spark, landing):
-    for name in ("loans.txt", "loans.tmp"):
+def test_a_file_that_vanishes_or_changes_after_the_listing_is_skipped(spark, landing):
+    for name in ("loans.txt", "loans.tmp", "loans.json"):
         land(landing, name, TWO_LOANS)
-    listed = read_landing(spark, str(landing))
+    listed = pack_folder(spark, str(landing))
+    land(landing, "loans.json", "[]")
     (landing / "loans.tmp").rename(landing / "loans.csv")
     assert [file.file_path for file in listed.collect()] == ["loans.txt"]
 
@@ -191,7 +207,7 @@ def test_a_lasting_write_failure_raises_an_alert_and_holds_up_nothing(
     ingest = Ingest(warehouse, retry=RetryPolicy(attempts=2, pause_seconds=0))
     with monkeypatch.context() as patch:
         patch.setattr(PartitionedTable, "append", refuse_hour_nine)
-        ingest.run(read_landing(spark, str(landing)))
+        ingest.run(LandingFolder(spark, str(landing)))
 
     flags = ingest.outcomes().select("drop_hour", "status", "valid", "saved", "write_attempts")
     assert sorted(flags.collect()) == [
@@ -202,7 +218,7 @@ def test_a_lasting_write_failure_raises_an_alert_and_holds_up_nothing(
     assert alert.subject == "Not stored: 2025-06-24/09/loans.txt"
     assert "quota exceeded" in alert.body
 
-    ingest.run(read_landing(spark, str(landing)))
+    ingest.run(LandingFolder(spark, str(landing)))
     assert set(by_path(ingest.outcomes()).values()) == {("saved", 2)}
     assert outbox(ingest).where("kind = 'failure'").isEmpty()
 
@@ -221,13 +237,26 @@ def test_retries_single_out_the_bad_parts():
     outcomes = write_parts(write, range(1024), policy)
     assert len(outcomes) == 1024
     assert {part: o.error for part, o in outcomes.items() if o.error} == {700: "OSError: disk full"}
-    assert len(writes) == 2 + 3 + 2 * 10
+    assert len(writes) == 2 + 3 + 1 + 2 * 10
+
+
+def test_a_general_outage_is_waited_for_and_not_searched(monkeypatch):
+    writes, pauses = [], []
+    monkeypatch.setattr(time, "sleep", pauses.append)
+
+    def write(parts):
+        writes.append(len(parts))
+        raise OSError("no route to host")
+
+    outcomes = write_parts(write, range(42), RetryPolicy())
+    assert outcomes == dict.fromkeys(range(42), Outcome(3, "OSError: no route to host"))
+    assert (writes, pauses) == ([42, 42, 42, 0, 0, 0], [1, 2, 1, 2])
 
 
 def test_lenient_types_accept_amounts_without_fractions(spark, landing, warehouse):
     bill = {**VALID[BILLS.name], "amount_due": 100, "amount_paid": 40}
     land(landing, "2025-06-24/05/credit_cards_billing.csv", delimited([bill]))
-    Ingest(warehouse, strict_types=False).run(read_landing(spark, str(landing)))
+    Ingest(warehouse, strict_types=False).run(LandingFolder(spark, str(landing)))
     stored = tables.dataset_table(warehouse, BILLS).read().first()
     assert (stored.debt, stored.payment_date) == (60.0, date(2025, 5, 1))
 
@@ -243,3 +272,148 @@ def test_another_schema_brings_its_own_datasets(spark, landing, warehouse):
     }
     with pytest.raises(ValueError, match="no sensitive field"):
         Ingest(warehouse, schema, cipher_key=3)
+
+
+def test_a_tree_gives_the_rows_of_the_table_in_lots_of_any_size(
+    spark, odd_dir, landing, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(folders, "FOLDERS_PER_START", 5)
+    hidden_by_spark = [
+        packed("first empty/2025-06-24/05/loans.txt", ""),
+        packed("_branch/.2/2025-06-24/05/loans.txt", TWO_LOANS),
+        packed("tie/2025-06-24/05/loans.txt", TWO_LOANS),
+    ]
+    rivals = [
+        packed("first empty/2025-06-24/05/loans.csv", TWO_LOANS, minute=1),
+        packed("tie/2025-06-24/05/loans.csv", TWO_LOANS),
+    ]
+    feed = str(tmp_path / "the feed%20")
+    for files in (rows_of(odd_dir, "incoming_files") + hidden_by_spark, rivals):
+        add_rows(feed, "incoming_files", files)
+        for path, modified_at, content in (file.values() for file in files):
+            (landing / path).parent.mkdir(parents=True, exist_ok=True)
+            (landing / path).write_bytes(content)
+            os.utime(landing / path, (0, modified_at.timestamp()))
+    expected = [file.show(*OUTCOME) for file in data_files(feed)]
+
+    in_lots = (
+        LandingFolder(spark, str(landing), lot_files=len(expected) * 2 // 3),
+        LandingTable(spark, feed, lot_bytes=1),
+    )
+    for source in in_lots:
+        ingest = Ingest(Warehouse.at(spark))
+        assert_same_rows(ingest.outcomes(ingest.run(source)).select(*OUTCOME), expected)
+        assert ingest.status.version() > 1
+
+
+def test_a_watched_file_is_taken_once_it_has_settled(spark, landing, warehouse):
+    path, ingest, seen = "2025-06-24/05/loans.txt", Ingest(warehouse), []
+    land(landing, path, TWO_LOANS[:-30])
+    os.utime(landing / path)
+
+    def after_batch():
+        seen.append(by_path(ingest.outcomes()))
+        land(landing, path, TWO_LOANS)
+        assert len(seen) < 2, "seen enough"
+
+    with pytest.raises(StreamingQueryException, match="seen enough"):
+        follow_folder(LandingFolder(spark, str(landing), 600), ingest, "1 second", after_batch)
+    assert seen == [{}, {path: ("saved", 2)}]
+    assert tables.rejected_files(warehouse).read().isEmpty()
+
+
+def test_a_run_over_one_hour_opens_no_other_partition(spark, warehouse, tmp_path):
+    for drop in ("drop_date=2025-06-23/drop_hour=05", "drop_date=2025-06-24/drop_hour=01"):
+        # Made up for the test: a file that fails whatever reads it.
+        land(Path(warehouse.path("loans")), f"{drop}/damaged.parquet", "no Parquet")
+    add_rows(tmp_path, "incoming_files", [packed("2025-06-24/05/loans.txt", TWO_LOANS)])
+    outcomes = jobs.ingest_backlog(spark, str(tmp_path), warehouse.root)
+    assert by_path(outcomes) == {"2025-06-24/05/loans.txt": ("saved", 2)}
+
+
+def test_a_restart_alone_finishes_what_an_outage_has_left(spark, warehouse, tmp_path, monkeypatch):
+    append = PartitionedTable.append
+
+    def refuse_loans(table, rows):
+        if table.path.endswith("loans"):
+            raise OSError("no route to host")
+        append(table, rows)
+
+    def start():
+        drops = jobs.ingest_stream(spark, str(tmp_path), warehouse.root)
+        return drops.select("row_count").collect()
+
+    add_rows(tmp_path, "incoming_files", [packed("2025-06-24/05/loans.txt", TWO_LOANS)])
+    with monkeypatch.context() as patch:
+        patch.setattr(PartitionedTable, "append", refuse_loans)
+        patch.setattr(RetryPolicy, "pause_after", lambda *_: None)
+        assert start() == start() == []
+    assert start() == [(2,)]
+    assert tables.write_alerts(warehouse).read().count() == 1
+
+
+def test_a_keyed_ingest_writes_no_plain_reason_anywhere(spark, landing, warehouse, monkeypatch):
+    written, remove = [], OwnFolder.remove
+
+    def look_into(folder):
+        written.extend(str(pq.ParquetFile(file).read().to_pylist()) for file in files_under(folder))
+
+    monkeypatch.setattr(OwnFolder, "remove", lambda own: (look_into(own.path), remove(own)))
+    land(landing, "a/2025-06-24/05/loans.txt", TWO_LOANS)
+    land(landing, "b/2025-06-24/05/loans.txt", BAD_LOANS)
+    land(landing, "no header/2025-06-24/05/loans.txt", TWO_LOANS.partition("\n")[2])
+    jobs.ingest_folder(spark, str(landing), warehouse.root, cipher_key=30)
+    assert "Lipps, Asvph 9" in str(written)
+    look_into(warehouse.root)
+    assert "Hello" not in str(written)
+    with pytest.raises(ValueError, match="enciphered"):
+        jobs.ingest_folder(spark, str(landing), warehouse.root)
+
+
+def expected_insights(data_dir):
+    cities, revenue, active = {}, defaultdict(float), set()
+    saved = [file for file in data_files(data_dir) if file.status == "saved"]
+    for file in sorted(saved, key=lambda file: (file.drop_date, file.drop_hour, file.file_path)):
+        for record in file.records:
+            if file.dataset == "customer_profiles":
+                cities[record["customer_id"]] = record.get("city")
+            elif file.dataset == "credit_cards_billing":
+                revenue[record["customer_id"]] += control_value(file, record)
+            elif file.dataset == "transactions":
+                revenue[record["sender"]] += control_value(file, record)
+                if day(record["transaction_date"]) >= date(2025, 6, 30) - timedelta(90):
+                    active.add(record["sender"])
+    for city in set(cities.values()) - {None}:
+        customers = {customer for customer, own in cities.items() if own == city}
+        total, churned = sum(revenue[each] for each in customers), len(customers - active)
+        yield {
+            "city": city,
+            "customers": len(customers),
+            "churned_customers": churned,
+            "churn_rate": churned / len(customers),
+            "revenue": total,
+            "arpu": total / len(customers),
+        }
+
+
+def test_insights_survive_batches_and_a_stop_after_their_update(
+    spark, sample_dir, warehouse, tmp_path, monkeypatch
+):
+    files = sorted(rows_of(sample_dir, "incoming_files"), key=lambda file: file["modified_at"])
+    update = CityInsights.update
+
+    def update_then_stop(insights):
+        update(insights)
+        raise RuntimeError("stopped")
+
+    add_rows(tmp_path, "incoming_files", files[:100])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(CityInsights, "update", update_then_stop)
+        jobs.stream_files_to_insights(spark, str(tmp_path), warehouse.root)
+    add_rows(tmp_path, "incoming_files", files[100:])
+    report = jobs.stream_files_to_insights(spark, str(tmp_path), warehouse.root)
+    assert_same_rows(report, expected_insights(sample_dir))
+
+
+def test_an_empty_folder_gives_no_insights(spark, landing, warehouse):
+    assert jobs.watch_folder_for_insights(spark, str(landing), warehouse.root).isEmpty()

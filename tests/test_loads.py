@@ -1,6 +1,7 @@
 """Loads and merges of the core system's deliveries: reruns, crashes and corrections."""
 
 import logging
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -10,10 +11,12 @@ from tests.support.compare import assert_same_rows, dicts
 from tests.support.tables import delivered, files_under, frame, run_sql, write_tables
 from tillbook.datasets import BILLS, LOANS, PROFILES, TICKETS
 from tillbook.etl import merge, tables
-from tillbook.etl.load import load
+from tillbook.etl.load import clear_rejections, load, load_report, replace_drops
+from tillbook.etl.retry import RetryPolicy
 from tillbook.plans import churn, loads, quality
 from tillbook.plans.sql import statements
 from tillbook.sources.tables import read
+from tillbook.storage.partitioned import PartitionedTable
 from tillbook.storage.status_log import StatusLog
 
 
@@ -78,6 +81,56 @@ def test_a_redelivered_drop_replaces_only_itself(spark, warehouse, tmp_path):
     assert [row.value for row in tables.rejected_values(warehouse).read().collect()] == ["99"]
 
 
+def test_flags_and_stored_rows_agree_through_a_correction(spark, warehouse):
+    def deliver(step, *severities, **place):
+        rows = frame(spark, TICKETS, *({"severity": each, **place} for each in severities))
+        step({TICKETS: rows}, warehouse)
+        stored = tables.dataset_table(warehouse, TICKETS).read().collect()
+        status = tables.file_status(warehouse).read().collect()
+        claimed = {(file.file_id, file.drop_hour): file.rows_saved for file in status if file.saved}
+        assert claimed == Counter((row.file_id, row.drop_hour) for row in stored)
+        return sorted(row.severity for row in stored), *(file.status for file in sorted(status))
+
+    assert deliver(load, 1, 2) == ([1, 2], "saved")
+    assert deliver(replace_drops, 99) == ([1, 2], "rejected")
+    clear_rejections(warehouse, F.lit(True))
+    assert deliver(load, 9) == ([9], "saved")
+    assert deliver(replace_drops, 3, file_id=2) == ([3], "displaced", "saved")
+    assert deliver(load, 9) == ([3], "displaced", "saved")
+    assert deliver(replace_drops, 4, file_id=2, drop_hour="09") == ([4], "displaced", "saved")
+
+
+def test_a_load_outlasts_lost_replies_and_alerts_on_a_blocked_drop(spark, warehouse, monkeypatch):
+    append, answered = PartitionedTable.append, set()
+
+    def unreliably(table, rows):
+        if table.path.endswith(TICKETS.name) and not rows.where("drop_hour = '09'").isEmpty():
+            raise OSError("quota exceeded")
+        append(table, rows)
+        if table.path not in answered:
+            answered.add(table.path)
+            raise OSError("connection reset")
+
+    def run():
+        files = [{}, {"file_id": 2, "drop_hour": "09"}, {"file_id": 3, "severity": 99}]
+        load({TICKETS: frame(spark, TICKETS, *files)}, warehouse, retry=RetryPolicy(2, 0))
+        report = load_report(warehouse, [TICKETS]).orderBy("file_id")
+        return report.select("status", "rows_saved", "errors_stored", "alerts").collect()
+
+    sound, rejected = ("saved", 1, 0, 0), ("rejected", 0, 1, 0)
+    with monkeypatch.context() as patch:
+        patch.setattr(PartitionedTable, "append", unreliably)
+        assert run() == run() == [sound, ("write_failed", 0, 0, 1), rejected]
+    assert run() == [sound, ("saved", 1, 0, 1), rejected]
+
+
+def test_plain_and_enciphered_loads_cannot_share_a_table(spark, warehouse, tmp_path):
+    folder = write_tables(tmp_path / "feed", raw_loans=delivered(LOANS, {}))
+    loads.load_loans(spark, folder, warehouse.root)
+    with pytest.raises(ValueError, match="holds plain text"):
+        loads.load_loans_encrypted(spark, folder, warehouse.root)
+
+
 def test_an_enciphered_load_logs_its_key_and_stores_no_plain_reason(spark, warehouse, caplog):
     loans = frame(spark, LOANS, {}, {"file_id": 2, "loan_type": None})
     with caplog.at_level(logging.INFO, "tillbook"):

@@ -7,7 +7,10 @@ from datetime import date
 import pytest
 
 from tillbook.cli import jobs
-from tillbook.plans import churn, finance, landing
+from tillbook.operators import conformance, extraction
+from tillbook.operators.discovery import data_files, with_slot
+from tillbook.plans import churn, finance, landing, predictions
+from tillbook.sources.landing import LandingTable
 
 # The jobs that only build a plan, and so can be explained without running anything.
 REPORTS = [
@@ -69,3 +72,20 @@ def test_files_are_parsed_once_and_never_shuffled(plan_of, job):
     plan = plan_of(job)
     assert len(re.findall(r"\) ArrowEvalPython", plan)) == 1
     assert "Exchange" not in plan
+
+
+def test_the_forecast_counts_transfers_before_it_joins_them(plan_of):
+    tree = plan_of(predictions.transaction_volume_forecast).partition("\n\n")[0]
+    below_join = re.search(r"(?s)SortMergeJoin(.*?)Scan parquet", tree)[1]
+    assert re.findall("HashAggregate|Exchange", below_join)[-2:] == ["Exchange", "HashAggregate"]
+
+
+def test_a_lot_is_read_and_judged_without_shuffling_or_caching_its_contents(plan_of):
+    def judged_lot(spark, data_dir):
+        source = LandingTable(spark, data_dir)
+        (lot,) = source.lots(data_files(source.listing(scratch=None)))
+        return conformance.judge(extraction.parse(with_slot(lot)))
+
+    plan = plan_of(judged_lot)
+    assert len(re.findall(r"\) ArrowEvalPython", plan)) == 1
+    assert not re.search(r"\) Exchange|InMemoryTableScan", plan)

@@ -7,8 +7,12 @@ from types import SimpleNamespace
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
+from tests.support.tables import files_under
 from tillbook.storage import keyed, paths
+from tillbook.storage.compaction import compact, file_counts
+from tillbook.storage.partitioned import PartitionedTable
 from tillbook.storage.scratch import Scratch, shared_root
 
 COUNTERS = {"name": "string", "count": "int"}
@@ -106,3 +110,38 @@ def test_the_latest_status_counts_and_earlier_reads_stand(spark, warehouse):
         {"a": 5, "b": 5},
         {"a": 1, "b": 5},
     )
+
+
+def test_status_versions_rise_by_one_whatever_the_clock(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(PartitionedTable, "append", lambda *_: None)
+    log, flags = warehouse.status_log("counters", COUNTERS, ["name"]), counters(spark, a=1)
+    for version in range(20):
+        assert log.version() == version
+        log.record(flags)
+
+
+def test_compaction_survives_a_stop_and_touches_only_finished_days(spark, warehouse, monkeypatch):
+    table = warehouse.partitioned("lines", LINES, ["drop_date"])
+    for numbers in ((1, 1), (2,), (3,)):
+        rows = lines(spark, *numbers)
+        table.append(rows.union(rows.withColumn("drop_date", F.date_add("drop_date", 1))))
+    finished, open_day = F.col("drop_date") < "2025-06-25", f"{table.path}/drop_date=2025-06-25"
+    before, untouched = sorted(table.read().collect()), files_under(open_day)
+
+    def stop_between_drop_and_move(*_):
+        shutil.rmtree(f"{table.path}/drop_date=2025-06-24")
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(PartitionedTable, "_apply", stop_between_drop_and_move)
+        compact(table, finished)
+    compact(table, finished)
+    assert sorted(table.read().collect()) == before
+
+    table.append(lines(spark, 4))
+    compact(table, finished)
+    assert [row.files for row in sorted(file_counts(table).collect())] == [1, 3]
+    assert (table.read().count(), files_under(open_day)) == (9, untouched)
+    compacted = files_under(table.path)
+    compact(table, finished)
+    assert files_under(table.path) == compacted

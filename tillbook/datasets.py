@@ -8,6 +8,9 @@ from tillbook.schema import Schema
 # The day on which reports look back unless they are given another.
 REPORTING_DAY = date(2025, 6, 30)
 
+# The key of the jobs that always encipher, unless they are given another.
+LOAN_CIPHER_KEY = 30
+
 # A drop is one hourly delivery. Arrival order ranks all rows of a dataset, oldest first.
 DROP = ("drop_date", "drop_hour")
 ARRIVAL = (*DROP, "file_id", "row_no")

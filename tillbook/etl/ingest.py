@@ -1,15 +1,20 @@
 """Takes branch files through reading, validation and enrichment into the warehouse.
 
 Each folder and dataset is filled by its first file and carries two flags: ``valid``, null until
-the file is checked, and ``saved``. A rejected or saved file is not checked again. The flags are
-written last, and the writes before them skip what is already stored, so an ingest that is killed
-at any point can be run again without losing or doubling anything.
+the file is checked, and ``saved``. A rejected or saved file is not checked again, and one without
+records only when it has changed. The flags are written last, and the writes before them skip what
+is already stored, so an ingest that is killed at any point can be run again without losing or
+doubling anything.
+
+Which file is first is settled on the whole listing before any is read. The work then goes in lots
+of bounded size, each with its own flags, so their size changes no result and a failure repeats one.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections import ChainMap
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -17,33 +22,29 @@ from pyspark.sql import functions as F
 
 from tillbook.datasets import BANK, DROP
 from tillbook.etl import tables
-from tillbook.etl.retry import Outcome, RetryPolicy, write_parts
+from tillbook.etl.retry import RetryPolicy
+from tillbook.etl.storing import SAVED, WRITE_FAILED, Outcomes, Writer, drop_name
 from tillbook.operators import conformance, extraction
-from tillbook.operators.conformance import CONFORMS, REJECTED
-from tillbook.operators.discovery import SLOT, data_files, folder_date, mark_first
+from tillbook.operators.conformance import CONFORMS, EMPTY, REJECTED
+from tillbook.operators.discovery import SLOT, data_files, folder_date, mark_first, with_slot
+from tillbook.operators.frames import spread
 from tillbook.runtime import concurrently, stage
-from tillbook.schema import Dataset, Schema
+from tillbook.schema import Schema
+from tillbook.sources.landing import Landing
 from tillbook.storage.scratch import Scratch
 from tillbook.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# What can become of a file, besides being rejected or empty.
-SAVED = "saved"
-WRITE_FAILED = "write_failed"
+# What becomes of a file that isn't the first of its slot.
 DUPLICATE = "duplicate"
 
 
-def _partition() -> Column:
-    """Names the warehouse partition that a file is bound for: the unit in which writes fail."""
-    return F.concat_ws("/", "dataset", F.col("drop_date").cast("string"), "drop_hour")
-
-
 class Ingest:
     """The ingest into one warehouse. The backlog run and every batch of the stream go through it.
 
-    With a `cipher_key`, sensitive fields are enciphered before they reach the warehouse. For
-    `strict_types`, see `conformance.check_layout`.
+    With a `cipher_key`, sensitive fields are enciphered in the task that reads them, so their plain
+    text is never written anywhere. For `strict_types`, see `conformance.check_layout`.
     """
 
     def __init__(
@@ -54,146 +55,141 @@ class Ingest:
         retry: RetryPolicy = RetryPolicy(),
         strict_types: bool = True,
     ):
-        if cipher_key is not None and not any(f.sensitive for ds in schema for f in ds.fields):
+        if cipher_key is not None and not any(dataset.sensitive_fields for dataset in schema):
             raise ValueError("a cipher key was given, but the schema has no sensitive field")
         self.warehouse = warehouse
         self.schema = schema
         self.cipher_key = cipher_key
-        self.retry = retry
         self.strict_types = strict_types
         self.status = tables.folder_status(warehouse)
+        self._writer = Writer(warehouse, retry)
+        self._may_have_unsaved = self.status.entries.exists()
 
     def adopt_flags(self, flags: DataFrame) -> None:
         """Take over the flags of an earlier system, except where this warehouse has its own."""
         unknown = flags.join(self.status.read(), SLOT, "left_anti")
-        self.status.record(unknown.withColumn("drop_date", folder_date()))
+        self._writer.store_flags(self.status, unknown.withColumn("drop_date", folder_date()))
 
     def clear_rejections(self, which: Column) -> None:
         """Reopen the unsaved slots that `which` selects, so that the next run checks them anew."""
         reopened = self.status.read().where("NOT saved").where(which)
-        self.status.record(reopened.select(*SLOT, *DROP, "saved"))
-
-    def run(self, files: DataFrame) -> None:
-        """Ingest those of `files` (``file_path``, ``modified_at``, ``content``) that need it."""
-        with Scratch(self.warehouse.spark, "ingest") as scratch:
-            assigned = scratch.keep(self._assign(files))
-            due, duplicates, oldest = assigned.selectExpr(
-                "count_if(due)",
-                "count_if(duplicate)",
-                "min(unix_micros(modified_at)) FILTER (WHERE due)",
-            ).first()
+        self._writer.store_flags(self.status, reopened.select(*SLOT, *DROP, "saved"))
+
+    def run(self, landing: Landing, arrived: DataFrame | None = None) -> list[str]:
+        """Ingest the files of `landing` that need it, or only those of its listing that `arrived`.
+
+        Returns the names of the drops that these files belong to.
+        """
+        with self._writer.alerting("ingest"), Scratch(self.warehouse.spark, "ingest") as scratch:
+            tables.claim_cipher(self.warehouse, self.schema, self.cipher_key)
+            listing = landing.listing(scratch) if arrived is None else arrived
+            assigned = scratch.keep(self._assign(listing))
+            counts = (F.count_if("due"), F.count_if("duplicate"), F.collect_set(drop_name()))
+            due, duplicates, drops = assigned.agg(*counts).first()
             log.info("[discover] [OK] - %d files to ingest, %d duplicates", due, duplicates)
             actions = []
             if due:
-                # The source applies this bound itself, and so never opens the older files.
-                recent = files.where(f"modified_at >= timestamp_micros({oldest})")
-                actions.append(partial(self._process, recent, assigned.where("due"), scratch))
+                actions.append(partial(self._take_in_lots, landing, assigned.where("due")))
             if duplicates:
                 actions.append(partial(self._store_duplicates, assigned.where("duplicate")))
             concurrently(self.warehouse.spark, actions)
-
-    def outcomes(self) -> DataFrame:
-        """What became of every data file so far, with the number of its rows in the warehouse."""
-        taken = self.status.read().where("file_path IS NOT NULL")
-        duplicates = tables.duplicate_files(self.warehouse).read()
-        passed_over = duplicates.join(taken, "file_path", "left_anti")
+        return drops
+
+    def finish_unsaved(self, landing: Landing) -> None:
+        """Try again to store the files whose write has failed, in this or an earlier process."""
+        if not self._may_have_unsaved:
+            return
+        unsaved = self.status.read().where(F.col("status") == WRITE_FAILED)
+        self._may_have_unsaved = not unsaved.isEmpty()
+        if self._may_have_unsaved:
+            with Scratch(self.warehouse.spark, "unsaved") as scratch:
+                self.run(landing, landing.listing(scratch).join(unsaved, "file_path", "left_semi"))
+
+    def outcomes(self, drops: Collection[str] | None = None) -> DataFrame:
+        """What became of each data file, of all or the named `drops`, and its stored rows.
+
+        The rows are counted in the dataset tables themselves, of which no other drop is read.
+        """
+        duplicates = tables.duplicate_files(self.warehouse)
+        if drops is None:
+            flags, later, chosen = self.status.read(), duplicates.read(), F.lit(True)
+        else:
+            days = {drop.partition("/")[0] for drop in drops}
+            flags, later = self.status.read(days), duplicates.read_partitions(days)
+            chosen = drop_name().isin(*drops)
+        taken = flags.where("file_path IS NOT NULL")
+        passed_over = later.join(taken, "file_path", "left_anti")
+        stored = (
+            tables.all_datasets(self.warehouse, self.schema, "file_path", drops=drops)
+            .where("file_path IS NOT NULL")
+            .groupBy("file_path")
+            .agg(F.count("*").alias("rows_saved"))
+        )
         return (
             taken.unionByName(
                 passed_over.withColumn("status", F.lit(DUPLICATE)), allowMissingColumns=True
             )
-            .join(self._stored_rows(), "file_path", "left")
+            .where(chosen)
+            .join(stored, "file_path", "left")
             .fillna({"rows_saved": 0, "write_attempts": 0})
         )
 
-    def _stored_rows(self) -> DataFrame:
-        """``rows_saved`` per ``file_path``, counted in the dataset tables themselves."""
-        return (
-            tables.all_datasets(self.warehouse, self.schema, "file_path")
-            .where("file_path IS NOT NULL")
-            .groupBy("file_path")
-            .agg(F.count("*").alias("rows_saved"))
-        )
-
-    def _assign(self, files: DataFrame) -> DataFrame:
+    def _assign(self, listing: DataFrame) -> DataFrame:
         """Decide from paths and flags alone which files are ``due`` and which a ``duplicate``."""
-        found, flags = data_files(files.drop("content"), self.schema), self.status.read()
-        if self.status.entries.exists():
-            (days,) = found.selectExpr("collect_set(drop_date)").first()
-            flags = flags.where(F.col("drop_date").isin(days))
-        flags = flags.selectExpr(*SLOT, "valid", "saved", "file_path AS taken_path")
+        found, log_entries = data_files(listing, self.schema), self.status.entries
+        days = log_entries.partitions_of(found) if log_entries.exists() else []
+        empty_since = f"if(status = '{EMPTY}', modified_at, NULL) AS empty_since"
+        flags = self.status.read(days)
+        flags = flags.selectExpr(*SLOT, "valid", "saved", "file_path AS taken_path", empty_since)
+        is_open = "valid IS NOT FALSE AND saved IS NOT TRUE AND NOT modified_at <=> empty_since"
         return (
             mark_first(found)
             .join(flags, SLOT, "left")
             .withColumn("duplicate", F.expr("NOT coalesce(file_path = taken_path, is_first)"))
-            .withColumn("due", F.expr("NOT duplicate AND valid IS NOT FALSE AND saved IS NOT TRUE"))
-            .select("file_path", "modified_at", *SLOT, *DROP, "extension", "duplicate", "due")
+            .withColumn("due", F.expr(f"NOT duplicate AND {is_open}"))
+            .select(*listing.columns, *SLOT, *DROP, "duplicate", "due")
         )
 
-    def _process(self, files: DataFrame, due: DataFrame, scratch: Scratch) -> None:
-        contents = files.select("file_path", "content").join(due, "file_path")
-        parsed = extraction.parse(contents.repartition("file_path"))
-        checked = conformance.check_layout(parsed, self.schema, self.strict_types)
-        with stage("extract", checked):
-            checked = scratch.keep(checked, "dataset")
-        findings = conformance.findings(checked, self.schema)
-        with stage("validate", findings):
-            findings = scratch.keep(findings)
-
-        sound = findings.where(F.col("status") == CONFORMS)
+    def _take_in_lots(self, landing: Landing, due: DataFrame) -> None:
+        for files in landing.lots(due):
+            with Scratch(self.warehouse.spark, "lot") as scratch:
+                self._take(files, scratch)
+
+    def _take(self, files: DataFrame, scratch: Scratch) -> None:
+        # Spreading a short scan over the cores would put plain text into shuffle files.
+        files = spread(files, "file_path") if self.cipher_key is None else files
+        parsed = extraction.parse(with_slot(files))
+        judged = conformance.judge(parsed, self.schema, self.strict_types, self.cipher_key)
+        with stage("extract and validate", judged):
+            judged = scratch.keep(judged, "dataset")
+            findings = scratch.keep(conformance.findings(judged))
+        is_sound = F.col("status") == CONFORMS
+
+        def store(name: str, drops: list[str]) -> Outcomes:
+            own = findings.where(F.col("dataset") == name)
+            sound = own.where(is_sound).select("file_path", *DROP)
+            rows = conformance.sound_records(judged, own, self.schema[name])
+            return self._writer.store_files(self.schema[name], rows, sound, drops)
+
         # At most one name per dataset and hour of deliveries, however many files there are.
-        targets = sound.groupBy("dataset").agg(F.collect_set(_partition())).collect()
-        writes = [
-            partial(self._store_sound, self.schema[name], sorted(partitions), checked, sound)
-            for name, partitions in targets
-        ]
+        targets = findings.where(is_sound).groupBy("dataset").agg(F.collect_set(drop_name()))
+        writes = [partial(store, *target) for target in targets.collect()]
         rejections = partial(self._store_rejections, findings)
-        _, *results = concurrently(self.warehouse.spark, [rejections, *writes])
-        self._record(findings, {key: value for each in results for key, value in each.items()})
-
-    def _store_sound(
-        self, dataset: Dataset, partitions: Sequence[str], checked: DataFrame, sound: DataFrame
-    ) -> dict[str, Outcome]:
-        table = tables.dataset_table(self.warehouse, dataset)
-
-        def write(some: Sequence[str]) -> None:
-            files = sound.where(_partition().isin(*some)).select("file_path", *DROP)
-            records = extraction.records(checked.join(files, "file_path", "left_semi"), dataset)
-            rows = tables.for_storage(records, dataset, self.cipher_key)
-            with stage(f"store {dataset.name}", rows):
-                table.append_once(rows, files, ["row_no"])
-
-        return write_parts(write, partitions, self.retry)
+        outcomes = ChainMap(*concurrently(self.warehouse.spark, [rejections, *writes])[1:])
+        self._may_have_unsaved |= any(outcome.error for outcome in outcomes.values())
+        self._record(self._writer.settle(findings, is_sound, outcomes, "file_path"))
 
     def _store_rejections(self, findings: DataFrame) -> None:
         rejected = findings.where(F.col("status").isin(*REJECTED))
         files = rejected.select("file_path", "drop_date")
-        tables.rejected_files(self.warehouse).append_once(rejected, files, ["report"])
+        self._writer.store_records(tables.rejected_files(self.warehouse), rejected, files)
 
     def _store_duplicates(self, duplicates: DataFrame) -> None:
         files = duplicates.select("file_path", "drop_date")
-        tables.duplicate_files(self.warehouse).append_once(duplicates, files)
+        self._writer.store_records(tables.duplicate_files(self.warehouse), duplicates, files)
 
-    def _record(self, findings: DataFrame, writes: dict[str, Outcome]) -> None:
-        """Raise an alert for each file whose write failed for good, then store all flags."""
+    def _record(self, files: DataFrame) -> None:
         status, failed = F.col("status"), F.col("error").isNotNull()
-        results = self._with_write_outcomes(findings, writes)
-        if any(outcome.error for outcome in writes.values()):
-            alerts = tables.write_alerts(self.warehouse)
-            alerts.append(results.where(failed).withColumn("raised_at", F.current_timestamp()))
-            log.error("[ingest] [FAILED] - some files could not be written, see %s", alerts.path)
         final = F.when(failed, WRITE_FAILED).when(status == CONFORMS, SAVED).otherwise(status)
         flags = {"status": final, "valid": ~status.isin(*REJECTED), "saved": final == SAVED}
-        self.status.record(results.withColumns(flags))
-
-    def _with_write_outcomes(self, findings: DataFrame, writes: dict[str, Outcome]) -> DataFrame:
-        was_written = F.col("status") == CONFORMS
-        if all(outcome == Outcome(1, None) for outcome in writes.values()):
-            return findings.withColumns(
-                {"write_attempts": F.when(was_written, 1), "error": F.lit(None)}
-            )
-        outcomes = self.warehouse.spark.createDataFrame(
-            [(partition, *outcome) for partition, outcome in writes.items()],
-            "partition string, write_attempts int, error string",
-        )
-        targets = findings.withColumn("partition", F.when(was_written, _partition()))
-        return targets.join(outcomes, "partition", "left")
+        self._writer.store_flags(self.status, files.withColumns(flags))

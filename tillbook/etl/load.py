@@ -1,13 +1,16 @@
 """Loads the core system's deliveries: validate, reject whole files, enrich, store, flag.
 
 A file's flags are written last, and the writes before them skip what is already stored. A load
-can therefore be killed at any point and simply be run again.
+can therefore be killed at any point and simply be run again. Failed writes are retried. A file
+that still can't be stored gets an alert, holds up no other drop, and is due in the next load.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections import ChainMap
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -15,80 +18,208 @@ from pyspark.sql import functions as F
 
 from tillbook.datasets import DROP
 from tillbook.etl import tables
+from tillbook.etl.retry import RetryPolicy, write_whole
+from tillbook.etl.storing import SAVED, WRITE_FAILED, Outcomes, Writer, drop_name
+from tillbook.operators.enrichment import enrich, mask_sensitive
 from tillbook.operators.frames import union_all
 from tillbook.operators.validation import row_errors
 from tillbook.runtime import concurrently, stage
 from tillbook.schema import Dataset
-from tillbook.storage.partitioned import PartitionedTable
 from tillbook.storage.scratch import Scratch
 from tillbook.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# What else can become of a file. A displaced one has lost its place to a new delivery of its drop.
+REJECTED = "rejected"
+CLEARED = "cleared"
+DISPLACED = "displaced"
+
+Deliveries = Mapping[Dataset, DataFrame]
+
+_FILE = ["dataset", "file_id"]
+
 
 def load(
-    deliveries: Mapping[Dataset, DataFrame], warehouse: Warehouse, cipher_key: int | None = None
+    deliveries: Deliveries,
+    warehouse: Warehouse,
+    cipher_key: int | None = None,
+    retry: RetryPolicy = RetryPolicy(),
 ) -> None:
-    """Load every file of `deliveries` that is neither saved nor rejected yet.
+    """Load every file of `deliveries` that is new, was cleared or could not be written before.
 
-    With a `cipher_key`, sensitive fields are enciphered before anything is stored.
+    An accepted file takes the place of whatever is stored under its id. With a `cipher_key`,
+    sensitive fields are enciphered before anything is stored.
     """
-    status = tables.file_status(warehouse)
-    with Scratch(warehouse.spark, "load") as scratch:
-        if status.entries.exists():
-            finished = scratch.keep(status.read().where("saved OR NOT valid"))
-            deliveries = {
-                dataset: _without(rows, _files_of(finished, dataset))
-                for dataset, rows in deliveries.items()
-            }
-        _run(deliveries, warehouse, scratch, _add_files, cipher_key)
+    with _Load.of(deliveries, Writer(warehouse, retry), cipher_key) as run:
+        run.skip_finished_files()
+        if drops := run.validate():
+            writes = [partial(run.add_files, dataset, drops[dataset]) for dataset in drops]
+            _, *outcomes = concurrently(warehouse.spark, [run.store_errors, *writes])
+            run.record(run.settle(ChainMap(*outcomes)))
 
 
 def replace_drops(
-    deliveries: Mapping[Dataset, DataFrame], warehouse: Warehouse, cipher_key: int | None = None
+    deliveries: Deliveries,
+    warehouse: Warehouse,
+    cipher_key: int | None = None,
+    retry: RetryPolicy = RetryPolicy(),
 ) -> None:
     """Load drops that were delivered again, in place of their earlier rows from the core system.
 
     A drop that has no accepted file in `deliveries` keeps what it has, like all other drops.
     """
-    with Scratch(warehouse.spark, "load") as scratch:
-        _run(deliveries, warehouse, scratch, _replace_files, cipher_key)
+    with _Load.of(deliveries, Writer(warehouse, retry), cipher_key) as run:
+        if drops := run.validate():
+            writes = [partial(run.replace_drops, dataset, drops[dataset]) for dataset in drops]
+            concurrently(warehouse.spark, [run.store_errors, *writes])
+            run.record(run.with_displaced(run.settle({}), drops))
 
 
 def clear_rejections(warehouse: Warehouse, which: Column) -> None:
     """Lift the rejections that `which` selects from the file status; the next load checks anew."""
     status = tables.file_status(warehouse)
-    status.record(status.read().where("NOT valid").where(which).withColumn("valid", F.lit(None)))
-
+    cleared = {"status": F.lit(CLEARED), "valid": F.lit(None)}
+    status.record(status.read().where("NOT valid").where(which).withColumns(cleared))
+
+
+def load_report(warehouse: Warehouse, datasets: Sequence[Dataset]) -> DataFrame:
+    """Each file's status, with its rows, errors and alerts as counted in the tables themselves."""
+    rows = tables.all_datasets(warehouse, datasets, "file_id")
+    stored = {
+        "rows_saved": rows.where("file_id IS NOT NULL"),
+        "errors_stored": tables.rejected_values(warehouse).read(),
+        "alerts": tables.write_alerts(warehouse).read(),
+    }
+    report = tables.file_status(warehouse).read([dataset.name for dataset in datasets])
+    report = report.select(*_FILE, *DROP, "status", "row_count", "invalid_rows")
+    for name, records in stored.items():
+        report = report.join(records.groupBy(*_FILE).agg(F.count("*").alias(name)), _FILE, "left")
+    return report.fillna(0, list(stored))
+
+
+class _Load:
+    """The steps of one load, and the tables that pass between them."""
+
+    def __init__(
+        self, deliveries: Deliveries, writer: Writer, cipher_key: int | None, scratch: Scratch
+    ):
+        self._deliveries, self._writer, self._scratch = deliveries, writer, scratch
+        self._warehouse, self._cipher_key = writer.warehouse, cipher_key
+        self._status = tables.file_status(writer.warehouse)
+        self._has_history = self._status.entries.exists()
+        before = self._status.read([dataset.name for dataset in deliveries])
+        self._before = scratch.keep(before) if self._has_history else before
+
+    @classmethod
+    @contextmanager
+    def of(cls, deliveries: Deliveries, writer: Writer, cipher_key: int | None) -> Iterator[_Load]:
+        with writer.alerting("load"), Scratch(writer.warehouse.spark, "load") as scratch:
+            tables.claim_cipher(writer.warehouse, deliveries, cipher_key)
+            yield cls(deliveries, writer, cipher_key, scratch)
+
+    def skip_finished_files(self) -> None:
+        if self._has_history:
+            finished = self._before.where(F.col("status").isin(SAVED, REJECTED, DISPLACED))
+            self._deliveries = {
+                dataset: _without(rows, _files_of(finished, dataset))
+                for dataset, rows in self._deliveries.items()
+            }
 
-def _run(
-    deliveries: Mapping[Dataset, DataFrame],
-    warehouse: Warehouse,
-    scratch: Scratch,
-    write: Callable[[PartitionedTable, DataFrame, DataFrame], None],
-    cipher_key: int | None,
-) -> None:
-    # The rules run once. Verdicts and rejection records both follow from the stored errors.
-    errors = union_all(row_errors(rows, dataset) for dataset, rows in deliveries.items())
-    with stage("validate", errors):
-        errors = scratch.keep(errors)
-        verdicts = scratch.keep(_verdicts(deliveries, errors))
-    files, accepted = verdicts.selectExpr("count(*)", "count_if(valid)").first()
-    log.info("[load] [OK] - %d new files, %d accepted", files, accepted)
-    if not files:
-        return
-
-    def store(dataset: Dataset) -> None:
-        rejected = _files_of(verdicts.where("NOT valid"), dataset)
-        rows = deliveries[dataset].join(rejected, "file_id", "left_anti")
-        rows = tables.for_storage(rows, dataset, cipher_key)
-        with stage(f"store {dataset.name}", rows):
-            table = tables.dataset_table(warehouse, dataset)
-            write(table, rows, _files_of(verdicts.where("valid"), dataset))
-
-    writes = [partial(store, dataset) for dataset in deliveries]
-    concurrently(warehouse.spark, [*writes, partial(_store_errors, errors, verdicts, warehouse)])
-    tables.file_status(warehouse).record(verdicts.withColumn("saved", F.col("valid")))
+    def validate(self) -> dict[Dataset, list[str]]:
+        """Judge the files. Returns each dataset that has any, with the drops of the sound ones."""
+        # The rules run once. Verdicts and rejection records both follow from the stored errors.
+        errors = union_all(row_errors(rows, dataset) for dataset, rows in self._deliveries.items())
+        with stage("validate", errors):
+            self._errors = self._scratch.keep(errors)
+            self._verdicts = self._scratch.keep(_verdicts(self._deliveries, self._errors))
+        drops = F.collect_set(F.when(F.col("valid"), drop_name()))
+        found = self._verdicts.groupBy("dataset").agg(F.count("*"), F.count_if("valid"), drops)
+        datasets, accepted_drops = {dataset.name: dataset for dataset in self._deliveries}, {}
+        for name, files, accepted, names in found.collect():
+            log.info("[load %s] [OK] - %d new files, %d accepted", name, files, accepted)
+            accepted_drops[datasets[name]] = names
+        return accepted_drops
+
+    def store_errors(self) -> None:
+        files = self._verdicts.where("NOT valid").select(*_FILE, "drop_date")
+        with stage("store errors", self._errors):
+            table = tables.rejected_values(self._warehouse)
+            self._writer.store_records(table, self._errors, files, "row_no", "field")
+
+    def add_files(self, dataset: Dataset, drops: Sequence[str]) -> Outcomes:
+        files = _files_of(self._verdicts.where("valid"), dataset)
+        outcomes = self._writer.store_files(dataset, self._accepted_rows(dataset), files, drops)
+        if self._has_history:
+            failed = [drop for (_, drop), outcome in outcomes.items() if outcome.error]
+            self._remove_from_earlier_drops(dataset, files.where(~drop_name().isin(*failed)))
+        return outcomes
+
+    def replace_drops(self, dataset: Dataset, drops: Sequence[str]) -> None:
+        table = tables.dataset_table(self._warehouse, dataset)
+        rows = enrich(self._accepted_rows(dataset), dataset)
+
+        def write() -> None:
+            table.finish_rewrites()
+            # Branch files share a drop's partition but are no part of its delivery, so they stay.
+            from_branches = table.read_partitions(drops).where("file_path IS NOT NULL")
+            with stage(f"replace {dataset.name}", rows):
+                table.rewrite(rows.unionByName(from_branches, allowMissingColumns=True))
+
+        if drops:
+            write_whole(write, table.path, self._writer.retry)
+            accepted = _files_of(self._verdicts.where("valid"), dataset)
+            self._remove_from_earlier_drops(dataset, accepted)
+
+    def settle(self, outcomes: Outcomes) -> DataFrame:
+        """The new status of each judged file."""
+        status = (
+            F.when(~F.col("valid"), REJECTED)
+            .when(F.isnotnull("error"), WRITE_FAILED)
+            .otherwise(SAVED)
+        )
+        # Until a delivery is saved, the entry goes on telling where and what the earlier one is.
+        held = F.when(status == SAVED, F.struct(*DROP, F.col("row_count").alias("rows_saved")))
+        nothing = F.struct(*DROP, F.lit(0).cast("bigint").alias("rows_saved"))
+        earlier = F.struct(*DROP, "rows_saved").alias("earlier")
+        return (
+            self._writer.settle(self._verdicts, F.col("valid"), outcomes, *_FILE)
+            .join(self._before.where("saved").select(*_FILE, earlier), _FILE, "left")
+            .withColumns({"status": status, "held": F.coalesce(held, "earlier", nothing)})
+            .select(*_FILE, "status", "row_count", "invalid_rows", "valid", "held.*")
+        )
+
+    def with_displaced(self, judged: DataFrame, drops: Mapping[Dataset, list[str]]) -> DataFrame:
+        """`judged` and the files that the replacement of `drops` has pushed out, as they stand."""
+        names = [f"{dataset.name}/{drop}" for dataset in drops for drop in drops[dataset]]
+        was_replaced = F.concat_ws("/", "dataset", drop_name()).isin(*names)
+        displaced = (
+            self._before.where(was_replaced & (F.col("saved") | F.col("valid")))
+            .join(judged, _FILE, "left_anti")
+            .withColumn("status", F.when(F.col("valid"), DISPLACED).otherwise(F.col("status")))
+        )
+        is_gone = was_replaced & (F.col("status") != SAVED)
+        return judged.union(displaced.select(judged.columns)).withColumn(
+            "rows_saved", F.when(is_gone, 0).otherwise(F.col("rows_saved"))
+        )
+
+    def record(self, files: DataFrame) -> None:
+        self._writer.store_flags(self._status, files.withColumn("saved", F.col("rows_saved") > 0))
+
+    def _accepted_rows(self, dataset: Dataset) -> DataFrame:
+        rows = mask_sensitive(self._deliveries[dataset], dataset, self._cipher_key)
+        rejected = _files_of(self._verdicts.where("NOT valid"), dataset)
+        return rows.join(rejected, "file_id", "left_anti")
+
+    def _remove_from_earlier_drops(self, dataset: Dataset, stored: DataFrame) -> None:
+        """Take out what a drop holds of files that have now been `stored` with another."""
+        moved = (
+            _files_of(self._before.where("saved"), dataset)
+            .join(stored, "file_id", "left_semi")
+            .exceptAll(stored)
+        )
+        table = tables.dataset_table(self._warehouse, dataset)
+        write_whole(partial(table.remove, moved), table.path, self._writer.retry)
 
 
 def _without(rows: DataFrame, files: DataFrame) -> DataFrame:
@@ -98,7 +229,7 @@ def _without(rows: DataFrame, files: DataFrame) -> DataFrame:
     return remaining.where(F.col("drop_date") >= F.lit(first_day))
 
 
-def _verdicts(deliveries: Mapping[Dataset, DataFrame], errors: DataFrame) -> DataFrame:
+def _verdicts(deliveries: Deliveries, errors: DataFrame) -> DataFrame:
     sizes = union_all(
         rows.selectExpr(f"'{dataset.name}' AS dataset", "file_id", *DROP, "false AS is_error")
         for dataset, rows in deliveries.items()
@@ -114,20 +245,3 @@ def _verdicts(deliveries: Mapping[Dataset, DataFrame], errors: DataFrame) -> Dat
 
 def _files_of(files: DataFrame, dataset: Dataset) -> DataFrame:
     return files.where(F.col("dataset") == dataset.name).select("file_id", *DROP)
-
-
-def _add_files(table: PartitionedTable, rows: DataFrame, files: DataFrame) -> None:
-    table.append_once(rows, files, ["row_no"])
-
-
-def _replace_files(table: PartitionedTable, rows: DataFrame, files: DataFrame) -> None:
-    # Branch files share a drop's partition but are no part of its delivery, so they stay.
-    drops = files.select(*DROP).distinct()
-    from_branches = table.read().where("file_path IS NOT NULL").join(drops, list(DROP), "left_semi")
-    table.replace_partitions(rows.unionByName(from_branches, allowMissingColumns=True))
-
-
-def _store_errors(errors: DataFrame, verdicts: DataFrame, warehouse: Warehouse) -> None:
-    files = verdicts.where("NOT valid").select("dataset", "file_id", "drop_date")
-    with stage("store errors", errors):
-        tables.rejected_values(warehouse).append_once(errors, files, ["row_no", "field", "value"])

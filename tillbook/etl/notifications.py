@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tillbook.etl import tables
 from tillbook.etl.ingest import Ingest
+from tillbook.etl.storing import WRITE_FAILED
 from tillbook.operators.frames import union_all
 
 
 def outbox(ingest: Ingest) -> DataFrame:
-    """One message per rejected file, per file that can't be written, and per day of deliveries.
+    """One message per rejected branch file, unwritten file, failed job and day of deliveries.
 
     ``message_id`` depends on nothing but the text. A sender that remembers the ids it has sent
     never repeats a message, and sends a day's summary again only once it has changed.
@@ -20,14 +21,21 @@ def outbox(ingest: Ingest) -> DataFrame:
     rejections = rejections.selectExpr(
         "'rejection' AS kind", "drop_date", "'Rejected: ' || file_path AS subject", "report AS body"
     )
-    still_unsaved = ingest.status.read().where("NOT saved")
+    alerts = tables.write_alerts(ingest.warehouse).read()
+    is_unsaved = F.col("status") == WRITE_FAILED
+    core_files = tables.file_status(ingest.warehouse).read().where(is_unsaved)
     failures = (
-        tables.write_alerts(ingest.warehouse)
+        alerts.join(ingest.status.read().where(is_unsaved), "file_path", "left_semi")
+        .unionByName(alerts.join(core_files, ["dataset", "file_id"], "left_semi"))
+        .withColumn("file", F.expr("coalesce(file_path, dataset || ' file ' || file_id)"))
+        .selectExpr("'failure' kind", "drop_date", "'Not stored: ' || file subject", "error body")
+    )
+    stops = (
+        tables.job_alerts(ingest.warehouse)
         .read()
-        .join(still_unsaved, "file_path", "left_semi")
-        .groupBy("file_path", "drop_date")
-        .agg(F.max_by("error", "raised_at").alias("body"))
-        .selectExpr("'failure' kind", "drop_date", "'Not stored: ' || file_path subject", "body")
+        .withColumn("subject", F.expr("'The ' || job || ' failed on ' || day"))
+        .selectExpr("'failure' kind", "day drop_date", "subject", "error body")
+        .distinct()
     )
     summary = """format_string(
         '%d files saved with %d rows; %d rejected, %d empty, %d duplicate, %d not stored.',
@@ -40,5 +48,5 @@ def outbox(ingest: Ingest) -> DataFrame:
         .agg(F.expr(summary).alias("body"))
         .selectExpr("'summary' kind", "drop_date", "'Ingest of ' || drop_date subject", "body")
     )
-    messages = union_all([rejections, failures, summaries])
+    messages = union_all([rejections, failures, stops, summaries])
     return messages.selectExpr("sha2(concat_ws(' ', subject, body), 256) AS message_id", "*")

@@ -6,6 +6,8 @@ import logging
 import time
 from collections.abc import Callable, Hashable, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import count
 from typing import NamedTuple, TypeVar
 
 from py4j.protocol import Py4JJavaError
@@ -15,7 +17,7 @@ log = logging.getLogger(__name__)
 
 Part = TypeVar("Part", bound=Hashable)
 
-_WRITE_ERRORS = (Py4JJavaError, PySparkException, OSError)
+WRITE_ERRORS = (Py4JJavaError, PySparkException, OSError)
 
 
 @dataclass(frozen=True)
@@ -25,6 +27,10 @@ class RetryPolicy:
     attempts: int = 3
     pause_seconds: float = 1.0
 
+    def pause_after(self, attempt: int) -> None:
+        """Wait before the attempt that follows this one."""
+        time.sleep(self.pause_seconds * 2 ** (attempt - 1))
+
 
 class Outcome(NamedTuple):
     """How many writes a part was in, and the error of the last one if that failed too."""
@@ -33,34 +39,56 @@ class Outcome(NamedTuple):
     error: str | None
 
 
+def write_whole(write: Callable[[], None], what: str, policy: RetryPolicy) -> None:
+    """Call `write`, which must be safe to repeat, until it works. The last failure is raised."""
+    for number in range(1, policy.attempts):
+        if _failure_of(write, f"attempt {number}, {what}") is None:
+            return
+        policy.pause_after(number)
+    write()
+
+
 def write_parts(
     write: Callable[[Sequence[Part]], None], parts: Sequence[Part], policy: RetryPolicy
 ) -> dict[Part, Outcome]:
     """Call `write`, which must be safe to repeat, until it has stored every part that it can.
 
     All parts are tried together first. If that keeps failing they are tried in halves, so a few
-    bad parts among many are singled out in a logarithmic number of writes.
+    bad parts among many are singled out in a logarithmic number of writes. When nothing gets
+    through, a write of no parts tells whether the whole storage is down; then there is no halving.
     """
-
-    def attempt(some: Sequence[Part], number: int) -> dict[Part, Outcome]:
-        try:
-            write(some)
-            return dict.fromkeys(some, Outcome(number, None))
-        except _WRITE_ERRORS as error:
-            message = _summary(error)
-        log.warning("[write] [FAILED] - attempt %d, %d parts: %s", number, len(some), message)
-        if number < policy.attempts:
-            time.sleep(policy.pause_seconds * 2 ** (number - 1))
-            return attempt(some, number + 1)
-        if len(some) == 1:
-            return {some[0]: Outcome(number, message)}
-        middle = len(some) // 2
-        return attempt(some[:middle], number + 1) | attempt(some[middle:], number + 1)
-
-    return attempt(parts, 1) if parts else {}
-
-
-def _summary(error: Exception) -> str:
+    outcomes: dict[Part, Outcome] = {}
+    groups = [parts] if parts else []
+    probe = partial(write_whole, partial(write, []), "no parts", policy)
+    for number in count(1):
+        failed = []
+        for group in groups:
+            error = _failure_of(partial(write, group), f"attempt {number}, {len(group)} parts")
+            outcomes |= dict.fromkeys(group, Outcome(number, error))
+            failed += [group] if error else []
+        if failed and number < policy.attempts:
+            policy.pause_after(number)
+            continue
+        halves = [half for group in failed if len(group) > 1 for half in _halves(group)]
+        if not halves or failed == groups and _failure_of(probe, "the storage is down"):
+            return outcomes
+        groups = halves
+
+
+def summary(error: BaseException) -> str:
     """The error's message without its JVM stack frames."""
     lines = [line for line in str(error).splitlines() if not line.startswith("\t")]
     return f"{type(error).__name__}: {' '.join(lines)}"
+
+
+def _failure_of(write: Callable[[], None], what: str) -> str | None:
+    try:
+        write()
+    except WRITE_ERRORS as error:
+        log.warning("[write] [FAILED] - %s: %s", what, summary(error))
+        return summary(error)
+    return None
+
+
+def _halves(parts: Sequence[Part]) -> tuple[Sequence[Part], Sequence[Part]]:
+    return parts[: len(parts) // 2], parts[len(parts) // 2 :]

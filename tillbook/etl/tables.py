@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.datasets import DELIVERY_COLUMNS, DROP
+from tillbook.functions.cipher import ALPHABET_SIZE
 from tillbook.operators.discovery import SLOT
-from tillbook.operators.enrichment import enrich, enriched_columns, mask_sensitive
+from tillbook.operators.enrichment import enriched_columns
 from tillbook.operators.frames import union_all
 from tillbook.schema import Dataset
+from tillbook.storage import paths
 from tillbook.storage.partitioned import PartitionedTable
 from tillbook.storage.status_log import StatusLog
 from tillbook.storage.warehouse import Warehouse
@@ -21,6 +24,7 @@ log = logging.getLogger(__name__)
 
 _DROP = {"drop_date": "date", "drop_hour": "string"}
 _FLAGS = {"valid": "boolean", "saved": "boolean"}
+_CORE_FILE = {"dataset": "string", "file_id": "bigint", **_DROP}
 _LANDED_FILE = {"file_path": "string", "folder": "string", "dataset": "string", **_DROP}
 
 
@@ -33,27 +37,49 @@ def dataset_table(warehouse: Warehouse, dataset: Dataset) -> PartitionedTable:
     return warehouse.partitioned(dataset.name, columns, DROP)
 
 
-def all_datasets(warehouse: Warehouse, datasets: Iterable[Dataset], *columns: str) -> DataFrame:
-    """The stored rows of several datasets as one table of ``dataset`` and shared `columns`."""
-    return union_all(
-        dataset_table(warehouse, ds).read().select(F.lit(ds.name).alias("dataset"), *columns)
-        for ds in datasets
-    )
+def all_datasets(
+    warehouse: Warehouse,
+    datasets: Iterable[Dataset],
+    *columns: str,
+    drops: Collection[str] | None = None,
+) -> DataFrame:
+    """The stored rows of several datasets, in all or the named `drops`, with shared `columns`."""
 
+    def rows_of(dataset: Dataset) -> DataFrame:
+        table = dataset_table(warehouse, dataset)
+        rows = table.read() if drops is None else table.read_partitions(drops)
+        return rows.select(F.lit(dataset.name).alias("dataset"), *columns)
 
-def for_storage(rows: DataFrame, dataset: Dataset, cipher_key: int | None = None) -> DataFrame:
-    """Valid rows as `dataset_table` keeps them: enriched and, given a key, enciphered."""
-    if cipher_key is not None and any(field.sensitive for field in dataset.fields):
-        log.info("[encipher %s] [OK] - key %d", dataset.name, cipher_key)
-        rows = mask_sensitive(rows, dataset, cipher_key)
-    return enrich(rows, dataset)
+    return union_all(map(rows_of, datasets))
+
+
+def claim_cipher(warehouse: Warehouse, datasets: Iterable[Dataset], cipher_key: int | None) -> None:
+    """Bind the tables with sensitive fields to `cipher_key`, or to plain text, on their first use.
+
+    Raises ValueError if one is bound otherwise, since nothing in a row tells how to read it.
+    """
+    shift = (cipher_key or 0) % ALPHABET_SIZE
+    state = hashlib.sha256(bytes([shift])).hexdigest()[:12] if shift else "plain"
+    for dataset in datasets:
+        if dataset.sensitive_fields:
+            folder = warehouse.path("_ciphers", dataset.name)
+            if (stored := paths.children(warehouse.spark, folder)) not in ([], [state]):
+                held = "plain text" if "plain" in stored else "text enciphered with another key"
+                raise ValueError(f"the table {dataset.name} in {warehouse.root} holds {held}")
+            paths.make_folder(warehouse.spark, paths.join(folder, state))
+            if cipher_key is not None:
+                log.info("[encipher %s] [OK] - key %d", dataset.name, cipher_key)
 
 
 def file_status(warehouse: Warehouse) -> StatusLog:
-    """The verdict and flags of each file from the core system."""
-    counts = {"row_count": "bigint", "invalid_rows": "bigint"}
-    columns = {"dataset": "string", "file_id": "bigint", **_DROP, **counts, **_FLAGS}
-    return warehouse.status_log("file_status", columns, ["dataset", "file_id"])
+    """Per file from the core system: the verdict on its latest delivery, and what is stored of it.
+
+    ``status``, ``valid`` and the counts of rows describe the latest delivery. ``saved`` and
+    ``rows_saved`` describe the warehouse, which keeps an earlier delivery until one replaces it.
+    """
+    counts = {"row_count": "bigint", "invalid_rows": "bigint", "rows_saved": "bigint"}
+    columns = {**_CORE_FILE, "status": "string", **counts, **_FLAGS}
+    return warehouse.status_log("file_status", columns, ["dataset", "file_id"], ["dataset"])
 
 
 def rejected_values(warehouse: Warehouse) -> PartitionedTable:
@@ -66,7 +92,7 @@ def rejected_values(warehouse: Warehouse) -> PartitionedTable:
 def folder_status(warehouse: Warehouse) -> StatusLog:
     """Per landing folder and dataset: the file that was taken, what became of it, and its flags."""
     outcome = {"status": "string", "records": "bigint", "write_attempts": "int"}
-    columns = {**_LANDED_FILE, **outcome, **_FLAGS}
+    columns = {**_LANDED_FILE, "modified_at": "timestamp", **outcome, **_FLAGS}
     return warehouse.status_log("folder_status", columns, SLOT, ["drop_date"])
 
 
@@ -82,6 +108,13 @@ def duplicate_files(warehouse: Warehouse) -> PartitionedTable:
 
 
 def write_alerts(warehouse: Warehouse) -> PartitionedTable:
-    """One alert for each time that a sound branch file could not be written, retries and all."""
+    """One alert for each sound file that could not be written, retries and all."""
     failure = {"write_attempts": "int", "error": "string", "raised_at": "timestamp"}
-    return warehouse.partitioned("write_alerts", {**_LANDED_FILE, **failure}, ["drop_date"])
+    columns = {**_LANDED_FILE, **_CORE_FILE, **failure}
+    return warehouse.partitioned("write_alerts", columns, ["drop_date"])
+
+
+def job_alerts(warehouse: Warehouse) -> PartitionedTable:
+    """One alert for each time that an error ended a load or an ingest."""
+    columns = {"job": "string", "error": "string", "day": "date"}
+    return warehouse.partitioned("job_alerts", columns, ["day"])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import cache
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,10 +11,10 @@ from pyspark.sql import functions as F
 from tillbook.datasets import BANK, DROP
 from tillbook.functions.numbers import decimal_number, whole_number
 from tillbook.operators.discovery import SLOT
-from tillbook.operators.error_reports import joined_in_order, row_paragraphs
-from tillbook.operators.extraction import records
-from tillbook.operators.frames import union_all
-from tillbook.schema import Schema
+from tillbook.operators.enrichment import mask_sensitive
+from tillbook.operators.error_reports import joined_in_order, paragraph
+from tillbook.operators.validation import WITHHELD
+from tillbook.schema import Dataset, Schema
 
 # What can be found of a file. The first three reject it.
 UNREADABLE = "unreadable"
@@ -113,9 +114,13 @@ def check_layout(parsed: DataFrame, schema: Schema = BANK, strict_types: bool =
     if not strict_types:
         wrong += " AND t.declared_type != 'text' AND t.inferred_type != 'int'"
     mistyped = F.expr(f"filter(types, t -> {wrong})")
+    # In a file without a header, the first record's sensitive value passes for a field's name.
+    sensitive = [field.name for dataset in schema for field in dataset.sensitive_fields]
+    may_be_data = F.exists("missing", lambda name: name.isin(*sensitive))
+    extra = F.transform("extra", lambda name: F.when(may_be_data, WITHHELD).otherwise(name))
     lines = F.concat(
         F.transform("missing", lambda name: F.format_string('Field "%s" is missing.', name)),
-        F.transform("extra", lambda name: F.format_string('Field "%s" is not expected.', name)),
+        F.transform(extra, lambda name: F.format_string('Field "%s" is not expected.', name)),
         F.transform(
             mistyped,
             lambda t: F.format_string(
@@ -130,32 +135,98 @@ def check_layout(parsed: DataFrame, schema: Schema = BANK, strict_types: bool =
     )
 
 
-def findings(checked: DataFrame, schema: Schema = BANK) -> DataFrame:
-    """Per file from `check_layout`: its ``status`` and, if that rejects it, a ``report``.
+def judge(
+    parsed: DataFrame,
+    schema: Schema = BANK,
+    strict_types: bool = True,
+    cipher_key: int | None = None,
+) -> DataFrame:
+    """Check the parsed files of all datasets in one pass, without a shuffle.
 
-    `checked` is read once per dataset, so it should be stored. A report is gathered per file,
-    which is safe here because each file already fits into one row.
+    A well laid out file gives a row per record, with the ``report`` on it if it is invalid and its
+    typed values otherwise; sensitive ones are enciphered after the check. Any other file gives one
+    row, with its ``fault`` and the report on that. Read the result with `findings` and
+    `sound_records`.
     """
-    well_laid_out = checked.where("layout_faults = ''")
-    row_reports = (
-        union_all(row_paragraphs(records(well_laid_out, ds), ds, "file_path") for ds in schema)
-        .groupBy("file_path")
-        .agg(joined_in_order("row_no"))
-    )
-    status = (
+    fault = (
         F.when(F.col("failure").isNotNull(), UNREADABLE)
         .when(F.col("records") == 0, EMPTY)
         .when(F.col("layout_faults") != "", BAD_HEADER)
-        .when(F.col("report").isNotNull(), BAD_ROWS)
-        .otherwise(CONFORMS)
     )
-    report = (
-        F.when(F.col("status") == UNREADABLE, F.format_string("Unreadable file: %s.", "failure"))
-        .when(F.col("status") == BAD_HEADER, F.col("layout_faults"))
-        .when(F.col("status") == BAD_ROWS, F.col("report"))
+    report = F.when(F.col("fault") == BAD_HEADER, F.col("layout_faults")).when(
+        F.col("fault") == UNREADABLE, F.format_string("Unreadable file: %s.", "failure")
+    )
+    # Until they are checked, the values of every dataset go by their field's position.
+    columns = F.col("columns")
+    by_position = [
+        F.coalesce(*(F.when(_is_of(dataset), columns[name]) for dataset, name in names), F.array())
+        for names in _fields_by_position(schema)
+    ]
+    rows = (
+        check_layout(parsed, schema, strict_types)
+        .withColumn("fault", fault)
+        .select(
+            F.struct("file_path", "modified_at", *SLOT, "records", "fault").alias("_file"),
+            *DROP,
+            report.alias("_report"),
+            F.posexplode_outer(F.arrays_zip(*by_position)).alias("_place", "_values"),
+        )
+        .withColumn("row_no", F.col("_place").cast("bigint") + 1)
     )
+    for dataset in schema:
+        rows = _judge_records(rows, dataset, cipher_key)
+    values = map(_values_of, schema)
+    return rows.select("_file.*", *DROP, "row_no", F.col("_report").alias("report"), *values)
+
+
+def findings(judged: DataFrame) -> DataFrame:
+    """Per file from `judge`: its ``status`` and, if that rejects it, a ``report``.
+
+    A report is gathered per file, which is safe here because each file has fitted into one row.
+    """
+    report = F.nullif("report", F.lit(""))
+    status = F.coalesce("fault", F.when(report.isNotNull(), BAD_ROWS).otherwise(CONFORMS))
+    file = ["file_path", "modified_at", *SLOT, *DROP, "records"]
     return (
-        checked.join(row_reports, "file_path", "left")
-        .withColumn("status", status)
-        .select("file_path", *SLOT, *DROP, "records", "status", report.alias("report"))
+        judged.where("coalesce(row_no, 1) = 1 OR report IS NOT NULL")
+        .groupBy(*file, "fault")
+        .agg(joined_in_order("row_no"))
+        .select(*file, status.alias("status"), report.alias("report"))
     )
+
+
+def sound_records(judged: DataFrame, found: DataFrame, dataset: Dataset) -> DataFrame:
+    """The records from `judge` of those files of `dataset` that were `found` to conform."""
+    values = _values_of(dataset)
+    return (
+        judged.where((F.col("dataset") == dataset.name) & F.isnull("fault"))
+        .join(found.where(F.col("status") == BAD_ROWS), "file_path", "left_anti")
+        .select("file_path", *DROP, "row_no", f"{values}.*")
+    )
+
+
+def _is_of(dataset: Dataset, file: str = "") -> Column:
+    return (F.col(f"{file}dataset") == dataset.name) & F.isnull(f"{file}fault")
+
+
+def _values_of(dataset: Dataset) -> str:
+    return f"values_of_{dataset.name}"
+
+
+def _fields_by_position(schema: Schema) -> list[list[tuple[Dataset, str]]]:
+    layouts = [[(dataset, name) for name in dataset.field_names] for dataset in schema]
+    return [list(filter(None, names)) for names in zip_longest(*layouts)]
+
+
+def _judge_records(rows: DataFrame, dataset: Dataset, cipher_key: int | None) -> DataFrame:
+    is_own = _is_of(dataset, "_file.")
+    # The layout check has shown that every number is written as one.
+    fields = {
+        field.name: F.when(is_own, F.col("_values")[str(place)].try_cast(field.spark_type))
+        for place, field in enumerate(dataset.fields)
+    }
+    report = F.coalesce("_report", F.when(is_own & dataset.is_invalid, paragraph(dataset)))
+    checked = rows.withColumns(fields).withColumn("_report", report)
+    rows = mask_sensitive(checked, dataset, cipher_key)
+    values = F.when(is_own & F.isnull("_report"), F.struct(*fields))
+    return rows.withColumn(_values_of(dataset), values).drop(*fields)

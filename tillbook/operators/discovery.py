@@ -30,9 +30,14 @@ def is_data_file(schema: Schema = BANK) -> Column:
 
 
 def data_files(files: DataFrame, schema: Schema = BANK) -> DataFrame:
-    """The data files among `files`, with the folder, dataset, drop and extension of their path."""
+    """The data files among `files`, with what their path says."""
+    return with_slot(files.where(is_data_file(schema)))
+
+
+def with_slot(files: DataFrame) -> DataFrame:
+    """Add the folder, dataset, drop and extension that the path of a data file names."""
     name = "lower(substring_index(file_path, '/', -1))"
-    return files.where(is_data_file(schema)).withColumns(
+    return files.withColumns(
         {
             "folder": F.regexp_replace("file_path", r"/[^/]*\z", ""),
             "dataset": F.expr(f"split_part({name}, '.', 1)"),

@@ -17,13 +17,17 @@ from tillbook.schema import Dataset, Field
 ROWS_PER_PAGE = 10_000
 
 
-def row_paragraphs(rows: DataFrame, dataset: Dataset, file_key: str = "file_id") -> DataFrame:
-    """For each invalid row, its paragraph of the report in the column ``report``."""
+@cache
+def paragraph(dataset: Dataset) -> Column:
+    """What the report says about an invalid row."""
     heading = F.concat(F.lit("\nRow ("), F.col("row_no").cast("string"), F.lit(")"))
-    paragraph = F.concat_ws("\n", heading, *map(_line, dataset.checked_fields))
-    return rows.where(dataset.is_invalid).select(
-        F.lit(dataset.name).alias("dataset"), file_key, "row_no", paragraph.alias("report")
-    )
+    return F.concat_ws("\n", heading, *map(_line, dataset.checked_fields))
+
+
+def row_paragraphs(rows: DataFrame, dataset: Dataset) -> DataFrame:
+    """For each invalid row, its paragraph of the report in the column ``report``."""
+    name, report = F.lit(dataset.name).alias("dataset"), paragraph(dataset).alias("report")
+    return rows.where(dataset.is_invalid).select(name, "file_id", "row_no", report)
 
 
 def report_pages(paragraphs: DataFrame, rows_per_page: int = ROWS_PER_PAGE) -> DataFrame:
@@ -46,7 +50,8 @@ def whole_reports(pages: DataFrame) -> DataFrame:
 
 def joined_in_order(position: str) -> Column:
     """An aggregate that joins a group's ``report`` texts by line feeds, ordered by `position`."""
-    parts = F.sort_array(F.collect_list(F.struct(position, "report")))
+    part = F.when(F.isnotnull("report"), F.struct(position, "report"))
+    parts = F.sort_array(F.collect_list(part))
     return F.array_join(parts["report"], "\n").alias("report")
 
 

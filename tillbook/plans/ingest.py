@@ -5,20 +5,24 @@ The files come either as the table ``incoming_files`` or straight from a tree of
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.datasets import BANK, DROP
+from tillbook.datasets import BANK, DROP, LOAN_CIPHER_KEY, REPORTING_DAY
 from tillbook.etl import tables
 from tillbook.etl.ingest import Ingest
+from tillbook.etl.insights import CityInsights
 from tillbook.etl.notifications import outbox
+from tillbook.operators.churn import THRESHOLD_DAYS, ChurnRule
 from tillbook.operators.discovery import SLOT
 from tillbook.operators.frames import union_all
 from tillbook.schema import Schema
-from tillbook.sources.landing import read_landing, watch_landing
-from tillbook.sources.tables import FOLDER_STATUS, INCOMING_FILES, read, read_stream
+from tillbook.sources.landing import SETTLE_SECONDS, LandingFolder, LandingTable
+from tillbook.sources.tables import FOLDER_STATUS, read
 from tillbook.storage.warehouse import Warehouse
-from tillbook.streaming.ingest import start_ingest
+from tillbook.streaming.ingest import follow_folder, follow_table
 
 # The derived column of each dataset whose sum serves as a control total.
 CONTROL_COLUMNS = {
@@ -28,7 +32,6 @@ CONTROL_COLUMNS = {
     "transactions": "cost",
     "loans": "total_cost",
 }
-MAX_FILES_PER_BATCH = 100_000
 
 _OUTCOME = ("file_path", "dataset", *DROP, "status", "rows_saved")
 
@@ -38,15 +41,16 @@ def ingest_backlog(
     data_dir: str,
     warehouse_root: str | None = None,
     cipher_key: int | None = None,
+    schema: Schema = BANK,
 ) -> DataFrame:
     """Load all stored branch files, and tell what became of each.
 
     A file is saved whole or not at all, and no bad file holds up another. Rejected files get a
     record in ``rejected_files``. Running again changes nothing.
     """
-    ingest = Ingest(Warehouse.at(spark, warehouse_root), cipher_key=cipher_key)
-    ingest.run(read(spark, data_dir, INCOMING_FILES))
-    return ingest.outcomes().select(*_OUTCOME)
+    ingest = Ingest(Warehouse.at(spark, warehouse_root), schema, cipher_key)
+    drops = ingest.run(LandingTable(spark, data_dir))
+    return ingest.outcomes(drops).select(*_OUTCOME)
 
 
 def ingest_folder(
@@ -55,11 +59,16 @@ def ingest_folder(
     warehouse_root: str,
     schema: Schema = BANK,
     cipher_key: int | None = None,
+    settle_seconds: float = SETTLE_SECONDS,
 ) -> DataFrame:
-    """Load all data files found at any depth below a folder, and tell what became of each."""
+    """Load all data files found at any depth below a folder, and tell what became of each.
+
+    A file that has changed within the settle time may still be being copied, and is left for the
+    next run.
+    """
     ingest = Ingest(Warehouse(spark, warehouse_root), schema, cipher_key)
-    ingest.run(read_landing(spark, input_root))
-    return ingest.outcomes().select(*_OUTCOME)
+    drops = ingest.run(LandingFolder(spark, input_root, settle_seconds))
+    return ingest.outcomes(drops).select(*_OUTCOME)
 
 
 def ingest_notifications(
@@ -67,10 +76,11 @@ def ingest_notifications(
     data_dir: str,
     warehouse_root: str | None = None,
     cipher_key: int | None = None,
+    schema: Schema = BANK,
 ) -> DataFrame:
     """Bring the ingest up to date, and list the rejections, failures and summaries to send out."""
-    ingest = Ingest(Warehouse.at(spark, warehouse_root), cipher_key=cipher_key)
-    ingest.run(read(spark, data_dir, INCOMING_FILES))
+    ingest = Ingest(Warehouse.at(spark, warehouse_root), schema, cipher_key)
+    ingest.run(LandingTable(spark, data_dir))
     return outbox(ingest)
 
 
@@ -79,16 +89,17 @@ def ingest_resume_from_status(
     data_dir: str,
     warehouse_root: str | None = None,
     cipher_key: int | None = None,
+    schema: Schema = BANK,
 ) -> DataFrame:
     """Finish an interrupted ingest from the flags it left, reading only the unfinished files.
 
     Tells per folder and dataset whether it was skipped, had no file or was processed, its flags
     afterwards, and the rows that this run wrote.
     """
-    ingest = Ingest(Warehouse.at(spark, warehouse_root), cipher_key=cipher_key)
+    ingest = Ingest(Warehouse.at(spark, warehouse_root), schema, cipher_key)
     ingest.adopt_flags(read(spark, data_dir, FOLDER_STATUS))
     before = ingest.status.read().selectExpr(*SLOT, "saved OR NOT valid AS was_finished")
-    ingest.run(read(spark, data_dir, INCOMING_FILES))
+    ingest.run(LandingTable(spark, data_dir))
 
     action = (
         F.when(F.col("was_finished"), "skipped")
@@ -112,25 +123,26 @@ def ingest_stream(
     warehouse_root: str | None = None,
     every: str | None = None,
     cipher_key: int | None = None,
+    schema: Schema = BANK,
 ) -> DataFrame:
     """Load branch files as they are added to their table, the stored ones first.
 
     With `every` it keeps watching; otherwise it ends once it has caught up, and returns the files,
-    rows and a control total that the warehouse then holds per dataset and drop.
+    rows and a control total that the warehouse then holds per dataset and drop. Files that a
+    storage outage has left unsaved are finished by a later batch or start.
     """
     warehouse = Warehouse.at(spark, warehouse_root)
-    # The table's rows are in no order, so all that is there at a time must form a single batch.
-    files = read_stream(spark, data_dir, INCOMING_FILES, max_batch_bytes=None)
-    start_ingest(files, Ingest(warehouse, cipher_key=cipher_key), every).awaitTermination()
+    follow_table(LandingTable(spark, data_dir), Ingest(warehouse, schema, cipher_key), every)
 
     stored = union_all(
-        tables.all_datasets(warehouse, [BANK[name]], *DROP, "file_path", column).withColumnRenamed(
-            column, "control"
-        )
-        for name, column in CONTROL_COLUMNS.items()
+        tables.dataset_table(warehouse, dataset)
+        .read()
+        .where("file_path IS NOT NULL")
+        .withColumn("control", F.expr(f"double({CONTROL_COLUMNS.get(dataset.name, 'NULL')})"))
+        .select(F.lit(dataset.name).alias("dataset"), *DROP, "file_path", "control")
+        for dataset in schema
     )
-    from_branches = stored.where("file_path IS NOT NULL")
-    return from_branches.groupBy("dataset", *DROP).agg(
+    return stored.groupBy("dataset", *DROP).agg(
         F.count_distinct("file_path").alias("files"),
         F.count("*").alias("row_count"),
         F.sum("control").alias("derived_total"),
@@ -144,13 +156,53 @@ def watch_folder(
     every: str | None = None,
     schema: Schema = BANK,
     cipher_key: int | None = None,
+    settle_seconds: float = SETTLE_SECONDS,
 ) -> DataFrame:
-    """Load the data files below a folder as they land, the stored ones first.
+    """Load the data files below a folder as they land and settle, the stored ones first.
 
-    With `every` it keeps watching; otherwise it ends once it has caught up. Unlike
-    `ingest_folder`, a later start looks only at paths that it hasn't seen before.
+    With `every` it keeps watching; otherwise it ends once it has caught up. Returns what became of
+    every file that the warehouse has seen.
     """
     ingest = Ingest(Warehouse(spark, warehouse_root), schema, cipher_key)
-    files = watch_landing(spark, input_root, MAX_FILES_PER_BATCH)
-    start_ingest(files, ingest, every).awaitTermination()
+    follow_folder(LandingFolder(spark, input_root, settle_seconds), ingest, every)
     return ingest.outcomes().select(*_OUTCOME)
+
+
+def stream_files_to_insights(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_root: str | None = None,
+    every: str | None = None,
+    cipher_key: int = LOAN_CIPHER_KEY,
+    schema: Schema = BANK,
+    as_of: date = REPORTING_DAY,
+    threshold_days: int = THRESHOLD_DAYS,
+) -> DataFrame:
+    """Run the whole live flow, from the table of landed files to churn and revenue per city.
+
+    Files are validated, enriched, enciphered and stored as by `ingest_stream`, and the stored
+    report is updated after each batch. A customer counts for the city of their latest profile,
+    with their whole history; one without a profile counts once it arrives.
+    """
+    ingest = Ingest(Warehouse.at(spark, warehouse_root), schema, cipher_key)
+    insights = CityInsights(ingest, ChurnRule(as_of, threshold_days))
+    follow_table(LandingTable(spark, data_dir), ingest, every, insights.update)
+    return insights.report.read()
+
+
+def watch_folder_for_insights(
+    spark: SparkSession,
+    input_root: str,
+    warehouse_root: str,
+    every: str | None = None,
+    cipher_key: int = LOAN_CIPHER_KEY,
+    schema: Schema = BANK,
+    as_of: date = REPORTING_DAY,
+    threshold_days: int = THRESHOLD_DAYS,
+    settle_seconds: float = SETTLE_SECONDS,
+) -> DataFrame:
+    """Run the flow of `stream_files_to_insights` on the files below a folder."""
+    ingest = Ingest(Warehouse(spark, warehouse_root), schema, cipher_key)
+    insights = CityInsights(ingest, ChurnRule(as_of, threshold_days))
+    follow_folder(LandingFolder(spark, input_root, settle_seconds), ingest, every, insights.update)
+    return insights.report.read()

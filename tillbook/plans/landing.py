@@ -5,19 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.datasets import DROP, LOANS, PROFILES, TRANSACTIONS
+from tillbook.datasets import BANK, DROP, LOANS, PROFILES, TRANSACTIONS
 from tillbook.operators import conformance, discovery, extraction
-from tillbook.schema import Dataset
-from tillbook.sources.landing import read_landing
+from tillbook.schema import Dataset, Schema
+from tillbook.sources.landing import SETTLE_SECONDS, LandingFolder
 from tillbook.sources.tables import FOLDER_STATUS, INCOMING_FILES, read, read_each
+from tillbook.storage.scratch import Scratch, materialize
 
 
-def pack_folder(spark: SparkSession, input_root: str) -> DataFrame:
-    """Turn a tree of landed files into the table ``incoming_files`` that the other jobs read.
+def pack_folder(
+    spark: SparkSession, input_root: str, settle_seconds: float = SETTLE_SECONDS
+) -> DataFrame:
+    """Turn a tree of settled files into the table ``incoming_files`` that the other jobs read.
 
     Many small files are far cheaper to read again from one table than one by one.
     """
-    return read_landing(spark, input_root)
+    landing = LandingFolder(spark, input_root, settle_seconds)
+    with Scratch(spark, "listing") as scratch:
+        listed = materialize(landing.listing(scratch))
+    size, files = listed.agg(F.sum("origin"), F.count("*")).first()
+    return landing.contents(listed, size or 0, files)
 
 
 def discover_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,14 +57,15 @@ def extraction_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def header_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def header_check(spark: SparkSession, data_dir: str, schema: Schema = BANK) -> DataFrame:
     """Compare each file's field names with its dataset's, to catch a changed export early."""
-    return conformance.header_differences(extraction.parse(_data_files(spark, data_dir)))
+    parsed = extraction.parse(_data_files(spark, data_dir, schema))
+    return conformance.header_differences(parsed, schema)
 
 
-def column_type_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def column_type_check(spark: SparkSession, data_dir: str, schema: Schema = BANK) -> DataFrame:
     """Infer the type of each column of each file, and compare it with the declared one."""
-    return conformance.column_types(extraction.parse(_data_files(spark, data_dir)))
+    return conformance.column_types(extraction.parse(_data_files(spark, data_dir, schema)), schema)
 
 
 def extract_customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,8 +83,8 @@ def extract_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     return _extract(spark, data_dir, LOANS)
 
 
-def _data_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return discovery.data_files(read(spark, data_dir, INCOMING_FILES))
+def _data_files(spark: SparkSession, data_dir: str, schema: Schema = BANK) -> DataFrame:
+    return discovery.data_files(read(spark, data_dir, INCOMING_FILES), schema)
 
 
 def _extract(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:

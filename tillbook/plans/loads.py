@@ -2,7 +2,8 @@
 
 A load accepts a file only if all its rows are valid, stores it enriched and partitioned by drop,
 records the invalid values in ``rejected_values`` and the flags in ``file_status``, and returns
-the stored table. Running it again leaves the same rows.
+the stored table. Running it again leaves the same rows. Rules, types and date formats are those
+of the `schema`.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from tillbook.datasets import (
     BANK,
     BILLS,
     DROP,
+    LOAN_CIPHER_KEY,
     LOANS,
     PROFILES,
     REPORTING_DAY,
@@ -24,53 +26,56 @@ from tillbook.datasets import (
     TRANSACTIONS,
 )
 from tillbook.etl import merge
-from tillbook.etl.load import clear_rejections, load, replace_drops
+from tillbook.etl.load import clear_rejections, load, load_report, replace_drops
 from tillbook.etl.tables import dataset_table, file_status
 from tillbook.operators.churn import THRESHOLD_DAYS, ChurnRule, churn_figures, flag_churn
 from tillbook.operators.customers import current_customers, profile_history
+from tillbook.operators.enrichment import with_standard_dates
 from tillbook.operators.frames import union_all
 from tillbook.operators.revenue import revenue_figures, with_revenue
-from tillbook.schema import Dataset
+from tillbook.schema import Dataset, Schema
 from tillbook.sources.tables import read, read_datasets
-from tillbook.storage import catalog
+from tillbook.storage import catalog, compaction
+from tillbook.storage.scratch import materialize
 from tillbook.storage.warehouse import Warehouse
 
-LOAN_CIPHER_KEY = 30
 # A merge commits the drops before this day first, and then the rest.
 MERGE_SPLIT_DAY = date(2025, 6, 28)
 
 
 def load_customer_profiles(
-    spark: SparkSession, data_dir: str, warehouse_root: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_root: str | None = None, schema: Schema = BANK
 ) -> DataFrame:
     """Load the profile files, adding tenure and segment as of each row's drop."""
-    return _load_one(spark, data_dir, warehouse_root, PROFILES)
+    return _load_one(spark, data_dir, warehouse_root, schema[PROFILES.name])
 
 
 def load_support_tickets(
-    spark: SparkSession, data_dir: str, warehouse_root: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_root: str | None = None, schema: Schema = BANK
 ) -> DataFrame:
     """Load the ticket files, adding each ticket's age in days at its drop."""
-    return _load_one(spark, data_dir, warehouse_root, TICKETS)
+    return _load_one(spark, data_dir, warehouse_root, schema[TICKETS.name])
 
 
 def load_credit_cards_billing(
-    spark: SparkSession, data_dir: str, warehouse_root: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_root: str | None = None, schema: Schema = BANK
 ) -> DataFrame:
     """Load the billing files, adding due date, debt, days late, fine and total."""
-    return _load_one(spark, data_dir, warehouse_root, BILLS)
+    return _load_one(spark, data_dir, warehouse_root, schema[BILLS.name])
 
 
 def load_transactions(
-    spark: SparkSession, data_dir: str, warehouse_root: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_root: str | None = None, schema: Schema = BANK
 ) -> DataFrame:
     """Load the transaction files, adding each transfer's cost and total."""
-    return _load_one(spark, data_dir, warehouse_root, TRANSACTIONS)
+    return _load_one(spark, data_dir, warehouse_root, schema[TRANSACTIONS.name])
 
 
-def load_loans(spark: SparkSession, data_dir: str, warehouse_root: str | None = None) -> DataFrame:
+def load_loans(
+    spark: SparkSession, data_dir: str, warehouse_root: str | None = None, schema: Schema = BANK
+) -> DataFrame:
     """Load the loan files, adding each loan's age in days and its total cost."""
-    return _load_one(spark, data_dir, warehouse_root, LOANS)
+    return _load_one(spark, data_dir, warehouse_root, schema[LOANS.name])
 
 
 def load_loans_encrypted(
@@ -78,9 +83,27 @@ def load_loans_encrypted(
     data_dir: str,
     warehouse_root: str | None = None,
     cipher_key: int = LOAN_CIPHER_KEY,
+    schema: Schema = BANK,
 ) -> DataFrame:
     """Load the loan files with their reasons enciphered, so that no plain reason is stored."""
-    return _load_one(spark, data_dir, warehouse_root, LOANS, cipher_key)
+    return _load_one(spark, data_dir, warehouse_root, schema[LOANS.name], cipher_key)
+
+
+def load_all_datasets(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_root: str | None = None,
+    cipher_key: int | None = None,
+    schema: Schema = BANK,
+) -> DataFrame:
+    """Load every dataset of the schema, and tell per file what is stored of it and why.
+
+    Failed writes are retried. A file that still can't be stored gets one alert, holds up no other
+    drop or dataset, and is tried again by the next load.
+    """
+    warehouse = Warehouse.at(spark, warehouse_root)
+    load(read_datasets(spark, data_dir, *schema), warehouse, cipher_key)
+    return load_report(warehouse, list(schema))
 
 
 def reload_rejected_files(
@@ -90,13 +113,14 @@ def reload_rejected_files(
     dataset: str,
     since: date,
     cipher_key: int | None = None,
+    schema: Schema = BANK,
 ) -> DataFrame:
     """Clear a dataset's rejections from a drop date on, and load those files as corrected.
 
     Saved files and earlier rejections are left alone. Returns the status of the dataset's files.
     """
     warehouse, of_dataset = Warehouse(spark, warehouse_root), F.col("dataset") == dataset
-    corrected = read_datasets(spark, data_dir, BANK[dataset])
+    corrected = read_datasets(spark, data_dir, schema[dataset])
     clear_rejections(warehouse, of_dataset & (F.col("drop_date") >= since))
     load(corrected, warehouse, cipher_key)
     return file_status(warehouse).read().where(of_dataset)
@@ -108,14 +132,15 @@ def replace_redelivered_drops(
     warehouse_root: str,
     dataset: str,
     cipher_key: int | None = None,
+    schema: Schema = BANK,
 ) -> DataFrame:
     """Replace the drops of a dataset that were delivered again, without touching the others.
 
     `data_dir` holds only the new delivery. Returns the number of rows that each drop then has.
     """
     warehouse = Warehouse(spark, warehouse_root)
-    replace_drops(read_datasets(spark, data_dir, BANK[dataset]), warehouse, cipher_key)
-    stored = dataset_table(warehouse, BANK[dataset]).read()
+    replace_drops(read_datasets(spark, data_dir, schema[dataset]), warehouse, cipher_key)
+    stored = dataset_table(warehouse, schema[dataset]).read()
     return stored.groupBy(*DROP).agg(F.count("*").alias("row_count"))
 
 
@@ -125,16 +150,20 @@ def load_and_analyze(
     warehouse_root: str | None = None,
     as_of: date = REPORTING_DAY,
     threshold_days: int = THRESHOLD_DAYS,
+    schema: Schema = BANK,
 ) -> DataFrame:
     """Load profiles, transactions and bills, then report churn and revenue by segment.
 
     The report reads the warehouse, so rejected files play no part in it.
     """
-    warehouse, datasets = Warehouse.at(spark, warehouse_root), (PROFILES, TRANSACTIONS, BILLS)
+    warehouse = Warehouse.at(spark, warehouse_root)
+    datasets = [schema[dataset.name] for dataset in (PROFILES, TRANSACTIONS, BILLS)]
     load(read_datasets(spark, data_dir, *datasets), warehouse)
 
-    profiles, transfers, bills = (dataset_table(warehouse, ds).read() for ds in datasets)
-    customers = current_customers(profiles, "customer_segment")
+    profiles, transfers, bills = (
+        with_standard_dates(dataset_table(warehouse, ds).read(), ds) for ds in datasets
+    )
+    customers = current_customers(profiles, "customer_segment", dataset=schema[PROFILES.name])
     flagged = flag_churn(customers, transfers, ChurnRule(as_of, threshold_days))
     segments = with_revenue(flagged, transfers, bills).groupBy("customer_segment")
     return segments.agg(*churn_figures(), *revenue_figures())
@@ -145,26 +174,49 @@ def warehouse_catalog_tables(
     data_dir: str,
     warehouse_root: str | None = None,
     database: str | None = None,
+    cipher_key: int | None = None,
+    schema: Schema = BANK,
 ) -> DataFrame:
     """Load all five datasets and register them in the catalog, so that SQL can name them.
 
     Returns the files and rows of each partition, as read through those names.
     """
     warehouse = Warehouse.at(spark, warehouse_root)
-    load(read_datasets(spark, data_dir), warehouse)
+    load(read_datasets(spark, data_dir, *schema), warehouse, cipher_key)
 
     database = catalog.create_database(warehouse, database)
     registered = union_all(
         spark.table(catalog.register(dataset_table(warehouse, ds), database, ds.name)).select(
             F.lit(ds.name).alias("dataset"), *DROP, "file_id"
         )
-        for ds in BANK
+        for ds in schema
     )
     return registered.groupBy("dataset", *DROP).agg(
         F.count_distinct("file_id").alias("files"), F.count("*").alias("row_count")
     )
 
 
+def compact_warehouse(
+    spark: SparkSession,
+    warehouse_root: str,
+    dataset: str,
+    first_unfinished_day: date,
+    schema: Schema = BANK,
+) -> DataFrame:
+    """Merge the small files that frequent loads have left in a dataset's finished days.
+
+    No row changes, other partitions are not touched, and an interrupted run can be started again.
+    Returns each drop's files before and after.
+    """
+    table = dataset_table(Warehouse(spark, warehouse_root), schema[dataset])
+    finished = F.col("drop_date") < first_unfinished_day
+    table.finish_rewrites()
+    before = materialize(compaction.file_counts(table).selectExpr(*DROP, "files AS files_before"))
+    compaction.compact(table, finished)
+    after = compaction.file_counts(table).toDF(*DROP, "files_after", "bytes_after")
+    return before.withColumn("compacted", finished).join(after, list(DROP))
+
+
 def merge_customer_master(
     spark: SparkSession,
     data_dir: str,

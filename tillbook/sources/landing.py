@@ -1,40 +1,143 @@
-"""A tree of landed files as rows of ``file_path``, ``modified_at`` and ``content``.
+"""The files that branches have landed: a tree of folders, or the table ``incoming_files``.
 
-Writers must move a finished file into place instead of writing it there. Names that begin with
-a dot or an underscore are hidden from Spark and can serve for unfinished ones. Spark also skips
-files of zero bytes, so these count as not delivered.
+Either is first listed without any content. The files that need work are then read in lots of
+bounded size, and their bytes are never cached or shuffled on the way.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from datetime import UTC, datetime, timedelta
+from functools import partial
+from typing import Protocol
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.operators.frames import union_all
+from tillbook.sources import folders
+from tillbook.sources.tables import INCOMING_FILES, MAX_BATCH_BYTES, read, read_stream
 from tillbook.storage import paths
+from tillbook.storage.columns import ddl
+from tillbook.storage.scratch import Scratch
+
+# A file that was modified more recently than this may still be being copied.
+SETTLE_SECONDS = 1.0
+
+# The paths of a lot are broadcast, which takes about 100 MB for so many.
+MAX_FILES_PER_LOT = 500_000
+
+_BYTES_PER_TASK = 64 * 2**20
+_FILES_PER_TASK = 2000
+_SHARES_PER_DAY = 256
+
+
+class Landing(Protocol):
+    """Where an ingest finds its files."""
+
+    def listing(self, scratch: Scratch) -> DataFrame:
+        """Each finished file's ``file_path``, ``modified_at`` and, for `lots`, its ``origin``."""
+
+    def lots(self, wanted: DataFrame) -> Iterator[DataFrame]:
+        """``file_path``, ``modified_at`` and ``content`` for the `wanted` rows of the listing."""
+
+
+@dataclass(frozen=True)
+class LandingTable:
+    """Landed files that are packed into the table ``incoming_files``."""
+
+    spark: SparkSession
+    data_dir: str
+    lot_bytes: int = MAX_BATCH_BYTES
+    lot_files: int = MAX_FILES_PER_LOT
+
+    def listing(self, scratch: Scratch) -> DataFrame:
+        """Each file, with the Parquet file that holds it as its origin."""
+        return self._without_content(read(self.spark, self.data_dir, INCOMING_FILES))
+
+    def arrivals(self) -> DataFrame:
+        """The listing as a stream. Rows are in no order, so a batch takes all that has arrived."""
+        files = read_stream(self.spark, self.data_dir, INCOMING_FILES, max_batch_bytes=None)
+        return self._without_content(files)
+
+    def lots(self, wanted: DataFrame) -> Iterator[DataFrame]:
+        """The wanted files by groups of Parquet files. No other Parquet file is opened."""
+        sizes = wanted.groupBy("origin.path").agg(F.max("origin.bytes"), F.count("*")).collect()
+        for sources, _, files in _in_lots(sorted(sizes), self.lot_bytes, self.lot_files):
+            reader = self.spark.read.schema(ddl(INCOMING_FILES.columns))
+            rows = reader.parquet(*map(unquote, sources))
+            own = wanted.where(F.col("origin.path").isin(sources)).select("file_path")
+            shares = -(-files // self.lot_files)
+            for share in range(shares):
+                some = own.where(F.pmod(F.xxhash64("file_path"), F.lit(shares)) == share)
+                yield rows.join(F.broadcast(some), "file_path", "left_semi")
+
+    @staticmethod
+    def _without_content(files: DataFrame) -> DataFrame:
+        origin = "struct(_metadata.file_path AS path, _metadata.file_size AS bytes) AS origin"
+        return files.selectExpr("file_path", "modified_at", origin)
+
+
+@dataclass(frozen=True)
+class LandingFolder:
+    """Landed files at any depth below `root`, with paths relative to it.
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+    A file counts once it has been unchanged for `settle_seconds` by the `clock`, which is the
+    present unless given. Until then, or if it changes while being read, it is left for a later run.
+    """
 
+    spark: SparkSession
+    root: str
+    settle_seconds: float = SETTLE_SECONDS
+    clock: datetime | None = None
+    lot_bytes: int = MAX_BATCH_BYTES
+    lot_files: int = MAX_FILES_PER_LOT
 
-def read_landing(spark: SparkSession, input_root: str) -> DataFrame:
-    """Every file below `input_root`, at any depth, with its path relative to it."""
-    return _landed_files(spark, spark.read, input_root)
+    def listing(self, scratch: Scratch) -> DataFrame:
+        """Each settled file, with its size as its origin. The executors share the walk."""
+        if not paths.exists(self.spark, self.root):
+            raise FileNotFoundError(self.root)
+        settled_by = (self.clock or datetime.now(UTC)) - timedelta(seconds=self.settle_seconds)
+        walk = partial(folders.list_folders, paths.qualified(self.spark, self.root))
+        unopened = self.spark.range(0, 1, numPartitions=1).select(F.lit("").alias("file_path"))
+        found, tasks = [], 1
+        while tasks:
+            entries = unopened.repartition(tasks).mapInArrow(walk, folders.ENTRIES)
+            found.append(scratch.keep(entries))
+            unopened = found[-1].where("size IS NULL")
+            tasks = min(unopened.count(), self.spark.sparkContext.defaultParallelism)
+        settled = union_all(found).where(F.col("modified_at") <= settled_by)
+        return settled.withColumnRenamed("size", "origin")
 
+    def lots(self, wanted: DataFrame) -> Iterator[DataFrame]:
+        """The wanted files day by day, so that a lot falls into few partitions of the warehouse."""
+        day = F.expr("split_part(file_path, '/', -3)")
+        share = F.concat_ws("/", day, F.pmod(F.xxhash64("file_path"), F.lit(_SHARES_PER_DAY)))
+        sizes = wanted.groupBy(share).agg(F.sum("origin"), F.count("*")).collect()
+        for shares, size, files in _in_lots(sorted(sizes), self.lot_bytes, self.lot_files):
+            yield self.contents(wanted.where(share.between(shares[0], shares[-1])), size, files)
 
-def watch_landing(spark: SparkSession, input_root: str, max_files: int | None = None) -> DataFrame:
-    """`read_landing` as a stream, oldest file first, of at most `max_files` per batch."""
-    reader = spark.readStream
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    # By default the source forgets files older than a week and ignores any that turn up later.
-    return _landed_files(spark, reader.option("maxFileAge", "36500d"), input_root)
+    def contents(self, listed: DataFrame, size: int, files: int) -> DataFrame:
+        """Read `listed`, which are so many `files` of this total `size`."""
+        cores = self.spark.sparkContext.defaultParallelism
+        tasks = max(size // _BYTES_PER_TASK, files // _FILES_PER_TASK, min(files, cores), 1)
+        entries = listed.selectExpr("file_path", "modified_at", "origin AS size")
+        fetch = partial(folders.read_files, paths.qualified(self.spark, self.root))
+        return entries.repartition(tasks, "file_path").mapInArrow(fetch, folders.FILES)
 
 
-def _landed_files(spark: SparkSession, reader, input_root: str) -> DataFrame:
-    root = paths.qualified(spark, input_root).rstrip("/") + "/"
-    # A file that is renamed away between being listed and being read must not fail the others.
-    reader = reader.options(recursiveFileLookup=True, ignoreMissingFiles=True)
-    return reader.load(root, "binaryFile", _BINARY_FILE).select(
-        F.substr(F.col("path"), F.length(F.lit(root)) + 1).alias("file_path"),
-        F.col("modificationTime").alias("modified_at"),
-        "content",
-    )
+def _in_lots(
+    units: Iterable[Row], lot_bytes: int, lot_files: int
+) -> Iterator[tuple[list[str], int, int]]:
+    """Runs of units ``(name, bytes, files)`` with their totals: within bounds, or one unit."""
+    names, total_bytes, total_files = [], 0, 0
+    for name, size, files in units:
+        if names and (total_bytes + size > lot_bytes or total_files + files > lot_files):
+            yield names, total_bytes, total_files
+            names, total_bytes, total_files = [], 0, 0
+        names.append(name)
+        total_bytes, total_files = total_bytes + size, total_files + files
+    if names:
+        yield names, total_bytes, total_files

@@ -3,91 +3,155 @@
 from __future__ import annotations
 
 import secrets
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.storage import paths
 from tillbook.storage.columns import Columns, conform, ddl, no_rows
 
+_REWRITES = "_rewrites"
+_STAGED = "_staged"
+_APPLIED = "_applied"
+
+
+def partition_name(*columns: str) -> Column:
+    """The values of a row's partition columns as one text, such as ``2025-06-24/05``."""
+    return F.concat_ws("/", *(F.col(column).cast("string") for column in columns))
+
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """Rows partitioned by when they were delivered. One writer at a time.
+    """Rows partitioned by time, so that partitions are few however many rows there are.
 
-    With `rebalance`, a shuffle before each write gathers a small partition into one file and
-    splits a hot one over many tasks. It isn't needed if each task's rows share a partition.
+    There is one writer at a time. A shuffle before each write gathers a small partition into one
+    file and splits a hot one over many tasks. Each file is in the order of `sort_by`.
     """
 
     spark: SparkSession
     path: str
     columns: Columns
     partition_by: Sequence[str]
-    rebalance: bool = True
+    sort_by: Sequence[str] = ()
 
     def exists(self) -> bool:
         """Whether anything was ever written to the table."""
         return paths.exists(self.spark, self.path)
 
-    def read(self, *partition: object) -> DataFrame:
-        """All stored rows, or those under the given values of the leading partition columns.
+    def read(self) -> DataFrame:
+        """All stored rows."""
+        return self._scan([self.path])
 
-        Unlike a filter, naming the partition also lets Spark see how small it is.
-        """
-        folder = self._folder(partition)
-        if not paths.exists(self.spark, folder):
-            return no_rows(self.spark, self.columns)
-        return self._scan([folder])
+    def read_partitions(self, names: Collection[str]) -> DataFrame:
+        """The rows of the named partitions. Unlike a filter, this lists no folder of other days."""
+        tops = {name.partition("/")[0] for name in names}
+        rows = self._scan(map(self._folder, sorted(tops)))
+        if all(name in tops for name in names):
+            return rows
+        return rows.where(partition_name(*self.partition_by).isin(*names))
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The names of the partitions that `rows` fall into."""
+        names = rows.select(partition_name(*self.partition_by)).distinct().collect()
+        return sorted(name for (name,) in names)
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows` to the table."""
+        self.finish_rewrites()
         # The committer publishes every finished task that it finds under its attempt id,
         # those of a killed job included, so each write gets an id of its own.
         attempt_id = secrets.randbelow(2**31)
-        writer = self._writer(rows).option("mapreduce.job.application.attempt.id", attempt_id)
-        writer.mode("append").parquet(self.path)
+        writer = self._arranged(rows).write.partitionBy(*self.partition_by).mode("append")
+        writer.option("mapreduce.job.application.attempt.id", attempt_id).parquet(self.path)
 
     def append_once(self, rows: DataFrame, files: DataFrame, row_key: Sequence[str] = ()) -> None:
-        """Add those of `rows` that an interrupted or earlier write has not stored already.
+        """Store `rows` as all there is of their files, whatever an earlier write has left of them.
 
         `files` has one row for each file that `rows` come from: the columns that identify it and
         the partition columns. `row_key` tells the rows of a file apart. Only the partitions of
-        these files are searched, and rows are matched one by one only if a file turns up there.
+        these files are searched. A half-stored file is completed; only if a file turns up with
+        rows that it no longer has is its partition written anew.
         """
+        self.finish_rewrites()
         stored = self._stored_rows_of(files)
-        if stored is not None:
-            same_row = [rows[name].eqNullSafe(stored[name]) for name in (*files.columns, *row_key)]
-            rows = rows.join(stored, same_row, "left_anti")
-        self.append(rows)
-
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that `rows` fall into, and leave all others untouched."""
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path)
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        if stored is None:
+            self.append(rows)
+            return
         rows = conform(rows, self.columns)
-        if self.rebalance:
-            rows = rows.hint("rebalance", *self.partition_by)
-        return rows.write.partitionBy(*self.partition_by)
-
-    def _folder(self, partition: Sequence[object]) -> str:
-        levels = (f"{name}={value}" for name, value in zip(self.partition_by, partition))
+        outdated = self.partitions_of(stored.exceptAll(rows))
+        is_outdated = partition_name(*self.partition_by).isin(*outdated)
+        same_row = [rows[name].eqNullSafe(stored[name]) for name in (*files.columns, *row_key)]
+        self.append(rows.where(~is_outdated).join(stored, same_row, "left_anti"))
+        if outdated:
+            others = self.read_partitions(outdated).join(files, files.columns, "left_anti")
+            self.rewrite(others.unionByName(rows.where(is_outdated)))
+
+    def remove(self, files: DataFrame) -> None:
+        """Take the rows of `files`, which are given as for `append_once`, out of the table."""
+        self.finish_rewrites()
+        if (stored := self._stored_rows_of(files)) is not None:
+            names = self.partitions_of(stored)
+            others = self.read_partitions(names).join(files, files.columns, "left_anti")
+            emptied = set(names) - set(self.partitions_of(others))
+            self.rewrite(others)
+            nothing = no_rows(self.spark, self.columns).drop(*self.partition_by)
+            for name in emptied:
+                nothing.write.mode("overwrite").parquet(self._folder(name))
+
+    def rewrite(
+        self, rows: DataFrame, arrange: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """Replace the partitions that `rows` fall into, and leave all others untouched.
+
+        Spark drops a partition before it moves the new one in. So the rows are staged first, and
+        if the job dies, the table's next write finishes the replacement from there. `arrange`
+        deals the rows out to the writing tasks in place of the usual shuffle.
+        """
+        self.finish_rewrites()
+        staging = paths.OwnFolder(self.spark, paths.join(self.path, _REWRITES, uuid.uuid4().hex))
+        conform(rows, self.columns).write.parquet(staging.path)
+        paths.make_folder(self.spark, paths.join(staging.path, _STAGED))
+        self._apply(staging.path, arrange or self._arranged)
+        staging.remove()
+
+    def finish_rewrites(self) -> None:
+        """Complete a `rewrite` that was interrupted after its rows had been staged."""
+        for name in paths.children(self.spark, paths.join(self.path, _REWRITES)):
+            staging = paths.join(self.path, _REWRITES, name)
+            is_staged, is_applied = (
+                paths.exists(self.spark, paths.join(staging, mark)) for mark in (_STAGED, _APPLIED)
+            )
+            if is_staged and not is_applied:
+                self._apply(staging, self._arranged)
+
+    def _apply(self, staging: str, arrange: Callable[[DataFrame], DataFrame]) -> None:
+        rows = arrange(self.spark.read.schema(ddl(self.columns)).parquet(staging))
+        writer = rows.write.partitionBy(*self.partition_by).mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        paths.make_folder(self.spark, paths.join(staging, _APPLIED))
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        rows = conform(rows, self.columns).hint("rebalance", *self.partition_by)
+        return rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+
+    def _folder(self, name: str) -> str:
+        levels = (f"{column}={value}" for column, value in zip(self.partition_by, name.split("/")))
         return paths.join(self.path, *levels)
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        folders = [folder for folder in folders if paths.exists(self.spark, folder)]
+        if not folders:
+            return no_rows(self.spark, self.columns)
         # The declared layout keeps an hour such as 05 from being read as a number.
         reader = self.spark.read.schema(ddl(self.columns)).option("basePath", self.path)
-        return reader.parquet(*folders).select(*self.columns)
+        return reader.parquet(*folders).select(*(f"`{name}`" for name in self.columns))
 
     def _stored_rows_of(self, files: DataFrame) -> DataFrame | None:
         if not self.exists():
             return None
-        # At most one row per hour of deliveries, however many files there are.
-        partitions = files.select(*self.partition_by).distinct().collect()
-        folders = [f for f in map(self._folder, partitions) if paths.exists(self.spark, f)]
-        if not folders:
-            return None
-        stored = self._scan(folders).join(files, files.columns, "left_semi")
+        stored = self.read_partitions(self.partitions_of(files))
+        stored = stored.join(files, files.columns, "left_semi").select(stored["*"])
         return None if stored.isEmpty() else stored

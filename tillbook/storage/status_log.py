@@ -2,34 +2,65 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.storage import paths
 from tillbook.storage.partitioned import PartitionedTable
 
-RECORDED_AT = "recorded_at"
+# Each write to the log takes the next number, so that no clock decides which entry is the latest.
+VERSION = "version"
 
 
 @dataclass(frozen=True)
 class StatusLog:
     """For ever more keys that each change a few times at most, such as delivered files.
 
-    Unlike a `KeyedTable` it is never rewritten, and a filter on its partitions prunes the read,
+    Unlike a `KeyedTable` it is never rewritten, and its partitions can be read by themselves,
     so the cost of a batch doesn't grow with the history before it.
     """
 
     entries: PartitionedTable
     key: Sequence[str]
 
-    def read(self) -> DataFrame:
-        """The current entry of every key. Later entries don't change the returned DataFrame."""
-        history = Window.partitionBy(*self.entries.partition_by, *self.key)
-        age = F.row_number().over(history.orderBy(F.desc(RECORDED_AT)))
-        return self.entries.read().withColumn("age", age).where("age = 1").drop("age", RECORDED_AT)
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current entry of every key, or of those in the named `partitions`.
+
+        Later entries don't change the returned DataFrame.
+        """
+        if partitions is None:
+            return self._latest(self.entries.read())
+        return self._latest(self.entries.read_partitions(partitions))
+
+    def changed_since(self, version: int) -> DataFrame:
+        """The current entry of every key that was recorded after `version`."""
+        return self._latest(self.entries.read().where(F.col(VERSION) > version))
 
     def record(self, changes: DataFrame) -> None:
         """Make `changes`, which hold a key once at most, the current entries of their keys."""
-        self.entries.append(changes.withColumn(RECORDED_AT, F.current_timestamp()))
+        version = self.version() + 1
+        paths.make_folder(self.entries.spark, self._mark(version))
+        self.entries.append(changes.withColumn(VERSION, F.lit(version)))
+
+    def version(self) -> int:
+        """The number of the latest write, 0 before the first. It takes a few look-ups to find."""
+
+        def is_free(version: int) -> bool:
+            return not paths.exists(self.entries.spark, self._mark(version))
+
+        bound = 1
+        while not is_free(bound):
+            bound *= 2
+        return bisect_left(range(1, bound), True, lo=bound // 2, key=is_free)
+
+    def _mark(self, version: int) -> str:
+        return paths.join(self.entries.path, "_versions", str(version))
+
+    def _latest(self, entries: DataFrame) -> DataFrame:
+        history = Window.partitionBy(*dict.fromkeys([*self.entries.partition_by, *self.key]))
+        age = F.row_number().over(history.orderBy(F.desc(VERSION)))
+        return entries.withColumn("age", age).where("age = 1").drop("age", VERSION)

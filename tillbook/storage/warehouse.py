@@ -15,7 +15,7 @@ from tillbook.storage.columns import Columns
 from tillbook.storage.keyed import KeyedTable
 from tillbook.storage.partitioned import PartitionedTable
 from tillbook.storage.scratch import new_folder
-from tillbook.storage.status_log import RECORDED_AT, StatusLog
+from tillbook.storage.status_log import VERSION, StatusLog
 
 log = logging.getLogger(__name__)
 
@@ -53,7 +53,7 @@ class Warehouse:
         self, name: str, columns: Columns, key: Sequence[str], partition_by: Sequence[str] = ()
     ) -> StatusLog:
         """The log of flags called `name`."""
-        entries = self.partitioned(name, {**columns, RECORDED_AT: "timestamp"}, partition_by)
+        entries = self.partitioned(name, {**columns, VERSION: "bigint"}, partition_by)
         return StatusLog(entries, key)
 
     def publish(self, name: str, rows: DataFrame, **partition: object) -> DataFrame:

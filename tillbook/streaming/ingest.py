@@ -1,23 +1,60 @@
-"""The live ingest: stored files first, then new ones as they land, in one query."""
+"""The live ingest: stored files first, then new ones as they land."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.etl.ingest import Ingest
-from tillbook.runtime import cached
+from tillbook.sources.landing import LandingFolder, LandingTable
 from tillbook.streaming.queries import start
 
 
-def start_ingest(files: DataFrame, ingest: Ingest, every: str | None = None) -> StreamingQuery:
-    """Ingest a stream of landed files that arrive oldest first.
+def follow_table(
+    landing: LandingTable,
+    ingest: Ingest,
+    every: str | None = None,
+    after_batch: Callable[[], None] = lambda: None,
+) -> None:
+    """Ingest the files of a table as they are added, until caught up or, with `every`, stopped.
+
+    The stream carries only paths and times. A batch that was cut short is replayed on the next
+    start, which `Ingest.run` makes harmless. Files that could not be written are tried again at
+    each start and before each later batch, so the stream needn't wait for them.
+    """
+
+    def ingest_batch(arrived: DataFrame, _: int) -> None:
+        ingest.finish_unsaved(landing)
+        ingest.run(landing, arrived)
+        after_batch()
+
+    ingest.finish_unsaved(landing)
+    if ingest.status.entries.exists():
+        after_batch()
+    writer = landing.arrivals().writeStream.foreachBatch(ingest_batch)
+    start(writer, ingest.warehouse, "ingest", every).awaitTermination()
+
+
+def follow_folder(
+    landing: LandingFolder,
+    ingest: Ingest,
+    every: str | None = None,
+    after_batch: Callable[[], None] = lambda: None,
+) -> None:
+    """Ingest the files below a folder once or, until stopped, at the interval `every`.
 
-    A batch that was cut short is replayed on the next start, which `Ingest.run` makes harmless.
+    Each batch holds the whole listing against the flags, which are all the progress there is. It
+    thus also finds files that have settled since, were cleared or could not be written.
     """
 
-    def ingest_batch(batch: DataFrame, _: int) -> None:
-        with cached(batch):
-            ingest.run(batch)
+    def ingest_batch(*_) -> None:
+        ingest.run(landing)
+        after_batch()
 
-    return start(files.writeStream.foreachBatch(ingest_batch), ingest.warehouse, "ingest", every)
+    if every is None:
+        ingest_batch()
+        return
+    ticks = landing.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+    writer = ticks.writeStream.foreachBatch(ingest_batch)
+    start(writer, ingest.warehouse, "ingest_folder", every).awaitTermination()
