@@ -2,19 +2,30 @@
 
 import random
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support.compare import assert_same_rows, dicts
-from tests.support.tables import TABLES, add_rows, delivered, rows_of, run_sql, select, write_tables
-from tillbook.datasets import TRANSACTIONS
+from tests.support.tables import (
+    TABLES,
+    add_rows,
+    delivered,
+    files_under,
+    rows_of,
+    run_sql,
+    select,
+    write_tables,
+)
+from tillbook.datasets import TICKETS, TRANSACTIONS
 from tillbook.plans import live
 from tillbook.plans.sql import statements
 from tillbook.storage import keyed
 from tillbook.storage.keyed import KeyedTable
 from tillbook.storage.warehouse import Warehouse
-from tillbook.streaming import totals
+from tillbook.streaming import disputes, totals
 
 STREAMED = ("raw_transactions", "raw_support_tickets", "raw_credit_cards_billing")
 WRITES = ((KeyedTable, "upsert"), (KeyedTable, "replace"), (Warehouse, "publish"))
@@ -26,8 +37,9 @@ def run_in_pieces(spark, odd_dir, warehouse, tmp_path, monkeypatch):
     """Feeds a job the odd tables in three shuffled pieces, with a start for each.
 
     The second start fails after writing its results, before Spark commits the batch. Tables are
-    folded after every other upsert, so that this happens in the course of the stream as well.
+    folded or compacted after every other batch, so that this happens in the stream as well.
     """
+    monkeypatch.setattr(disputes, "BATCHES_PER_ERA", 2)
     monkeypatch.setattr(keyed, "MAX_DELTAS", 1)
     fixed = {name: rows_of(odd_dir, name) for name in TABLES if name not in STREAMED}
     feed = write_tables(tmp_path / "feed", **fixed)
@@ -139,3 +151,39 @@ def test_cities_too_large_to_broadcast_are_joined_with_a_salt(spark, odd_dir, mo
     monkeypatch.setattr(totals, "MAX_BROADCAST_BYTES", 0)
     expected = run_sql(odd_dir, statements()["stream_fines_by_city"])
     assert_same_rows(live.stream_fines_by_city(spark, odd_dir), expected)
+
+
+def test_a_batch_writes_the_spells_of_its_own_senders_only(spark, warehouse, tmp_path):
+    def files_after(*senders):
+        rows = delivered(TRANSACTIONS, *({"sender": sender} for sender in senders))
+        add_rows(tmp_path, "raw_transactions", rows)
+        live.stream_activity_spells(spark, str(tmp_path), warehouse.root)
+        return files_under(warehouse.root).keys()
+
+    earlier = files_after("CUST000001", "CUST000002", "CUST000003")
+    written = pq.read_table(list(files_after("CUST000002") - earlier))
+    assert written["sender"].to_pylist() == ["CUST000002"]
+
+
+def test_a_complaint_reads_only_the_transfers_of_its_blocks(spark, warehouse, tmp_path):
+    days = ("2025-06-10", "2025-06-03", "2025-06-02", "2025-01-01", "2025-09-01")
+    transfers = delivered(TRANSACTIONS, *({"transaction_date": day} for day in days))
+    feed = write_tables(tmp_path / "feed", raw_transactions=transfers)
+    live.stream_disputed_transfers(spark, feed, warehouse.root)
+
+    history = files_under(warehouse.path("dispute_candidates"))
+    distant = [file for file in history if min(pq.read_table(file)["row_no"].to_pylist()) > 3]
+    assert len(distant) == 2
+    for file in distant:
+        # Made up for the test: a file that fails whatever reads it.
+        file.write_text("no Parquet")
+    add_rows(feed, "raw_support_tickets", delivered(TICKETS, {}))
+    pairs = live.stream_disputed_transfers(spark, feed, warehouse.root)
+    assert sorted(pair.days_before for pair in pairs.collect()) == [0, 7]
+
+
+def test_the_state_has_the_partitions_that_were_asked_for(spark, warehouse, tmp_path):
+    add_rows(tmp_path, "raw_transactions", delivered(TRANSACTIONS, {}))
+    live.stream_daily_transfer_totals(spark, str(tmp_path), warehouse.root, state_partitions=3)
+    assert len(list(Path(warehouse.root).glob("_checkpoints/*/state/0/[0-9]*"))) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "4"

@@ -3,6 +3,8 @@
 With `every`, such as ``"1 minute"``, a job runs until it is stopped. Without it, the job works off
 what has arrived and returns its table. Either way, progress and state are kept in the warehouse,
 and the next start carries on from there. No row is ever dropped for being late.
+
+The first start fixes the number of `state_partitions`; give more of them for a large bank.
 """
 
 from __future__ import annotations
@@ -17,7 +19,8 @@ from tillbook.models.classifier import Classifier
 from tillbook.operators.churn import THRESHOLD_DAYS, ChurnRule
 from tillbook.sources.tables import read, read_stream
 from tillbook.storage.warehouse import Warehouse
-from tillbook.streaming import activity, disputes, tickets, totals
+from tillbook.streaming import activity, disputes, spells, tickets, totals
+from tillbook.streaming.queries import STATE_PARTITIONS
 
 
 def stream_churn_flags(
@@ -27,11 +30,13 @@ def stream_churn_flags(
     every: str | None = None,
     as_of: date = REPORTING_DAY,
     threshold_days: int = THRESHOLD_DAYS,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> DataFrame:
     """Keep every sender's last activity and churn flag up to date."""
     warehouse, rule = Warehouse.at(spark, warehouse_root), ChurnRule(as_of, threshold_days)
     transactions = read_stream(spark, data_dir, TRANSACTIONS)
-    activity.start_churn_flags(transactions, warehouse, rule, every).awaitTermination()
+    query = activity.start_churn_flags(transactions, warehouse, rule, every, state_partitions)
+    query.awaitTermination()
     return activity.sender_flags(warehouse, rule).read()
 
 
@@ -45,8 +50,8 @@ def stream_activity_spells(
     """Keep each sender's spells of activity, split wherever they were quiet enough to churn."""
     warehouse = Warehouse.at(spark, warehouse_root)
     transactions = read_stream(spark, data_dir, TRANSACTIONS)
-    activity.start_spells(transactions, warehouse, threshold_days, every).awaitTermination()
-    return activity.activity_spells(warehouse, threshold_days).read()
+    spells.start_spells(transactions, warehouse, threshold_days, every).awaitTermination()
+    return spells.activity_spells(warehouse, threshold_days)
 
 
 def stream_churn_scoring(
@@ -56,6 +61,7 @@ def stream_churn_scoring(
     every: str | None = None,
     as_of: date = REPORTING_DAY,
     threshold_days: int = THRESHOLD_DAYS,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> DataFrame:
     """Keep each active sender's churn probability current as their transactions arrive.
 
@@ -66,37 +72,53 @@ def stream_churn_scoring(
     if not Classifier.is_saved(warehouse, name):
         recency.train(read(spark, data_dir, TRANSACTIONS), rule).save(warehouse, name)
     transactions = read_stream(spark, data_dir, TRANSACTIONS)
-    activity.start_scoring(transactions, warehouse, rule, every).awaitTermination()
+    query = activity.start_scoring(transactions, warehouse, rule, every, state_partitions)
+    query.awaitTermination()
     return activity.churn_scores(warehouse, rule).read()
 
 
 def stream_daily_transfer_totals(
-    spark: SparkSession, data_dir: str, warehouse_root: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_root: str | None = None,
+    every: str | None = None,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> DataFrame:
     """Keep transfer totals by the day the transfer happened, corrected as late rows arrive."""
     warehouse = Warehouse.at(spark, warehouse_root)
     transactions = read_stream(spark, data_dir, TRANSACTIONS)
-    totals.start_daily_totals(transactions, warehouse, every).awaitTermination()
+    query = totals.start_daily_totals(transactions, warehouse, every, state_partitions)
+    query.awaitTermination()
     return totals.daily_totals(warehouse).read()
 
 
 def stream_fines_by_city(
-    spark: SparkSession, data_dir: str, warehouse_root: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_root: str | None = None,
+    every: str | None = None,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> DataFrame:
     """Give arriving bills their customer's city, and keep monthly fines and debt per city."""
     warehouse = Warehouse.at(spark, warehouse_root)
     bills, profiles = read_stream(spark, data_dir, BILLS), read(spark, data_dir, PROFILES)
-    totals.start_city_fines(bills, profiles, warehouse, every).awaitTermination()
+    query = totals.start_city_fines(bills, profiles, warehouse, every, state_partitions)
+    query.awaitTermination()
     return totals.city_fines(warehouse).read()
 
 
 def stream_unique_tickets(
-    spark: SparkSession, data_dir: str, warehouse_root: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_root: str | None = None,
+    every: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Pass each support ticket on once, so that nobody works on a re-sent one twice."""
     warehouse = Warehouse.at(spark, warehouse_root)
     arriving = read_stream(spark, data_dir, TICKETS)
-    tickets.start_unique_tickets(arriving, warehouse, every).awaitTermination()
+    query = tickets.start_unique_tickets(arriving, warehouse, every, state_partitions)
+    query.awaitTermination()
     return tickets.unique_tickets(warehouse).read().drop("batch_id")
 
 

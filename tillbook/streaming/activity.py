@@ -1,7 +1,7 @@
 """Each sender's activity, kept current as transactions arrive.
 
 Rows arrive months late and must still count, so there is no watermark. The state stays small all
-the same: it has a row per sender, or per spell, and not per transaction.
+the same: it has a row per sender, and not per transaction.
 
 What is stored holds for one churn rule only, so tables and progress are kept apart per rule.
 """
@@ -12,14 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.functions.dates import utc_midnight_seconds
 from tillbook.models import recency
 from tillbook.models.classifier import Classifier
 from tillbook.operators.churn import ChurnRule
 from tillbook.operators.lifecycle import dated_transfers
 from tillbook.storage.keyed import KeyedTable
 from tillbook.storage.warehouse import Warehouse
-from tillbook.streaming.queries import start, upserting
+from tillbook.streaming.queries import STATE_PARTITIONS, start, upserting
 
 
 def sender_flags(warehouse: Warehouse, rule: ChurnRule) -> KeyedTable:
@@ -34,7 +33,11 @@ def sender_flags(warehouse: Warehouse, rule: ChurnRule) -> KeyedTable:
 
 
 def start_churn_flags(
-    transactions: DataFrame, warehouse: Warehouse, rule: ChurnRule, every: str | None = None
+    transactions: DataFrame,
+    warehouse: Warehouse,
+    rule: ChurnRule,
+    every: str | None = None,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Keep every sender's last activity, number of transfers and churn flag."""
     flags = (
@@ -47,42 +50,7 @@ def start_churn_flags(
         .withColumn("churned", rule.churned("last_transaction_date"))
     )
     writer = upserting(flags, sender_flags(warehouse, rule))
-    return start(writer, warehouse, f"sender_flags/{rule}", every)
-
-
-def activity_spells(warehouse: Warehouse, threshold_days: int) -> KeyedTable:
-    """The table that `start_spells` keeps."""
-    columns = {
-        "sender": "string",
-        "first_date": "date",
-        "last_date": "date",
-        "transaction_count": "bigint",
-    }
-    return warehouse.keyed(f"activity_spells/{threshold_days}d", columns, ["sender", "first_date"])
-
-
-def start_spells(
-    transactions: DataFrame, warehouse: Warehouse, threshold_days: int, every: str | None = None
-) -> StreamingQuery:
-    """Keep each sender's spells: runs of transfers at most `threshold_days` apart.
-
-    A late row can join two spells, so each batch replaces the table with the spells as they stand.
-    """
-    midnight = F.timestamp_seconds(utc_midnight_seconds("transaction_date"))
-    spell = F.session_window(midnight, f"{threshold_days * 24 + 12} hours")
-    spells = (
-        dated_transfers(transactions)
-        .groupBy("sender", spell)
-        .agg(
-            F.min("transaction_date").alias("first_date"),
-            F.max("transaction_date").alias("last_date"),
-            F.count("*").alias("transaction_count"),
-        )
-    )
-    table = activity_spells(warehouse, threshold_days)
-    writer = spells.writeStream.outputMode("complete")
-    writer = writer.foreachBatch(lambda rows, _: table.replace(rows))
-    return start(writer, warehouse, f"activity_spells/{threshold_days}d", every)
+    return start(writer, warehouse, f"sender_flags/{rule}", every, state_partitions)
 
 
 def churn_scores(warehouse: Warehouse, rule: ChurnRule) -> KeyedTable:
@@ -97,10 +65,14 @@ def churn_scores(warehouse: Warehouse, rule: ChurnRule) -> KeyedTable:
 
 
 def start_scoring(
-    transactions: DataFrame, warehouse: Warehouse, rule: ChurnRule, every: str | None = None
+    transactions: DataFrame,
+    warehouse: Warehouse,
+    rule: ChurnRule,
+    every: str | None = None,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Rescore senders with the warehouse's stored recency model whenever their figures change."""
     model = Classifier.load(warehouse, recency.model_name(rule))
     scores = recency.score(model, recency.figures(transactions, rule))
     writer = upserting(scores, churn_scores(warehouse, rule))
-    return start(writer, warehouse, f"churn_scores/{rule}", every)
+    return start(writer, warehouse, f"churn_scores/{rule}", every, state_partitions)

@@ -4,22 +4,36 @@ Either side may arrive first, by any margin, so no row can ever be forgotten. Sp
 join would hold every transaction of the bank in its state store for that. Here the rows seen so
 far are kept as a narrow Parquet table instead, which each batch is joined with: that has no size
 limit, and lets Spark broadcast the few complaints or split a hot account.
+
+That history is partitioned by blocks of days and sorted by customer, and a batch reads only the
+blocks that its rows can reach. Within a block it is divided into eras of so many batches, each of
+which is compacted once, when it is over.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.datasets import TICKETS, TRANSACTIONS
 from tillbook.operators.validation import valid_rows
+from tillbook.runtime import concurrently
+from tillbook.storage.compaction import compact
 from tillbook.storage.partitioned import PartitionedTable
+from tillbook.storage.scratch import Scratch
 from tillbook.storage.warehouse import Warehouse
 from tillbook.streaming.queries import start
 
 DISPUTE_CATEGORY = "Unauthorized Transaction"
 
+BATCHES_PER_ERA = 32
+
+# If a batch has no more customers than this, Parquet is told to skip all others.
+MAX_NAMED_CUSTOMERS = 200
+
 _PAIRS = "disputed_transfers"
 _SEEN = "dispute_candidates"
 _SEEN_COLUMNS = {
@@ -29,7 +43,8 @@ _SEEN_COLUMNS = {
     "day": "int",
     "transaction_amount": "bigint",
     "batch_id": "bigint",
-    "side": "string",
+    "block": "int",
+    "era": "bigint",
 }
 
 
@@ -58,7 +73,7 @@ def start_disputes(
     """Pair each such complaint with the customer's transfers of up to `window_days` days before.
 
     A pair belongs to the batch that brought the later of its two rows. A replayed batch replaces
-    its own partitions, so no pair is lost or doubled.
+    its own pairs and adds only what the history lacks, so no pair is lost or doubled.
     """
     complaints = (
         valid_rows(tickets, TICKETS)
@@ -71,35 +86,84 @@ def start_disputes(
         .selectExpr("'transfer' side", *complaints.columns[1:], "transaction_amount")
     )
     arriving = complaints.unionByName(transfers, allowMissingColumns=True)
-    seen = PartitionedTable(
-        warehouse.spark, warehouse.path(_SEEN), _SEEN_COLUMNS, ["side", "batch_id"], rebalance=False
+    arriving = arriving.withColumn("day", F.unix_date("day"))
+    arriving = arriving.withColumn("block", _block_of(F.col("day"), window_days))
+    seen_tickets, seen_transfers = (
+        _History(warehouse, f"{_SEEN}/{window_days}d/{side}") for side in ("tickets", "transfers")
     )
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        seen.replace_partitions(batch.withColumn("batch_id", F.lit(batch_id)))
-        new_tickets, new_transfers = seen.read("ticket", batch_id), seen.read("transfer", batch_id)
-        old_tickets = seen.read("ticket").where(F.col("batch_id") < batch_id)
-
-        # These bounds let Parquet skip the history that no new ticket reaches.
-        first, last = new_tickets.agg(F.min("day") - window_days, F.max("day")).first()
-        in_reach = seen.read("transfer").where(F.col("day").between(F.lit(first), F.lit(last)))
-        pairs = _pairs(new_tickets, in_reach, window_days)
-        if not old_tickets.isEmpty():
-            pairs = pairs.union(_pairs(old_tickets, new_transfers, window_days))
-        warehouse.publish(_PAIRS, pairs, batch_id=batch_id)
+        with Scratch(warehouse.spark, "disputes") as scratch:
+            batch = scratch.keep(batch.withColumn("batch_id", F.lit(batch_id)), "side")
+            new_tickets = scratch.keep(batch.where("side = 'ticket'"))
+            new_transfers = batch.where("side = 'transfer'")
+            old_transfers = seen_transfers.before(batch_id, near=new_tickets, other_block=-1)
+            old_tickets = seen_tickets.before(batch_id, near=new_transfers, other_block=+1)
+            in_reach = old_transfers.unionByName(new_transfers, allowMissingColumns=True)
+            pairs = _pairs(new_tickets, in_reach, window_days).union(
+                _pairs(old_tickets, new_transfers, window_days)
+            )
+            writes = [
+                partial(warehouse.publish, _PAIRS, pairs, batch_id=batch_id),
+                partial(seen_tickets.add, new_tickets, batch_id),
+                partial(seen_transfers.add, new_transfers, batch_id),
+            ]
+            concurrently(warehouse.spark, writes)
+        for history in (seen_tickets, seen_transfers):
+            history.close_era(batch_id)
+
+    return start(arriving.writeStream.foreachBatch(match), warehouse, _PAIRS, every)
+
+
+class _History:
+    """The rows of one side that earlier batches have brought."""
+
+    def __init__(self, warehouse: Warehouse, name: str):
+        self._table = PartitionedTable(
+            warehouse.spark, warehouse.path(name), _SEEN_COLUMNS, ["block", "era"], ["customer_id"]
+        )
 
-    writer = arriving.withColumn("day", F.unix_date("day")).writeStream.foreachBatch(match)
-    return start(writer, warehouse, _PAIRS, every)
+    def before(self, batch_id: int, near: DataFrame, other_block: int) -> DataFrame:
+        """The earlier rows that may pair with `near`: in their blocks, or in the next or last."""
+        self._table.finish_rewrites()
+        if not self._table.exists():
+            return self._table.read()
+        # Blocks are bounded by the calendar, however many rows there are.
+        (blocks,) = near.agg(F.collect_set("block")).first()
+        reached = {str(block + shift) for block in blocks for shift in (0, other_block)}
+        rows = self._table.read_partitions(reached).where(F.col("batch_id") < batch_id)
+        customers = near.select("customer_id").distinct().take(MAX_NAMED_CUSTOMERS + 1)
+        if len(customers) > MAX_NAMED_CUSTOMERS:
+            return rows
+        return rows.where(F.col("customer_id").isin([name for (name,) in customers]))
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch's rows, less those that an interrupted attempt at it has stored."""
+        era = batch_id // BATCHES_PER_ERA
+        if self._table.exists():
+            (blocks,) = rows.agg(F.collect_set(F.col("block").cast("string"))).first()
+            stored = self._table.read_partitions(blocks)
+            stored = stored.where(f"era = {era} AND batch_id = {batch_id}")
+            rows = rows.join(stored, ["file_id", "row_no"], "left_anti")
+        self._table.append(rows.withColumn("era", F.lit(era)))
+
+    def close_era(self, batch_id: int) -> None:
+        """Compact the era that ends with this batch, if one does."""
+        era, place = divmod(batch_id, BATCHES_PER_ERA)
+        if place == BATCHES_PER_ERA - 1:
+            compact(self._table, F.col("era") == era)
+
+
+def _block_of(day: Column, window_days: int) -> Column:
+    return F.floor(day / (window_days + 1)).cast("int")
 
 
 def _pairs(tickets: DataFrame, transfers: DataFrame, window_days: int) -> DataFrame:
     """A range join as an equi-join: a window touches two blocks of its own length at most."""
-    day, block_days = F.col("day"), window_days + 1
-    blocks = F.sequence(F.floor((day - window_days) / block_days), F.floor(day / block_days))
-    tickets = tickets.withColumn("block", F.explode(blocks))
-    transfers = transfers.withColumn("block", F.floor(day / block_days))
+    blocks = F.sequence(_block_of(F.col("day") - window_days, window_days), "block")
     return (
-        tickets.alias("ticket")
+        tickets.withColumn("block", F.explode(blocks))
+        .alias("ticket")
         .join(transfers.alias("transfer"), ["customer_id", "block"])
         .selectExpr(
             "ticket.file_id AS ticket_file_id",

@@ -11,6 +11,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tillbook.storage.keyed import KeyedTable
 from tillbook.storage.warehouse import Warehouse
 
+# Each partition of a state costs files in every batch, and these states have a row per customer
+# or day at most. The checkpoint fixes the number at the first start.
+STATE_PARTITIONS = 8
+
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -21,6 +25,7 @@ def start(
     warehouse: Warehouse,
     name: str,
     every: str | None,
+    state_partitions: int | None = None,
     growing_state: bool = False,
 ) -> StreamingQuery:
     """Start a query whose progress and state are kept under `name` in the warehouse.
@@ -28,15 +33,17 @@ def start(
     With an interval such as ``"1 minute"`` it runs until stopped. Without one it works off what
     has arrived and ends, which suits a scheduler; the next start takes only what is new.
 
-    Unless the session says otherwise, a `growing_state` is kept in RocksDB, where it may outgrow
-    the heap. Any other gets one partition per core, as each partition costs files in every batch.
+    The state has `state_partitions`, by default the session's number of shuffle partitions. Unless
+    the session says otherwise, a `growing_state` is kept in RocksDB, where it may outgrow the heap.
     """
-    spark = warehouse.spark
-    cores = str(spark.sparkContext.defaultParallelism)
-    defaults = {_STATE_STORE: _ROCKS_DB} if growing_state else {_PARTITIONS: cores}
+    spark, settings = warehouse.spark, {}
+    if state_partitions:
+        settings[_PARTITIONS] = str(state_partitions)
+    if growing_state:
+        settings[_STATE_STORE] = spark.conf.get(_STATE_STORE, _ROCKS_DB)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     checkpoint = warehouse.path("_checkpoints", name)
-    with _where_unset(spark, defaults):
+    with _applied(spark, settings):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
@@ -46,13 +53,16 @@ def upserting(results: DataFrame, table: KeyedTable) -> DataStreamWriter:
 
 
 @contextmanager
-def _where_unset(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def _applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply `settings` for a block. A query copies the session's settings when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -24,7 +24,10 @@ def unique_tickets(warehouse: Warehouse) -> PartitionedTable:
 
 
 def start_unique_tickets(
-    tickets: DataFrame, warehouse: Warehouse, every: str | None = None
+    tickets: DataFrame,
+    warehouse: Warehouse,
+    every: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append each valid ticket once, however often and however far apart it is sent.
 
@@ -47,4 +50,4 @@ def start_unique_tickets(
         warehouse.publish(_NAME, batch, batch_id=batch_id)
 
     writer = new_tickets.writeStream.outputMode("update").foreachBatch(append)
-    return start(writer, warehouse, _NAME, every, growing_state=True)
+    return start(writer, warehouse, _NAME, every, state_partitions, growing_state=True)

@@ -14,7 +14,7 @@ from tillbook.operators.customers import current_customers
 from tillbook.operators.revenue import priced_transfers
 from tillbook.storage.keyed import KeyedTable
 from tillbook.storage.warehouse import Warehouse
-from tillbook.streaming.queries import start, upserting
+from tillbook.streaming.queries import STATE_PARTITIONS, start, upserting
 
 UNKNOWN_CITY = "Unknown"
 # A transfer is late if it is delivered more than this many days after it happened.
@@ -38,7 +38,10 @@ def daily_totals(warehouse: Warehouse) -> KeyedTable:
 
 
 def start_daily_totals(
-    transactions: DataFrame, warehouse: Warehouse, every: str | None = None
+    transactions: DataFrame,
+    warehouse: Warehouse,
+    every: str | None = None,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Keep the number, amount and cost of each day's transfers, and how many came late."""
     is_late = F.datediff("drop_date", "transaction_date") > DELIVERY_GRACE_DAYS
@@ -53,7 +56,7 @@ def start_daily_totals(
         )
     )
     writer = upserting(totals, daily_totals(warehouse))
-    return start(writer, warehouse, "daily_transfer_totals", every)
+    return start(writer, warehouse, "daily_transfer_totals", every, state_partitions)
 
 
 def city_fines(warehouse: Warehouse) -> KeyedTable:
@@ -69,7 +72,11 @@ def city_fines(warehouse: Warehouse) -> KeyedTable:
 
 
 def start_city_fines(
-    bills: DataFrame, profiles: DataFrame, warehouse: Warehouse, every: str | None = None
+    bills: DataFrame,
+    profiles: DataFrame,
+    warehouse: Warehouse,
+    every: str | None = None,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Keep bills, fines and debt per month and city, by the `profiles` as they are at the start."""
     cities = warehouse.publish("customer_cities", current_customers(profiles, "city"))
@@ -79,7 +86,8 @@ def start_city_fines(
         .groupBy("city", "due_date")
         .agg(F.count("*").alias("bills"), F.sum("fine").alias("fines"), F.sum("debt").alias("debt"))
     )
-    return start(upserting(totals, city_fines(warehouse)), warehouse, "fines_by_city", every)
+    writer = upserting(totals, city_fines(warehouse))
+    return start(writer, warehouse, "fines_by_city", every, state_partitions)
 
 
 def _with_city(bills: DataFrame, cities: DataFrame) -> DataFrame:
