@@ -205,3 +205,28 @@ def test_the_forecast_beats_last_months_average_without_seeing_june(spark, sampl
         spark, rewritten(sample_dir, tmp_path, raw_transactions=hide_june)
     )
     assert_same_scores(result, blind, "customer_tier", "forecast_date")
+
+
+def test_the_forecast_heeds_all_history_but_not_a_misdated_row(spark, sample_dir, tmp_path):
+    def forecasts(name, change):
+        folder = rewritten(sample_dir, tmp_path / name, raw_transactions=change)
+        rows = sorted(predictions.transaction_volume_forecast(spark, folder).collect())
+        return np.array([row.forecast for row in rows])
+
+    def hide_first_month(row):
+        return {"sender": None} if (row["transaction_date"] or "").startswith("2024-01") else {}
+
+    def misdate_a_few(row):
+        day = {1: "1900-01-01", 2: "2023-01-01"}.get(row["row_no"])
+        return {"transaction_date": day} if day and row["file_id"] % 10 == 0 else {}
+
+    usual = forecasts("usual", lambda row: {})
+    assert (np.abs(forecasts("shorter", hide_first_month) - usual) > 1e-6).all()
+    np.testing.assert_allclose(forecasts("misdated", misdate_a_few), usual, rtol=0.02)
+
+
+def test_the_outlook_keeps_its_model_for_the_next_run(spark, odd_dir, warehouse, monkeypatch):
+    first = predictions.churn_risk_outlook(spark, odd_dir, warehouse.root)
+    monkeypatch.delattr(Classifier, "train")
+    again = predictions.churn_risk_outlook(spark, odd_dir, warehouse.root)
+    assert_same_scores(first, again, "customer_id")

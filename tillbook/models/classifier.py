@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -66,6 +66,17 @@ class Classifier:
         """The model that was saved as `name`."""
         return cls(PipelineModel.read().session(warehouse.spark).load(_folder(warehouse, name)))
 
+    @classmethod
+    def load_or_train(
+        cls, warehouse: Warehouse, name: str, train: Callable[[], Classifier]
+    ) -> Classifier:
+        """The model that was saved as `name`, which is trained and saved if there is none yet."""
+        if cls.is_saved(warehouse, name):
+            return cls.load(warehouse, name)
+        model = train()
+        model.save(warehouse, name)
+        return model
+
     @staticmethod
     def is_saved(warehouse: Warehouse, name: str) -> bool:
         """Whether a model was saved as `name`, to the end."""

@@ -8,19 +8,22 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.datasets import BILLS, PROFILES, REPORTING_DAY, TICKETS, TRANSACTIONS
-from tillbook.models import backtest, churn, clusters, forecast, late_payment
-from tillbook.models.classifier import quality
+from tillbook.models import backtest, churn, clusters, drift, forecast, late_payment
+from tillbook.models.classifier import Classifier, quality
 from tillbook.operators import features
 from tillbook.operators.churn import THRESHOLD_DAYS, ChurnRule
 from tillbook.operators.customers import current_customers
 from tillbook.runtime import concurrently
-from tillbook.sources.tables import read_datasets, read_each
+from tillbook.sources.tables import read, read_datasets, read_each
+from tillbook.storage.columns import no_rows
 from tillbook.storage.scratch import materialize
 from tillbook.storage.warehouse import Warehouse
 
 # The months that have a full quarter of history behind them and a known quarter ahead.
 FIRST_SNAPSHOT_MONTH = date(2024, 3, 1)
 LAST_SNAPSHOT_MONTH = date(2025, 3, 1)
+# The day from which a model's ageing is followed.
+TRAINING_DAY = date(2024, 9, 30)
 
 
 def customer_feature_table(
@@ -80,30 +83,40 @@ def churn_model(
 def churn_drivers(
     spark: SparkSession,
     data_dir: str,
+    warehouse_root: str | None = None,
     as_of: date = REPORTING_DAY,
     threshold_days: int = THRESHOLD_DAYS,
 ) -> DataFrame:
     """Explain which behaviours push up each customer's predicted churn, and rank them bank-wide.
 
-    One row per customer and behaviour, from the churn model trained on all five datasets.
+    One row per customer and behaviour, from the churn model trained on all five datasets. That
+    model is stored, and used again for the same day and threshold.
     """
     rule = ChurnRule(as_of, threshold_days)
     customers = materialize(churn.examples(read_datasets(spark, data_dir), rule))
-    return churn.explain(churn.train(customers), customers)
+    warehouse, name = Warehouse.at(spark, warehouse_root), f"churn_drivers/{rule}"
+    model = Classifier.load_or_train(warehouse, name, partial(churn.train, customers))
+    return churn.explain(model, customers)
 
 
 def churn_risk_outlook(
     spark: SparkSession,
     data_dir: str,
+    warehouse_root: str | None = None,
     as_of: date = REPORTING_DAY,
     threshold_days: int = THRESHOLD_DAYS,
 ) -> DataFrame:
     """Give each customer who is active today their probability of churning in the coming quarter.
 
     The churn model is trained on the quarter just past and applied to the figures as they stand.
+    It is stored, and used again for the same day and threshold.
     """
     tables, rule = read_datasets(spark, data_dir), ChurnRule(as_of, threshold_days)
-    model = churn.train(materialize(churn.examples(tables, rule)))
+    model = Classifier.load_or_train(
+        Warehouse.at(spark, warehouse_root),
+        f"churn_outlook/{rule}",
+        lambda: churn.train(materialize(churn.examples(tables, rule))),
+    )
     scored = model.score(churn.examples(tables, rule.following), "churn_probability")
     return scored.selectExpr("customer_id", "int(silent_days) days_inactive", "churn_probability")
 
@@ -112,7 +125,7 @@ def churn_model_backtest(
     spark: SparkSession,
     data_dir: str,
     first_month: date = FIRST_SNAPSHOT_MONTH,
-    trained_on: date = date(2024, 9, 30),
+    trained_on: date = TRAINING_DAY,
     last_month: date = LAST_SNAPSHOT_MONTH,
     window_days: int = THRESHOLD_DAYS,
 ) -> DataFrame:
@@ -121,6 +134,23 @@ def churn_model_backtest(
     return backtest.quality_by_month(materialize(snapshots), trained_on, window_days)
 
 
+def churn_feature_drift(
+    spark: SparkSession,
+    data_dir: str,
+    baseline_month: date = TRAINING_DAY,
+    last_month: date = REPORTING_DAY,
+    window_days: int = THRESHOLD_DAYS,
+) -> DataFrame:
+    """Measure at each month end how far senders' behaviour has moved since a model's training.
+
+    Unlike a backtest it needs no outcomes, so it warns a quarter earlier.
+    """
+    transactions, no_tickets = read(spark, data_dir, TRANSACTIONS), no_rows(spark, TICKETS.columns)
+    period = (baseline_month, last_month)
+    snapshots = features.monthly_snapshots(transactions, no_tickets, *period, window_days)
+    return drift.population_stability(snapshots, *period)
+
+
 def late_payment_model(
     spark: SparkSession,
     data_dir: str,
