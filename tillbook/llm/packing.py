@@ -21,6 +21,8 @@ ID_BYTES = 4
 # About so many pieces are packed together. More of them leave less padding and take more memory.
 PIECES_PER_GROUP = 4096
 
+_FULL_SHARE = 0.99
+_PROGRESS_SHARE = 0.05
 _load = itemgetter(0)
 
 
@@ -84,19 +86,23 @@ def list_pieces(sequences: DataFrame) -> DataFrame:
 def fill_windows(lengths: Sequence[int], capacity: int) -> list[list[int]]:
     """The positions of `lengths`, none above `capacity`, in near-equal windows that hold them.
 
-    It starts with the fewest windows that could do. While some exceed the capacity, it adds
-    enough windows for their excess, and more with each attempt.
+    It balances the fewest windows that could do. While some exceed the capacity, it sets aside
+    those that came out all but full and balances the rest again, over more windows unless enough
+    were set aside to give the rest another chance.
     """
-    # No two pieces of over half a window can share one.
-    count = max(-(-sum(lengths) // capacity), sum(2 * length > capacity for length in lengths))
-    least_rise = 1
-    while True:
-        windows = balance(lengths, count)
-        excess = sum(max(load - capacity, 0) for load, _ in windows)
-        if not excess:
-            return [members for _, members in windows]
-        count += max(excess // capacity, int(least_rise))
-        least_rise *= 1.3
+    closed, left, spare = [], range(len(lengths)), 0
+    while left:
+        own = [lengths[at] for at in left]
+        # No two pieces of over half a window can share one.
+        fewest = max(-(-sum(own) // capacity), sum(2 * length > capacity for length in own))
+        windows = balance(own, fewest + spare)
+        enough = _FULL_SHARE * capacity if _load(windows[-1]) > capacity else 0
+        full = [members for load, members in windows if enough <= load <= capacity]
+        closed += [[left[at] for at in members] for members in full]
+        left = [left[at] for at in sorted(set(range(len(left))).difference(*full))]
+        if len(full) < _PROGRESS_SHARE * len(windows):
+            spare += 1 + spare // 3
+    return closed
 
 
 def balance(lengths: Sequence[int], count: int) -> list[tuple[int, list[int]]]:
