@@ -14,7 +14,7 @@ import signal
 import threading
 import types
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,10 +23,12 @@ from tillbook import plans
 from tillbook.schema import Schema
 from tillbook.session import build_session
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 _FROM_TEXT = {date: date.fromisoformat, Schema: Schema.from_file}
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs() -> Jobs:
     """The public functions of the modules in `tillbook.plans`, by name."""
     modules = [
         importlib.import_module(f"{plans.__name__}.{module.name}")
@@ -41,11 +43,12 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one sub-command per job."""
-    parser = argparse.ArgumentParser(prog="tillbook", description=plans.__doc__)
+def build_parser(offered: Jobs | None = None) -> argparse.ArgumentParser:
+    """A parser with one sub-command per job, by default for all of `jobs`."""
+    about = None if offered else plans.__doc__
+    parser = argparse.ArgumentParser(prog="tillbook", description=about)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in sorted(jobs().items()):
+    for name, job in sorted((offered or jobs()).items()):
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=description.splitlines()[0], description=description
@@ -57,10 +60,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, offered: Jobs | None = None) -> None:
     """Run one job, and write its result or print the first rows of it."""
-    arguments = vars(build_parser().parse_args(argv))
-    job, output = jobs()[arguments.pop("job")], arguments.pop("output")
+    arguments = vars(build_parser(offered).parse_args(argv))
+    job, output = (offered or jobs())[arguments.pop("job")], arguments.pop("output")
     logging.basicConfig(format="[%(asctime)s] %(message)s")
     logging.getLogger("tillbook").setLevel(logging.INFO)
 

@@ -27,7 +27,6 @@ from tillbook.etl.storing import SAVED, WRITE_FAILED, Outcomes, Writer, drop_nam
 from tillbook.operators import conformance, extraction
 from tillbook.operators.conformance import CONFORMS, EMPTY, REJECTED
 from tillbook.operators.discovery import SLOT, data_files, folder_date, mark_first, with_slot
-from tillbook.operators.frames import spread
 from tillbook.runtime import concurrently, stage
 from tillbook.schema import Schema
 from tillbook.sources.landing import Landing
@@ -151,13 +150,12 @@ class Ingest:
         )
 
     def _take_in_lots(self, landing: Landing, due: DataFrame) -> None:
-        for files in landing.lots(due):
+        # A shuffle would write plain text to the executors' disks.
+        for files in landing.lots(due, may_shuffle=self.cipher_key is None):
             with Scratch(self.warehouse.spark, "lot") as scratch:
                 self._take(files, scratch)
 
     def _take(self, files: DataFrame, scratch: Scratch) -> None:
-        # Spreading a short scan over the cores would put plain text into shuffle files.
-        files = spread(files, "file_path") if self.cipher_key is None else files
         parsed = extraction.parse(with_slot(files))
         judged = conformance.judge(parsed, self.schema, self.strict_types, self.cipher_key)
         with stage("extract and validate", judged):

@@ -54,21 +54,22 @@ def all_datasets(
 
 
 def claim_cipher(warehouse: Warehouse, datasets: Iterable[Dataset], cipher_key: int | None) -> None:
-    """Bind the tables with sensitive fields to `cipher_key`, or to plain text, on their first use.
+    """Bind the tables with sensitive fields to `cipher_key`, or to plain text, before a write.
 
-    Raises ValueError if one is bound otherwise, since nothing in a row tells how to read it.
+    Raises ValueError if one was written otherwise, since nothing in a row tells how to read it.
     """
     shift = (cipher_key or 0) % ALPHABET_SIZE
     state = hashlib.sha256(bytes([shift])).hexdigest()[:12] if shift else "plain"
-    for dataset in datasets:
-        if dataset.sensitive_fields:
-            folder = warehouse.path("_ciphers", dataset.name)
-            if (stored := paths.children(warehouse.spark, folder)) not in ([], [state]):
-                held = "plain text" if "plain" in stored else "text enciphered with another key"
+    for dataset in (dataset for dataset in datasets if dataset.sensitive_fields):
+        folder = warehouse.path("_ciphers", dataset.name)
+        claims = [name.partition("-")[2] for name in paths.children(warehouse.spark, folder)]
+        if claims[-1:] != [state]:
+            if claims and not dataset_table(warehouse, dataset).read().isEmpty():
+                held = "plain text" if claims[-1] == "plain" else "text enciphered with another key"
                 raise ValueError(f"the table {dataset.name} in {warehouse.root} holds {held}")
-            paths.make_folder(warehouse.spark, paths.join(folder, state))
-            if cipher_key is not None:
-                log.info("[encipher %s] [OK] - key %d", dataset.name, cipher_key)
+            paths.make_folder(warehouse.spark, paths.join(folder, f"{len(claims):06d}-{state}"))
+        if cipher_key is not None:
+            log.info("[encipher %s] [OK] - key %d", dataset.name, cipher_key)
 
 
 def file_status(warehouse: Warehouse) -> StatusLog:

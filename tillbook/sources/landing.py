@@ -1,7 +1,7 @@
 """The files that branches have landed: a tree of folders, or the table ``incoming_files``.
 
 Either is first listed without any content. The files that need work are then read in lots of
-bounded size, and their bytes are never cached or shuffled on the way.
+bounded size, and their bytes are never cached, nor shuffled for a join.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators.frames import union_all
+from tillbook.operators.frames import spread, union_all
 from tillbook.sources import folders
 from tillbook.sources.tables import INCOMING_FILES, MAX_BATCH_BYTES, read, read_stream
 from tillbook.storage import paths
@@ -40,8 +40,11 @@ class Landing(Protocol):
     def listing(self, scratch: Scratch) -> DataFrame:
         """Each finished file's ``file_path``, ``modified_at`` and, for `lots`, its ``origin``."""
 
-    def lots(self, wanted: DataFrame) -> Iterator[DataFrame]:
-        """``file_path``, ``modified_at`` and ``content`` for the `wanted` rows of the listing."""
+    def lots(self, wanted: DataFrame, may_shuffle: bool = False) -> Iterator[DataFrame]:
+        """``file_path``, ``modified_at`` and ``content`` for the `wanted` rows of the listing.
+
+        With `may_shuffle`, a lot of fewer splits than there are cores is spread over them.
+        """
 
 
 @dataclass(frozen=True)
@@ -62,12 +65,13 @@ class LandingTable:
         files = read_stream(self.spark, self.data_dir, INCOMING_FILES, max_batch_bytes=None)
         return self._without_content(files)
 
-    def lots(self, wanted: DataFrame) -> Iterator[DataFrame]:
+    def lots(self, wanted: DataFrame, may_shuffle: bool = False) -> Iterator[DataFrame]:
         """The wanted files by groups of Parquet files. No other Parquet file is opened."""
         sizes = wanted.groupBy("origin.path").agg(F.max("origin.bytes"), F.count("*")).collect()
         for sources, _, files in _in_lots(sorted(sizes), self.lot_bytes, self.lot_files):
             reader = self.spark.read.schema(ddl(INCOMING_FILES.columns))
             rows = reader.parquet(*map(unquote, sources))
+            rows = spread(rows, "file_path") if may_shuffle else rows
             own = wanted.where(F.col("origin.path").isin(sources)).select("file_path")
             shares = -(-files // self.lot_files)
             for share in range(shares):
@@ -111,7 +115,7 @@ class LandingFolder:
         settled = union_all(found).where(F.col("modified_at") <= settled_by)
         return settled.withColumnRenamed("size", "origin")
 
-    def lots(self, wanted: DataFrame) -> Iterator[DataFrame]:
+    def lots(self, wanted: DataFrame, may_shuffle: bool = False) -> Iterator[DataFrame]:
         """The wanted files day by day, so that a lot falls into few partitions of the warehouse."""
         day = F.expr("split_part(file_path, '/', -3)")
         share = F.concat_ws("/", day, F.pmod(F.xxhash64("file_path"), F.lit(_SHARES_PER_DAY)))
