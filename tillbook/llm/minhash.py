@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import accumulate, pairwise
+from itertools import accumulate
 from math import comb
 from typing import NamedTuple
 
@@ -19,6 +19,7 @@ from tillbook.llm.arrays import (
     run_starts,
     scramble,
     split_words,
+    sums,
     window_hashes,
 )
 
@@ -70,9 +71,10 @@ class Similarity(NamedTuple):
     def collide(self, tile: pa.Table, matches: int) -> pa.Table:
         """The members of a tile that are in a pair with `matches` collisions, and ``partners``.
 
-        Each ``probe`` is held against the others, skipping those of its own ``label``, those too
-        different in size and those that it meets in an ``earlier`` coordinate. If both of a pair
-        are ``open``, and so probe in some tile, the smaller node does.
+        Each ``probe`` is held against the others, skipping those of its own ``label`` and those
+        too different in size. If both of a pair are ``open``, and so probe in some tile, the smaller
+        node does. A probe with a ``prefix`` of coordinates takes only the pairs whose first
+        collision is at one of its ``places``; any other belongs to another tile.
         """
         nodes, labels, sizes, probes, is_open = (
             tile[name].to_numpy() for name in ("node", "label", "n_shingles", "probe", "open")
@@ -81,16 +83,14 @@ class Similarity(NamedTuple):
         signatures = data.view(np.int32).reshape(-1, COORDINATES)
         partners, paired = [nodes[:0]] * len(nodes), np.zeros(len(nodes), bool)
         for at in np.flatnonzero(probes):
-            others = np.flatnonzero(
-                ~probes
-                & (labels != labels[at])
-                & (~is_open | (nodes > nodes[at]))
-                & (100 * np.minimum(sizes, sizes[at]) >= self.percent * np.maximum(sizes, sizes[at]))
-            )
+            smaller, larger = np.minimum(sizes, sizes[at]), np.maximum(sizes, sizes[at])
+            unsettled = ~probes & (labels != labels[at]) & (~is_open | (nodes > nodes[at]))
+            others = np.flatnonzero(unsettled & (100 * smaller >= self.percent * larger))
             equal = signatures[others] == signatures[at]
-            met_before = equal[:, tile["earlier"][at].values.to_numpy()].any(axis=1)
-            others = others[~met_before & (equal.sum(axis=1) >= matches)]
-            if len(others):
+            retained = equal.sum(axis=1) >= matches
+            if prefix := tile["prefix"][at].as_py():
+                retained &= np.isin(equal[:, prefix].argmax(axis=1), tile["places"][at].as_py())
+            if len(others := others[retained]):
                 partners[at], paired[at], paired[others] = nodes[others], True, True
         members = tile.select(["tile", "node", "label"])
         return members.append_column("partners", pa.array(partners)).filter(paired)
@@ -100,24 +100,24 @@ class Similarity(NamedTuple):
 
         A pair whose labels are connected already is skipped, so there are fewer links than members.
         """
-        nodes, labels = tile["node"].to_pylist(), tile["label"].to_pylist()
-        data, bounds = bytes_of(tile["shingles"].combine_chunks())
-        sets = {node: data[a:b].view(np.uint64) for node, (a, b) in zip(nodes, pairwise(bounds))}
-        label_of = dict(zip(nodes, labels))
-        links = []
-        for node, partners in zip(nodes, tile["partners"].to_pylist()):
-            for partner in partners:
-                own, other = label_of[node], label_of[partner]
-                if own != other and self._similar(sets[node], sets[partner]):
-                    links.append((node, partner))
-                    label_of = {n: own if label == other else label for n, label in label_of.items()}
+        nodes, labels = tile["node"].to_numpy(), tile["label"].to_numpy().copy()
+        data, byte_bounds = bytes_of(tile["shingles"].combine_chunks())
+        distinct, shingles = np.unique(data.view(np.uint64), return_inverse=True)
+        bounds, by_node = byte_bounds // distinct.itemsize, np.argsort(nodes)
+        sizes, last_held_by, links = np.diff(bounds), np.full(len(distinct), -1), []
+        for at, partners in enumerate(tile["partners"].to_numpy()):
+            others = by_node[np.searchsorted(nodes, partners, sorter=by_node)]
+            if not len(others := others[labels[others] != labels[at]]):
+                continue
+            last_held_by[shingles[bounds[at] : bounds[at + 1]]] = at
+            theirs = shingles[ranges(bounds[others], sizes[others])]
+            shared = sums(last_held_by[theirs] == at, bounds_of(sizes[others]))
+            for other in others[100 * shared >= self.percent * (sizes[at] + sizes[others] - shared)]:
+                if labels[other] != labels[at]:
+                    links.append((nodes[at], nodes[other]))
+                    labels[labels == labels[other]] = labels[at]
         return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["src", "dst"])
 
-    def _similar(self, one: np.ndarray, other: np.ndarray) -> bool:
-        both = np.sort(np.concatenate([one, other]), kind="stable")
-        shared = np.count_nonzero(both[1:] == both[:-1])
-        return 100 * shared >= self.percent * (len(both) - shared)
-
     def _shingle_sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
         words, width = split_words(pc.ascii_lower(texts)), self.shingle_words
         # Zeros fill up the only shingle of a short text.

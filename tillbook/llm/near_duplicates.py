@@ -7,7 +7,8 @@
 3. Each text is held against one *anchor*, the most typical text in its prefix lists. That settles
    a group of near copies in as many comparisons as it has members.
 4. The lists that still hold several classes are merged in full, skipping pairs within a class.
-   A list is cut into *tiles* of bounded size, so no task holds a whole group.
+   Lists around the same anchor are merged together, so that their texts travel once for all of
+   them, and in *tiles* of bounded size, so that no task holds a whole group.
 
 Every pair above the match threshold is confirmed on the full sets before it becomes a link.
 """
@@ -86,8 +87,10 @@ def _classes(
     prefixes = scratch.keep(_prefixes(scratch, distinct, similarity.matches))
     contenders = scratch.keep(_contenders(scratch, texts, sketches, prefixes, similarity))
 
-    anchored = scratch.keep(_links(_anchor_tiles(scratch, prefixes), contenders, similarity))
-    others = _links(_list_tiles(scratch, prefixes, anchored), contenders, similarity)
+    nodes = scratch.keep(_with_anchors(scratch, prefixes))
+    anchored = scratch.keep(_links(_anchor_tiles(scratch, nodes), contenders, similarity))
+    members = scratch.keep(_members_of_mixed_lists(scratch, nodes, anchored))
+    others = _links(_list_tiles(scratch, members), contenders, similarity)
     labels = connected_components(copies.union(anchored).union(others))
 
     rows = sketches.select("row", "node", "n_shingles").join(broadcast_if_few(labels), "node", "left")
@@ -157,16 +160,17 @@ def _each_block(blocks: str) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
 
 
-def _anchor_tiles(scratch: Scratch, prefixes: DataFrame) -> DataFrame:
-    """Tiles in which each anchor probes a block of the nodes that have chosen it."""
+def _with_anchors(scratch: Scratch, prefixes: DataFrame) -> DataFrame:
+    """Add each node's ``anchor``: the least rare node of its prefix lists, possibly itself."""
     entries = prefixes.select("node", "rarity", F.explode("prefix").alias("key"))
     anchors = entries.groupBy("key").agg(F.min(F.struct("rarity", "node")).alias("anchor"))
-    choices = scratch.keep(
-        entries.join(scratch.keep(anchors), "key")
-        .groupBy("node")
-        .agg(F.min("anchor")["node"].alias("anchor"))
-        .where("node != anchor")
-    )
+    offered = entries.join(scratch.keep(anchors), "key")
+    return prefixes.join(offered.groupBy("node").agg(F.min("anchor").alias("anchor")), "node")
+
+
+def _anchor_tiles(scratch: Scratch, nodes: DataFrame) -> DataFrame:
+    """Tiles in which each anchor probes a block of the nodes that have chosen it."""
+    choices = nodes.selectExpr("node", "anchor.node AS anchor").where("node != anchor")
     followings = scratch.keep(choices.groupBy("anchor").agg(_blocks(F.count("*")).alias("blocks")))
     probes = followings.select("anchor", _each_block("blocks"), "anchor", F.lit(True))
     targets = choices.join(followings, "anchor").select(
@@ -181,48 +185,57 @@ def _anchor_tiles(scratch: Scratch, prefixes: DataFrame) -> DataFrame:
             "node AS label",
             "probe",
             "false AS open",
-            "CAST(array() AS array<short>) AS earlier",
+            "CAST(NULL AS array<long>) AS prefix",
         )
     )
 
 
-def _list_tiles(scratch: Scratch, prefixes: DataFrame, anchored: DataFrame) -> DataFrame:
-    """Tiles that cover every pair of a prefix list whose two nodes aren't known to be linked.
+def _members_of_mixed_lists(scratch: Scratch, nodes: DataFrame, anchored: DataFrame) -> DataFrame:
+    """The nodes of the prefix lists that hold several classes, once per ``hub``.
 
-    The nodes outside a list's largest class are *open*: they probe all others. A list that holds
-    one class, as most do by now, has no tiles.
+    A list's hub is the best anchor of its members. Each node comes with the ``label`` of its class,
+    the coordinates of its ``prefix``, and the ``places`` in it of the lists that have this hub.
     """
     classes = anchored.selectExpr("dst AS node", "src AS label")
-    entries = prefixes.join(classes, "node", "left").select(
+    entries = nodes.join(classes, "node", "left").select(
         "node",
+        "anchor",
         F.coalesce("label", "node").alias("label"),
-        F.transform("prefix", lambda key: F.pmod(key, COORDINATES).cast("short")).alias("order"),
         F.posexplode("prefix").alias("place", "key"),
     )
-    class_sizes = entries.groupBy("key", "label").agg(F.count("*").alias("n"))
-    lists = scratch.keep(
-        class_sizes.groupBy("key")
-        .agg(
-            F.max(F.struct("n", "label"))["label"].alias("largest"),
-            _blocks(F.sum("n") - F.max("n")).alias("probe_blocks"),
-            _blocks(F.sum("n")).alias("blocks"),
-        )
-        .where("probe_blocks > 0")
+    is_mixed = F.min("label") != F.max("label")
+    lists = entries.groupBy("key").agg(F.when(is_mixed, F.min("anchor")["node"]).alias("hub"))
+    coordinates = F.transform("prefix", lambda key: F.pmod(key, COORDINATES))
+    return (
+        entries.join(broadcast_if_few(scratch.keep(lists.dropna())), "key")
+        .groupBy("hub", "node", "label")
+        .agg(F.collect_list("place").alias("places"))
+        .join(nodes.select("node", coordinates.alias("prefix")), "node")
     )
-    members = entries.join(broadcast_if_few(lists), "key").withColumn("open", F.expr("label != largest"))
 
-    def side(rows: DataFrame, row: Column, column: Column, probe: bool) -> DataFrame:
-        return rows.select("*", row.alias("tile_row"), column.alias("tile_column")).select(
-            F.xxhash64("key", "tile_row", "tile_column").alias("tile"),
-            "node",
-            "label",
-            F.lit(probe).alias("probe"),
-            "open",
-            F.slice("order", 1, "place" if probe else 0).alias("earlier"),
-        )
 
-    probes = side(members.where("open"), _block_of_node("probe_blocks"), _each_block("blocks"), True)
-    return probes.union(side(members, _each_block("probe_blocks"), _block_of_node("blocks"), False))
+def _list_tiles(scratch: Scratch, members: DataFrame) -> DataFrame:
+    """Tiles that cover every pair of a hub's members that aren't known to be linked.
+
+    The nodes outside the hub's largest class are *open*: they probe all others.
+    """
+    class_sizes = members.groupBy("hub", "label").agg(F.count("*").alias("n"))
+    hubs = class_sizes.groupBy("hub").agg(
+        F.max(F.struct("n", "label"))["label"].alias("largest"),
+        _blocks(F.sum("n") - F.max("n")).alias("open_blocks"),
+        _blocks(F.sum("n")).alias("blocks"),
+    )
+    members = members.join(scratch.keep(hubs), "hub").withColumn("open", F.expr("label != largest"))
+
+    def side(rows: DataFrame, row: Column, column: Column, probe: bool) -> DataFrame:
+        placed = rows.select("*", row.alias("tile_row"), column.alias("tile_column"))
+        tile = F.xxhash64("hub", "tile_row", "tile_column").alias("tile")
+        own = ["prefix", "places"] if probe else []
+        return placed.select(tile, "node", "label", F.lit(probe).alias("probe"), "open", *own)
+
+    probes = side(members.where("open"), _block_of_node("open_blocks"), _each_block("blocks"), True)
+    targets = side(members, _each_block("open_blocks"), _block_of_node("blocks"), False)
+    return probes.unionByName(targets, allowMissingColumns=True)
 
 
 def _links(tiles: DataFrame, contenders: DataFrame, similarity: Similarity) -> DataFrame:
