@@ -9,8 +9,9 @@ other, and an empty table passes through all stages.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm import queries
@@ -25,12 +26,12 @@ from tillbook.storage.scratch import Scratch, materialize
 def keep_good_documents(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
     """The documents that a classifier, trained on the corpus's labels, takes for good."""
     model = queries.quality_model(spark, docs, corpus_dir)
-    return _keep(docs, lambda texts: score_quality(texts, model), f"score >= {queries.MIN_QUALITY}D")
+    return _keep(docs, partial(score_quality, model=model), F.col("score") >= queries.MIN_QUALITY)
 
 
 def keep_rule_abiding(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
     """The documents that break no quality rule."""
-    return _keep(docs, apply_rules, "kept")
+    return _keep(docs, apply_rules, F.col("kept"))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
@@ -41,7 +42,7 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, corpus_dir: str) ->
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
     """The documents that hold no item of the corpus's benchmark."""
     benchmark = queries.read_table(spark, corpus_dir, "benchmark")
-    return _keep(docs, lambda texts: find_leaks(texts, benchmark), "NOT contaminated")
+    return _keep(docs, partial(find_leaks, benchmark=benchmark), ~F.col("contaminated"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
@@ -72,7 +73,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return materialize(last(spark, docs, sf_dir))
 
 
-def _keep(docs: DataFrame, describe: Callable[[DataFrame], DataFrame], condition: str) -> DataFrame:
-    """The rows whose description meets `condition`, untouched by the columns that it adds."""
+def _keep(docs: DataFrame, describe: Callable[[DataFrame], DataFrame], keeps: Column) -> DataFrame:
+    """The rows whose description meets `keeps`, untouched by the columns that it adds."""
     wrapped = docs.select("text", F.struct("*").alias("row"))
-    return describe(wrapped).where(condition).select("row.*")
+    return describe(wrapped).where(keeps).select("row.*")

@@ -51,7 +51,8 @@ def test_items_edited_up_to_the_limit_reach_the_recall_and_no_others_count():
     for (item, words), leaks in zip(trials, found):
         edits = min(distances_by_end(items[item], words))
         is_close = edits <= tolerance.edits(len(items[item]))
-        assert [(leak["item_id"], leak["edits"]) for leak in leaks] in ([], [(item, edits)] * is_close)
+        reported = [(leak["item_id"], leak["edits"]) for leak in leaks]
+        assert reported in ([], [(item, edits)] * is_close)
         close, caught = close + is_close, caught + len(leaks)
     assert 450 < close < 600
     assert caught >= 0.98 * close
@@ -73,9 +74,11 @@ def test_odd_rows_and_odd_items(spark, bytes_per_pass):
     ]
     expected = leaking + [(*row, []) for row in ODD_ROWS]
     docs = documents(spark, [row[:2] for row in expected], "leaks", "item_id", partitions=1)
-    found = find_leaks(docs, spark.createDataFrame(items, ITEM_COLUMNS), bytes_per_pass=bytes_per_pass).collect()
+    benchmark = spark.createDataFrame(items, ITEM_COLUMNS)
+    found = find_leaks(docs, benchmark, bytes_per_pass=bytes_per_pass).collect()
     assert all(row.contaminated == bool(row.leaks) for row in found)
-    assert in_any_order((*row[:2], list(map(tuple, row.leaks))) for row in found) == in_any_order(expected)
+    leaks = [(*row[:2], list(map(tuple, row.leaks))) for row in found]
+    assert in_any_order(leaks) == in_any_order(expected)
 
 
 def test_empty_tables(spark):

@@ -54,7 +54,8 @@ class PlainModel:
 
 
 def assert_scores(scored, plain, rows):
-    found = scored.select("text", "n_tokens", "n_known", "base_score", "score", "perplexity").collect()
+    figures = ("n_tokens", "n_known", "base_score", "score", "perplexity")
+    found = scored.select("text", *figures).collect()
     assert Counter(row.text for row in found) == Counter(text for _, text in rows)
     for text, *scores in found:
         assert scores == pytest.approx(plain.scores(text), rel=1e-9)
@@ -114,7 +115,8 @@ def test_a_hash_table_finds_its_keys_and_no_others(tmp_path_factory, size, shard
 def test_a_remote_file_is_fetched_once_to_be_mapped(tmp_path, monkeypatch):
     (tmp_path / "shard").write_bytes(b"stored")
     remote, locate = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem()), files.locate
-    monkeypatch.setattr(files, "locate", lambda path: (remote, "shard") if path == "far" else locate(path))
+    stores = {"far": (remote, "shard")}
+    monkeypatch.setattr(files, "locate", lambda path: stores.get(path) or locate(path))
     monkeypatch.setattr(files.SparkFiles, "getRootDirectory", lambda: str(tmp_path / "executor"))
     assert files.map_file("far") == files.map_file("far") == b"stored"
     assert len(list((tmp_path / "executor").iterdir())) == 1

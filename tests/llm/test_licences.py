@@ -61,9 +61,11 @@ def test_notices_and_odd_rows(spark):
 
 
 def test_the_scan_needs_neither_python_nor_a_shuffle(spark, plan_of):
-    assert not re.search("Python|Arrow|Exchange", plan_of(scan_licences(spark.range(1).toDF("text"))))
+    plan = plan_of(scan_licences(spark.range(1).toDF("text")))
+    assert not re.search("Python|Arrow|Exchange", plan)
 
 
 def test_rules_name_only_known_sentences_and_terms():
-    assert {name.rstrip("?") for rule in RULES for name in rule.sentences.split()} < SENTENCES.keys()
+    named = {name.rstrip("?") for rule in RULES for name in rule.sentences.split()}
+    assert named < SENTENCES.keys()
     assert {rule.terms for rule in RULES} < set(TERMS)

@@ -64,5 +64,6 @@ def test_odd_rows_are_packed_whole_however_they_are_partitioned(spark, monkeypat
         assert piece.offset == filled[piece.sequence_id]
         filled[piece.sequence_id] += piece.length
     assert max(filled.values()) == capacity
-    assert in_any_order(pack(documents(spark, ODD_ROWS[::-1], partitions=1))) == in_any_order(pieces)
+    reordered = documents(spark, ODD_ROWS[::-1], partitions=1)
+    assert in_any_order(pack(reordered)) == in_any_order(pieces)
     assert pack(documents(spark, [])) == []

@@ -68,8 +68,8 @@ def test_the_gradient_is_the_slope_of_the_loss():
 @pytest.fixture(scope="module")
 def examples():
     """Rows of (doc_id, text, quality), a third of them junk."""
-    texts = (prose(number, 30 + number % 50) for number in range(300))
-    return [(n, text, 1) if n % 3 else (n, JUNK[n % 4](text), 0) for n, text in enumerate(texts, 100)]
+    texts = enumerate((prose(number, 30 + number % 50) for number in range(300)), 100)
+    return [(n, text, 1) if n % 3 else (n, JUNK[n % 4](text), 0) for n, text in texts]
 
 
 @pytest.fixture(scope="module")
@@ -104,7 +104,8 @@ def test_every_odd_row_is_scored(spark, model):
 
 
 def test_without_labels_every_line_is_undecided(spark):
-    model = train_quality_model(documents(spark, []), spark.range(0).selectExpr("id doc_id", "1 quality"))
+    no_labels = spark.range(0).selectExpr("id AS doc_id", "1 AS quality")
+    model = train_quality_model(documents(spark, []), no_labels)
     assert model.describe(pa.array(["Any text.\nAt all."]))["score"].tolist() == [0.5]
 
 
@@ -114,7 +115,8 @@ def test_statistics_equal_a_plain_count(spark):
         lines = [line for line in (text or "").split("\n") if words_of(line)]
         windows = list(zip(*(words[shift:] for shift in range(5))))
         seen = Counter(windows)
-        repeated = {at + n for at, window in enumerate(windows) if seen[window] > 1 for n in range(5)}
+        starts = [at for at, window in enumerate(windows) if seen[window] > 1]
+        repeated = {start + shift for start in starts for shift in range(5)}
         symbols = len(re.findall("[#*$%&|<>]", text or ""))
         return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated)
 

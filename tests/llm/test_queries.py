@@ -82,7 +82,8 @@ def test_each_stage_takes_effect_and_keeps_clean_documents(spark, sample_dir, se
     docs = queries.read_table(spark, sample_dir, "documents")
     odd = documents(spark, ODD_ROWS).withColumn("doc_id", F.col("doc_id") - 100)
     docs = docs.union(docs.limit(50)).unionByName(odd, allowMissingColumns=True)
-    docs = docs.withColumns(dict.fromkeys(["score", "kept", "contaminated", "row", "ids"], F.lit("own")))
+    clashing = ("score", "kept", "contaminated", "row", "ids")
+    docs = docs.withColumns(dict.fromkeys(clashing, F.lit("own")))
     results, columns = {}, docs.dtypes
     for name, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == columns

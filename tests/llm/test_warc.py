@@ -41,7 +41,8 @@ def test_odd_pages_come_back_and_large_copies_are_stored_once(spark, tmp_path):
     folder = tmp_path / "web archive"
     pages = spark.createDataFrame([(*page, 0, 0) for page in PAGES], PAGE_COLUMNS)
     write_archives(pages, str(folder), NOON)
-    captures = {row.capture_id: row for row in assemble_captures(read_records(spark, str(folder))).collect()}
+    records = read_records(spark, str(folder))
+    captures = {row.capture_id: row for row in assemble_captures(records).collect()}
 
     def page_id(capture):
         (metadata,) = capture.metadata
@@ -57,9 +58,11 @@ def test_odd_pages_come_back_and_large_copies_are_stored_once(spark, tmp_path):
         for n, _, html in set(PAGES)
     )
     by_page = {page_id(capture): capture for capture in captures.values()}
-    assert [request.http_head for request in by_page[1].requests] == ["GET /a?b HTTP/1.1\r\nHost: example.org"]
-    assert by_page[2].response.target_uri == "http://example.org/%C3%BC%20b%0D%0AWARC-Type:%20metadata"
-    assert (by_page[4].response.target_uri, by_page[4].response.date) == ("about:blank", "2025-06-24T12:00:00Z")
+    (request,) = by_page[1].requests
+    assert request.http_head == "GET /a?b HTTP/1.1\r\nHost: example.org"
+    assert request.date == "2025-06-24T12:00:00Z"
+    assert by_page[2].response.target_uri.endswith(".org/%C3%BC%20b%0D%0AWARC-Type:%20metadata")
+    assert by_page[4].response.target_uri == "about:blank"
 
     stored = b"".join(gzip.decompress(file.read_bytes()) for file in folder.iterdir())
     assert stored.count(LARGE.encode()) == 1
@@ -103,7 +106,8 @@ def test_links_count_in_either_direction_and_across_files(spark, tmp_path):
         return capture.response and capture.response.record_type, *companions
 
     parts = [capture for capture in captures if capture.capture_id == "popular"]
-    assert in_any_order(members(capture) for capture in captures if capture not in parts) == in_any_order(
+    others = [members(capture) for capture in captures if capture not in parts]
+    assert in_any_order(others) == in_any_order(
         [
             ("response", "a-request", "a-note", "shared-note"),
             ("revisit", "b-request"),

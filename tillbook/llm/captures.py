@@ -47,8 +47,7 @@ def assemble_captures(records: DataFrame, records_per_row: int = 1000) -> DataFr
 
     def of_type(*types: str) -> Column:
         chosen = F.when(F.col("record.record_type").isin(*types), F.struct("id", "record"))
-        by_id = F.array_sort(F.collect_list(chosen), lambda a, b: F.when(a.id < b.id, -1).otherwise(1))
-        return by_id["record"]
+        return F.array_sort(F.collect_list(chosen), _by_id)["record"]
 
     return (
         records.dropDuplicates(["id"])
@@ -62,6 +61,10 @@ def assemble_captures(records: DataFrame, records_per_row: int = 1000) -> DataFr
     )
 
 
+def _by_id(one: Column, other: Column) -> Column:
+    return F.when(one["id"] < other["id"], -1).when(one["id"] > other["id"], 1).otherwise(0)
+
+
 def _memberships(records: DataFrame) -> DataFrame:
     """The ``capture_id`` of each record ``id``, found from the links alone.
 

@@ -77,7 +77,8 @@ def find_leaks(
     """
     if not (0 <= tolerance.edit_percent < 50 and tolerance.recall < 1 <= tolerance.min_words):
         raise ValueError(f"can't search with {tolerance}")
-    items = benchmark.select(item_id_column, text_of(item_text_column)).toDF("id", "text").distinct()
+    items = benchmark.select(item_id_column, text_of(item_text_column)).distinct()
+    items = items.toDF("id", "text")
     (size,) = items.agg(F.sum(F.octet_length("text") + 1)).first()
     passes = (size or 0) // bytes_per_pass + 1
     leak = f"struct<item_id {type_of(items, 'id')}, edits int, end_word long>"
@@ -124,7 +125,8 @@ class BenchmarkIndex:
             if all(tolerance.surviving_grams(length, width) > 0 for length in self._walks)
         )
         gram_counts = lengths - self._gram_width + 1
-        grams = window_hashes(self._words, self._gram_width)[ranges(self._segment_starts, gram_counts)]
+        gram_starts = ranges(self._segment_starts, gram_counts)
+        grams = window_hashes(self._words, self._gram_width)[gram_starts]
         self._lengths_by_gram = _Multimap(grams, np.repeat(lengths, gram_counts))
         self._segments_by_hash = {}
         for length, walks in self._walks.items():
@@ -187,14 +189,15 @@ class BenchmarkIndex:
             if not stretches or start - margin > stretches[-1][1]:
                 stretches.append([max(start - margin, 0), 0])
             stretches[-1][1] = start + len(pattern) + margin
-        matches = ((first, closest_match(pattern, words[first:stop].tolist())) for first, stop in stretches)
-        return min((edits, first + end) for first, (edits, end) in matches)
+        matches = (closest_match(pattern, words[first:stop].tolist()) for first, stop in stretches)
+        return min((edits, first + end) for (first, _), (edits, end) in zip(stretches, matches))
 
 
 def _windows(words: np.ndarray, starts: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
     """The `length` words from each start as 32-bit symbols, padded from its end on."""
     places = starts[:, None] + np.arange(length)
-    return np.where(places < ends[:, None], words.take(places, mode="clip").astype(np.uint32), PADDING)
+    symbols = words.take(places, mode="clip").astype(np.uint32)
+    return np.where(places < ends[:, None], symbols, PADDING)
 
 
 class _Multimap:
@@ -214,5 +217,6 @@ class _Multimap:
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each place in `hashes` with each of its values, in the order of the places."""
         places = np.flatnonzero(self._maybe.take((hashes >> self._shift).view(np.int64)))
-        first, stop = (self._hashes.searchsorted(hashes[places], side) for side in ("left", "right"))
+        likely = hashes[places]
+        first, stop = (self._hashes.searchsorted(likely, side) for side in ("left", "right"))
         return np.repeat(places, stop - first), self._values[ranges(first, stop - first)]

@@ -241,7 +241,7 @@ def _count_counts(spark: SparkSession, model: LanguageModel) -> list[tuple[int,
         .where("id <= last")
         .select(F.col("at") + 1, "id")
     )
-    by_count = (F.sum(F.when(F.least("n", F.lit(5)) == n, F.col("grams")).otherwise(0)) for n in range(1, 6))
+    by_count = (F.expr(f"sum(if(least(n, 5) = {count}, grams, 0))") for count in range(1, 6))
     spectra = (
         shards.mapInArrow(spectrum, "order long, n long, grams long")
         .groupBy("order")

@@ -118,7 +118,8 @@ SENTENCES = {
     "bsd_advertising": "all advertising materials mentioning features or use of this software",
     "bsd_endorsement": "be used to endorse or promote products derived from this software without "
     "specific prior written permission",
-    "bsd_as_is": "this software is provided by .{1,100} as is and any express or implied warranties",
+    "bsd_as_is": "this software is provided by .{1,100} as is and any express or implied "
+    "warranties",
     "isc_grant": "permission to use copy modify and(?: or)? distribute this software for any "
     "purpose with or without fee is hereby granted",
     "isc_as_is": "the software is provided as is and .{1,60} disclaims? all warranties",

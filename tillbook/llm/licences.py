@@ -43,11 +43,11 @@ def scan_licences(
         has_one = F.arrays_overlap(licences, names.cast("array<string>"))
         strictest = F.when(has_one, level).otherwise(strictest)
 
-    added = {"licence_sentences": sentences, "licences": licences}
     return (
         docs.withColumn(sentences, _sentence_identifiers(text_of(text_column)))
         .withColumn(licences, F.array_sort(F.array_distinct(found)))
-        .withColumns({name: F.col(own) for name, own in added.items()} | {"licence_terms": strictest})
+        .withColumns({"licence_sentences": F.col(sentences), "licences": F.col(licences)})
+        .withColumn("licence_terms", strictest)
         .drop(sentences, licences)
     )
 

@@ -72,8 +72,8 @@ class Similarity(NamedTuple):
         """The members of a tile that are in a pair with `matches` collisions, and ``partners``.
 
         Each ``probe`` is held against the others, skipping those of its own ``label`` and those
-        too different in size. If both of a pair are ``open``, and so probe in some tile, the smaller
-        node does. A probe with a ``prefix`` of coordinates takes only the pairs whose first
+        too different in size. If both of a pair are ``open``, and so probe in some tile, the
+        smaller node does. A probe with a ``prefix`` of coordinates takes only the pairs whose first
         collision is at one of its ``places``; any other belongs to another tile.
         """
         nodes, labels, sizes, probes, is_open = (
@@ -112,7 +112,8 @@ class Similarity(NamedTuple):
             last_held_by[shingles[bounds[at] : bounds[at + 1]]] = at
             theirs = shingles[ranges(bounds[others], sizes[others])]
             shared = sums(last_held_by[theirs] == at, bounds_of(sizes[others]))
-            for other in others[100 * shared >= self.percent * (sizes[at] + sizes[others] - shared)]:
+            either = sizes[at] + sizes[others] - shared
+            for other in others[100 * shared >= self.percent * either]:
                 if labels[other] != labels[at]:
                     links.append((nodes[at], nodes[other]))
                     labels[labels == labels[other]] = labels[at]

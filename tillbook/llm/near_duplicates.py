@@ -93,7 +93,7 @@ def _classes(
     others = _links(_list_tiles(scratch, members), contenders, similarity)
     labels = connected_components(copies.union(anchored).union(others))
 
-    rows = sketches.select("row", "node", "n_shingles").join(broadcast_if_few(labels), "node", "left")
+    rows = sketches.join(broadcast_if_few(labels), "node", "left")
     first = F.min(F.struct(F.col("row.id").isNull(), "row", "node")).alias("first")
     leaders = scratch.keep(rows.where("label IS NOT NULL").groupBy("label").agg(first))
     # Rows without links join by their own node, so that they don't meet in one task.
@@ -130,7 +130,8 @@ def _prefixes(scratch: Scratch, sketches: DataFrame, matches: int) -> DataFrame:
             (COORDINATES - F.sum(1 - 1 / F.col("n"))).alias("rarity"),
         )
         .where(F.size("lists") >= matches)
-        .select("node", "rarity", F.slice("lists.key", 1, F.size("lists") - matches + 1).alias("prefix"))
+        .withColumn("prefix", F.slice("lists.key", 1, F.size("lists") - matches + 1))
+        .drop("lists")
     )
 
 

@@ -88,7 +88,7 @@ def _score_in_place(docs: DataFrame, model: LanguageModel, text_column: str) ->
 
 
 def _score_at_shards(docs: DataFrame, model: LanguageModel, text_column: str) -> DataFrame:
-    """Each portion of texts asks every shard once for its distinct n-grams, however hot they are."""
+    """Each portion of texts asks the shards once for each distinct n-gram, however hot it is."""
     words = model.words()
     row, portion, ids = (unused_name() for _ in range(3))
 
@@ -107,7 +107,7 @@ def _score_at_shards(docs: DataFrame, model: LanguageModel, text_column: str) ->
             [
                 {"portion": key[0].as_py(), "n": n, "shard": shard, "data": keys[run].tobytes()}
                 for n in range(1, model.order + 1)
-                for keys in [np.sort(np.unique(window_hashes(hashes, n)))]
+                for keys in [np.unique(window_hashes(hashes, n))]
                 for shard, run in model.grams(n).runs(keys)
             ]
         )

@@ -1,8 +1,8 @@
 """Each operator applied, with its production settings, to the tables of a corpus folder.
 
 The folder holds ``documents``, ``pages``, ``labels`` and ``benchmark``, each as a Parquet file or
-folder ``<name>.parquet``. A job that writes files takes an `output` folder; without one it makes
-a trial run into a new folder under ``spark.checkpoint.dir``.
+folder ``<name>.parquet``. A job that writes files takes a new `folder` for them; without one
+it makes a trial run under ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -54,17 +54,18 @@ def stated_sql(name: str) -> str:
 
 def token_counts(spark: SparkSession, corpus_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Each document's bytes and tokens, and whether it is over the token limit."""
-    counted = count_tokens(_documents(spark, corpus_dir), tokenizer_path(BYTE_TOKENIZER, tokenizers))
+    tokenizer = tokenizer_path(BYTE_TOKENIZER, tokenizers)
+    counted = count_tokens(_documents(spark, corpus_dir), tokenizer)
     over_limit = (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit")
     return counted.select("doc_id", "n_bytes", "n_tokens", over_limit)
 
 
-def archived_pages(spark: SparkSession, corpus_dir: str, output: str | None = None) -> DataFrame:
+def archived_pages(spark: SparkSession, corpus_dir: str, folder: str | None = None) -> DataFrame:
     """Archive the pages as WARC, and describe each capture as it is read back from the files.
 
     A revisit has the size and digest of the payload in the response that it ``refers_to``.
     """
-    folder = output or new_folder(spark, "archives")
+    folder = folder or new_folder(spark, "archives")
     write_archives(read_table(spark, corpus_dir, "pages"), folder, UNKNOWN_CAPTURE_TIME)
     fields = F.when(F.col("record_type") == "metadata", F.col("payload").cast("string"))
     records = read_records(spark, folder).select(
@@ -111,11 +112,11 @@ def packed_pieces(spark: SparkSession, corpus_dir: str, tokenizers: str | None =
 
 
 def language_model_scores(
-    spark: SparkSession, corpus_dir: str, output: str | None = None
+    spark: SparkSession, corpus_dir: str, folder: str | None = None
 ) -> DataFrame:
     """Train a trigram model on six documents in seven, and score all of them with it."""
     docs = _documents(spark, corpus_dir).withColumn("held_out", _held_out(folds=7))
-    model = train_language_model(docs.where("NOT held_out"), output or new_folder(spark, "model"))
+    model = train_language_model(docs.where("NOT held_out"), folder or new_folder(spark, "model"))
     return score_texts(docs, model).select(
         "doc_id",
         "held_out",
@@ -179,10 +180,10 @@ def document_licences(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def stored_tokens(
-    spark: SparkSession, corpus_dir: str, output: str | None = None, tokenizers: str | None = None
+    spark: SparkSession, corpus_dir: str, folder: str | None = None, tokenizers: str | None = None
 ) -> DataFrame:
     """Write the documents as token files, and give each one's place and checksum as read back."""
-    folder = output or new_folder(spark, "tokens")
+    folder = folder or new_folder(spark, "tokens")
     tokenizer = tokenizer_path(BYTE_TOKENIZER, tokenizers)
     write_token_files(_documents(spark, corpus_dir), folder, tokenizer, END_ID)
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", _checksum())

@@ -113,8 +113,9 @@ def _pack(columns: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
     stream, parts = compressor.compressobj(sum(widths) * columns.shape[1]), [bytes(widths)]
     for column, width in zip(columns, widths):
         for plane in column.view(np.uint8).reshape(-1, 8).T[:width]:
-            # Ending the block gives each plane an entropy code of its own.
-            parts += [stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+            parts.append(stream.compress(plane.tobytes()))
+            # The flush gives each plane an entropy code of its own.
+            parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
     return b"".join([*parts, stream.flush()])
 
 

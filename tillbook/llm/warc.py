@@ -113,11 +113,9 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
 def _revisits(scratch: Scratch, digests: DataFrame) -> DataFrame:
     """The ``original`` of each ``capture`` that repeats a payload. No payload is shuffled here."""
     digests = scratch.keep(digests)
-    originals = scratch.keep(
-        digests.groupBy("digest")
-        .agg(F.max(F.struct("page_id", "capture", "url")).alias("original"), F.count("*").alias("n"))
-        .where("n > 1")
-    )
+    original = F.max(F.struct("page_id", "capture", "url")).alias("original")
+    payloads = digests.groupBy("digest").agg(original, F.count("*").alias("n"))
+    originals = scratch.keep(payloads.where("n > 1"))
     copies = digests.join(originals, "digest").where("capture != original.capture")
     return copies.select("capture", "original").distinct()
 
