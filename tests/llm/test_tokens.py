@@ -22,8 +22,8 @@ from tillbook.llm.token_files import TokenFile, read_token_files, write_token_fi
 from tillbook.llm.tokenizing import Encoder, tokenizer_path
 from tillbook.storage.files import open_file
 
-FRAGMENTS = [*" \n\t\r\x1c\x85   　'.1aŹΣ中🙂", " ", "'s", "the", "<|endoftext|>"]
-library, counter = cache(Tokenizer.from_file), cache(TokenCounter)
+FRAGMENTS = [*" \n\t\r\x1c\x85   　'.*1aŹΣ中🙂", " ", "'s", "the", "\0 a\1", "<|endoftext|>"]
+library, counter, encoder = map(cache, (Tokenizer.from_file, TokenCounter, Encoder))
 
 
 def ids_of(file, text):
@@ -46,9 +46,13 @@ def test_the_lowest_rank_merges_first_and_the_leftmost_among_equals():
 
 @settings(deadline=None, max_examples=300)
 @given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1))
-def test_counts_equal_the_librarys_for_any_text(tokenizer_file, texts):
+def test_counts_and_ids_equal_the_librarys_for_any_text(tokenizer_file, texts):
     counts = counter(tokenizer_file).describe(pa.array(texts))["n_tokens"]
     assert counts.tolist() == [len(ids_of(tokenizer_file, text)) for text in texts]
+    encoded = encoder(tokenizer_file, 2).describe(pa.array(texts))["ids"].to_pylist()
+    assert [np.frombuffer(ids, "<u2").tolist() for ids in encoded] == [
+        [*ids_of(tokenizer_file, text), 2] for text in texts
+    ]
 
 
 def test_every_odd_row_is_counted_without_a_shuffle(spark, plan_of):

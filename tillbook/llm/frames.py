@@ -7,7 +7,8 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -68,6 +69,19 @@ def annotate(rows: DataFrame, text_column: str, columns: str, describe: Describe
     return with_fields(rows, described.asNondeterministic()(text_of(text_column)))
 
 
+def once_per_worker(spark: SparkSession, describe: Describe) -> Describe:
+    """`describe`, which is of a fixed size, with one copy and cache for all tasks of a worker."""
+    # Spark would pickle the value by the names of its classes, which executors needn't have.
+    shared = spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(describe)})
+
+    def describe_with_own_copy(texts: pa.Array) -> Mapping[str, object]:
+        if "describe" not in shared.value:
+            shared.value["describe"] = cloudpickle.loads(shared.value["pickled"])
+        return shared.value["describe"](texts)
+
+    return describe_with_own_copy
+
+
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
     """Have a stored table of narrow rows broadcast if it is short, and shuffled otherwise."""
     return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tillbook.llm.arrays import sums
-from tillbook.llm.frames import annotate
+from tillbook.llm.frames import annotate, once_per_worker
 from tillbook.llm.tokenizing import ChunkMemo, load_tokenizer
 
 # Settings of a tokenizer file under which a count doesn't follow from the merges alone.
@@ -35,8 +35,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, text_column: str = "text"
     texts count 0 and 0. Long texts are counted whole, repeated rows each get their count, and
     columns of these two names are replaced.
     """
-    counter = TokenCounter(tokenizer_file)
-    return annotate(docs, text_column, "n_bytes long, n_tokens long", counter.describe)
+    describe = once_per_worker(docs.sparkSession, TokenCounter(tokenizer_file).describe)
+    return annotate(docs, text_column, "n_bytes long, n_tokens long", describe)
 
 
 def count_merges(symbols: list[str | None], ranks: Mapping[tuple[str, str], int]) -> int:

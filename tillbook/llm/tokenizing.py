@@ -1,7 +1,7 @@
 """Token ids from a ``tokenizers`` file, at a fraction of the cost of encoding text by text.
 
-Texts are cut into *chunks*, a word with the white space before it, at places that no token can
-span. Most chunks of a corpus are repeats, so a task encodes each only once.
+Texts are cut into *chunks*, mostly a word with the white space before it, at places that no token
+can span. Most chunks of a corpus are repeats, so a worker encodes each only once.
 """
 
 from __future__ import annotations
@@ -15,19 +15,24 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from tillbook.llm.arrays import Parts, binary_of, bounds_of, bytes_of
-from tillbook.llm.frames import annotate
+from tillbook.llm.frames import annotate, once_per_worker
 from tillbook.storage.files import open_file
 
-# A task forgets its chunks when they take about this much memory.
-MEMO_BYTES = 128 * 2**20
+# A worker forgets its chunks when they take about this much memory.
+MEMO_BYTES = 200 * 2**20
 _BYTES_PER_ENTRY = 130
 _BYTES_PER_CHARACTER = 4
 
 # The first bytes in UTF-8 of the white space beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
+_MARKS_AFTER_WORDS = b".,;:!?#$%&*"
+
+# Parts chunks that are encoded in one call. No chunk can hold it, since it has a cut inside.
+_SEPARATOR = "\0 a\1"
+
 # A tokenizer that looks across the cuts gives this text other ids than it gives its chunks.
-_PROBE = "It's 10 o'clock.\nNew  York,\n\n  of the\tin a (b) 1 000 ?\n \n'll é 中 文 x\n"
+_PROBE = "It's 10 o'clock.\nNo! e.g. a.com I*R &c; New  York,\n\n  of the\tin a (b) 1 000 ?\n \n'll é 中 文 x\n"
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -45,7 +50,7 @@ def load_tokenizer(path: str) -> Tokenizer:
 
 
 def cut_into_chunks(texts: pa.Array) -> Parts:
-    """Cut before each space that a word follows, and before each line feed that follows a word."""
+    """Cut before a space that a word follows, and before a line feed or mark that follows one."""
     data, bounds = bytes_of(texts)
     before, after = data[:-1], data[1:]
     cut = np.zeros(len(data) + 1, bool)
@@ -53,6 +58,9 @@ def cut_into_chunks(texts: pa.Array) -> Parts:
     for lead in _WIDE_SPACE_LEADS:
         cut[:-2] &= after != lead
     cut[1:-1] |= (after == ord("\n")) & (before > ord(" ")) & (before <= ord("~"))
+    is_mark = np.logical_or.reduce([after == mark for mark in _MARKS_AFTER_WORDS])
+    lowered = before | 0x20
+    cut[1:-1] |= is_mark & (lowered >= ord("a")) & (lowered <= ord("z"))
     cut[bounds] = True
     cuts = np.flatnonzero(cut)
     chunks = binary_of(data, cuts).dictionary_encode()
@@ -61,18 +69,20 @@ def cut_into_chunks(texts: pa.Array) -> Parts:
 
 
 class ChunkMemo:
-    """Remembers a value for each chunk that a task has met, within a bounded memory.
+    """Remembers a value for each chunk that it has met, within a bounded memory.
 
     For a tokenizer whose tokens may span the cuts, each whole text is one chunk.
     """
 
     def __init__(self, tokenizer: Tokenizer):
-        probe = cut_into_chunks(pa.array([_PROBE]))
+        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        probe = " ".join([_PROBE, *added, "end"])
+        parts = cut_into_chunks(pa.array([probe]))
         whole, *chunks = (
             tokenizer.encode(text, add_special_tokens=False).ids
-            for text in (_PROBE, *probe.spread(probe.distinct))
+            for text in (probe, *parts.spread(parts.distinct))
         )
-        self._may_cut = whole == [token for chunk in chunks for token in chunk]
+        self.may_cut = whole == [token for chunk in chunks for token in chunk]
         self._values: dict[str, object] = {}
         self._bytes = 0
 
@@ -82,16 +92,18 @@ class ChunkMemo:
         """The chunks of `texts` and a value for each distinct one; `compute` gets the new ones."""
         if self._bytes > MEMO_BYTES:
             self._values, self._bytes = {}, 0
-        if self._may_cut:
+        if self.may_cut:
             chunks = cut_into_chunks(texts)
         else:
             chunks = Parts(np.arange(len(texts)), texts, np.arange(len(texts) + 1))
         distinct = chunks.distinct.to_numpy(zero_copy_only=False).tolist()
-        known = self._values
-        new = [chunk for chunk in distinct if chunk not in known]
-        known.update(zip(new, compute(new), strict=True))
+        values = list(map(self._values.get, distinct))
+        unknown = [at for at, value in enumerate(values) if value is None]
+        new = [distinct[at] for at in unknown]
+        for at, chunk, value in zip(unknown, new, list(compute(new)), strict=True):
+            values[at] = self._values[chunk] = value
         self._bytes += _BYTES_PER_ENTRY * len(new) + _BYTES_PER_CHARACTER * sum(map(len, new))
-        return chunks, [known[chunk] for chunk in distinct]
+        return chunks, values
 
 
 class Encoder:
@@ -103,12 +115,16 @@ class Encoder:
         self._end_id = end_id
         self.id_count = max(end_id, *self._tokenizer.get_vocab().values()) + 1
         self.id_type = np.dtype("<u2" if self.id_count <= 2**16 else "<u4")
+        if self._memo.may_cut:
+            self._tokenizer.add_special_tokens([_SEPARATOR])
 
     def encode(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
         """Add ``n_tokens`` and ``ids``, a binary value that holds the ids as `id_type`."""
-        return annotate(docs, text_column, "n_tokens long, ids binary", self._describe)
+        describe = once_per_worker(docs.sparkSession, self.describe)
+        return annotate(docs, text_column, "n_tokens long, ids binary", describe)
 
-    def _describe(self, texts: pa.Array) -> dict:
+    def describe(self, texts: pa.Array) -> dict:
+        """The number of ids of each text, and the ids."""
         chunks, ids = self._memo.look_up(texts, self._encode_chunks)
         data, chunk_bounds = bytes_of(pa.array(ids, pa.large_binary()).take(chunks.codes))
         bounds = chunk_bounds[chunks.bounds] // self.id_type.itemsize
@@ -117,9 +133,18 @@ class Encoder:
         return {"n_tokens": counts, "ids": binary_of(ended, bounds_of(counts))}
 
     def _encode_chunks(self, chunks: list[str], per_call: int = 256) -> Iterable[bytes]:
+        if not self._memo.may_cut:
+            yield from (self._ids_of(text).astype(self.id_type).tobytes() for text in chunks)
+            return
+        separator = self._tokenizer.token_to_id(_SEPARATOR)
         for first in range(0, len(chunks), per_call):
-            some = chunks[first : first + per_call]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            bounds = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
-            ids = binary_of(np.array(encoding.ids, self.id_type), bounds)
-            yield from ids.to_numpy(zero_copy_only=False)
+            ids = self._ids_of(_SEPARATOR.join(["", *chunks[first : first + per_call], ""]))
+            cuts = np.flatnonzero(ids == separator)
+            own = binary_of(np.delete(ids, cuts).astype(self.id_type), cuts - np.arange(len(cuts)))
+            yield from own.to_numpy(zero_copy_only=False)
+
+    def _ids_of(self, text: str) -> np.ndarray:
+        # Spark gives a task one core, so the library's own threads would only compete.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, np.uint32)
