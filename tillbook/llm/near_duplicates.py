@@ -23,8 +23,9 @@ from tillbook.llm.minhash import COORDINATES, Similarity
 from tillbook.operators.graph import connected_components
 from tillbook.storage.scratch import Scratch, materialize
 
-# A tile compares about so many texts with as many others.
+# A tile compares about so many texts with as many others. A very long text counts as several.
 TILE_SIDE = 100
+SHINGLES_PER_TEXT = 10_000
 
 
 def near_duplicate_classes(
@@ -87,12 +88,18 @@ def _classes(
     prefixes = scratch.keep(_prefixes(scratch, distinct, similarity.matches))
     contenders = scratch.keep(_contenders(scratch, texts, sketches, prefixes, similarity))
 
-    nodes = scratch.keep(_with_anchors(scratch, prefixes))
+    weight = F.ceil(F.col("n_shingles") / SHINGLES_PER_TEXT).alias("weight")
+    weights = contenders.select("node", weight)
+    nodes = scratch.keep(_with_anchors(scratch, prefixes).join(weights, "node"))
     anchored = scratch.keep(_links(_anchor_tiles(scratch, nodes), contenders, similarity))
     members = scratch.keep(_members_of_mixed_lists(scratch, nodes, anchored))
     others = _links(_list_tiles(scratch, members), contenders, similarity)
-    labels = connected_components(copies.union(anchored).union(others))
+    return _with_leaders(scratch, sketches, copies.union(anchored).union(others))
 
+
+def _with_leaders(scratch: Scratch, sketches: DataFrame, links: DataFrame) -> DataFrame:
+    """Each row with the id of the first row of its class, and whether it is that row."""
+    labels = connected_components(links)
     rows = sketches.join(broadcast_if_few(labels), "node", "left")
     first = F.min(F.struct(F.col("row.id").isNull(), "row", "node")).alias("first")
     leaders = scratch.keep(rows.where("label IS NOT NULL").groupBy("label").agg(first))
@@ -149,8 +156,8 @@ def _contenders(
     return detailed.drop("row", "text")
 
 
-def _blocks(count: Column | str) -> Column:
-    return F.ceil(F.try_divide(count, F.lit(TILE_SIDE)))
+def _blocks(weight: Column) -> Column:
+    return F.ceil(weight / TILE_SIDE)
 
 
 def _block_of_node(blocks: str) -> Column:
@@ -171,8 +178,9 @@ def _with_anchors(scratch: Scratch, prefixes: DataFrame) -> DataFrame:
 
 def _anchor_tiles(scratch: Scratch, nodes: DataFrame) -> DataFrame:
     """Tiles in which each anchor probes a block of the nodes that have chosen it."""
-    choices = nodes.selectExpr("node", "anchor.node AS anchor").where("node != anchor")
-    followings = scratch.keep(choices.groupBy("anchor").agg(_blocks(F.count("*")).alias("blocks")))
+    choices = nodes.selectExpr("node", "weight", "anchor.node AS anchor").where("node != anchor")
+    blocks = _blocks(F.sum("weight")).alias("blocks")
+    followings = scratch.keep(choices.groupBy("anchor").agg(blocks))
     probes = followings.select("anchor", _each_block("blocks"), "anchor", F.lit(True))
     targets = choices.join(followings, "anchor").select(
         "anchor", _block_of_node("blocks"), "node", F.lit(False)
@@ -211,7 +219,7 @@ def _members_of_mixed_lists(scratch: Scratch, nodes: DataFrame, anchored: DataFr
         entries.join(broadcast_if_few(scratch.keep(lists.dropna())), "key")
         .groupBy("hub", "node", "label")
         .agg(F.collect_list("place").alias("places"))
-        .join(nodes.select("node", coordinates.alias("prefix")), "node")
+        .join(nodes.select("node", "weight", coordinates.alias("prefix")), "node")
     )
 
 
@@ -220,7 +228,7 @@ def _list_tiles(scratch: Scratch, members: DataFrame) -> DataFrame:
 
     The nodes outside the hub's largest class are *open*: they probe all others.
     """
-    class_sizes = members.groupBy("hub", "label").agg(F.count("*").alias("n"))
+    class_sizes = members.groupBy("hub", "label").agg(F.sum("weight").alias("n"))
     hubs = class_sizes.groupBy("hub").agg(
         F.max(F.struct("n", "label"))["label"].alias("largest"),
         _blocks(F.sum("n") - F.max("n")).alias("open_blocks"),
