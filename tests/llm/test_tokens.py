@@ -22,7 +22,7 @@ from tillbook.llm.token_files import TokenFile, read_token_files, write_token_fi
 from tillbook.llm.tokenizing import Encoder, tokenizer_path
 from tillbook.storage.files import open_file
 
-FRAGMENTS = [*" \n\t\r\x1c\x85   　'.*1aŹΣ中🙂", " ", "'s", "the", "\0 a\1", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x1c\x85\u00a0\u1680\u2003\u3000'.*1aZ\u0301Σ中🙂", " ", "'s", "the", "\0 a\1", "<|endoftext|>"]
 library, counter, encoder = map(cache, (Tokenizer.from_file, TokenCounter, Encoder))
 
 
@@ -73,7 +73,8 @@ def test_a_tokenizer_that_merges_at_random_is_refused(tmp_path):
 
 def test_a_tokenizer_that_looks_across_words_gets_whole_texts(spark, tmp_path):
     file = altered_tokenizer(tmp_path, pre_tokenizer={"add_prefix_space": True})
-    encoded = Encoder(file, end_id=70_000).encode(documents(spark, [(1, "two\nlines here")])).first()
+    docs = documents(spark, [(1, "two\nlines here")])
+    encoded = Encoder(file, end_id=70_000).encode(docs).first()
     assert np.frombuffer(encoded.ids, "<u4").tolist() == [*ids_of(file, encoded.text), 70_000]
 
 
@@ -125,7 +126,8 @@ def test_token_files_return_every_odd_row_in_order(spark, tmp_path):
         doc_id, ids = row
         return doc_id is not None, doc_id or 0, zlib.crc32(ids.astype("<u2").tobytes())
 
-    rows = sorted(((n, np.array([*ids_of(file, text), 2], "<u4")) for n, text in ODD_ROWS), key=place)
+    rows = [(doc_id, np.array([*ids_of(file, text), 2], "<u4")) for doc_id, text in ODD_ROWS]
+    rows.sort(key=place)
     starts = itertools.accumulate((len(ids) for _, ids in rows), initial=0)
     assert sorted(read_token_files(spark, str(folder)).collect(), key=lambda row: row.start) == [
         (doc_id, start, len(ids), ids.tobytes()) for (doc_id, ids), start in zip(rows, starts)

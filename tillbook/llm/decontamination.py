@@ -11,6 +11,7 @@ from __future__ import annotations
 import string
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import binary_of, bytes_of, ranges, split_words, window_hashes
 from tillbook.llm.cgk import PADDING, Walks, closest_match
-from tillbook.llm.frames import annotate, text_of, type_of, unused_name
+from tillbook.llm.frames import annotate, once_per_worker, text_of, type_of, unused_name
 from tillbook.storage.scratch import materialize
 
 # A longer item is indexed in segments. If the whole is close enough, so is one of them.
@@ -86,16 +87,17 @@ def find_leaks(
     for number, column in enumerate(found):
         block = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(passes)) == number).toArrow()
         index = BenchmarkIndex(block["id"].to_pylist(), block["text"].combine_chunks(), tolerance)
-        docs = annotate(
-            materialize(docs) if number else docs,
-            text_column,
-            f"{column} array<{leak}>",
-            lambda texts, column=column, index=index: {column: index.search(texts)},
-        )
+        describe = once_per_worker(docs.sparkSession, partial(_search, index, column))
+        docs = materialize(docs) if number else docs
+        docs = annotate(docs, text_column, f"{column} array<{leak}>", describe)
     leaks = F.sort_array(F.concat(*found))
     return docs.withColumns({"contaminated": F.size(leaks) > 0, "leaks": leaks}).drop(*found)
 
 
+def _search(index: BenchmarkIndex, column: str, texts: pa.Array) -> dict:
+    return {column: index.search(texts)}
+
+
 def normalised_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A hash of each lower-cased run of letters and digits, and the texts' bounds."""
     data, bounds = bytes_of(texts)

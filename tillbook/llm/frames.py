@@ -52,8 +52,7 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 def annotate(rows: DataFrame, text_column: str, columns: str, describe: Describe) -> DataFrame:
     """Add the `columns`, given as DDL, that `describe` returns by name for a portion of texts.
 
-    Only the text travels to Python, and nothing is shuffled. Each task has its own copy of
-    `describe`, which may thus keep a cache.
+    Only the text travels to Python, and nothing is shuffled.
     """
     schema = StructType.fromDDL(columns)
     fields = list(to_arrow_type(schema))
@@ -70,7 +69,7 @@ def annotate(rows: DataFrame, text_column: str, columns: str, describe: Describe
 
 
 def once_per_worker(spark: SparkSession, describe: Describe) -> Describe:
-    """`describe`, which is of a fixed size, with one copy and cache for all tasks of a worker."""
+    """`describe`, which is of bounded size, with one copy and cache for all tasks of a worker."""
     # Spark would pickle the value by the names of its classes, which executors needn't have.
     shared = spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(describe)})
 

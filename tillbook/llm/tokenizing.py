@@ -32,7 +32,10 @@ _MARKS_AFTER_WORDS = b".,;:!?#$%&*"
 _SEPARATOR = "\0 a\1"
 
 # A tokenizer that looks across the cuts gives this text other ids than it gives its chunks.
-_PROBE = "It's 10 o'clock.\nNo! e.g. a.com I*R &c; New  York,\n\n  of the\tin a (b) 1 000 ?\n \n'll é 中 文 x\n"
+_PROBE = (
+    "It's 10 o'clock.\nNo! e.g. a.com I*R &c; New  York,"
+    "\n\n  of the\tin a (b) 1 000 ?\n \n'll é 中 文 x\n"
+)
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
