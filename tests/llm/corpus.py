@@ -28,7 +28,8 @@ ODD_ROWS = [
     (3, "One"),
     (4, LONG_TEXT),
     (5, "ab" * 5000),
-    (6, "It's  <|endoftext|> 1234 we'll\n\n  x\u00a0 y \u3000z\u2028\n \x1c\x85 e\u0301 中文 🙂 \x00 \n"),
+    (6, "It's  <|endoftext|> 1234 we'll"),
+    (6, "so\n\n  x\u00a0 y \u3000z\u2028\n \x1c\x85 e\u0301 中文 🙂 \x00 \n"),
     (7, "ÉTÉ été A a\n#1 & <b>\n\n \nsame line\nsame line\n same line\n \n"),
     (8, prose(8, 60)),
     (8, prose(8, 60)),

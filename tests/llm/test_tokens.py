@@ -22,7 +22,8 @@ from tillbook.llm.token_files import TokenFile, read_token_files, write_token_fi
 from tillbook.llm.tokenizing import Encoder, tokenizer_path
 from tillbook.storage.files import open_file
 
-FRAGMENTS = [*" \n\t\r\x1c\x85\u00a0\u1680\u2003\u3000'.*1aZ\u0301Σ中🙂", " ", "'s", "the", "\0 a\1", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x1c\x85\u00a0\u1680\u2003\u3000'.*1aZ\u0301Σ中🙂"]
+FRAGMENTS += [" ", "'s", "the", "\0 a\1", "<|endoftext|>"]
 library, counter, encoder = map(cache, (Tokenizer.from_file, TokenCounter, Encoder))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import (
     binary_of,
+    bounds_of,
     bytes_of,
     in_repeated_window,
     owners,
@@ -38,9 +39,15 @@ _BYTE_KINDS = (
 )
 LINE_FEATURES = len(_BYTE_KINDS) + 11
 
+# Shares in a few words are mostly chance, so the features of a line of this length count half.
+_HALF_TRUSTED_CHARS = 400
+
 # So many labelled documents are strung into one training chain.
 _DOCUMENTS_PER_CHAIN = 4
 
+# Keeps a feature that hardly varies in the sample from being blown up.
+_MIN_SPREAD = 0.05
+
 
 class Lines(NamedTuple):
     """The lines of many texts: a row of features and a length each, and the texts' bounds."""
@@ -60,7 +67,7 @@ class QualityModel(NamedTuple):
     def describe(self, texts: pa.Array) -> dict:
         """The probability that each line is good, and its mean per text, weighted by length."""
         features, lengths, bounds = describe_lines(texts)
-        good = self.crf.marginals(_in_context((features - self.mean) / self.spread, bounds), bounds)
+        good = self.crf.marginals(_in_context(features, bounds, self.mean, self.spread), bounds)
         good_chars = np.bincount(owners(bounds), good * lengths, len(texts))
         return {
             "score": np.minimum(good_chars / np.maximum(sums(lengths, bounds), 1), 1.0),
@@ -73,7 +80,7 @@ def train_quality_model(
     labels: DataFrame,
     max_documents: int = 8000,
     max_lines: int = 150_000,
-    penalty: float = 1.0,
+    penalty: float = 0.2,
     id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "quality",
@@ -117,7 +124,10 @@ def score_quality(docs: DataFrame, model: QualityModel, text_column: str = "text
 
 
 def describe_lines(texts: pa.Array) -> Lines:
-    """Features of the form of each line that holds a word. None is tied to a language."""
+    """Features of the form of each line that holds a word. None is tied to a language.
+
+    The last one tells how far the others can be trusted.
+    """
     lines = split_lines(texts)
     written = pc.ascii_trim_whitespace(lines.distinct).take(lines.codes)
     data, byte_bounds = bytes_of(written)
@@ -131,6 +141,8 @@ def describe_lines(texts: pa.Array) -> Lines:
     stutters = np.diff(words.codes, prepend=-1) == 0
     stutters[words.bounds[:-1]] = False
     line_of_distinct, _ = value_counts(words.codes, words.bounds)
+    # A missing stop marks a short line as a menu entry or the like, but says little of a long one.
+    is_unfinished = ~np.isin(data[byte_bounds[1:] - 1], list(b".?!\"'"))
     columns = [
         *np.sqrt(_byte_kinds(data, byte_bounds) / np.diff(byte_bounds)),
         np.log1p(lengths),
@@ -142,8 +154,8 @@ def describe_lines(texts: pa.Array) -> Lines:
         share(in_repeated_window(words.codes, words.bounds[lines.bounds], 4)),
         np.bincount(line_of_distinct, minlength=len(written)) / words.counts,
         repeats_earlier(lines.codes, lines.bounds),
-        pc.utf8_is_upper(pc.utf8_slice_codeunits(written, 0, 1)).to_numpy(zero_copy_only=False),
-        np.isin(data[byte_bounds[1:] - 1], list(b".?\"'")),
+        is_unfinished / words.counts,
+        lengths / (lengths + _HALF_TRUSTED_CHARS),
     ]
     return Lines(np.column_stack(columns).astype(np.float32), lengths, lines.bounds)
 
@@ -158,12 +170,17 @@ def _byte_kinds(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.array([np.diff(np.searchsorted(found, bounds)) for found in places])
 
 
-def _in_context(features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Each line's features, those of the lines before and after it in its chain, and a constant."""
-    before, after = np.roll(features, 1, axis=0), np.roll(features, -1, axis=0)
-    filled = np.diff(bounds) > 0
-    before[bounds[:-1][filled]] = 0
-    after[bounds[1:][filled] - 1] = 0
+def _in_context(
+    features: np.ndarray, bounds: np.ndarray, mean: np.ndarray, spread: np.ndarray
+) -> np.ndarray:
+    """Each line's standardised features, those of the lines before and after it, and a constant.
+
+    At the start and end of a text, the line itself stands in for the neighbour that it lacks.
+    """
+    features = (features - mean) / spread * features[:, -1:]
+    lines, texts = np.arange(len(features)), owners(bounds)
+    before = features[np.maximum(lines - 1, bounds[texts])]
+    after = features[np.minimum(lines + 1, bounds[texts + 1] - 1)]
     return np.column_stack([features, before, after, np.ones(len(features))])
 
 
@@ -179,9 +196,11 @@ def _fit(sample: pa.Table, penalty: float) -> QualityModel:
     data, _ = bytes_of(sample["features"].combine_chunks())
     features = data.view(np.float32).reshape(-1, LINE_FEATURES)
     labels = np.repeat(sample["label"].to_numpy(), sample["n_lines"].to_numpy())
-    starts = sample["so_far"].to_numpy() - sample["n_lines"].to_numpy()
-    bounds = np.append(starts[::_DOCUMENTS_PER_CHAIN], len(features))
-    typical = features if len(features) else np.zeros((1, LINE_FEATURES), np.float32)
-    mean, spread = typical.mean(axis=0), np.maximum(typical.std(axis=0), 0.05)
-    crf = fit_chain_crf(_in_context((features - mean) / spread, bounds), labels, bounds, penalty)
+    bounds = bounds_of(sample["n_lines"].to_numpy())
+    chains = np.append(bounds[:-1:_DOCUMENTS_PER_CHAIN], len(features))
+    typical = features if len(features) else np.ones((1, LINE_FEATURES), np.float32)
+    mean = np.average(typical, axis=0, weights=typical[:, -1])
+    variance = np.average((typical - mean) ** 2, axis=0, weights=typical[:, -1])
+    spread = np.maximum(np.sqrt(variance), _MIN_SPREAD)
+    crf = fit_chain_crf(_in_context(features, bounds, mean, spread), labels, chains, penalty)
     return QualityModel(crf, mean, spread)
