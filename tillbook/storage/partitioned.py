@@ -135,7 +135,8 @@ class PartitionedTable:
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         rows = conform(rows, self.columns).hint("rebalance", *self.partition_by)
-        return rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        order = [*self.partition_by, *self.sort_by]
+        return rows.sortWithinPartitions(order) if self.sort_by else rows
 
     def _folder(self, name: str) -> str:
         levels = (f"{column}={value}" for column, value in zip(self.partition_by, name.split("/")))
