@@ -15,6 +15,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_ROWS, documents, in_any_order
+from tillbook.llm import arrays, tokenizing
 from tillbook.llm.huffman import HuffmanCode, code_lengths
 from tillbook.llm.queries import BYTE_TOKENIZER
 from tillbook.llm.token_counts import TokenCounter, count_merges, count_tokens
@@ -67,6 +68,15 @@ def test_every_odd_row_is_counted_without_a_shuffle(spark, plan_of):
     assert "Exchange" not in plan_of(count_tokens(spark.range(1).toDF("text"), file))
 
 
+def test_counts_survive_colliding_hashes_and_a_full_memory(monkeypatch):
+    monkeypatch.setattr(tokenizing, "MEMO_BYTES", 500)
+    monkeypatch.setattr(arrays, "xxh3_64_intdigest", len)
+    file = tokenizer_path(BYTE_TOKENIZER)
+    forgetful = TokenCounter(file)
+    for _, text in ODD_ROWS[1:]:
+        assert forgetful.describe(pa.array([text]))["n_tokens"] == len(ids_of(file, text))
+
+
 def test_a_tokenizer_that_merges_at_random_is_refused(tmp_path):
     with pytest.raises(ValueError, match="not a plain byte-level BPE"):
         TokenCounter(altered_tokenizer(tmp_path, model={"dropout": 0.5}))

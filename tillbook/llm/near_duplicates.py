@@ -93,7 +93,7 @@ def _classes(
     nodes = scratch.keep(_with_anchors(scratch, prefixes).join(weights, "node"))
     anchored = scratch.keep(_links(_anchor_tiles(scratch, nodes), contenders, similarity))
     members = scratch.keep(_members_of_mixed_lists(scratch, nodes, anchored))
-    others = _links(_list_tiles(scratch, members), contenders, similarity)
+    others = scratch.keep(_links(_list_tiles(scratch, members), contenders, similarity))
     return _with_leaders(scratch, sketches, copies.union(anchored).union(others))
 
 

@@ -7,7 +7,6 @@ import re
 from collections.abc import Iterator, Mapping
 from heapq import heapify, heappop, heappush
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -89,12 +88,12 @@ class TokenCounter:
         specials = sorted((re.escape(token["content"]) for token in added), key=len, reverse=True)
         self._special = re.compile("|".join(specials) or "(?!)")
         self._normalizer, self._pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
-        self._memo = ChunkMemo(tokenizer)
+        self._memo = ChunkMemo(tokenizer, pa.int64())
 
     def describe(self, texts: pa.Array) -> dict:
         """The bytes and tokens of each text."""
         chunks, counts = self._memo.look_up(texts, lambda new: map(self._count, new))
-        tokens = sums(np.array(counts, np.int64)[chunks.codes], chunks.bounds)
+        tokens = sums(chunks.spread(counts), chunks.bounds)
         return {"n_bytes": pc.binary_length(texts), "n_tokens": tokens}
 
     def _count(self, chunk: str) -> int:

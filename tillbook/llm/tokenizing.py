@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -19,9 +20,7 @@ from tillbook.llm.frames import annotate, once_per_worker
 from tillbook.storage.files import open_file
 
 # A worker forgets its chunks when they take about this much memory.
-MEMO_BYTES = 200 * 2**20
-_BYTES_PER_ENTRY = 130
-_BYTES_PER_CHARACTER = 4
+MEMO_BYTES = 48 * 2**20
 
 # The first bytes in UTF-8 of the white space beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
@@ -74,10 +73,12 @@ def cut_into_chunks(texts: pa.Array) -> Parts:
 class ChunkMemo:
     """Remembers a value for each chunk that it has met, within a bounded memory.
 
-    For a tokenizer whose tokens may span the cuts, each whole text is one chunk.
+    Chunks and values lie in flat arrays, at a quarter of the size of a dictionary. A chunk is found
+    through its hash and then compared. For a tokenizer whose tokens may span the cuts, each whole
+    text is one chunk.
     """
 
-    def __init__(self, tokenizer: Tokenizer):
+    def __init__(self, tokenizer: Tokenizer, value_type: pa.DataType):
         added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
         probe = " ".join([_PROBE, *added, "end"])
         parts = cut_into_chunks(pa.array([probe]))
@@ -86,27 +87,43 @@ class ChunkMemo:
             for text in (probe, *parts.spread(parts.distinct))
         )
         self.may_cut = whole == [token for chunk in chunks for token in chunk]
-        self._values: dict[str, object] = {}
-        self._bytes = 0
+        self._value_type = value_type
+        self._forget()
 
     def look_up(
         self, texts: pa.Array, compute: Callable[[list[str]], Iterable]
-    ) -> tuple[Parts, list]:
+    ) -> tuple[Parts, pa.Array]:
         """The chunks of `texts` and a value for each distinct one; `compute` gets the new ones."""
-        if self._bytes > MEMO_BYTES:
-            self._values, self._bytes = {}, 0
+        if self._chunks.nbytes + self._values.nbytes + self._hashes.nbytes > MEMO_BYTES:
+            self._forget()
         if self.may_cut:
             chunks = cut_into_chunks(texts)
         else:
-            chunks = Parts(np.arange(len(texts)), texts, np.arange(len(texts) + 1))
-        distinct = chunks.distinct.to_numpy(zero_copy_only=False).tolist()
-        values = list(map(self._values.get, distinct))
-        unknown = [at for at, value in enumerate(values) if value is None]
-        new = [distinct[at] for at in unknown]
-        for at, chunk, value in zip(unknown, new, list(compute(new)), strict=True):
-            values[at] = self._values[chunk] = value
-        self._bytes += _BYTES_PER_ENTRY * len(new) + _BYTES_PER_CHARACTER * sum(map(len, new))
-        return chunks, values
+            whole = texts.cast(pa.large_string())
+            chunks = Parts(np.arange(len(texts)), whole, np.arange(len(texts) + 1))
+
+        hashes = chunks.distinct_hashes()
+        by_hash = np.argsort(hashes)
+        hashes, distinct = hashes[by_hash], chunks.distinct.take(by_hash)
+        slots = np.searchsorted(self._hashes, hashes)
+        places = self._places[slots]
+        is_known = pc.equal(self._chunks.take(places), distinct).fill_null(False)
+        new = np.flatnonzero(~is_known.to_numpy(zero_copy_only=False))
+        places[new] = len(self._chunks) + np.arange(len(new))
+
+        values = compute(distinct.take(new).to_numpy(zero_copy_only=False).tolist())
+        self._values = pa.concat_arrays([self._values, pa.array(values, self._value_type)])
+        self._chunks = pa.concat_arrays([self._chunks, distinct.take(new)])
+        self._hashes = np.insert(self._hashes, slots[new], hashes[new])
+        self._places = np.insert(self._places, slots[new], places[new])
+        # The outgrown arrays are too small to be used again.
+        pa.default_memory_pool().release_unused()
+        return chunks, self._values.take(places[np.argsort(by_hash)])
+
+    def _forget(self) -> None:
+        # A last entry that equals no chunk gives every search a place to end.
+        self._chunks, self._values = pa.nulls(1, pa.large_string()), pa.nulls(1, self._value_type)
+        self._hashes, self._places = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
 
 
 class Encoder:
@@ -114,7 +131,7 @@ class Encoder:
 
     def __init__(self, tokenizer_file: str, end_id: int):
         self._tokenizer = load_tokenizer(tokenizer_file)
-        self._memo = ChunkMemo(self._tokenizer)
+        self._memo = ChunkMemo(self._tokenizer, pa.large_binary())
         self._end_id = end_id
         self.id_count = max(end_id, *self._tokenizer.get_vocab().values()) + 1
         self.id_type = np.dtype("<u2" if self.id_count <= 2**16 else "<u4")
@@ -129,7 +146,7 @@ class Encoder:
     def describe(self, texts: pa.Array) -> dict:
         """The number of ids of each text, and the ids."""
         chunks, ids = self._memo.look_up(texts, self._encode_chunks)
-        data, chunk_bounds = bytes_of(pa.array(ids, pa.large_binary()).take(chunks.codes))
+        data, chunk_bounds = bytes_of(ids.take(chunks.codes))
         bounds = chunk_bounds[chunks.bounds] // self.id_type.itemsize
         ended = np.insert(data.view(self.id_type), bounds[1:], self._end_id)
         counts = np.diff(bounds) + 1
