@@ -11,7 +11,7 @@ from pyarrow import fs
 
 from tests.llm.corpus import ODD_ROWS, documents, prose, words_of
 from tillbook.llm import files, tallies
-from tillbook.llm.hash_arrays import HashTable
+from tillbook.llm.hash_arrays import HashTable, shard_of
 from tillbook.llm.kneser_ney import LanguageModel, estimate_discounts, train_language_model
 from tillbook.llm.perplexity import score_texts
 
@@ -75,6 +75,7 @@ def test_the_plain_model_sums_to_one_in_any_context():
 
 def test_odd_rows_score_alike_whether_shards_are_mapped_or_visited(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tallies, "ITEMS_HELD", 100)
+    monkeypatch.setattr(tallies, "BITS_PER_SHUFFLE", 2)
     clashing = ("score", "n_tokens", "shard", "row", "ids")
     train_language_model(documents(spark, ODD_ROWS, *clashing), str(tmp_path), 3, 10_000)
     model, plain = LanguageModel.load(str(tmp_path)), PlainModel([t for _, t in ODD_ROWS], 3)
@@ -107,7 +108,7 @@ def test_a_hash_table_finds_its_keys_and_no_others(tmp_path_factory, size, shard
     table = HashTable(str(tmp_path_factory.mktemp("table")), shard_bits, key_bytes)
     order = np.argsort(keys[:size])
     for shard in range(2**shard_bits):
-        own = order[table.shard_of(keys[order]) == shard]
+        own = order[shard_of(keys[order], shard_bits) == shard]
         table.write(shard, keys[own], values[own].T)
     assert table.find(keys).tolist() == values.tolist()
 

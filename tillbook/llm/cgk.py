@@ -20,7 +20,7 @@ PADDING = 0
 SAMPLES_PER_HASH = 4
 
 _TRIALS = 400
-_WALKS_PER_ROUND = 16
+_WALKS_ADDED = 16
 
 
 class Walks:
@@ -45,7 +45,7 @@ class Walks:
         edited = np.array([_edit(window, edits, random) for window in originals])
         count = 0
         while count == 0 or len(originals) > (1 - recall) * _TRIALS:
-            more = cls(length, range(count, count := count + _WALKS_PER_ROUND))
+            more = cls(length, range(count, count := count + _WALKS_ADDED))
             missed = (more.hashes(originals) != more.hashes(edited)).all(axis=0)
             originals, edited = originals[missed], edited[missed]
         return cls(length, range(count))

@@ -19,6 +19,18 @@ _KEYS_PER_BUCKET = 16
 _ALIGNMENT = 8
 
 
+def shard_of(keys: np.ndarray, shard_bits: int) -> np.ndarray:
+    """The shard that holds each key."""
+    return (keys >> np.uint64(64 - shard_bits)).astype(np.min_scalar_type(2**shard_bits))
+
+
+def shard_runs(keys: np.ndarray, shard_bits: int) -> Iterator[tuple[int, slice]]:
+    """Each shard with its part of `keys`, which are in the order of their shards."""
+    shards = shard_of(keys, shard_bits)
+    for first, stop in pairwise([*run_starts(shards).tolist(), len(keys)]):
+        yield int(shards[first]), slice(first, stop)
+
+
 class HashTable:
     """The ``2 ** shard_bits`` files of one table, each mapped into memory when first needed.
 
@@ -30,17 +42,6 @@ class HashTable:
         self.folder, self.shard_bits, self._key_bytes = folder, shard_bits, key_bytes
         self._mapped: dict[int, _Shard] = {}
 
-    def shard_of(self, keys: np.ndarray) -> np.ndarray:
-        """The shard that holds each key."""
-        shards = keys >> np.uint64(64 - self.shard_bits)
-        return shards.astype(np.min_scalar_type(2**self.shard_bits))
-
-    def runs(self, keys: np.ndarray) -> Iterator[tuple[int, slice]]:
-        """Each shard with its part of `keys`, which are in the order of their shards."""
-        shards = self.shard_of(keys)
-        for first, stop in pairwise([*run_starts(shards).tolist(), len(keys)]):
-            yield int(shards[first]), slice(first, stop)
-
     def write(self, shard: int, keys: np.ndarray, values: np.ndarray) -> None:
         """Store a shard: its distinct `keys` in order, and columns of `values` from 0 up."""
         bucket_bits = (len(keys) // _KEYS_PER_BUCKET).bit_length()
@@ -59,9 +60,10 @@ class HashTable:
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """A row of values for each of one or more keys; zeros for an absent key."""
-        order = np.argsort(self.shard_of(keys), kind="stable")
+        order = np.argsort(shard_of(keys, self.shard_bits), kind="stable")
         keys = keys[order]
-        found = np.concatenate([self.find_in(shard, keys[run]) for shard, run in self.runs(keys)])
+        runs = shard_runs(keys, self.shard_bits)
+        found = np.concatenate([self.find_in(shard, keys[run]) for shard, run in runs])
         places = np.empty_like(order)
         places[order] = np.arange(len(order))
         return found.take(places, axis=0)

@@ -94,7 +94,7 @@ def train_language_model(
 
     The corpus is read once for its words and once for the n-grams of the highest order. Each lower
     order follows from the one above in one more shuffle. No task holds more than a shard, and only
-    a few totals reach the driver. A shard's file depends on its counts alone, so a retried task
+    a few totals are collected. A shard's file depends on its counts alone, so a retried task
     writes the same file again.
 
     A null or empty text is one end token. Every row counts, also a repeated one, and other columns

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import binary_of, bytes_of, scramble, sums, window_hashes
 from tillbook.llm.frames import annotate, unused_name
+from tillbook.llm.hash_arrays import shard_runs
 from tillbook.llm.kneser_ney import LanguageModel, Tokens, look_up_tokens, pad_starts
 from tillbook.storage.scratch import materialize
 
@@ -108,7 +109,7 @@ def _score_at_shards(docs: DataFrame, model: LanguageModel, text_column: str) ->
                 {"portion": key[0].as_py(), "n": n, "shard": shard, "data": keys[run].tobytes()}
                 for n in range(1, model.order + 1)
                 for keys in [np.unique(window_hashes(hashes, n))]
-                for shard, run in model.grams(n).runs(keys)
+                for shard, run in shard_runs(keys, model.grams(n).shard_bits)
             ]
         )
 

@@ -87,7 +87,7 @@ def train_quality_model(
 ) -> QualityModel:
     """Learn from documents that `labels` marks as good (1) or bad (0); only texts give features.
 
-    The model is fitted on the driver, on whole documents taken in the order of a hash of their id
+    The model is fitted in one process, on whole documents taken in the order of a hash of their id
     until there are `max_documents` of them or `max_lines` lines. Executors compute the features.
     Each line inherits its document's label, and a few documents are strung into each chain, so
     that the field also meets changes between good and bad and learns what they cost.

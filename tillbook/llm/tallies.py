@@ -16,13 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import combine_hashes, run_starts, scramble
-from tillbook.llm.hash_arrays import HashTable
+from tillbook.llm.hash_arrays import HashTable, shard_runs
 
 BLOCKS = "shard long, block binary"
 
 # A task sums what it holds whenever so many new items have come.
 ITEMS_HELD = 1_000_000
 
+# One shuffle settles so many bits of the shard. With more, blocks would get too small to pay off.
+BITS_PER_SHUFFLE = 10
+
 
 class Tally(NamedTuple):
     """Columns of 64-bit integers that name items, and columns of the items' counts."""
@@ -30,7 +33,9 @@ class Tally(NamedTuple):
     items: np.ndarray
     counts: np.ndarray
 
-    def __len__(self) -> int:
+    @property
+    def size(self) -> int:
+        """The number of items."""
         return self.items.shape[1]
 
 
@@ -56,14 +61,7 @@ def to_blocks(tallies: Iterable[Tally], table: HashTable) -> Iterator[pa.RecordB
     Shards are chosen by the hash of a whole item, and a frequent item is summed before it leaves
     the task, so all shards get about the same share whatever the corpus.
     """
-    held: list[Tally] = []
-    for tally in tallies:
-        held.append(tally)
-        if sum(map(len, held)) >= ITEMS_HELD:
-            yield _blocks(*add_up(held), table)
-            held = []
-    if held:
-        yield _blocks(*add_up(held), table)
+    return _cut(tallies, min(table.shard_bits, BITS_PER_SHUFFLE))
 
 
 def for_each_shard(
@@ -80,23 +78,51 @@ def for_each_shard(
 
     def gather(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, new = [Tally(*(np.empty((width, 0), np.int64) for width in shape))], 0
-        for batch in batches:
-            for block in batch["block"].drop_null():
-                held.append(_unpack(block.as_buffer(), *shape))
-                if (new := new + len(held[-1])) >= max(2 * ITEMS_HELD, len(held[0])):
-                    held, new = [add_up(held)[1]], 0
+        for tally in _tallies_in(batches, shape):
+            held.append(tally)
+            if (new := new + tally.size) >= max(2 * ITEMS_HELD, held[0].size):
+                held, new = [add_up(held)[1]], 0
         keys, tally = add_up(held)
         held.clear()
         yield from finish(key[0].as_py(), keys, tally)
 
+    for settled_bits in range(BITS_PER_SHUFFLE, table.shard_bits, BITS_PER_SHUFFLE):
+        blocks = _cut_finer(blocks, shape, settled_bits, table.shard_bits)
     every_shard = blocks.sparkSession.range(2**table.shard_bits).select("id", F.lit(None))
     return blocks.union(every_shard).groupBy("shard").applyInArrow(gather, columns)
 
 
-def _blocks(keys: np.ndarray, tally: Tally, table: HashTable) -> pa.RecordBatch:
+def _cut_finer(blocks: DataFrame, shape: tuple[int, int], bits: int, shard_bits: int) -> DataFrame:
+    """Cut blocks that are sorted out by the first `bits` of their shard by the next bits."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _cut(_tallies_in(batches, shape), min(shard_bits, bits + BITS_PER_SHUFFLE))
+
+    share = F.pmod(F.xxhash64("block"), F.lit(2 ** (shard_bits - bits)))
+    return blocks.withColumn("share", share).groupBy("shard", "share").applyInArrow(cut, BLOCKS)
+
+
+def _cut(tallies: Iterable[Tally], bits: int) -> Iterator[pa.RecordBatch]:
+    held, items = [], 0
+    for tally in tallies:
+        held.append(tally)
+        if (items := items + tally.size) >= ITEMS_HELD:
+            yield _blocks(*add_up(held), bits)
+            held, items = [], 0
+    if held:
+        yield _blocks(*add_up(held), bits)
+
+
+def _tallies_in(batches: Iterable[pa.RecordBatch], shape: tuple[int, int]) -> Iterator[Tally]:
+    for batch in batches:
+        for block in batch["block"].drop_null():
+            yield _unpack(block.as_buffer(), *shape)
+
+
+def _blocks(keys: np.ndarray, tally: Tally, bits: int) -> pa.RecordBatch:
     compressor = zstandard.ZstdCompressor(level=1)
     shards, blocks = [], []
-    for shard, run in table.runs(keys):
+    for shard, run in shard_runs(keys, bits):
         columns = np.vstack([tally.items[:, run], tally.counts[:, run]])
         shards.append(shard)
         blocks.append(_pack(columns.take(np.argsort(columns[0]), axis=1), compressor))

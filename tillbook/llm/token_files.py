@@ -166,7 +166,7 @@ class TokenFile:
 
 
 def _count_ids(tokens: DataFrame, id_type: np.dtype, id_count: int) -> np.ndarray:
-    """How often each id occurs. Each task, and the driver, holds one number per id."""
+    """How often each id occurs. No task or process holds more than one number per id."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(id_count, np.int64)
