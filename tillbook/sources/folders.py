@@ -1,6 +1,6 @@
 """Lists and reads a tree of files inside tasks.
 
-Spark's own file source can't serve here: it keeps the whole listing on the driver, and it hides
+Spark's own file source can't serve here: it keeps the whole listing in one process, and it hides
 empty files and names that begin with a dot or an underscore, all of which need a verdict.
 """
 
