@@ -262,12 +262,16 @@ def test_lenient_types_accept_amounts_without_fractions(spark, landing, warehous
 
 
 def test_another_schema_brings_its_own_datasets(spark, landing, warehouse):
-    schema = Schema({"cards": {"card no": {"type": "int", "range": (1, 9)}}})
+    cards = {"card no": {"type": "int", "range": (1, 9)}}
+    losses = {"card no": {"type": "str", "regex": "X+"}, "report": {"type": "str"}}
+    schema = Schema({"cards": cards, "losses": losses})
+    land(landing, "a/2025-06-24/05/losses.csv", "card no,report\nXX,stolen\n")
     land(landing, "a/2025-06-24/05/cards.csv", "card no\n1\n9\n")
     land(landing, "b/2025-06-24/05/cards.csv", "card no\n10\n")
     land(landing, "b/2025-06-24/05/loans.txt", TWO_LOANS)
     assert by_path(jobs.ingest_folder(spark, str(landing), warehouse.root, schema)) == {
         "a/2025-06-24/05/cards.csv": ("saved", 2),
+        "a/2025-06-24/05/losses.csv": ("saved", 1),
         "b/2025-06-24/05/cards.csv": ("bad_rows", 0),
     }
     with pytest.raises(ValueError, match="no sensitive field"):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from functools import cache
 from itertools import zip_longest
 
@@ -9,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.datasets import BANK, DROP
+from tillbook.functions.cipher import encipher
 from tillbook.functions.numbers import decimal_number, whole_number
-from tillbook.operators.discovery import SLOT
-from tillbook.operators.enrichment import mask_sensitive
+from tillbook.operators.discovery import SLOT, with_slot
 from tillbook.operators.error_reports import joined_in_order, paragraph
 from tillbook.operators.validation import WITHHELD
 from tillbook.schema import Dataset, Schema
@@ -143,8 +144,8 @@ def judge(
 ) -> DataFrame:
     """Check the parsed files of all datasets in one pass, without a shuffle.
 
-    A well laid out file gives a row per record, with the ``report`` on it if it is invalid and its
-    typed values otherwise; sensitive ones are enciphered after the check. Any other file gives one
+    A well laid out file gives a row per record, with its typed values and, if it is invalid, a
+    ``report``. Sensitive values are checked plain and returned enciphered. Any other file gives one
     row, with its ``fault`` and the report on that. Read the result with `findings` and
     `sound_records`.
     """
@@ -156,27 +157,26 @@ def judge(
     report = F.when(F.col("fault") == BAD_HEADER, F.col("layout_faults")).when(
         F.col("fault") == UNREADABLE, F.format_string("Unreadable file: %s.", "failure")
     )
-    # Until they are checked, the values of every dataset go by their field's position.
-    columns = F.col("columns")
+    # Until they are typed, the values of every dataset go by their field's position.
+    columns, layout = F.col("columns"), F.when(F.isnull("fault"), F.col("dataset"))
     by_position = [
-        F.coalesce(*(F.when(_is_of(dataset), columns[name]) for dataset, name in names), F.array())
+        F.coalesce(*(F.when(layout == ds.name, columns[name]) for ds, name in names), F.array())
         for names in _fields_by_position(schema)
     ]
+    # A leading underscore keeps these columns apart from fields of the same name.
+    carried = ("file_path", "modified_at", "dataset", "records", "fault", "report")
     rows = (
         check_layout(parsed, schema, strict_types)
         .withColumn("fault", fault)
-        .select(
-            F.struct("file_path", "modified_at", *SLOT, "records", "fault").alias("_file"),
-            *DROP,
-            report.alias("_report"),
-            F.posexplode_outer(F.arrays_zip(*by_position)).alias("_place", "_values"),
-        )
+        .withColumn("report", report)
+        .select(*DROP, *carried, F.posexplode_outer(F.arrays_zip(*by_position)))
+        .toDF(*DROP, *(f"_{name}" for name in carried), "_place", "_values")
         .withColumn("row_no", F.col("_place").cast("bigint") + 1)
     )
-    for dataset in schema:
-        rows = _judge_records(rows, dataset, cipher_key)
-    values = map(_values_of, schema)
-    return rows.select("_file.*", *DROP, "row_no", F.col("_report").alias("report"), *values)
+    for datasets in _with_compatible_fields(schema):
+        rows = _judge_records(rows, datasets, cipher_key)
+    restored = (f"_{name} AS {name}" for name in carried)
+    return rows.selectExpr(*restored, *DROP, "row_no", *(f"`{_values_of(ds)}`" for ds in schema))
 
 
 def findings(judged: DataFrame) -> DataFrame:
@@ -186,13 +186,10 @@ def findings(judged: DataFrame) -> DataFrame:
     """
     report = F.nullif("report", F.lit(""))
     status = F.coalesce("fault", F.when(report.isNotNull(), BAD_ROWS).otherwise(CONFORMS))
-    file = ["file_path", "modified_at", *SLOT, *DROP, "records"]
-    return (
-        judged.where("coalesce(row_no, 1) = 1 OR report IS NOT NULL")
-        .groupBy(*file, "fault")
-        .agg(joined_in_order("row_no"))
-        .select(*file, status.alias("status"), report.alias("report"))
-    )
+    file = ["file_path", "modified_at", "records"]
+    telling = judged.where("coalesce(row_no, 1) = 1 OR report IS NOT NULL")
+    files = with_slot(telling.groupBy(*file, "fault").agg(joined_in_order("row_no")))
+    return files.select(*file, *SLOT, *DROP, status.alias("status"), report.alias("report"))
 
 
 def sound_records(judged: DataFrame, found: DataFrame, dataset: Dataset) -> DataFrame:
@@ -205,10 +202,6 @@ def sound_records(judged: DataFrame, found: DataFrame, dataset: Dataset) -> Data
     )
 
 
-def _is_of(dataset: Dataset, file: str = "") -> Column:
-    return (F.col(f"{file}dataset") == dataset.name) & F.isnull(f"{file}fault")
-
-
 def _values_of(dataset: Dataset) -> str:
     return f"values_of_{dataset.name}"
 
@@ -218,15 +211,29 @@ def _fields_by_position(schema: Schema) -> list[list[tuple[Dataset, str]]]:
     return [list(filter(None, names)) for names in zip_longest(*layouts)]
 
 
-def _judge_records(rows: DataFrame, dataset: Dataset, cipher_key: int | None) -> DataFrame:
-    is_own = _is_of(dataset, "_file.")
-    # The layout check has shown that every number is written as one.
-    fields = {
-        field.name: F.when(is_own, F.col("_values")[str(place)].try_cast(field.spark_type))
-        for place, field in enumerate(dataset.fields)
-    }
-    report = F.coalesce("_report", F.when(is_own & dataset.is_invalid, paragraph(dataset)))
-    checked = rows.withColumns(fields).withColumn("_report", report)
-    rows = mask_sensitive(checked, dataset, cipher_key)
-    values = F.when(is_own & F.isnull("_report"), F.struct(*fields))
-    return rows.withColumn(_values_of(dataset), values).drop(*fields)
+def _with_compatible_fields(schema: Schema) -> list[list[Dataset]]:
+    """The datasets in groups, usually one, within which a field's name determines its type."""
+    groups: list[list[Dataset]] = [[]]
+    for dataset in schema:
+        types = {name: kind for other in groups[-1] for name, kind in other.columns.items()}
+        if any(types.get(name, kind) != kind for name, kind in dataset.columns.items()):
+            groups.append([])
+        groups[-1].append(dataset)
+    return groups
+
+
+def _judge_records(rows: DataFrame, datasets: list[Dataset], cipher_key: int | None) -> DataFrame:
+    fields, reports, values = defaultdict(list), [], {}
+    for dataset in datasets:
+        is_own, stored = F.expr(f"_dataset = '{dataset.name}' AND _fault IS NULL"), []
+        for place, field in enumerate(dataset.fields):
+            # The layout check has shown that every number is written as one.
+            typed = F.expr(f"try_cast(_values.`{place}` AS {field.spark_type})")
+            fields[field.name].append(F.when(is_own, typed))
+            is_masked = field.sensitive and cipher_key is not None
+            value = encipher(F.col(field.name), cipher_key) if is_masked else F.col(field.name)
+            stored.append(value.alias(field.name))
+        reports.append(F.when(is_own & dataset.is_invalid, paragraph(dataset)))
+        values[_values_of(dataset)] = F.when(is_own, F.struct(*stored))
+    rows = rows.withColumns({name: F.coalesce(*cases) for name, cases in fields.items()})
+    return rows.withColumns({"_report": F.coalesce("_report", *reports), **values})
