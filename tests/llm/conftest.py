@@ -1,11 +1,18 @@
 """Fixtures for the corpus operators."""
 
 import pytest
+from hypothesis import HealthCheck, settings
 
 from tillbook.llm import frames
 from tillbook.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from tillbook.llm.tokenizing import tokenizer_path
 
+# The same examples in every run, however busy the machine is.
+settings.register_profile(
+    "steady", deadline=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow]
+)
+settings.load_profile("steady")
+
 
 @pytest.fixture(autouse=True)
 def small_portions(monkeypatch):

@@ -98,7 +98,7 @@ def test_other_orders_and_an_empty_corpus(spark, tmp_path, order, texts):
     assert_scores(score_texts(documents(spark, rows), model), PlainModel(texts, order), rows)
 
 
-@settings(deadline=None, max_examples=25)
+@settings(max_examples=25)
 @given(st.integers(0, 3000), st.integers(0, 3), st.sampled_from([4, 8]))
 def test_a_hash_table_finds_its_keys_and_no_others(tmp_path_factory, size, shard_bits, key_bytes):
     random = np.random.default_rng(size)

@@ -46,7 +46,7 @@ def test_the_lowest_rank_merges_first_and_the_leftmost_among_equals():
     assert count_merges([], {}) == 0
 
 
-@settings(deadline=None, max_examples=300)
+@settings(max_examples=300)
 @given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1))
 def test_counts_and_ids_equal_the_librarys_for_any_text(tokenizer_file, texts):
     counts = counter(tokenizer_file).describe(pa.array(texts))["n_tokens"]
@@ -119,7 +119,6 @@ def test_codes_are_canonical():
     assert checkpoints.tolist() == [0, 3]
 
 
-@settings(deadline=None)
 @given(st.lists(st.integers(0, 39), min_size=1, max_size=300), st.integers(1, 20))
 def test_every_block_decodes_by_itself(ids, block_ids):
     code = HuffmanCode(code_lengths(2 ** np.arange(40), 12))
