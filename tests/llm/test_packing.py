@@ -1,7 +1,7 @@
 """Packing puts every id into exactly one place, and leaves little room unused."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 from hypothesis import given
@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_ROWS, documents, in_any_order
 from tillbook.llm import packing
-from tillbook.llm.packing import balance, fill_windows, list_pieces, pack_documents
+from tillbook.llm.packing import Span, balance, fill_windows, list_pieces, pack_documents, top_up
 from tillbook.llm.queries import WORD_TOKENIZER
 from tillbook.llm.tokenizing import tokenizer_path
 
@@ -55,7 +55,7 @@ def test_odd_rows_are_packed_whole_however_they_are_partitioned(spark, monkeypat
             expected.append((doc_id, start, len(piece), len(ids), piece.tobytes()))
 
     def pack(docs):
-        return list_pieces(pack_documents(docs, file, 2, capacity)).collect()
+        return list_pieces(pack_documents(docs, file, 2, capacity, max_padding=1)).collect()
 
     pieces = pack(documents(spark, ODD_ROWS, "ids", "start", "group", "sequence_id"))
     assert in_any_order((*piece[:4], piece.ids) for piece in pieces) == in_any_order(expected)
@@ -67,3 +67,48 @@ def test_odd_rows_are_packed_whole_however_they_are_partitioned(spark, monkeypat
     reordered = documents(spark, ODD_ROWS[::-1], partitions=1)
     assert in_any_order(pack(reordered)) == in_any_order(pieces)
     assert pack(documents(spark, [])) == []
+
+
+@given(st.lists(st.integers(1, 20), max_size=80), st.integers(0, 20))
+def test_topping_up_keeps_every_id_and_leaves_one_roomy_window(lengths, max_gap):
+    balanced = [[Span(at, 0, lengths[at]) for at in window] for window in fill_windows(lengths, 20)]
+    windows = top_up(balanced, 20, max_gap)
+    spans = [span for window in windows for span in window]
+    held = sorted((at, skipped + n) for at, skipped, length in spans for n in range(length))
+    assert held == [(at, n) for at, length in enumerate(lengths) for n in range(length)]
+    gaps = [20 - sum(span.length for span in window) for window in windows]
+    assert all(0 <= gap < 20 for gap in gaps) and all(span.length for span in spans)
+    assert sum(gap > max_gap for gap in gaps) <= 1
+    assert len(spans) - len(lengths) <= gaps.count(0)
+
+
+def test_documents_just_over_half_a_sequence_are_cut_to_fill_it(spark):
+    docs = documents(spark, [(doc_id, "word " * 128) for doc_id in range(100)])
+    sequences = pack_documents(docs, tokenizer_path(WORD_TOKENIZER), 2, capacity=256)
+    assert sequences.count() == 51
+
+
+def test_odd_rows_lose_no_id_when_they_are_cut_to_fill_sequences(spark, monkeypatch):
+    monkeypatch.setattr(packing, "PIECES_PER_GROUP", 400)
+    file, capacity = tokenizer_path(WORD_TOKENIZER), 256
+    tokenizer, expected, uncut_pieces = Tokenizer.from_file(file), Counter(), 0
+    for doc_id, text in ODD_ROWS:
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
+        expected.update((doc_id, len(ids), *token) for token in enumerate(ids))
+        uncut_pieces += -(-len(ids) // capacity)
+
+    def pack(docs):
+        return list_pieces(pack_documents(docs, file, 2, capacity)).collect()
+
+    pieces = pack(documents(spark, ODD_ROWS, "ids", "start", "group", "sequence_id"))
+    found, filled = Counter(), Counter()
+    for piece in sorted(pieces, key=lambda piece: piece.offset):
+        ids = np.frombuffer(piece.ids, "<u4").tolist()
+        assert (piece.offset, piece.length) == (filled[piece.sequence_id], len(ids))
+        filled[piece.sequence_id] += piece.length
+        found.update((piece.doc_id, piece.doc_tokens, *at) for at in enumerate(ids, piece.start))
+    assert found == expected and len(pieces) > uncut_pieces
+    assert max(filled.values()) == capacity
+    reordered = documents(spark, ODD_ROWS[::-1], partitions=1)
+    assert in_any_order(pack(reordered)) == in_any_order(pieces)
+    assert pack(documents(spark, [])) == []

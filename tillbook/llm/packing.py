@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from bisect import insort
+from collections import deque
 from collections.abc import Sequence
 from heapq import heapify, heappop, heappush
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +25,24 @@ PIECES_PER_GROUP = 4096
 
 _FULL_SHARE = 0.99
 _PROGRESS_SHARE = 0.05
+_PIECE_ORDER = ("doc_id", "start", "ids", "doc_tokens")
 _load = itemgetter(0)
 
 
+class Span(NamedTuple):
+    """`length` ids of the piece at `position`, after the `skipped` first ones."""
+
+    position: int
+    skipped: int
+    length: int
+
+
 def pack_documents(
     docs: DataFrame,
     tokenizer_file: str,
     end_id: int,
     capacity: int = 4096,
+    max_padding: float = 0.01,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -39,11 +51,14 @@ def pack_documents(
     ``ids`` holds the sequence, unpadded, as little-endian 32-bit integers. Each of its ``pieces``
     tells that `length` of the `doc_tokens` ids of `doc_id`, from `start` on, lie at `offset`.
 
-    A document is its ids and `end_id`, so a null or empty text is that one id. It is cut only if
-    it is longer than a sequence, into full sequences and a rest. Every row is packed, also a
-    repeated one or one with a null id; other columns are ignored, and no rows give no sequences.
-    Pieces are dealt into groups by a hash and ties fall by id, so the result depends neither on
-    the partitioning nor on retried tasks, and a hot source is spread over all groups.
+    A document that is longer than a sequence is cut into full sequences and a rest. Any other is
+    cut only to fill a sequence of which more than the share `max_padding` would stay empty, so at
+    most one sequence per group has more padding than that. With a share of 1, no other is cut.
+
+    A document is its ids and `end_id`, so a null or empty text is that one id. Every row is packed,
+    also a repeated one or one with a null id; other columns are ignored, and no rows give no
+    sequences. Pieces are dealt into groups by a hash and ties fall by id, so the result depends
+    neither on the partitioning nor on retried tasks, and a hot source is spread over all groups.
     """
     docs = docs.select(F.col(id_column).alias("doc_id"), text_of(text_column).alias("text"))
     # A byte gives about one token at most, which bounds the pieces before anything is tokenised.
@@ -66,7 +81,7 @@ def pack_documents(
     )
 
     def pack(group: pa.Table) -> pa.Table:
-        return _pack_group(group, capacity, id_type)
+        return _pack_group(group, capacity, int(max_padding * capacity), id_type)
 
     piece = (
         f"doc_id {type_of(docs, 'doc_id')}, start long, length long, doc_tokens long, offset long"
@@ -130,16 +145,57 @@ def balance(lengths: Sequence[int], count: int) -> list[tuple[int, list[int]]]:
     return heap[0][2] if heap else []
 
 
-def _pack_group(pieces: pa.Table, capacity: int, id_type: np.dtype) -> pa.Table:
-    pieces = pieces.sort_by([(name, "ascending") for name in ("doc_id", "start", "ids")])
-    windows = fill_windows(pieces["length"].to_numpy().tolist(), capacity)
-    (pieces,) = pieces.take(np.concatenate(windows)).combine_chunks().to_batches()
+def top_up(windows: list[list[Span]], capacity: int, max_gap: int) -> list[list[Span]]:
+    """The same ids in windows of which at most one has room for more than `max_gap`.
+
+    Among the windows with more room, the lightest are emptied into the heaviest. That takes at most
+    one cut per window filled, and helps where no partition could, as with pieces that are all just
+    over half a window long.
+    """
+
+    def gap(window: list[Span]) -> int:
+        return capacity - sum(span.length for span in window)
+
+    closed = [window for window in windows if gap(window) <= max_gap]
+    roomy = deque(sorted((list(window) for window in windows if gap(window) > max_gap), key=gap))
+    while roomy:
+        closed.append(window := roomy.popleft())
+        room = gap(window)
+        while roomy and room > max_gap:
+            position, skipped, length = roomy[-1].pop()
+            moved = min(length, room)
+            window.append(Span(position, skipped, moved))
+            room -= moved
+            if moved < length:
+                roomy[-1].append(Span(position, skipped + moved, length - moved))
+            elif not roomy[-1]:
+                roomy.pop()
+    return closed
+
+
+def _pack_group(pieces: pa.Table, capacity: int, max_gap: int, id_type: np.dtype) -> pa.Table:
+    pieces = pieces.sort_by([(name, "ascending") for name in _PIECE_ORDER])
+    (pieces,) = pieces.combine_chunks().to_batches()
+    whole = [Span(at, 0, length) for at, length in enumerate(pieces["length"].to_pylist())]
+    balanced = fill_windows([span.length for span in whole], capacity)
+    windows = top_up([[whole[at] for at in window] for window in balanced], capacity, max_gap)
+
+    positions, skipped, lengths = np.array([span for window in windows for span in window]).T
     sizes = np.array([len(window) for window in windows])
-    members = bounds_of(sizes)
-    places = bounds_of(pieces["length"].to_numpy())
-    offsets = places[:-1] - np.repeat(places[members[:-1]], sizes)
-    layout = pieces.drop_columns(["ids", "group"]).append_column("offset", pa.array(offsets))
-    ids = bytes_of(pieces["ids"])[0].view(id_type).astype(f"<u{ID_BYTES}")
+    members, places = bounds_of(sizes), bounds_of(lengths)
+    layout = pa.record_batch(
+        {
+            "doc_id": pieces["doc_id"].take(positions),
+            "start": pieces["start"].to_numpy()[positions] + skipped,
+            "length": lengths,
+            "doc_tokens": pieces["doc_tokens"].take(positions),
+            "offset": places[:-1] - np.repeat(places[members[:-1]], sizes),
+        }
+    )
+    stored = bytes_of(pieces["ids"])[0].view(id_type)
+    firsts = bounds_of(pieces["length"].to_numpy())[positions] + skipped
+    runs = [stored[first:stop] for first, stop in zip(firsts, firsts + lengths)]
+    ids = np.concatenate(runs, dtype=f"<u{ID_BYTES}")
     return pa.table(
         {
             "sequence_id": (pieces["group"][0].as_py() << 32) + np.arange(len(windows)),
