@@ -80,7 +80,7 @@ def test_odd_rows_score_alike_whether_shards_are_mapped_or_visited(spark, tmp_pa
     train_language_model(documents(spark, ODD_ROWS, *clashing), str(tmp_path), 3, 10_000)
     model, plain = LanguageModel.load(str(tmp_path)), PlainModel([t for _, t in ODD_ROWS], 3)
     assert (model.tokens, model.vocabulary) == (plain.words.total(), len(plain.words))
-    assert model.gram_shard_bits > model.word_shard_bits > 0
+    assert model.gram_shard_bits > model.unigram_shard_bits > 0
 
     rows = [*ODD_ROWS, (20, prose(20, 500)), (21, "never seen before")]
     docs = documents(spark, rows, *clashing)
@@ -91,6 +91,14 @@ def test_odd_rows_score_alike_whether_shards_are_mapped_or_visited(spark, tmp_pa
         train_language_model(docs, str(tmp_path))
 
 
+def test_the_table_of_words_grows_with_the_vocabulary_and_not_the_corpus(spark, tmp_path):
+    texts = [" ".join(f"w{number}" for number in range(250))] * 30
+    model = train_language_model(documents(spark, list(enumerate(texts))), str(tmp_path), 2, 100)
+    assert len(list((tmp_path / "words").iterdir())) == 4 < 2**model.unigram_shard_bits
+    rows = [(1, texts[0]), (2, "w7 w3 unseen")]
+    assert_scores(score_texts(documents(spark, rows), model), PlainModel(texts, 2), rows)
+
+
 @pytest.mark.parametrize("order, texts", [(1, ["a b a"]), (4, ["a b c a b c a", "b"]), (2, [])])
 def test_other_orders_and_an_empty_corpus(spark, tmp_path, order, texts):
     model = train_language_model(documents(spark, list(enumerate(texts))), str(tmp_path), order)

@@ -28,9 +28,18 @@ from tillbook.llm.arrays import Parts, bounds_of, ranges, split_words
 from tillbook.llm.files import create
 from tillbook.llm.frames import text_of, text_portions
 from tillbook.llm.hash_arrays import HashTable
-from tillbook.llm.tallies import BLOCKS, Tally, for_each_shard, keys_of, to_blocks
+from tillbook.llm.tallies import (
+    BLOCKS,
+    Tally,
+    cut_anew,
+    for_each_shard,
+    keys_of,
+    sum_shards,
+    to_blocks,
+)
 from tillbook.storage import paths
 from tillbook.storage.files import open_file
+from tillbook.storage.scratch import Scratch
 
 # Unknown words have the id 0. Words count on from the id that pads the start of a text.
 START_ID = 1
@@ -45,6 +54,7 @@ _DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
 _BYTES_PER_WORD_SENT = 16
 
 _LOWER_ORDER_COUNTS = 5
+_WORD_SHAPE = (1, 1)
 
 
 class LanguageModel(NamedTuple):
@@ -52,7 +62,8 @@ class LanguageModel(NamedTuple):
 
     folder: str
     order: int
-    word_shard_bits: int
+    unigram_shard_bits: int
+    word_shard_bits: int = 0
     gram_shard_bits: int = 0
     tokens: int = 0
     vocabulary: int = 0
@@ -71,7 +82,7 @@ class LanguageModel(NamedTuple):
 
     def grams(self, order: int) -> HashTable:
         """The table of the n-grams of `order` words."""
-        shard_bits = self.gram_shard_bits if order > 1 else self.word_shard_bits
+        shard_bits = self.gram_shard_bits if order > 1 else self.unigram_shard_bits
         return HashTable(f"{self.folder}/{order}-grams", shard_bits)
 
 
@@ -105,12 +116,11 @@ def train_language_model(
         raise FileExistsError(folder)
     texts = docs.select(text_of(text_column).alias("text"))
     (size,) = texts.agg(F.sum(F.octet_length("text"))).first()
-    word_shard_bits = ((size or 0) // _BYTES_PER_WORD_SENT // tokens_per_shard).bit_length()
-    model = LanguageModel(paths.qualified(spark, folder), order, word_shard_bits)
+    unigram_shard_bits = ((size or 0) // _BYTES_PER_WORD_SENT // tokens_per_shard).bit_length()
+    model = LanguageModel(paths.qualified(spark, folder), order, unigram_shard_bits)
 
-    tokens, vocabulary = _count_words(texts, model.words())
-    gram_shard_bits = (tokens // tokens_per_shard).bit_length()
-    model = model._replace(tokens=tokens, vocabulary=vocabulary, gram_shard_bits=gram_shard_bits)
+    model = _count_words(texts, model, tokens_per_shard)
+    model = model._replace(gram_shard_bits=(model.tokens // tokens_per_shard).bit_length())
     _count_grams(texts, model)
 
     spectra = _count_counts(spark, model)
@@ -161,8 +171,13 @@ def _split_tokens(texts: pa.Array) -> Parts:
     return Parts(codes, distinct, bounds_of(words.counts + 1))
 
 
-def _count_words(texts: DataFrame, words: HashTable) -> tuple[int, int]:
-    """Store each word's id and count. Returns the numbers of all tokens and of distinct ones."""
+def _count_words(texts: DataFrame, model: LanguageModel, words_per_shard: int) -> LanguageModel:
+    """Store each word's id and count. Returns `model` with its numbers of tokens and words.
+
+    The summing is spread by the size of the corpus. The table is then cut by the far smaller size
+    of the vocabulary, since every worker maps all of its files and a process can map only so many.
+    """
+    summing_bits = model.unigram_shard_bits
 
     def tally(portion: pa.Array) -> Tally:
         tokens = _split_tokens(portion)
@@ -171,19 +186,29 @@ def _count_words(texts: DataFrame, words: HashTable) -> tuple[int, int]:
         return Tally(tokens.distinct_hashes().view(np.int64)[None, seen], counts[None, seen])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return to_blocks(map(tally, text_portions(batch["text"] for batch in batches)), words)
+        tallies = map(tally, text_portions(batch["text"] for batch in batches))
+        return to_blocks(tallies, summing_bits)
+
+    with Scratch(texts.sparkSession, "words") as scratch:
+        sums = scratch.keep(sum_shards(texts.mapInArrow(count, BLOCKS), summing_bits, _WORD_SHAPE))
+        tokens, vocabulary = (n or 0 for n in sums.groupBy().sum("total", "items").first())
+        shard_bits = (vocabulary // words_per_shard).bit_length()
+        model = model._replace(tokens=tokens, vocabulary=vocabulary, word_shard_bits=shard_bits)
+        _store_words(cut_anew(sums, shard_bits, _WORD_SHAPE), model.words())
+    return model
+
 
+def _store_words(blocks: DataFrame, words: HashTable) -> None:
     def store(shard: int, keys: np.ndarray, summed: Tally) -> Iterator[pa.RecordBatch]:
         # Frequent words get small ids, which keeps the blocks of n-grams small.
         (counts,) = summed.counts
         ranks = np.argsort(np.argsort(-counts, kind="stable"))
         ids = START_ID + 1 + (ranks << words.shard_bits) + shard
         words.write(shard, keys, np.stack([ids, counts]))
-        yield pa.record_batch({"tokens": [counts.sum()], "distinct": [len(keys)]})
+        yield pa.record_batch({"shard": [shard]})
 
-    blocks = texts.mapInArrow(count, BLOCKS)
-    shards = for_each_shard(blocks, words, (1, 1), store, "tokens long, distinct long")
-    return tuple(shards.groupBy().sum().first())
+    stored = for_each_shard(blocks, words.shard_bits, _WORD_SHAPE, store, "shard long")
+    stored.write.format("noop").mode("overwrite").save()
 
 
 def _count_grams(texts: DataFrame, model: LanguageModel) -> None:
@@ -197,18 +222,18 @@ def _count_grams(texts: DataFrame, model: LanguageModel) -> None:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tallies = map(tally, text_portions(batch["text"] for batch in batches))
-        return to_blocks(tallies, model.grams(model.order))
+        return to_blocks(tallies, model.grams(model.order).shard_bits)
 
     def store(shard: int, keys: np.ndarray, summed: Tally) -> Iterator[pa.RecordBatch]:
         order = len(summed.items)
         model.grams(order).write(shard, keys, summed.counts)
         if order > 1:
-            yield from to_blocks([_one_order_lower(summed)], model.grams(order - 1))
+            yield from to_blocks([_one_order_lower(summed)], model.grams(order - 1).shard_bits)
 
     blocks = texts.mapInArrow(count, BLOCKS)
     for order in range(model.order, 0, -1):
         shape = (order, 1 if order == model.order else _LOWER_ORDER_COUNTS)
-        blocks = for_each_shard(blocks, model.grams(order), shape, store, BLOCKS)
+        blocks = for_each_shard(blocks, model.grams(order).shard_bits, shape, store, BLOCKS)
     blocks.write.format("noop").mode("overwrite").save()
 
 
@@ -236,7 +261,7 @@ def _count_counts(spark: SparkSession, model: LanguageModel) -> list[tuple[int,
     orders = range(1, model.order + 1)
     last_shards = F.array(*(F.lit(2 ** model.grams(order).shard_bits - 1) for order in orders))
     shards = (
-        spark.range(2 ** max(model.word_shard_bits, model.gram_shard_bits))
+        spark.range(2 ** max(model.unigram_shard_bits, model.gram_shard_bits))
         .select(F.posexplode(last_shards).alias("at", "last"), "id")
         .where("id <= last")
         .select(F.col("at") + 1, "id")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import combine_hashes, run_starts, scramble
-from tillbook.llm.hash_arrays import HashTable, shard_runs
+from tillbook.llm.hash_arrays import shard_runs
 
 BLOCKS = "shard long, block binary"
 
@@ -55,23 +55,23 @@ def add_up(tallies: list[Tally]) -> tuple[np.ndarray, Tally]:
     return keys[firsts], Tally(items.take(firsts, axis=1), summed)
 
 
-def to_blocks(tallies: Iterable[Tally], table: HashTable) -> Iterator[pa.RecordBatch]:
-    """Sum `tallies` as far as memory allows, and cut them into blocks for the shards of `table`.
+def to_blocks(tallies: Iterable[Tally], shard_bits: int) -> Iterator[pa.RecordBatch]:
+    """Sum `tallies` as far as memory allows, and cut them into blocks for 2 ** `shard_bits` shards.
 
     Shards are chosen by the hash of a whole item, and a frequent item is summed before it leaves
     the task, so all shards get about the same share whatever the corpus.
     """
-    return _cut(tallies, min(table.shard_bits, BITS_PER_SHUFFLE))
+    return _cut(tallies, min(shard_bits, BITS_PER_SHUFFLE))
 
 
 def for_each_shard(
     blocks: DataFrame,
-    table: HashTable,
+    shard_bits: int,
     shape: tuple[int, int],
     finish: Callable[[int, np.ndarray, Tally], Iterable[pa.RecordBatch]],
     columns: str,
 ) -> DataFrame:
-    """What `finish` returns for every shard of `table`, given its number, keys and summed tally.
+    """What `finish` returns for every shard, given its number, keys and summed tally.
 
     `shape` is the number of columns of the items and of the counts.
     """
@@ -86,12 +86,32 @@ def for_each_shard(
         held.clear()
         yield from finish(key[0].as_py(), keys, tally)
 
-    for settled_bits in range(BITS_PER_SHUFFLE, table.shard_bits, BITS_PER_SHUFFLE):
-        blocks = _cut_finer(blocks, shape, settled_bits, table.shard_bits)
-    every_shard = blocks.sparkSession.range(2**table.shard_bits).select("id", F.lit(None))
+    for settled_bits in range(BITS_PER_SHUFFLE, shard_bits, BITS_PER_SHUFFLE):
+        blocks = _cut_finer(blocks, shape, settled_bits, shard_bits)
+    every_shard = blocks.sparkSession.range(2**shard_bits).select("id", F.lit(None))
     return blocks.union(every_shard).groupBy("shard").applyInArrow(gather, columns)
 
 
+def sum_shards(blocks: DataFrame, shard_bits: int, shape: tuple[int, int]) -> DataFrame:
+    """One ``block`` per shard in use, with its number of ``items`` and their first ``total``."""
+
+    def finish(_: int, keys: np.ndarray, summed: Tally) -> Iterator[pa.RecordBatch]:
+        if summed.size:
+            block, total = _blocks(keys, summed, shard_bits)["block"], summed.counts[0].sum()
+            yield pa.record_batch({"block": block, "items": [summed.size], "total": [total]})
+
+    return for_each_shard(blocks, shard_bits, shape, finish, "block binary, items long, total long")
+
+
+def cut_anew(blocks: DataFrame, shard_bits: int, shape: tuple[int, int]) -> DataFrame:
+    """The same counts in blocks for another number of shards."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return to_blocks(_tallies_in(batches, shape), shard_bits)
+
+    return blocks.select("block").mapInArrow(cut, BLOCKS)
+
+
 def _cut_finer(blocks: DataFrame, shape: tuple[int, int], bits: int, shard_bits: int) -> DataFrame:
     """Cut blocks that are sorted out by the first `bits` of their shard by the next bits."""
 
