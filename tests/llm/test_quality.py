@@ -10,7 +10,7 @@ import pytest
 
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, in_any_order, prose, words_of
 from tillbook.llm.chain_crf import ChainCrf, log_loss
-from tillbook.llm.quality_classifier import score_quality, train_quality_model
+from tillbook.llm.quality_classifier import first_lines, score_quality, train_quality_model
 from tillbook.llm.quality_rules import (
     RULES,
     Rule,
@@ -159,3 +159,12 @@ def test_the_cascade_gives_the_verdict_of_all_rules_together(spark):
         assert row.rejected_by in (broken or [None])
     assert sum(row.kept for row in judged) == 5
     assert apply_rules(documents(spark, [])).isEmpty()
+
+
+def test_the_training_sample_fills_its_bound_with_distinct_documents(spark):
+    under_one_id = [(1, 3, bytes([number])) for number in range(50)]
+    sample = spark.createDataFrame(under_one_id * 2, "id long, n_lines long, features binary")
+    chosen = first_lines(sample, max_lines=20).collect()
+    assert sorted(row.so_far for row in chosen) == [3, 6, 9, 12, 15, 18]
+    assert len({row.features for row in chosen}) == 6
+    assert sorted(first_lines(sample.coalesce(1), max_lines=20).collect()) == sorted(chosen)

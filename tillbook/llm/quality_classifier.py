@@ -108,9 +108,27 @@ def train_quality_model(
     described = annotate(texts, "text", "n_lines long, features binary", _training_features)
     with Scratch(docs.sparkSession, "quality-sample") as scratch:
         sample = scratch.keep(described.drop("text").where(F.col("n_lines").between(1, max_lines)))
-        so_far = F.sum("n_lines").over(Window.orderBy(F.xxhash64("id"), "id", "features"))
-        sample = sample.distinct().withColumn("so_far", so_far).where(F.col("so_far") <= max_lines)
-        return _fit(sample.toArrow().sort_by("so_far"), penalty)
+        return _fit(first_lines(sample, max_lines).toArrow().sort_by("so_far"), penalty)
+
+
+def first_lines(sample: DataFrame, max_lines: int) -> DataFrame:
+    """The distinct documents that fit into `max_lines`, each with the lines ``so_far``.
+
+    The running total sees sizes but no features, and at most `max_lines` rows, since each document
+    has a line. It thus stays small however long the texts are and however many share an ``id``.
+    """
+    key = ["id", "digest"]
+    order = [F.xxhash64("id"), *key]
+    sample = sample.withColumn("digest", F.xxhash64("features"))
+    fitting = (
+        sample.select(*key, "n_lines")
+        .distinct()
+        .orderBy(*order)
+        .limit(max_lines)
+        .select(*key, F.sum("n_lines").over(Window.orderBy(*order)).alias("so_far"))
+        .where(F.col("so_far") <= max_lines)
+    )
+    return sample.join(F.broadcast(fitting), key).drop("digest").distinct()
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text_column: str = "text") -> DataFrame:
