@@ -14,17 +14,14 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from tillbook.llm.arrays import portions
+from tillbook.runtime import use_small_arrow_batches
 
 # A task works on this much text at a time, or on a single text that is longer.
 PORTION_BYTES = 2 * 2**20
-# Spark ends a batch only once it is over this size, which should still leave it two portions.
-ARROW_BATCH_BYTES = 4_000_000
 
 # So many keys of a few numbers each take about 64 MB as a hash table.
 MAX_BROADCAST_KEYS = 500_000
 
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-
 Describe = Callable[[pa.Array], Mapping[str, object]]
 
 
@@ -60,8 +57,7 @@ def annotate(rows: DataFrame, text_column: str, columns: str, describe: Describe
     for Arrow batches, this sets a small one: the default, held several times over on both sides,
     would take more memory than the work itself.
     """
-    if rows.sparkSession.conf.get(_BATCH_BYTES, None) is None:
-        rows.sparkSession.conf.set(_BATCH_BYTES, ARROW_BATCH_BYTES)
+    use_small_arrow_batches(rows.sparkSession)
     schema = StructType.fromDDL(columns)
     fields = list(to_arrow_type(schema))
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillbook.datasets import DROP
 from tillbook.functions.numbers import decimal_number, whole_number
+from tillbook.runtime import use_small_arrow_batches
 from tillbook.schema import Dataset
 from tillbook.sources.records import split_records
 
@@ -78,6 +79,7 @@ def parse(files: DataFrame) -> DataFrame:
     A readable file has no failure, its number of records, and a map from each field name to that
     field's values as text. For any other the two are null, and the failure says why.
     """
+    use_small_arrow_batches(files.sparkSession)
     text = F.col("text")
     is_delimited = F.col("extension").isin(*DELIMITED_EXTENSIONS)
     return (

@@ -16,6 +16,21 @@ log = logging.getLogger(__name__)
 
 T = TypeVar("T")
 
+# Spark ends a batch only once it is over this size, which should still leave it under 4 MiB.
+ARROW_BATCH_BYTES = 4_000_000
+
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_arrow_batches(spark: SparkSession) -> None:
+    """Have long values reach Python a few MB at a time, unless the session has chosen a size.
+
+    A batch of the default size, held several times over on both sides, would take more memory
+    than the work itself. The setting stays, since Spark reads it only when a plan is run.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, ARROW_BATCH_BYTES)
+
 
 @contextmanager
 def stage(name: str, rows: DataFrame) -> Iterator[None]:

@@ -13,6 +13,7 @@ import io
 import json
 import re
 import sys
+from collections.abc import Iterator
 from itertools import zip_longest
 
 import pyarrow as pa
@@ -25,6 +26,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Contents = dict[str, object]
 
+# A task hands its split files back to Spark as soon as they hold this much memory.
+PORTION_BYTES = 2**20
+
 _SPARK_TYPE = "struct<records: bigint, columns: map<string, array<string>>>"
 _ARROW_TYPE = pa.struct(
     [("records", pa.int64()), ("columns", pa.map_(pa.string(), pa.list_(pa.string())))]
@@ -43,16 +47,21 @@ def split_records(text: Column, delimiter: Column) -> Column:
     and absent values are null. The struct is null if the text is null or malformed.
     """
     # Marked nondeterministic only so that the optimizer never repeats the call for a filter.
-    return F.arrow_udf(_split_batch, _SPARK_TYPE).asNondeterministic()(text, delimiter)
+    return F.arrow_udf(_split_batches, _SPARK_TYPE).asNondeterministic()(text, delimiter)
 
 
-def _split_batch(texts: pa.Array, delimiters: pa.Array) -> pa.Array:
+def _split_batches(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     csv.field_size_limit(2**31 - 1)
-    files = [
-        pa.array([_split(text.as_py(), delimiter.as_py())], _ARROW_TYPE)
-        for text, delimiter in zip(texts, delimiters)
-    ]
-    return pa.concat_arrays(files or [pa.array([], _ARROW_TYPE)])
+    for texts, delimiters in batches:
+        files, size = [], 0
+        for text, delimiter in zip(texts, delimiters):
+            files.append(pa.array([_split(text.as_py(), delimiter.as_py())], _ARROW_TYPE))
+            size += files[-1].get_total_buffer_size()
+            if size >= PORTION_BYTES:
+                yield pa.concat_arrays(files)
+                files, size = [], 0
+        if files:
+            yield pa.concat_arrays(files)
 
 
 def _split(text: str | None, delimiter: str | None) -> Contents | None:
