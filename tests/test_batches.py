@@ -1,7 +1,10 @@
 """However many files a task reads, Python holds only a few MB of them at a time."""
 
 import pyarrow as pa
+import pytest
 
+from tests.support.batches import SMALL_BATCH_BYTES, first_batch_bytes
+from tillbook.cli import jobs
 from tillbook.sources import records
 
 
@@ -11,3 +14,13 @@ def test_split_files_are_handed_back_in_portions_and_in_order():
     assert max(portion.nbytes for portion in portions) < 2 * records.PORTION_BYTES
     files = pa.concat_arrays(portions).to_pylist()
     assert [int(dict(file["columns"])["a"][0][:100]) for file in files] == list(range(50))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "ingest_stream",
+    ],
+)
+def test_files_reach_python_in_small_batches(spark, tmp_path, name):
+    assert first_batch_bytes(spark, jobs()[name], tmp_path) < SMALL_BATCH_BYTES
