@@ -67,6 +67,31 @@ def test_a_half_stored_file_is_completed(spark, warehouse):
     assert sorted(row.row_no for row in table.read().collect()) == [1, 2, 3, 4]
 
 
+def test_a_repeated_write_compares_no_row_of_a_whole_file(spark, warehouse, monkeypatch):
+    table = warehouse.partitioned("lines", LINES, ["drop_date"])
+    rows = spark.range(300).selectExpr("id % 3 file_id", "id row_no", "date'2025-06-24' drop_date")
+    table.append(rows.where("file_id = 0 OR row_no IN (1, 4)"))
+    compared, except_all = [], type(rows).exceptAll
+
+    def counting(stored, wanted):
+        compared.append((stored.count(), wanted.count()))
+        return except_all(stored, wanted)
+
+    monkeypatch.setattr(type(rows), "exceptAll", counting)
+    for _ in range(2):
+        table.append_once(rows, rows.select("file_id", "drop_date").distinct(), ["row_no"])
+        assert sorted(table.read().collect()) == sorted(rows.collect())
+    assert compared == [(2, 100)]
+
+
+def test_a_value_that_moved_to_the_next_column_is_a_change(spark, warehouse):
+    table = warehouse.partitioned("lines", {**LINES, "a": "string", "b": "string"}, ["drop_date"])
+    for column in "ab":
+        rows = lines(spark, 1).withColumn(column, F.lit("x"))
+        table.append_once(rows, rows.select("file_id", "drop_date"), ["row_no"])
+    assert table.read().select("a", "b").collect() == [(None, "x")]
+
+
 def test_task_output_of_a_killed_write_is_never_published(spark, warehouse):
     killed = warehouse.partitioned("killed", LINES, ["drop_date"])
     killed.append(lines(spark, 1))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillbook.storage import paths
 from tillbook.storage.columns import Columns, conform, ddl, no_rows
+from tillbook.storage.scratch import Scratch
 
 _REWRITES = "_rewrites"
 _STAGED = "_staged"
@@ -73,7 +74,8 @@ class PartitionedTable:
         `files` has one row for each file that `rows` come from: the columns that identify it and
         the partition columns. `row_key` tells the rows of a file apart. Only the partitions of
         these files are searched. A half-stored file is completed; only if a file turns up with
-        rows that it no longer has is its partition written anew.
+        rows that it no longer has is its partition written anew. Checksums tell which files are
+        stored whole, so a repeated write shuffles only the rows of the others.
         """
         self.finish_rewrites()
         stored = self._stored_rows_of(files)
@@ -81,13 +83,19 @@ class PartitionedTable:
             self.append(rows)
             return
         rows = conform(rows, self.columns)
-        outdated = self.partitions_of(stored.exceptAll(rows))
-        is_outdated = partition_name(*self.partition_by).isin(*outdated)
-        same_row = [rows[name].eqNullSafe(stored[name]) for name in (*files.columns, *row_key)]
-        self.append(rows.where(~is_outdated).join(stored, same_row, "left_anti"))
+        key, partition, outdated = files.columns, partition_name(*self.partition_by), []
+        with Scratch(self.spark, "stored") as scratch:
+            found = scratch.keep(_compare_files(stored, rows, key))
+            missing, differing = rows.join(found, key, "left_anti"), found.where("NOT is_whole")
+            if not differing.isEmpty():
+                held, wanted = (side.join(differing, key, "left_semi") for side in (stored, rows))
+                outdated = self.partitions_of(held.exceptAll(wanted))
+                same_row = [wanted[name].eqNullSafe(held[name]) for name in (*key, *row_key)]
+                missing = missing.unionByName(wanted.join(held, same_row, "left_anti"))
+            self.append(missing.where(~partition.isin(*outdated)))
         if outdated:
-            others = self.read_partitions(outdated).join(files, files.columns, "left_anti")
-            self.rewrite(others.unionByName(rows.where(is_outdated)))
+            others = self.read_partitions(outdated).join(files, key, "left_anti")
+            self.rewrite(others.unionByName(rows.where(partition.isin(*outdated))))
 
     def remove(self, files: DataFrame) -> None:
         """Take the rows of `files`, which are given as for `append_once`, out of the table."""
@@ -156,3 +164,20 @@ class PartitionedTable:
         stored = self.read_partitions(self.partitions_of(files))
         stored = stored.join(files, files.columns, "left_semi").select(stored["*"])
         return None if stored.isEmpty() else stored
+
+
+def _compare_files(stored: DataFrame, rows: DataFrame, key: list[str]) -> DataFrame:
+    """The `key` of each file in `stored`, and whether it ``is_whole``: just as in `rows`."""
+    held, wanted = _checksums(stored, key, "held"), _checksums(rows, key, "wanted")
+    return held.join(wanted, key, "left").select(*key, F.expr("held <=> wanted AS is_whole"))
+
+
+def _checksums(rows: DataFrame, key: list[str], name: str) -> DataFrame:
+    """Per file, its number of rows and 96 bits of hashes summed over them, whatever their order."""
+    values = [F.col(f"`{column}`") for column in rows.columns]
+    # Spark's hashes skip nulls, so a value that moved to the next column would go unnoticed.
+    values += [value.isNull() for value in values]
+    hashes = rows.select(*key, F.hash(*values).alias("short"), F.xxhash64(*values).alias("long"))
+    # In signed parts of 32 bits, the sums don't overflow.
+    parts = ("short", F.shiftright("long", 32), F.shiftright(F.shiftleft("long", 32), 32))
+    return hashes.groupBy(key).agg(F.array(F.count("*"), *map(F.sum, parts)).alias(name))
