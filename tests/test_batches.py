@@ -22,6 +22,7 @@ def test_split_files_are_handed_back_in_portions_and_in_order():
         "ingest_stream",
         "column_type_check",
         "ingest_backlog",
+        "ingest_notifications",
     ],
 )
 def test_files_reach_python_in_small_batches(spark, tmp_path, name):
