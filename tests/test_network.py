@@ -142,3 +142,15 @@ def test_rank_without_broadcasting(spark, monkeypatch):
     scores = graph.page_rank(spark.createDataFrame(links, "src int, dst int"), 6, 0.85)
     expected = rank_by_hand(Counter(links), 6)
     assert_same_rows(scores, ({"node": node, "score": score} for node, score in expected.items()))
+
+
+def test_rank_bounds_its_broadcasts_over_all_iterations_and_slices_hubs(spark, monkeypatch):
+    links = [(0, node) for node in range(1, 12)] + [(0, 1), (1, 0), (1, 2), (2, 0), (12, 3)]
+    broadcasts = []
+    monkeypatch.setattr(F, "broadcast", lambda rows: broadcasts.append(rows) or rows)
+    monkeypatch.setattr(graph, "MAX_BROADCAST_NODES", 20)
+    monkeypatch.setattr(graph, "EDGES_PER_SLICE", 2, raising=False)
+    scores = graph.page_rank(spark.createDataFrame(links, "src int, dst int"), 7, 0.85)
+    expected = rank_by_hand(Counter(links), 7)
+    assert_same_rows(scores, ({"node": node, "score": score} for node, score in expected.items()))
+    assert not broadcasts

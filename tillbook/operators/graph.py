@@ -9,7 +9,7 @@ small, which leaves the edges unshuffled, and falls back to skew-aware shuffle j
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.forests import spanning_stars
@@ -23,9 +23,12 @@ RANK_ITERATIONS_PER_WRITE = 5
 # A search that goes beyond this many hops is following long chains.
 DEEP_HOPS = 32
 
-# The scores of this many nodes take about 100 MB as a hash table.
+# Over all iterations, the driver collects and broadcasts the scores of at most this many nodes.
 MAX_BROADCAST_NODES = 2_000_000
 
+# The edges of a node that sends along more than this many are dealt out to several tasks.
+EDGES_PER_SLICE = 10_000
+
 MIN_EDGES_PER_TASK = 50_000
 MAX_EDGES_PER_TASK = 5_000_000
 
@@ -146,7 +149,8 @@ def _doubled(leaps: DataFrame) -> DataFrame:
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Each ``node`` with its PageRank ``score``. An edge weighs as much as it is repeated.
 
-    A node without outgoing edges passes its score evenly to all nodes.
+    A node without outgoing edges passes its score evenly to all nodes. The edges stay where they
+    are cached. The scores come to them by broadcast if they are few, and by shuffle otherwise.
     """
     with Scratch(edges.sparkSession, "rank") as scratch:
         edges = scratch.keep(edges.groupBy("src", "dst").agg(F.count("*").alias("weight")))
@@ -158,17 +162,47 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
         start = F.when(F.col("node") == _POOL, sink_count * even_share).otherwise(even_share)
         score = (1 - damping) * start + damping * F.expr("sum(score * share)")
         transitions = _transitions(edges, nodes, even_share)
-        # Partitioned by receiving node, an iteration with broadcast scores needs no shuffle.
-        with cached(transitions.repartition(_partitions_for(edges), "node")) as transitions:
-            scores = scratch.keep(transitions.select("node").distinct().withColumn("score", start))
+        if node_count * iterations <= MAX_BROADCAST_NODES:
+            iterate, place, receiver = _iterate_by_broadcast, ["node"], ["node"]
+        else:
+            iterate, place, receiver = _iterate_by_shuffle, ["src", "slice"], ["node", "slices"]
+            transitions = _in_slices(scratch, scratch.keep(transitions))
+        with cached(transitions.repartition(_partitions_for(edges), *place)) as transitions:
+            scores = transitions.select(receiver).distinct().withColumn("score", start)
             for done in range(iterations):
-                if done and done % RANK_ITERATIONS_PER_WRITE == 0:
+                if done % RANK_ITERATIONS_PER_WRITE == 0:
                     scores = scratch.keep(scores)
-                previous = scores.withColumnRenamed("node", "src")
-                if node_count <= MAX_BROADCAST_NODES:
-                    previous = F.broadcast(previous)
-                scores = transitions.join(previous, "src").groupBy("node").agg(score.alias("score"))
-            return materialize(scores.where(F.col("node") != _POOL))
+                scores = iterate(transitions, scores, score.alias("score"))
+            return materialize(scores.where(F.col("node") != _POOL).select("node", "score"))
+
+
+def _iterate_by_broadcast(transitions: DataFrame, scores: DataFrame, score: Column) -> DataFrame:
+    """The next scores. With `transitions` partitioned by receiving node, nothing is shuffled."""
+    previous = F.broadcast(scores.withColumnRenamed("node", "src"))
+    return transitions.join(previous, "src").groupBy("node").agg(score)
+
+
+def _iterate_by_shuffle(transitions: DataFrame, scores: DataFrame, score: Column) -> DataFrame:
+    """The next scores. With `transitions` partitioned by sender and slice, only scores move."""
+    previous = scores.selectExpr("node AS src", "explode(sequence(0, slices - 1)) slice", "score")
+    passed = transitions.join(previous.hint("shuffle_hash"), ["src", "slice"])
+    return passed.groupBy("node", "slices").agg(score)
+
+
+def _in_slices(scratch: Scratch, transitions: DataFrame) -> DataFrame:
+    """Add the ``slice`` of its sender's edges that each is in, and its receiver's ``slices``.
+
+    A node's new score thus comes with the number of places where the next iteration needs it.
+    """
+    slices = F.ceil(F.count("*") / EDGES_PER_SLICE).cast("int").alias("slices")
+    hubs = scratch.keep(transitions.groupBy("src").agg(slices).where("slices > 1"))
+    own_slice = "int(pmod(xxhash64(node), coalesce(slices, 1))) AS slice"
+    return (
+        transitions.join(hubs, "src", "left")
+        .selectExpr("src", own_slice, "node", "share")
+        .join(hubs.withColumnRenamed("src", "node"), "node", "left")
+        .fillna({"slices": 1})
+    )
 
 
 def _partitions_for(edges: DataFrame) -> int:
