@@ -23,6 +23,7 @@ def test_split_files_are_handed_back_in_portions_and_in_order():
         "column_type_check",
         "ingest_backlog",
         "ingest_notifications",
+        "ingest_resume_from_status",
     ],
 )
 def test_files_reach_python_in_small_batches(spark, tmp_path, name):
