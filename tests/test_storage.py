@@ -170,3 +170,23 @@ def test_compaction_survives_a_stop_and_touches_only_finished_days(spark, wareho
     compacted = files_under(table.path)
     compact(table, finished)
     assert files_under(table.path) == compacted
+
+
+def test_compaction_streams_each_file_through_a_task_of_its_own(spark, warehouse, monkeypatch):
+    table = warehouse.partitioned("lines", LINES, ["drop_date"])
+    day = "date_add(date'2025-06-01', int(id % 12)) AS drop_date"
+    for _ in range(2):
+        table.append(spark.range(120).selectExpr("1L AS file_id", "id AS row_no", day))
+    open_files, apply = "spark.sql.maxConcurrentOutputFileWriters", PartitionedTable._apply
+
+    def apply_checked(self, staging, arrange):
+        dealt = arrange(spark.read.parquet(staging))
+        tasks = dealt.groupBy(F.spark_partition_id()).count().collect()
+        assert [rows for _, rows in tasks] == [20] * 12
+        assert int(spark.conf.get(open_files)) > 1
+        apply(self, staging, arrange)
+
+    monkeypatch.setattr(PartitionedTable, "_apply", apply_checked)
+    compact(table, F.lit(True))
+    assert [row.files for row in file_counts(table).collect()] == [1] * 12
+    assert spark.conf.get(open_files) == "0"

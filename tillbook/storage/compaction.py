@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.storage.partitioned import PartitionedTable, partition_name
@@ -13,6 +15,8 @@ from tillbook.storage.partitioned import PartitionedTable, partition_name
 # A partition is compact if, apart from one, its files average at least this size.
 MIN_FILE_BYTES = 64 * 2**20
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def file_counts(table: PartitionedTable, which: Column | None = None) -> DataFrame:
     """The ``files`` and ``bytes`` of each partition, or of those that `which` selects."""
@@ -35,7 +39,20 @@ def compact(table: PartitionedTable, finished: Column) -> None:
     table.finish_rewrites()
     # Merged files compress better, which may leave room for another pass.
     while targets := _target_files(table, finished):
-        table.rewrite(table.read_partitions(targets), partial(_into_files, table, targets))
+        with _writing_unsorted(table.spark):
+            table.rewrite(table.read_partitions(targets), partial(_into_files, table, targets))
+
+
+@contextmanager
+def _writing_unsorted(spark: SparkSession) -> Iterator[None]:
+    """Let a task stream its rows into its one file, without first sorting them all by partition."""
+    chosen = spark.conf.get(_OPEN_FILES)
+    # Spark goes back to sorting as soon as a task has this many files open.
+    spark.conf.set(_OPEN_FILES, max(int(chosen), 2))
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_FILES, chosen)
 
 
 def _target_files(table: PartitionedTable, finished: Column) -> dict[str, int]:
@@ -45,7 +62,15 @@ def _target_files(table: PartitionedTable, finished: Column) -> dict[str, int]:
 
 
 def _into_files(table: PartitionedTable, targets: Mapping[str, int], rows: DataFrame) -> DataFrame:
-    files = F.map_from_arrays(F.lit(list(targets)), F.lit(list(targets.values())))
-    file = F.pmod(F.xxhash64(*rows.columns), files[partition_name(*table.partition_by)])
-    dealt = rows.repartition(sum(targets.values()), *table.partition_by, file)
-    return dealt.sortWithinPartitions(*table.partition_by, *table.sort_by)
+    """Give each of the files that the partitions are to have a task of its own."""
+
+    def of_partition(numbers: list[int]) -> Column:
+        by_name = F.map_from_arrays(F.lit(list(targets)), F.lit(numbers))
+        return by_name[partition_name(*table.partition_by)]
+
+    files = list(targets.values())
+    *first_tasks, tasks = accumulate(files, initial=0)
+    task = of_partition(first_tasks) + F.pmod(F.xxhash64(*rows.columns), of_partition(files))
+    dealt = rows.repartitionById(tasks, task.cast("int"))
+    order = [*table.partition_by, *table.sort_by]
+    return dealt.sortWithinPartitions(order) if table.sort_by else dealt
