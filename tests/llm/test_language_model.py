@@ -1,21 +1,25 @@
 """The stored model gives the probabilities of a plain Kneser-Ney model kept in dictionaries."""
 
+import json
 import math
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyarrow import fs
 
 from tests.llm.corpus import ODD_ROWS, documents, prose, words_of
-from tillbook.llm import files, tallies
+from tillbook.llm import arrays, files, kneser_ney, tallies
 from tillbook.llm.hash_arrays import HashTable, shard_of
 from tillbook.llm.kneser_ney import LanguageModel, estimate_discounts, train_language_model
 from tillbook.llm.perplexity import score_texts
 
 START, END = "<start >", "<end >"
+EDGES = [0, 1, 255, 256, 2**16 - 1, 2**16, 2**32 - 1, 2**32, 2**64 - 2, 2**64 - 1]
+WORD_PARTS = [*" \t\n\v\f\r\0\x08\x0e\x1f\x85\u00a0ab中", "a" * 7, "a" * 8, "a" * 15, "a" * 16]
 
 
 class PlainModel:
@@ -121,6 +125,64 @@ def test_a_hash_table_finds_its_keys_and_no_others(tmp_path_factory, size, shard
     assert table.find(keys).tolist() == values.tolist()
 
 
+def test_a_hash_table_searches_once_for_a_repeated_key(tmp_path, monkeypatch):
+    table, searched = HashTable(str(tmp_path), 0, key_bytes=8), []
+    table.write(0, np.array([5, 9], np.uint64), np.array([[50, 90]]))
+    find = table.find_in
+    monkeypatch.setattr(table, "find_in", lambda at, keys: searched.extend(keys) or find(at, keys))
+    assert table.find(np.array([9, 7, 5] * 100, np.uint64)).tolist() == [[90], [0], [50]] * 100
+    assert searched == [5, 7, 9]
+
+
+def test_small_numbers_stay_small_through_blocks_and_sums():
+    words = np.arange(1000, dtype=np.uint64)
+    tally = tallies.Tally(np.array([words, words % 7]), np.ones((5, 1000), np.uint64))
+    blocks = tallies.to_blocks([tally, tally], shard_bits=2)
+    _, summed = tallies.add_up(list(tallies._tallies_in(blocks, (2, 5))))
+    assert [column.itemsize for column in (*summed.items, *summed.counts)] == [2, 1, 1, 1, 1, 1, 1]
+
+
+@given(st.lists(st.tuples(*[st.sampled_from(EDGES)] * 2, st.sampled_from(EDGES[:-2])), min_size=1))
+def test_sums_are_exact_at_the_edges_of_every_integer_type(rows):
+    expected, single = Counter(), []
+    for row in rows:
+        expected[row[:2]] += row[2]
+        *items, count = (np.array([number], np.min_scalar_type(number)) for number in row)
+        single.append(tallies.Tally(items, [count]))
+    for shard_bits in (0, 1, 10):
+        blocks = [*tallies.to_blocks(single[::2], shard_bits), *tallies.to_blocks(single[1::2], 0)]
+        _, (items, (counts,)) = tallies.add_up(list(tallies._tallies_in(blocks, (2, 1))))
+        found = zip(zip(*(column.tolist() for column in items)), counts.tolist())
+        assert sorted(found) == sorted(expected.items())
+
+
+@given(st.lists(st.sampled_from(EDGES) | st.integers(0, 2**64 - 1)))
+def test_hashes_are_sorted_down_to_their_last_bit(numbers):
+    hashes = np.array(numbers, np.uint64)
+    ordered, order = arrays.sort_hashes(hashes)
+    assert ordered.tolist() == sorted(numbers)
+    assert order.tolist() == np.argsort(hashes, kind="stable").tolist()
+
+
+@given(st.lists(st.lists(st.sampled_from(WORD_PARTS)).map("".join)))
+def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
+    hashes, bounds = arrays.hash_words(pa.array(["sliced off", *texts])[1:])
+    assert np.diff(bounds).tolist() == [len(words_of(text)) for text in texts]
+    words = [word for text in texts for word in words_of(text)]
+    assert len(set(words)) == len(set(hashes)) == len(set(zip(words, hashes)))
+
+
+def test_a_model_stored_without_a_version_still_knows_its_words(spark, tmp_path, monkeypatch):
+    rows = [(1, prose(1, 200)), (2, None)]
+    with monkeypatch.context() as patch:
+        patch.setattr(kneser_ney, "_VERSION", 1)
+        stored = train_language_model(documents(spark, rows), str(tmp_path), 2)._asdict()
+    del stored["version"]
+    (tmp_path / "model.json").write_text(json.dumps(stored))
+    scored = score_texts(documents(spark, rows), LanguageModel.load(str(tmp_path)))
+    assert_scores(scored, PlainModel([text for _, text in rows], 2), rows)
+
+
 def test_a_remote_file_is_fetched_once_to_be_mapped(tmp_path, monkeypatch):
     (tmp_path / "shard").write_bytes(b"stored")
     remote, locate = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem()), files.locate

@@ -17,6 +17,12 @@ from xxhash import xxh3_64_intdigest
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
+# Masks for the first 0 to 8 bytes of a little-endian integer.
+_FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+
+# So many hashes stay in the processor's cache between the steps that make them.
+_HASHED_AT_ONCE = 2**14
+
 
 class Parts(NamedTuple):
     """The parts of many texts, such as their words or lines, as codes into the distinct parts."""
@@ -32,8 +38,7 @@ class Parts(NamedTuple):
 
     def distinct_hashes(self) -> np.ndarray:
         """A 64-bit hash of each distinct part, the same in every task."""
-        parts = self.distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxh3_64_intdigest, parts), np.uint64, len(parts))
+        return _hash_each(self.distinct)
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each part."""
@@ -68,6 +73,42 @@ def _parts(lists: pa.ListArray) -> Parts:
     return Parts(parts.codes[filled], parts.distinct, bounds - blanks_before)
 
 
+def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word that `split_words` finds, and the texts' bounds among them.
+
+    A word of up to 16 bytes is read as two integers, so only longer ones become Python objects.
+    """
+    data, bounds = bytes_of(texts)
+    in_word = np.pad((data > ord("\r")) & (data != ord(" ")) | (data < ord("\t")), 1)
+    before, after = in_word[:-1], in_word[1:]
+    is_edge = before != after
+    is_edge[bounds] = True
+    starts, stops = np.flatnonzero(is_edge & after), np.flatnonzero(is_edge & before)
+    lengths = stops - starts
+
+    from_each_byte = np.ndarray(len(data) + 1, "V16", np.pad(data, (0, 16)), strides=(1,))
+    hashes = np.empty(len(starts), np.uint64)
+    for run in _cached_runs(len(starts)):
+        low, high = from_each_byte[starts[run]].view("<u8").reshape(-1, 2).T
+        low = low & _FIRST_BYTES.take(lengths[run], mode="clip")
+        high = high & _FIRST_BYTES.take(lengths[run] - 8, mode="clip")
+        hashes[run] = scramble(scramble(low) + lengths[run].view(np.uint64)) + high
+
+    long = np.flatnonzero(lengths > 16)
+    with_gaps = binary_of(data, np.append(np.column_stack([starts[long], stops[long]]), len(data)))
+    hashes[long] = _hash_each(with_gaps.take(2 * np.arange(len(long))))
+    return hashes, np.searchsorted(starts, bounds)
+
+
+def _hash_each(values: pa.Array) -> np.ndarray:
+    values = values.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxh3_64_intdigest, values), np.uint64, len(values))
+
+
+def _cached_runs(count: int) -> Iterator[slice]:
+    return (slice(first, first + _HASHED_AT_ONCE) for first in range(0, count, _HASHED_AT_ONCE))
+
+
 def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of strings or binary values without nulls, and their bounds."""
     if not len(values):
@@ -122,6 +163,39 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
+def reuse_freed_memory() -> None:
+    """Keep up to 62 MB of freed memory for the next arrays, since new pages are slow to get.
+
+    The GNU C library keeps twice the size of the largest block under 32 MB that was ever freed.
+    This block is never touched, so under another allocator it costs nothing.
+    """
+    np.empty(31 * 2**20, np.uint8)
+
+
+def narrow(values: np.ndarray) -> np.ndarray:
+    """Integers from 0 up in the smallest unsigned type that holds them."""
+    return values.astype(np.min_scalar_type(values.max(initial=0)), copy=False)
+
+
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unsigned 64-bit `hashes` in order, and the place that each has come from.
+
+    Places ride in the lowest bits through a plain sort, which is several times faster than an
+    ``argsort``. Hashes that differ in those bits alone are put right afterwards.
+    """
+    place_bits = np.uint64(2 ** len(hashes).bit_length() - 1)
+    order = hashes & ~place_bits
+    order |= np.arange(len(hashes), dtype=np.min_scalar_type(len(hashes)))
+    order.sort()
+    order &= place_bits
+    order = order.view(np.int64)
+    ordered = hashes.take(order)
+    if (ordered[1:] < ordered[:-1]).any():
+        exact = np.argsort(ordered, kind="stable")
+        return ordered[exact], order[exact]
+    return ordered, order
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mapping of integers to 64-bit hashes: the SplitMix64 finaliser."""
     mixed = values.astype(np.uint64)
@@ -142,6 +216,14 @@ def combine_hashes(columns: Sequence[np.ndarray]) -> np.ndarray:
     return combined
 
 
+def hash_rows(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """One hash for each row of several columns of integers, whatever their types."""
+    hashes = np.empty(len(columns[0]), np.uint64)
+    for run in _cached_runs(len(hashes)):
+        hashes[run] = combine_hashes([scramble(column[run]) for column in columns])
+    return hashes
+
+
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """One hash for the `width` hashes from each position on, as far as whole windows reach."""
     count = max(len(hashes) - width + 1, 0)

@@ -7,12 +7,13 @@ distinct rows of values. An n-gram with its counts thus takes about six bytes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 
-from tillbook.llm.arrays import bounds_of, combine_hashes, run_starts, scramble
+from tillbook.llm.arrays import bounds_of, hash_rows, narrow, run_starts, sort_hashes
 from tillbook.llm.files import create, map_file
 
 _KEYS_PER_BUCKET = 16
@@ -42,30 +43,36 @@ class HashTable:
         self.folder, self.shard_bits, self._key_bytes = folder, shard_bits, key_bytes
         self._mapped: dict[int, _Shard] = {}
 
-    def write(self, shard: int, keys: np.ndarray, values: np.ndarray) -> None:
+    def write(self, shard: int, keys: np.ndarray, values: Sequence[np.ndarray]) -> None:
         """Store a shard: its distinct `keys` in order, and columns of `values` from 0 up."""
         bucket_bits = (len(keys) // _KEYS_PER_BUCKET).bit_length()
         buckets, rests = self._split(keys, bucket_bits)
         directory = bounds_of(np.bincount(buckets, minlength=2**bucket_bits))
-        _, firsts, rows = np.unique(
-            combine_hashes(scramble(values)), return_index=True, return_inverse=True
-        )
+        encoded = pa.array(hash_rows(values)).dictionary_encode()
+        rows, examples = encoded.indices.to_numpy(), np.empty(len(encoded.dictionary), np.int64)
+        examples[rows] = np.arange(len(rows))
         # Row 0 stands for absent keys.
-        distinct = np.vstack([np.zeros(len(values), values.dtype), values[:, firsts].T])
+        distinct = np.stack([np.pad(column[examples], (1, 0)) for column in values], axis=1)
         shape = np.array([len(values), np.diff(directory).max()])
         with create(self._path(shard)) as file:
-            for array in (*map(_narrow, (shape, directory, rows + 1, distinct.ravel())), rests):
+            for array in (*map(narrow, (shape, directory, rows + 1, distinct.ravel())), rests):
                 file.write(np.array([array.itemsize, len(array)], "<i8").tobytes())
-                file.write(array.tobytes() + bytes(-array.nbytes % _ALIGNMENT))
+                file.write(array.astype(f"<u{array.itemsize}", copy=False))
+                file.write(bytes(-array.nbytes % _ALIGNMENT))
 
     def find(self, keys: np.ndarray) -> np.ndarray:
-        """A row of values for each of one or more keys; zeros for an absent key."""
-        order = np.argsort(shard_of(keys, self.shard_bits), kind="stable")
-        keys = keys[order]
+        """A row of values for each of one or more keys; zeros for an absent key.
+
+        Each distinct key is searched for once, in the order in which the files hold them.
+        """
+        keys, order = sort_hashes(keys)
+        starts = run_starts(keys)
+        keys = keys.take(starts)
         runs = shard_runs(keys, self.shard_bits)
         found = np.concatenate([self.find_in(shard, keys[run]) for shard, run in runs])
-        places = np.empty_like(order)
-        places[order] = np.arange(len(order))
+        ranks, places = np.zeros_like(order), np.empty_like(order)
+        ranks[starts[1:]] = 1
+        places[order] = np.cumsum(ranks, out=ranks)
         return found.take(places, axis=0)
 
     def find_in(self, shard: int, keys: np.ndarray) -> np.ndarray:
@@ -112,10 +119,6 @@ class _Shard:
         return self.values.take(self.rows.take(at, mode="clip") * found, axis=0)
 
 
-def _narrow(values: np.ndarray) -> np.ndarray:
-    return values.astype(np.min_scalar_type(values.max(initial=0)).newbyteorder("<"))
-
-
 def _arrays_in(buffer) -> Iterator[np.ndarray]:
     offset = 0
     while offset < len(buffer):

@@ -23,20 +23,21 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from tillbook.llm.arrays import Parts, bounds_of, ranges, split_words
+from xxhash import xxh3_64_intdigest
+
+from tillbook.llm.arrays import (
+    bounds_of,
+    hash_rows,
+    hash_words,
+    narrow,
+    ranges,
+    reuse_freed_memory,
+    split_words,
+)
 from tillbook.llm.files import create
 from tillbook.llm.frames import text_of, text_portions
 from tillbook.llm.hash_arrays import HashTable
-from tillbook.llm.tallies import (
-    BLOCKS,
-    Tally,
-    cut_anew,
-    for_each_shard,
-    keys_of,
-    sum_shards,
-    to_blocks,
-)
+from tillbook.llm.tallies import BLOCKS, Tally, cut_anew, for_each_shard, sum_shards, to_blocks
 from tillbook.storage import paths
 from tillbook.storage.files import open_file
 from tillbook.storage.scratch import Scratch
@@ -45,7 +46,10 @@ from tillbook.storage.scratch import Scratch
 START_ID = 1
 
 # No word can hold white space.
-_END_TOKEN = "\n"
+_END_HASH = np.uint64(xxh3_64_intdigest(b"\n"))
+
+# Models of version 1 know their words by `Parts.hashes`, later ones by the faster `hash_words`.
+_VERSION = 2
 
 # For an order whose counts of counts give no estimate, as in a tiny or repetitive corpus.
 _DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -69,6 +73,7 @@ class LanguageModel(NamedTuple):
     vocabulary: int = 0
     discounts: Sequence[Sequence[float]] = ()
     empty_context: Sequence[int] = ()
+    version: int = 1
 
     @classmethod
     def load(cls, folder: str) -> LanguageModel:
@@ -117,7 +122,8 @@ def train_language_model(
     texts = docs.select(text_of(text_column).alias("text"))
     (size,) = texts.agg(F.sum(F.octet_length("text"))).first()
     unigram_shard_bits = ((size or 0) // _BYTES_PER_WORD_SENT // tokens_per_shard).bit_length()
-    model = LanguageModel(paths.qualified(spark, folder), order, unigram_shard_bits)
+    folder = paths.qualified(spark, folder)
+    model = LanguageModel(folder, order, unigram_shard_bits, version=_VERSION)
 
     model = _count_words(texts, model, tokens_per_shard)
     model = model._replace(gram_shard_bits=(model.tokens // tokens_per_shard).bit_length())
@@ -147,11 +153,11 @@ def estimate_discounts(*counts_of_counts: int) -> tuple[float, ...]:
     return discounts if min(discounts) > 0 else _DEFAULT_DISCOUNTS
 
 
-def look_up_tokens(texts: pa.Array, words: HashTable) -> Tokens:
-    """The tokens of `texts`, as the table `words` knows them."""
-    tokens = _split_tokens(texts)
-    ids, counts = words.find(keys_of([tokens.distinct_hashes()])).astype(np.int64).T
-    return Tokens(ids[tokens.codes], counts[tokens.codes], tokens.bounds)
+def look_up_tokens(texts: pa.Array, words: HashTable, version: int) -> Tokens:
+    """The tokens of `texts`, as the table `words` of a model of this `version` knows them."""
+    hashes, bounds = _hash_tokens(texts, version)
+    ids, counts = words.find(hash_rows([hashes])).T
+    return Tokens(ids.astype(np.int64), counts.astype(np.int64), bounds)
 
 
 def pad_starts(ids: np.ndarray, bounds: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -159,16 +165,19 @@ def pad_starts(ids: np.ndarray, bounds: np.ndarray, order: int) -> tuple[np.ndar
     lengths = np.diff(bounds)
     padded_bounds = bounds_of(lengths + order - 1)
     places = ranges(padded_bounds[:-1] + order - 1, lengths)
-    padded = np.full(padded_bounds[-1], START_ID)
+    padded = np.full(padded_bounds[-1], START_ID, ids.dtype)
     padded[places] = ids
     return padded, places
 
 
-def _split_tokens(texts: pa.Array) -> Parts:
-    words = split_words(pc.ascii_lower(texts))
-    distinct = pa.concat_arrays([words.distinct, pa.array([_END_TOKEN], words.distinct.type)])
-    codes = np.insert(words.codes, words.bounds[1:], len(words.distinct))
-    return Parts(codes, distinct, bounds_of(words.counts + 1))
+def _hash_tokens(texts: pa.Array, version: int) -> tuple[np.ndarray, np.ndarray]:
+    reuse_freed_memory()
+    if version == 1:
+        words = split_words(pc.ascii_lower(texts))
+        hashes, bounds = words.hashes(), words.bounds
+    else:
+        hashes, bounds = hash_words(pc.ascii_lower(texts))
+    return np.insert(hashes, bounds[1:], _END_HASH), bounds + np.arange(len(bounds))
 
 
 def _count_words(texts: DataFrame, model: LanguageModel, words_per_shard: int) -> LanguageModel:
@@ -180,10 +189,8 @@ def _count_words(texts: DataFrame, model: LanguageModel, words_per_shard: int) -
     summing_bits = model.unigram_shard_bits
 
     def tally(portion: pa.Array) -> Tally:
-        tokens = _split_tokens(portion)
-        counts = np.bincount(tokens.codes)
-        seen = np.flatnonzero(counts)
-        return Tally(tokens.distinct_hashes().view(np.int64)[None, seen], counts[None, seen])
+        hashes, counts = np.unique(_hash_tokens(portion, model.version)[0], return_counts=True)
+        return Tally([hashes], [narrow(counts)])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tallies = map(tally, text_portions(batch["text"] for batch in batches))
@@ -201,10 +208,10 @@ def _count_words(texts: DataFrame, model: LanguageModel, words_per_shard: int) -
 def _store_words(blocks: DataFrame, words: HashTable) -> None:
     def store(shard: int, keys: np.ndarray, summed: Tally) -> Iterator[pa.RecordBatch]:
         # Frequent words get small ids, which keeps the blocks of n-grams small.
-        (counts,) = summed.counts
+        counts = summed.counts[0].astype(np.int64)
         ranks = np.argsort(np.argsort(-counts, kind="stable"))
         ids = START_ID + 1 + (ranks << words.shard_bits) + shard
-        words.write(shard, keys, np.stack([ids, counts]))
+        words.write(shard, keys, [ids, counts])
         yield pa.record_batch({"shard": [shard]})
 
     stored = for_each_shard(blocks, words.shard_bits, _WORD_SHAPE, store, "shard long")
@@ -215,10 +222,10 @@ def _count_grams(texts: DataFrame, model: LanguageModel) -> None:
     words = model.words()
 
     def tally(portion: pa.Array) -> Tally:
-        ids, _, bounds = look_up_tokens(portion, words)
-        padded, places = pad_starts(ids, bounds, model.order)
-        grams = np.stack([padded[places - back] for back in reversed(range(model.order))])
-        return Tally(grams, np.ones((1, len(places)), np.int64))
+        ids, _, bounds = look_up_tokens(portion, words, model.version)
+        padded, places = pad_starts(narrow(ids), bounds, model.order)
+        grams = [padded.take(places - back) for back in reversed(range(model.order))]
+        return Tally(grams, [np.ones(len(places), np.uint8)])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tallies = map(tally, text_portions(batch["text"] for batch in batches))
@@ -241,11 +248,13 @@ def _one_order_lower(grams: Tally) -> Tally:
     """What distinct n-grams add to their last words, as one more predecessor, and to their first
     words, as a follower."""
     seen = np.flatnonzero(grams.counts[0])
-    items, counts = grams.items.take(seen, axis=1), grams.counts[0][seen]
-    lower = np.zeros((_LOWER_ORDER_COUNTS, 2, len(seen)), np.int64)
-    lower[0, 0] = 1
-    lower[1:, 1] = counts, counts == 1, counts == 2, counts > 2
-    return Tally(np.hstack([items[1:], items[:-1]]), lower.reshape(_LOWER_ORDER_COUNTS, -1))
+    *words, counts = (column.take(seen) for column in (*grams.items, grams.counts[0]))
+    none, one = np.zeros(len(seen), np.uint8), np.ones(len(seen), np.uint8)
+    as_follower = (counts, counts == 1, counts == 2, counts > 2)
+    return Tally(
+        [np.concatenate(pair) for pair in zip(words[1:], words[:-1])],
+        [np.concatenate([one, none]), *(np.concatenate([none, own]) for own in as_follower)],
+    )
 
 
 def _count_counts(spark: SparkSession, model: LanguageModel) -> list[tuple[int, list[int]]]:

@@ -63,17 +63,20 @@ def _score(ids: np.ndarray, bounds: np.ndarray, model: LanguageModel, find: Find
     """The log10 probability of each text. `find` gives the stored rows of an order's keys."""
     padded, places = pad_starts(ids, bounds, model.order)
     hashes = scramble(padded)
+    # The padding between the texts is scored too, which is cheaper than picking the rest each time.
+    lead = model.order - 1
     # Below single words lies an even share for each of them and for the unknown word.
-    chance = np.full(len(ids), 1 / (model.vocabulary + 1))
+    chance = np.full(len(padded) - lead, 1 / (model.vocabulary + 1))
     context = np.array([model.empty_context], np.float64)
     for order, discounts in enumerate(model.discounts, 1):
         found = find(order, window_hashes(hashes, order))
-        counts = found[:, 0].take(places - order + 1)
+        counts = found[lead - order + 1 :, 0]
         kept = counts - np.array([0, *discounts]).take(counts, mode="clip")
         total, set_aside = context[:, 0], context[:, 1:] @ np.array(discounts)
         np.divide(kept + set_aside * chance, total, out=chance, where=total > 0)
-        context = found[:, 1:].take(places - order, axis=0).astype(np.float64)
-    return np.add.reduceat(np.log10(chance), bounds[:-1])
+        if order < model.order:
+            context = found.astype(np.float64)[lead - order : -1, 1:]
+    return np.add.reduceat(np.log10(chance.take(places - lead)), bounds[:-1])
 
 
 def _score_in_place(docs: DataFrame, model: LanguageModel, text_column: str) -> DataFrame:
@@ -81,7 +84,7 @@ def _score_in_place(docs: DataFrame, model: LanguageModel, text_column: str) ->
     tables = {order: model.grams(order) for order in range(1, model.order + 1)}
 
     def describe(texts: pa.Array) -> dict:
-        tokens = look_up_tokens(texts, words)
+        tokens = look_up_tokens(texts, words, model.version)
         score = _score(tokens.ids, tokens.bounds, model, lambda n, keys: tables[n].find(keys))
         return {**_base(tokens, model), "score": score}
 
@@ -94,7 +97,7 @@ def _score_at_shards(docs: DataFrame, model: LanguageModel, text_column: str) ->
     row, portion, ids = (unused_name() for _ in range(3))
 
     def describe(texts: pa.Array) -> dict:
-        tokens = look_up_tokens(texts, words)
+        tokens = look_up_tokens(texts, words, model.version)
         name = [uuid.uuid4().bytes] * len(texts)
         return {**_base(tokens, model), portion: name, ids: binary_of(tokens.ids, tokens.bounds)}
 

@@ -6,7 +6,8 @@ corpus; in a block, sorted and split into planes of bytes, each takes about four
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +16,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import combine_hashes, run_starts, scramble
+from tillbook.llm.arrays import hash_rows, narrow, reuse_freed_memory, run_starts, sort_hashes
 from tillbook.llm.hash_arrays import shard_runs
 
 BLOCKS = "shard long, block binary"
@@ -28,31 +29,37 @@ BITS_PER_SHUFFLE = 10
 
 
 class Tally(NamedTuple):
-    """Columns of 64-bit integers that name items, and columns of the items' counts."""
+    """Columns of integers that name items, and columns of the items' counts.
 
-    items: np.ndarray
-    counts: np.ndarray
+    All are unsigned, and each is best no wider than its values: most counts fit into a byte, and
+    moving them through memory is most of the work.
+    """
+
+    items: Sequence[np.ndarray]
+    counts: Sequence[np.ndarray]
 
     @property
     def size(self) -> int:
         """The number of items."""
-        return self.items.shape[1]
-
-
-def keys_of(items: Iterable[np.ndarray]) -> np.ndarray:
-    """The key of each item in a `HashTable`."""
-    return combine_hashes([scramble(column) for column in items])
+        return len(self.items[0])
 
 
 def add_up(tallies: list[Tally]) -> tuple[np.ndarray, Tally]:
     """The keys of the distinct items in order, and the items with their summed counts."""
-    items, counts = (np.concatenate(columns, axis=1) for columns in zip(*tallies))
-    keys = keys_of(items)
-    order = np.argsort(keys)
-    starts = run_starts(keys[order])
-    firsts = order[starts]
-    summed = np.array([np.add.reduceat(column[order], starts) for column in counts])
-    return keys[firsts], Tally(items.take(firsts, axis=1), summed)
+    reuse_freed_memory()
+    items, counts = (list(map(np.concatenate, zip(*columns))) for columns in zip(*tallies))
+    keys, order = sort_hashes(hash_rows(items))
+    starts, before_repeats = run_starts(keys), np.flatnonzero(keys[1:] == keys[:-1])
+    firsts, repeats = order.take(starts), order[1:].take(before_repeats)
+    repeated = before_repeats - np.arange(len(repeats))
+
+    def summed(column: np.ndarray) -> np.ndarray:
+        sums = column.take(firsts).astype(np.min_scalar_type(column.sum()))
+        np.add.at(sums, repeated, column.take(repeats).astype(sums.dtype))
+        return narrow(sums)
+
+    distinct = [column.take(firsts) for column in items]
+    return keys.take(starts), Tally(distinct, list(map(summed, counts)))
 
 
 def to_blocks(tallies: Iterable[Tally], shard_bits: int) -> Iterator[pa.RecordBatch]:
@@ -77,7 +84,7 @@ def for_each_shard(
     """
 
     def gather(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, new = [Tally(*(np.empty((width, 0), np.int64) for width in shape))], 0
+        held, new = [Tally(*(np.empty((width, 0), np.uint8) for width in shape))], 0
         for tally in _tallies_in(batches, shape):
             held.append(tally)
             if (new := new + tally.size) >= max(2 * ITEMS_HELD, held[0].size):
@@ -97,7 +104,7 @@ def sum_shards(blocks: DataFrame, shard_bits: int, shape: tuple[int, int]) -> Da
 
     def finish(_: int, keys: np.ndarray, summed: Tally) -> Iterator[pa.RecordBatch]:
         if summed.size:
-            block, total = _blocks(keys, summed, shard_bits)["block"], summed.counts[0].sum()
+            block, total = _blocks(keys, summed, shard_bits)["block"], int(summed.counts[0].sum())
             yield pa.record_batch({"block": block, "items": [summed.size], "total": [total]})
 
     return for_each_shard(blocks, shard_bits, shape, finish, "block binary, items long, total long")
@@ -140,42 +147,59 @@ def _tallies_in(batches: Iterable[pa.RecordBatch], shape: tuple[int, int]) -> It
 
 
 def _blocks(keys: np.ndarray, tally: Tally, bits: int) -> pa.RecordBatch:
+    """Per shard: the bytes in use per column, then each plane of bytes.
+
+    A block is sorted by its first column, which it holds as differences.
+    """
+    runs = dict(shard_runs(keys, bits))
+    order = _order_in_shards(keys, tally.items[0], bits)
+    first, *others = (column.take(order) for column in (*tally.items, *tally.counts))
+    steps, starts = np.diff(first, prepend=first[:1]), [run.start for run in runs.values()]
+    steps[starts] = first[starts]
+
+    by_column = [_planes(column) for column in (steps, *others)]
+    widths, planes = bytes(map(len, by_column)), [plane for own in by_column for plane in own]
     compressor = zstandard.ZstdCompressor(level=1)
-    shards, blocks = [], []
-    for shard, run in shard_runs(keys, bits):
-        columns = np.vstack([tally.items[:, run], tally.counts[:, run]])
-        shards.append(shard)
-        blocks.append(_pack(columns.take(np.argsort(columns[0]), axis=1), compressor))
+    blocks = [widths + _pack([plane[run] for plane in planes], compressor) for run in runs.values()]
     return pa.record_batch(
-        {"shard": pa.array(shards, pa.int64()), "block": pa.array(blocks, pa.binary())}
+        {"shard": pa.array(list(runs), pa.int64()), "block": pa.array(blocks, pa.binary())}
     )
 
 
-def _pack(columns: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
-    """The bytes in use per column, then each plane of bytes; the first column as differences."""
-    columns[0] = np.diff(columns[0], prepend=0)
-    highest = columns.view(np.uint64).max(axis=1).tolist()
-    widths = [max(-(-value.bit_length() // 8), 1) for value in highest]
-    stream, parts = compressor.compressobj(sum(widths) * columns.shape[1]), [bytes(widths)]
-    for column, width in zip(columns, widths):
-        for plane in column.view(np.uint8).reshape(-1, 8).T[:width]:
-            parts.append(stream.compress(plane.tobytes()))
-            # The flush gives each plane an entropy code of its own.
-            parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
+def _order_in_shards(keys: np.ndarray, column: np.ndarray, bits: int) -> np.ndarray:
+    """Sorts by shard, then by `column`. Only 64-bit values can lose bits to the shard, and the
+    differences of those add up to them again in any order."""
+    ranks = column.astype(np.uint64)
+    ranks <<= np.uint64(64 - int(column.max(initial=0)).bit_length())
+    ranks >>= np.uint64(bits)
+    ranks |= keys & np.uint64(2**64 - 2 ** (64 - bits))
+    return sort_hashes(ranks)[1]
+
+
+def _planes(column: np.ndarray) -> list[np.ndarray]:
+    bits = int(column.max(initial=1)).bit_length()
+    return [(column >> shift).astype(np.uint8) for shift in range(0, bits, 8)]
+
+
+def _pack(planes: list[np.ndarray], compressor: zstandard.ZstdCompressor) -> bytes:
+    stream, parts = compressor.compressobj(sum(map(len, planes))), []
+    for plane in planes:
+        parts.append(stream.compress(plane))
+        # The flush gives each plane an entropy code of its own.
+        parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
     return b"".join([*parts, stream.flush()])
 
 
 def _unpack(block: pa.Buffer, item_columns: int, count_columns: int) -> Tally:
     widths = block[: item_columns + count_columns].to_pybytes()
     data = zstandard.decompress(block[len(widths) :])
-    planes = np.frombuffer(data, np.uint8).reshape(sum(widths), -1)
-    columns = np.zeros((len(widths), planes.shape[1]), np.int64)
-    places = (
-        plane
-        for column, width in zip(columns, widths)
-        for plane in column.view(np.uint8).reshape(-1, 8).T[:width]
-    )
-    for place, plane in zip(places, planes):
-        place[:] = plane
-    np.cumsum(columns[0], out=columns[0])
+    planes, columns = iter(np.frombuffer(data, np.uint8).reshape(sum(widths), -1)), []
+    for width in widths:
+        *lower, highest = islice(planes, width)
+        column = highest.astype(np.min_scalar_type(256**width - 1))
+        for plane in reversed(lower):
+            column <<= 8
+            column |= plane
+        columns.append(column)
+    columns[0] = narrow(np.cumsum(columns[0], dtype=np.uint64))
     return Tally(columns[:item_columns], columns[item_columns:])
