@@ -3,6 +3,7 @@
 import heapq
 import itertools
 import json
+import tracemalloc
 import zlib
 from functools import cache
 from pathlib import Path
@@ -77,6 +78,54 @@ def test_counts_survive_colliding_hashes_and_a_full_memory(monkeypatch):
         assert forgetful.describe(pa.array([text]))["n_tokens"] == len(ids_of(file, text))
 
 
+@pytest.mark.parametrize("hash_of", [len, zlib.crc32])
+def test_ids_survive_contested_and_crowded_slots(monkeypatch, hash_of):
+    monkeypatch.setattr(tokenizing, "_SLOTS", 64)
+    monkeypatch.setattr(arrays, "xxh3_64_intdigest", hash_of)
+    file = tokenizer_path(BYTE_TOKENIZER)
+    crowded = Encoder(file, 2)
+    for first in range(0, 300, 10):
+        text = " ".join(f"the {number}" for number in range(first, first + 20))
+        (ids,) = crowded.describe(pa.array([text]))["ids"].to_pylist()
+        assert np.frombuffer(ids, "<u2").tolist() == [*ids_of(file, text), 2]
+
+
+def test_a_look_up_neither_copies_nor_recomputes_what_the_memo_holds():
+    memo = tokenizing.ChunkMemo(library(tokenizer_path(BYTE_TOKENIZER)), pa.int64())
+    memo.look_up(pa.array(["7"]), lambda new: [-7])
+    for numbers in (range(200_000), range(200_000, 200_010)):
+        memo.look_up(pa.array(map(str, numbers)), lambda new: [1] * len(new))
+    tracemalloc.start()
+    try:
+        _, values = memo.look_up(pa.array(["7", "new"]), lambda new: [0] * len(new))
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert values.to_pylist() == [-7, 0]
+    assert peak_bytes < 100_000
+
+
+def test_plain_words_go_straight_to_the_tokenizers_model(monkeypatch):
+    file, text = tokenizer_path(BYTE_TOKENIZER), "Plain wörds í łódź λόγος слово"
+    monkeypatch.delattr(Encoder, "_ids_of")
+    (ids,) = Encoder(file, 2).describe(pa.array([text]))["ids"].to_pylist()
+    assert np.frombuffer(ids, "<u2").tolist() == [*ids_of(file, text), 2]
+
+
+def test_any_letter_or_sign_inside_a_word_gets_the_librarys_ids(tokenizer_file):
+    text = " ".join(f"a{chr(point)}b {chr(point) * 2}" for point in range(0x600))
+    (ids,) = encoder(tokenizer_file, 2).describe(pa.array([text]))["ids"].to_pylist()
+    assert np.frombuffer(ids, "<u2").tolist() == [*ids_of(tokenizer_file, text), 2]
+
+
+def test_an_added_token_is_found_inside_a_plain_word(tmp_path):
+    tokenizer, file = Tokenizer.from_file(tokenizer_path(BYTE_TOKENIZER)), f"{tmp_path}/added.json"
+    tokenizer.add_tokens(["illboo"])
+    tokenizer.save(file)
+    (ids,) = Encoder(file, 2).describe(pa.array(["a tillbook"]))["ids"].to_pylist()
+    assert np.frombuffer(ids, "<u2").tolist() == [*ids_of(file, "a tillbook"), 2]
+
+
 def test_a_tokenizer_that_merges_at_random_is_refused(tmp_path):
     with pytest.raises(ValueError, match="not a plain byte-level BPE"):
         TokenCounter(altered_tokenizer(tmp_path, model={"dropout": 0.5}))

@@ -92,10 +92,13 @@ class TokenCounter:
 
     def describe(self, texts: pa.Array) -> dict:
         """The bytes and tokens of each text."""
-        chunks, counts = self._memo.look_up(texts, lambda new: map(self._count, new))
+        chunks, counts = self._memo.look_up(texts, self._count_each)
         tokens = sums(chunks.spread(counts), chunks.bounds)
         return {"n_bytes": pc.binary_length(texts), "n_tokens": tokens}
 
+    def _count_each(self, chunks: pa.Array) -> Iterator[int]:
+        return map(self._count, chunks.to_numpy(zero_copy_only=False))
+
     def _count(self, chunk: str) -> int:
         between_specials = self._special.split(chunk)
         count = len(between_specials) - 1

@@ -6,7 +6,9 @@ can span. Most chunks of a corpus are repeats, so a worker encodes each only onc
 
 from __future__ import annotations
 
+import codecs
 import os
+import re
 from collections.abc import Callable, Iterable
 
 import numpy as np
@@ -14,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tillbook.llm.arrays import Parts, binary_of, bounds_of, bytes_of
 from tillbook.llm.frames import annotate, once_per_worker
@@ -22,6 +25,10 @@ from tillbook.storage.files import open_file
 # A worker forgets its chunks when they take about this much memory.
 MEMO_BYTES = 48 * 2**20
 
+# Each of the memo's slots holds a chunk's place above some bits of its hash, in 32 bits together.
+_SLOTS = 2**21
+_MARK_BITS = 11
+
 # The first bytes in UTF-8 of the white space beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
@@ -30,6 +37,15 @@ _MARKS_AFTER_WORDS = b".,;:!?#$%&*"
 # Parts chunks that are encoded in one call. No chunk can hold it, since it has a cut inside.
 _SEPARATOR = "\0 a\1"
 
+# The byte-level pre-tokenizer leaves a word of Latin, Greek or Cyrillic letters whole.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]*$"
+
+# How it spells each byte: a visible one as in Latin-1, the others by the characters from 256 on.
+_INVISIBLE = [*range(33), *range(127, 161), 173]
+_BYTE_LETTERS = "".join(
+    chr(256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256)
+)
+
 # A tokenizer that looks across the cuts gives this text other ids than it gives its chunks.
 _PROBE = (
     "It's 10 o'clock.\nNo! e.g. a.com I*R &c; New  York,"
@@ -60,7 +76,9 @@ def cut_into_chunks(texts: pa.Array) -> Parts:
     for lead in _WIDE_SPACE_LEADS:
         cut[:-2] &= after != lead
     cut[1:-1] |= (after == ord("\n")) & (before > ord(" ")) & (before <= ord("~"))
-    is_mark = np.logical_or.reduce([after == mark for mark in _MARKS_AFTER_WORDS])
+    is_mark = np.zeros(len(after), bool)
+    for mark in _MARKS_AFTER_WORDS:
+        is_mark |= after == mark
     lowered = before | 0x20
     cut[1:-1] |= is_mark & (lowered >= ord("a")) & (lowered <= ord("z"))
     cut[bounds] = True
@@ -70,12 +88,38 @@ def cut_into_chunks(texts: pa.Array) -> Parts:
     return Parts(chunks.indices.to_numpy(), distinct, np.searchsorted(cuts, bounds))
 
 
+class _GrowingArray:
+    """Numbers, large strings or large binary values without nulls, appended to in place."""
+
+    def __init__(self, value_type: pa.DataType):
+        self._type, self.size = value_type, 0
+        self._bounds, self._data = bytearray(8), bytearray()
+
+    @property
+    def nbytes(self) -> int:
+        return len(self._bounds) + len(self._data)
+
+    def extend(self, values: pa.Array) -> None:
+        if pa.types.is_primitive(self._type):
+            data = values.to_numpy()
+        else:
+            data, bounds = bytes_of(values)
+            self._bounds += (len(self._data) + bounds[1:]).tobytes()
+        self._data += data.tobytes()
+        self.size += len(values)
+
+    def take(self, places: np.ndarray) -> pa.Array:
+        parts = [self._data] if pa.types.is_primitive(self._type) else [self._bounds, self._data]
+        buffers = [None, *map(pa.py_buffer, parts)]
+        return pa.Array.from_buffers(self._type, self.size, buffers).take(places)
+
+
 class ChunkMemo:
     """Remembers a value for each chunk that it has met, within a bounded memory.
 
-    Chunks and values lie in flat arrays, at a quarter of the size of a dictionary. A chunk is found
-    through its hash and then compared. For a tokenizer whose tokens may span the cuts, each whole
-    text is one chunk.
+    Chunks and values lie in flat arrays, at a quarter of the size of a dictionary. These grow in
+    place, so a look-up costs the same however much is held. A chunk is found through its hash and
+    then compared. For a tokenizer whose tokens may span the cuts, each whole text is one chunk.
     """
 
     def __init__(self, tokenizer: Tokenizer, value_type: pa.DataType):
@@ -87,14 +131,14 @@ class ChunkMemo:
             for text in (probe, *parts.spread(parts.distinct))
         )
         self.may_cut = whole == [token for chunk in chunks for token in chunk]
-        self._value_type = value_type
-        self._forget()
+        # The arrays are made on first use, so that they don't travel to the workers.
+        self._value_type, self._slots = value_type, None
 
     def look_up(
-        self, texts: pa.Array, compute: Callable[[list[str]], Iterable]
+        self, texts: pa.Array, compute: Callable[[pa.Array], Iterable]
     ) -> tuple[Parts, pa.Array]:
         """The chunks of `texts` and a value for each distinct one; `compute` gets the new ones."""
-        if self._chunks.nbytes + self._values.nbytes + self._hashes.nbytes > MEMO_BYTES:
+        if self._slots is None or self._is_full():
             self._forget()
         if self.may_cut:
             chunks = cut_into_chunks(texts)
@@ -102,28 +146,40 @@ class ChunkMemo:
             whole = texts.cast(pa.large_string())
             chunks = Parts(np.arange(len(texts)), whole, np.arange(len(texts) + 1))
 
-        hashes = chunks.distinct_hashes()
-        by_hash = np.argsort(hashes)
-        hashes, distinct = hashes[by_hash], chunks.distinct.take(by_hash)
-        slots = np.searchsorted(self._hashes, hashes)
-        places = self._places[slots]
-        is_known = pc.equal(self._chunks.take(places), distinct).fill_null(False)
-        new = np.flatnonzero(~is_known.to_numpy(zero_copy_only=False))
-        places[new] = len(self._chunks) + np.arange(len(new))
-
-        values = compute(distinct.take(new).to_numpy(zero_copy_only=False).tolist())
-        self._values = pa.concat_arrays([self._values, pa.array(values, self._value_type)])
-        self._chunks = pa.concat_arrays([self._chunks, distinct.take(new)])
-        self._hashes = np.insert(self._hashes, slots[new], hashes[new])
-        self._places = np.insert(self._places, slots[new], places[new])
-        # The outgrown arrays are too small to be used again.
-        pa.default_memory_pool().release_unused()
-        return chunks, self._values.take(places[np.argsort(by_hash)])
+        slots, marks = self._find_slots(chunks.distinct_hashes())
+        held = self._slots.take(slots)
+        places, is_known = (held >> _MARK_BITS).astype(np.int64), held != 0
+        is_equal = pc.equal(self._chunks.take(places[is_known]), chunks.distinct.filter(is_known))
+        is_known[np.flatnonzero(is_known)] = is_equal.to_numpy(zero_copy_only=False)
+        new = np.flatnonzero(~is_known)
+        places[new] = self._chunks.size + np.arange(len(new))
+
+        new_chunks = chunks.distinct.take(new)
+        self._values.extend(pa.array(compute(new_chunks), self._value_type))
+        self._chunks.extend(new_chunks)
+        # Of chunks that want the same slot one gets it; the others are new again when next met.
+        self._slots[slots[new]] = places[new] << _MARK_BITS | marks[new]
+        return chunks, self._values.take(places)
+
+    def _find_slots(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each hash, the next slot that is free or bears its mark, and that mark, never 0."""
+        mask = 2**_MARK_BITS - 1
+        marks = (hashes & mask | 1).astype(np.uint32)
+        slots = (hashes >> _MARK_BITS).view(np.int64) % _SLOTS
+        searching = np.arange(len(slots))
+        while len(searching):
+            held = self._slots.take(slots[searching])
+            searching = searching[(held != 0) & (held & mask != marks[searching])]
+            slots[searching] = (slots[searching] + 1) % _SLOTS
+        return slots, marks
+
+    def _is_full(self) -> bool:
+        nbytes = self._chunks.nbytes + self._values.nbytes + self._slots.nbytes
+        return nbytes > MEMO_BYTES or self._chunks.size > 0.75 * _SLOTS
 
     def _forget(self) -> None:
-        # A last entry that equals no chunk gives every search a place to end.
-        self._chunks, self._values = pa.nulls(1, pa.large_string()), pa.nulls(1, self._value_type)
-        self._hashes, self._places = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+        self._chunks, self._values = map(_GrowingArray, (pa.large_string(), self._value_type))
+        self._slots = np.zeros(_SLOTS, np.uint32)
 
 
 class Encoder:
@@ -135,6 +191,7 @@ class Encoder:
         self._end_id = end_id
         self.id_count = max(end_id, *self._tokenizer.get_vocab().values()) + 1
         self.id_type = np.dtype("<u2" if self.id_count <= 2**16 else "<u4")
+        self._keeps_plain_words = _keeps_plain_words(self._tokenizer)
         if self._memo.may_cut:
             self._tokenizer.add_special_tokens([_SEPARATOR])
 
@@ -152,19 +209,43 @@ class Encoder:
         counts = np.diff(bounds) + 1
         return {"n_tokens": counts, "ids": binary_of(ended, bounds_of(counts))}
 
-    def _encode_chunks(self, chunks: list[str], per_call: int = 256) -> Iterable[bytes]:
-        if not self._memo.may_cut:
-            yield from (self._ids_of(text).astype(self.id_type).tobytes() for text in chunks)
-            return
-        separator = self._tokenizer.token_to_id(_SEPARATOR)
-        for first in range(0, len(chunks), per_call):
-            ids = self._ids_of(_SEPARATOR.join(["", *chunks[first : first + per_call], ""]))
-            cuts = np.flatnonzero(ids == separator)
-            own = binary_of(np.delete(ids, cuts).astype(self.id_type), cuts - np.arange(len(cuts)))
-            yield from own.to_numpy(zero_copy_only=False)
+    def _encode_chunks(self, chunks: pa.Array, per_call: int = 256) -> Iterable:
+        if not self._memo.may_cut or not len(chunks):
+            return (self._ids_of(text.as_py()).astype(self.id_type).tobytes() for text in chunks)
+        is_plain = pc.and_(pc.match_substring_regex(chunks, _PLAIN_WORD), self._keeps_plain_words)
+        words, others = chunks.filter(is_plain), chunks.filter(pc.invert(is_plain))
+        encoded = [
+            encode(some[first : first + per_call].to_numpy(zero_copy_only=False))
+            for encode, some in ((self._encode_together, others), (self._encode_words, words))
+            for first in range(0, len(some), per_call)
+        ]
+        return pa.concat_arrays(encoded).take(pc.rank(is_plain, tiebreaker="first").to_numpy() - 1)
+
+    def _encode_words(self, words: Iterable[str]) -> pa.Array:
+        """Straight through the tokenizer's model, as the steps before it cost as much again."""
+        spelled, _ = codecs.charmap_decode("|".join(words).encode(), "strict", _BYTE_LETTERS)
+        tokens = list(map(self._tokenizer.model.tokenize, spelled.split("|")))
+        ids = np.array([token.id for own in tokens for token in own], self.id_type)
+        return binary_of(ids, bounds_of(np.fromiter(map(len, tokens), np.int64)))
+
+    def _encode_together(self, chunks: Iterable[str]) -> pa.Array:
+        ids = self._ids_of(_SEPARATOR.join(["", *chunks, ""]))
+        cuts = np.flatnonzero(ids == self._tokenizer.token_to_id(_SEPARATOR))
+        return binary_of(np.delete(ids, cuts).astype(self.id_type), cuts - np.arange(len(cuts)))
 
     def _ids_of(self, text: str) -> np.ndarray:
         # Spark gives a task one core, so the library's own threads would only compete.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(encoding.ids, np.uint32)
+
+
+def _keeps_plain_words(tokenizer: Tokenizer) -> bool:
+    """Whether a plain word reaches the tokenizer's model whole and unchanged but for its space."""
+    added = tokenizer.get_added_tokens_decoder().values()
+    return (
+        tokenizer.normalizer is None
+        and isinstance(tokenizer.pre_tokenizer, ByteLevel)
+        and not tokenizer.pre_tokenizer.add_prefix_space
+        and not any(re.match(_PLAIN_WORD, token.content) for token in added)
+    )
