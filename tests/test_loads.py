@@ -124,6 +124,28 @@ def test_a_load_outlasts_lost_replies_and_alerts_on_a_blocked_drop(spark, wareho
     assert run() == [sound, ("saved", 1, 0, 1), rejected]
 
 
+def test_a_retry_of_one_drop_lets_parquet_skip_the_others(
+    spark, warehouse, tmp_path, monkeypatch, capsys
+):
+    files = delivered(TICKETS, {}, {"file_id": 2, "drop_hour": "09"})
+    folder = write_tables(tmp_path / "feed", raw_support_tickets=files)
+    append = PartitionedTable.append
+
+    def refuse_hour_nine(table, rows):
+        if table.path.endswith(TICKETS.name):
+            if not rows.where("drop_hour = '09'").isEmpty():
+                raise OSError("quota exceeded")
+            rows.explain("formatted")
+        append(table, rows)
+
+    monkeypatch.setattr(PartitionedTable, "append", refuse_hour_nine)
+    load({TICKETS: read(spark, folder, TICKETS)}, warehouse, retry=RetryPolicy(1, 0))
+    assert flags(warehouse) == [(1, 1, 0, True, True), (2, 1, 0, True, False)]
+    plan = capsys.readouterr().out
+    assert "EqualTo(drop_date,2025-06-30)" in plan
+    assert "EqualTo(drop_hour,05)" in plan
+
+
 def test_plain_and_enciphered_loads_cannot_share_a_table(spark, warehouse, tmp_path):
     folder = write_tables(tmp_path / "feed", raw_loans=delivered(LOANS, {}))
     loads.load_loans(spark, folder, warehouse.root)

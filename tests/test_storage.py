@@ -1,7 +1,9 @@
 """Tables stay whole through repeats, half-finished writes and long histories."""
 
 import shutil
+from collections import Counter
 from datetime import date
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import Mock
@@ -11,9 +13,10 @@ from pyspark.sql import functions as F
 
 from tests.support.tables import files_under
 from tillbook.storage import keyed, paths
+from tillbook.storage.columns import ddl
 from tillbook.storage.compaction import compact, file_counts
-from tillbook.storage.partitioned import PartitionedTable
-from tillbook.storage.scratch import Scratch, shared_root
+from tillbook.storage.partitioned import PartitionedTable, partition_name
+from tillbook.storage.scratch import Scratch, materialize, shared_root
 
 COUNTERS = {"name": "string", "count": "int"}
 LINES = {"file_id": "bigint", "row_no": "bigint", "drop_date": "date"}
@@ -84,6 +87,48 @@ def test_a_repeated_write_compares_no_row_of_a_whole_file(spark, warehouse, monk
     assert compared == [(2, 100)]
 
 
+def test_a_repeated_write_goes_back_only_to_unfinished_partitions(
+    spark, warehouse, monkeypatch, capsys
+):
+    table = warehouse.partitioned("lines", LINES, ["drop_date"])
+    day = "date_add(date'2025-06-24', int(id % 3)) AS drop_date"
+    rows = materialize(spark.range(30).selectExpr("id % 3 AS file_id", "id AS row_no", day))
+    table.append(rows.where("file_id < 2"))
+    plans, append = [], PartitionedTable.append
+
+    def explained(table, missing):
+        missing.explain("formatted")
+        plans.append(capsys.readouterr().out)
+        append(table, missing)
+
+    monkeypatch.setattr(PartitionedTable, "append", explained)
+    for _ in range(2):
+        table.append_once(rows, rows.select("file_id", "drop_date").distinct(), ["row_no"])
+        assert sorted(table.read().collect()) == sorted(rows.collect())
+    assert ["EqualTo(drop_date,2025-06-26)" in plan for plan in plans] == [True]
+
+
+def test_a_repeated_write_keeps_repeats_and_null_keys(spark, warehouse):
+    table, day = warehouse.partitioned("lines", LINES, ["drop_date"]), date(2025, 6, 24)
+    values = [(1, 1, day), (1, 1, day), (2, 1, day), (2, 1, day), (None, 1, day), (3, 1, None)]
+    rows = spark.createDataFrame(values, ddl(LINES))
+    table.append(rows.where("file_id = 1"))
+    table.append_once(rows, rows.select("file_id", "drop_date").distinct(), ["row_no"])
+    assert Counter(table.read().collect()) == Counter(values)
+
+
+def test_partitions_are_selected_just_as_by_their_names(spark, warehouse):
+    columns = {"drop_date": "date", "drop_hour": "string"}
+    table = warehouse.partitioned("drops", columns, list(columns))
+    drops = product([date(2025, 6, 24), date(2025, 6, 25), None], ["05", "5", "09", "", None])
+    rows = materialize(spark.createDataFrame(list(drops), ddl(columns)))
+    name = partition_name(*columns)
+    odd = ["2025-06-24", "2025-06-24/", "05", ""]
+    for names in ([], ["2025-06-24/09", "2025-06-25/05"], *([n, "2025-06-25/09"] for n in odd)):
+        chosen = rows.where(table.in_partitions(names))
+        assert Counter(chosen.collect()) == Counter(rows.where(name.isin(names)).collect())
+
+
 def test_a_value_that_moved_to_the_next_column_is_a_change(spark, warehouse):
     table = warehouse.partitioned("lines", {**LINES, "a": "string", "b": "string"}, ["drop_date"])
     for column in "ab":

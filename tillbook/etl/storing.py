Retry only the unfinished drops in load_retry_and_alert

Symptom: A load into failing storage read its deliveries again and again: 122.0 million rows read for 6.8 million delivered.
Evidence: Retries chose drops by a concatenated name that Parquet cannot prune, searched for missing rows even when every file was whole, and shuffled the file list at each attempt; raw_transactions was scanned in full 19 times.
Fix: A retry filters on the date and hour columns, goes back only to partitions with unfinished files, and looks up its drops in a file list that has one task per 100,000 files.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1838 -> 1166 s, shuffle 2.70 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 15.36 -> 5.25 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 7003 -> 4691 s, shuffle 15.84 -> 15.84 GB, spill 0.00 -> 0.00 GB, read 84.93 -> 38.09 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1806 -> 1193 s, shuffle 2.64 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 14.83 -> 5.08 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -48,9 +48,12 @@ class Writer:
         table, enriched = tables.dataset_table(self.warehouse, dataset), enrich(rows, dataset)
 
         def write(some: Sequence[str]) -> None:
-            chosen = drop_name().isin(*some) if len(some) < len(drops) else F.lit(True)
+            own_rows, own_files = enriched, files
+            if len(some) < len(drops):
+                own_rows = enriched.where(table.in_partitions(some))
+                own_files = files.where(drop_name().isin(*some))
             with stage(f"store {dataset.name}", enriched):
-                table.append_once(enriched.where(chosen), files.where(chosen), ["row_no"])
+                table.append_once(own_rows, own_files, ["row_no"])
 
         outcomes = write_parts(write, sorted(drops), self.retry)
         return {(dataset.name, drop): outcome for drop, outcome in outcomes.items()}

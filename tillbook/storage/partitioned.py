@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import operator
 import secrets
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,6 +62,29 @@ class PartitionedTable:
         names = rows.select(partition_name(*self.partition_by)).distinct().collect()
         return sorted(name for (name,) in names)
 
+    def in_partitions(self, names: Collection[str]) -> Column:
+        """Selects the rows that fall into the named partitions, wherever they are read from.
+
+        It compares the columns themselves, so Parquet can skip the row groups of other partitions.
+        """
+        levels = [name.split("/") for name in names]
+        if not all(len(values) == len(self.partition_by) and all(values) for values in levels):
+            # A name leaves nulls out, and then doesn't tell which column has which value.
+            return partition_name(*self.partition_by).isin(*names)
+
+        def is_among(column: str, *values: str) -> Column:
+            return F.col(column).isin([F.lit(value).cast(self.columns[column]) for value in values])
+
+        # One term per hour keeps the condition short, however many days are named.
+        tops = defaultdict(list)
+        for top, *below in levels:
+            tops[tuple(below)].append(top)
+        first, *others = self.partition_by
+        chosen = F.lit(False)
+        for below, values in tops.items():
+            chosen |= reduce(operator.and_, map(is_among, others, below), is_among(first, *values))
+        return chosen
+
     def append(self, rows: DataFrame) -> None:
         """Add `rows` to the table."""
         self.finish_rewrites()
@@ -75,7 +101,7 @@ class PartitionedTable:
         the partition columns. `row_key` tells the rows of a file apart. Only the partitions of
         these files are searched. A half-stored file is completed; only if a file turns up with
         rows that it no longer has is its partition written anew. Checksums tell which files are
-        stored whole, so a repeated write shuffles only the rows of the others.
+        stored whole, so a repeated write goes back only to the partitions of the others.
         """
         self.finish_rewrites()
         stored = self._stored_rows_of(files)
@@ -85,7 +111,12 @@ class PartitionedTable:
         rows = conform(rows, self.columns)
         key, partition, outdated = files.columns, partition_name(*self.partition_by), []
         with Scratch(self.spark, "stored") as scratch:
-            found = scratch.keep(_compare_files(stored, rows, key))
+            compared = scratch.keep(_compare_files(stored, rows, key))
+            unfinished = self.partitions_of(compared.where("NOT is_whole"))
+            if not unfinished:
+                return
+            stored, rows = (side.where(self.in_partitions(unfinished)) for side in (stored, rows))
+            found = compared.where("is_stored")
             missing, differing = rows.join(found, key, "left_anti"), found.where("NOT is_whole")
             if not differing.isEmpty():
                 held, wanted = (side.join(differing, key, "left_semi") for side in (stored, rows))
@@ -167,17 +198,24 @@ class PartitionedTable:
 
 
 def _compare_files(stored: DataFrame, rows: DataFrame, key: list[str]) -> DataFrame:
-    """The `key` of each file in `stored`, and whether it ``is_whole``: just as in `rows`."""
-    held, wanted = _checksums(stored, key, "held"), _checksums(rows, key, "wanted")
-    return held.join(wanted, key, "left").select(*key, F.expr("held <=> wanted AS is_whole"))
+    """Each file's `key`, whether any of it ``is_stored``, and whether it ``is_whole``.
+
+    A file is whole if its checksums in `stored` and in `rows` cancel out.
+    """
+    terms = _checksums(stored, key, 1).unionByName(_checksums(rows, key, -1))
+    cancels = [F.sum(term) == 0 for term in terms.columns if term not in key]
+    return terms.groupBy(key).agg(
+        (F.max("sign") > 0).alias("is_stored"), reduce(operator.and_, cancels).alias("is_whole")
+    )
 
 
-def _checksums(rows: DataFrame, key: list[str], name: str) -> DataFrame:
-    """Per file, its number of rows and 96 bits of hashes summed over them, whatever their order."""
+def _checksums(rows: DataFrame, key: list[str], sign: int) -> DataFrame:
+    """What each row adds to its file's count of rows and 96 bits of hashes, times `sign`."""
     values = [F.col(f"`{column}`") for column in rows.columns]
     # Spark's hashes skip nulls, so a value that moved to the next column would go unnoticed.
     values += [value.isNull() for value in values]
     hashes = rows.select(*key, F.hash(*values).alias("short"), F.xxhash64(*values).alias("long"))
     # In signed parts of 32 bits, the sums don't overflow.
-    parts = ("short", F.shiftright("long", 32), F.shiftright(F.shiftleft("long", 32), 32))
-    return hashes.groupBy(key).agg(F.array(F.count("*"), *map(F.sum, parts)).alias(name))
+    parts = ("short", "shiftright(long, 32)", "shiftright(shiftleft(long, 32), 32)")
+    terms = (f"{sign}L * {part} AS part_{number}" for number, part in enumerate(parts))
+    return hashes.select(*key, F.lit(sign).alias("sign"), *map(F.expr, terms))
