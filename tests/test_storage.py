@@ -11,8 +11,11 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.tables import files_under
-from tillbook.storage import keyed, paths
+from tests.support.tables import files_under, frame
+from tillbook.datasets import TICKETS
+from tillbook.etl.tables import dataset_table
+from tillbook.plans.loads import compact_warehouse
+from tillbook.storage import compaction, keyed, paths
 from tillbook.storage.columns import ddl
 from tillbook.storage.compaction import compact, file_counts
 from tillbook.storage.partitioned import PartitionedTable, partition_name
@@ -190,6 +193,43 @@ def test_status_versions_rise_by_one_whatever_the_clock(spark, warehouse, monkey
         log.record(flags)
 
 
+def test_large_files_are_counted_without_being_opened(spark, warehouse):
+    table = warehouse.partitioned("lines", LINES, ["drop_date"])
+    table.append(lines(spark, 1, 2))
+    (small,) = files_under(table.path)
+    # Made up for the test: this is no Parquet, so any attempt to read it fails.
+    small.with_name("large.parquet").write_bytes(bytes(2**20))
+    assert file_counts(table).collect() == [(date(2025, 6, 24), 2, 2**20 + small.stat().st_size)]
+
+
+def test_files_without_rows_are_neither_counted_nor_compacted(spark, warehouse):
+    table, rows = warehouse.partitioned("lines", LINES, ["drop_date"]), lines(spark, 1)
+    assert compact(table, F.lit(True)).collect() == []
+    table.append(rows.limit(0))
+    assert compact(table, F.lit(True)).collect() == []
+    table.append(rows)
+    table.remove(rows.select("file_id", "drop_date"))
+    assert compact(table, F.lit(True)).collect() == []
+    table.append(rows)
+    assert [row.files for row in compact(table, F.lit(True)).collect()] == [1]
+    assert len(files_under(table.path)) == 2
+
+
+def test_a_warehouse_is_counted_once_before_and_once_after(spark, warehouse, monkeypatch):
+    table, finished = dataset_table(warehouse, TICKETS), {"drop_date": date(2025, 6, 29)}
+    for _ in range(2):
+        table.append(frame(spark, TICKETS, finished, {}, {"drop_date": None, "file_id": None}))
+    stored, counting = Counter(table.read().collect()), Mock(wraps=file_counts)
+    monkeypatch.setattr(compaction, "file_counts", counting)
+    drops = compact_warehouse(spark, warehouse.root, TICKETS.name, date(2025, 6, 30))
+    assert sorted(drops.drop("bytes_after").collect()) == [
+        (date(2025, 6, 29), "05", 2, True, 1),
+        (date(2025, 6, 30), "05", 2, False, 2),
+    ]
+    assert Counter(table.read().collect()) == stored
+    assert counting.call_count == 2
+
+
 def test_compaction_survives_a_stop_and_touches_only_finished_days(spark, warehouse, monkeypatch):
     table = warehouse.partitioned("lines", LINES, ["drop_date"])
     for numbers in ((1, 1), (2,), (3,)):

@@ -211,9 +211,9 @@ def compact_warehouse(
     table = dataset_table(Warehouse(spark, warehouse_root), schema[dataset])
     finished = F.col("drop_date") < first_unfinished_day
     table.finish_rewrites()
-    before = materialize(compaction.file_counts(table).selectExpr(*DROP, "files AS files_before"))
-    compaction.compact(table, finished)
-    after = compaction.file_counts(table).toDF(*DROP, "files_after", "bytes_after")
+    counts = materialize(compaction.file_counts(table))
+    before = counts.selectExpr(*DROP, "files AS files_before")
+    after = compaction.compact(table, finished, counts).toDF(*DROP, "files_after", "bytes_after")
     return before.withColumn("compacted", finished).join(after, list(DROP))
 
 

@@ -20,27 +20,35 @@ _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 def file_counts(table: PartitionedTable, which: Column | None = None) -> DataFrame:
     """The ``files`` and ``bytes`` of each partition, or of those that `which` selects."""
-    rows = table.read() if which is None else table.read().where(which)
-    file = ("_metadata.file_path", "_metadata.file_size") if table.exists() else ("''", "0L")
-    return (
-        rows.selectExpr(*table.partition_by, *file)
-        .toDF(*table.partition_by, "file", "bytes")
-        .distinct()
-        .groupBy(*table.partition_by)
-        .agg(F.count("*").alias("files"), F.sum("bytes").alias("bytes"))
+    files = table.files() if which is None else table.files().where(which)
+    return files.groupBy(*table.partition_by).agg(
+        F.count("*").alias("files"), F.sum("bytes").alias("bytes")
     )
 
 
-def compact(table: PartitionedTable, finished: Column) -> None:
+def compact(
+    table: PartitionedTable, finished: Column, counts: DataFrame | None = None
+) -> DataFrame:
     """Rewrite those of the partitions selected by `finished` that aren't compact.
 
     An interrupted run loses nothing: the table's next write or compaction finishes it.
+    Returns the `file_counts` of these partitions. A caller that has just counted the table's files
+    passes in those `counts`, and gets them back up to date.
     """
     table.finish_rewrites()
+    counts = _collected(file_counts(table, finished) if counts is None else counts)
+    untouched = counts.where(~finished.eqNullSafe(True))
     # Merged files compress better, which may leave room for another pass.
-    while targets := _target_files(table, finished):
+    while targets := _target_files(table, counts.where(finished)):
         with _writing_unsorted(table.spark):
             table.rewrite(table.read_partitions(targets), partial(_into_files, table, targets))
+        counts = untouched.union(_collected(file_counts(table, finished)))
+    return counts
+
+
+def _collected(counts: DataFrame) -> DataFrame:
+    """`counts` as they stand, to be used again at no cost. There is only one row per partition."""
+    return counts.sparkSession.createDataFrame(counts.toArrow())
 
 
 @contextmanager
@@ -55,8 +63,8 @@ def _writing_unsorted(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_OPEN_FILES, chosen)
 
 
-def _target_files(table: PartitionedTable, finished: Column) -> dict[str, int]:
-    scattered = file_counts(table, finished).where(f"files > 1 + bytes / {MIN_FILE_BYTES}")
+def _target_files(table: PartitionedTable, counts: DataFrame) -> dict[str, int]:
+    scattered = counts.where(f"files > 1 + bytes / {MIN_FILE_BYTES}")
     target = F.ceil(F.col("bytes") / (2 * MIN_FILE_BYTES))
     return dict(scattered.select(partition_name(*table.partition_by), target).collect())
 

@@ -21,6 +21,15 @@ _REWRITES = "_rewrites"
 _STAGED = "_staged"
 _APPLIED = "_applied"
 
+_LISTING = {
+    "path": "string",
+    "modificationTime": "timestamp",
+    "length": "bigint",
+    "content": "binary",
+}
+# A Parquet file without rows holds only its schema, which takes far less than this per column.
+_SCHEMA_BYTES = 2048
+
 
 def partition_name(*columns: str) -> Column:
     """The values of a row's partition columns as one text, such as ``2025-06-24/05``."""
@@ -57,6 +66,25 @@ class PartitionedTable:
             return rows
         return rows.where(partition_name(*self.partition_by).isin(*names))
 
+    def files(self) -> DataFrame:
+        """The partition columns and the size in ``bytes`` of each stored file that has rows.
+
+        They come from the folder listing. Only a file small enough to be empty is opened.
+        """
+        partition = {name: self.columns[name] for name in self.partition_by}
+        nothing = no_rows(self.spark, {**partition, "bytes": "bigint"})
+        if not self.exists():
+            return nothing
+        listing = self.spark.read.load(self.path, "binaryFile", ddl(partition | _LISTING))
+        # Spark moves the partition columns to the end, unless it finds no partition with a file.
+        if listing.columns[0] in partition:
+            return nothing
+        size, empty_at_most = F.col("_metadata.file_size"), _SCHEMA_BYTES * len(self.columns)
+        large = listing.where(size > empty_at_most)
+        small = self.read().where(size <= empty_at_most).where("_metadata.row_index = 0")
+        shown = (*partition, size.alias("bytes"))
+        return large.select(*shown).union(small.select(*shown))
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The names of the partitions that `rows` fall into."""
         names = rows.select(partition_name(*self.partition_by)).distinct().collect()
