@@ -80,6 +80,13 @@ def test_the_forecast_counts_transfers_before_it_joins_them(plan_of):
     assert re.findall("HashAggregate|Exchange", below_join)[-2:] == ["Exchange", "HashAggregate"]
 
 
+def test_snapshots_are_summed_before_any_shuffle_and_copied_after_the_last(plan_of):
+    tree = plan_of(predictions.customer_monthly_snapshots).partition("\n\n")[0]
+    steps = re.findall("HashAggregate|Exchange|Generate", tree)[::-1]
+    assert steps[0] == "HashAggregate"
+    assert "Exchange" not in steps[steps.index("Generate") :]
+
+
 def test_a_lot_is_read_and_judged_without_shuffling_or_caching_its_contents(plan_of):
     def judged_lot(spark, data_dir):
         source = LandingTable(spark, data_dir)

@@ -71,24 +71,32 @@ def monthly_snapshots(
     )
     complained = valid_rows(tickets, TICKETS).selectExpr("customer_id", "complaint_date AS day")
     is_transfer = F.col("amount").isNotNull()
+    earliest = F.date_sub(F.last_day(F.lit(first_month)), window_days)
+    latest = F.date_add(F.last_day(F.lit(last_month)), window_days)
+    # A period is a run of days that enter the label, enter the window and leave it in the same
+    # months. Its first day stands for all of them.
+    shifts = (-window_days, 0, window_days + 1)
+    period = F.greatest(*(F.date_sub(month_start(F.date_add("day", by)), by) for by in shifts))
     sums = (
         sent.unionByName(complained, allowMissingColumns=True)
-        .groupBy(
-            "customer_id",
-            month_start(F.date_sub("day", window_days)).alias("enters_label"),
-            month_start("day").alias("enters_window"),
-            month_start(F.date_add("day", window_days + 1)).alias("leaves_window"),
-        )
+        .where(F.col("day").between(earliest, latest))
+        .groupBy("customer_id", period.alias("period"))
         .agg(
             F.count_if(is_transfer).alias("transfers"),
             F.sum("amount").alias("amount"),
             F.max(F.when(is_transfer, F.col("day"))).alias("last_sent"),
             F.count_if(~is_transfer).alias("tickets"),
         )
+        # Gathered by customer now, the sums need no shuffle once they are copied. However busy a
+        # customer is, they have three sums a month at most.
+        .repartition("customer_id")
     )
 
-    first = F.greatest(month_number("enters_label"), F.lit(month_number_of(first_month)))
-    last = F.least(month_number("leaves_window") - 1, F.lit(month_number_of(last_month)))
+    enters_label, enters_window, leaves_window = (
+        month_number(F.date_add("period", by)) for by in shifts
+    )
+    first = F.greatest(enters_label, F.lit(month_number_of(first_month)))
+    last = F.least(leaves_window - 1, F.lit(month_number_of(last_month)))
     is_past = F.col("own_month") <= F.col("month")
 
     def past(column: str) -> Column:
@@ -97,7 +105,7 @@ def monthly_snapshots(
     sends_again = F.bool_or(~is_past & (F.col("transfers") > 0))
     month_end = F.last_day(month_from_number(F.col("month")))
     return (
-        sums.withColumn("own_month", month_number("enters_window"))
+        sums.withColumn("own_month", enters_window)
         .withColumn("month", F.explode(F.when(first <= last, F.sequence(first, last))))
         .groupBy("customer_id", "month")
         .agg(
